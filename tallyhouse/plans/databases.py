@@ -1,0 +1,97 @@
+"""The flat tables of the four domains, unfolded from the merged and nested extracts."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.sources import schemas
+from tallyhouse.sources.feeds import records_of
+from tallyhouse.sources.schemas import EXTRACTS, FEEDS, Columns, key_of
+from tallyhouse.sources.tables import TableSet, conform
+
+
+@dataclass(frozen=True)
+class FlatTable:
+    """A table with declared ``columns`` that ``derive`` makes from the extract ``source``."""
+
+    source: str
+    columns: Columns
+    derive: Callable[[DataFrame], DataFrame]
+
+    def build(self, tables: TableSet) -> DataFrame:
+        """The table's rows."""
+        return conform(self.derive(tables[self.source]), self.columns)
+
+
+def _columns(source: str, *names: str) -> dict[str, str]:
+    return {name: EXTRACTS[source][name] for name in names}
+
+
+def _copy(source: str) -> FlatTable:
+    return FlatTable(source, EXTRACTS[source], lambda rows: rows.distinct() if source in FEEDS else rows)
+
+
+def _entries(source: str, list_column: str, entry: Columns) -> FlatTable:
+    parent = key_of(source)
+    columns = {**_columns(source, parent), **entry}
+    return FlatTable(source, columns, lambda rows: rows.select(parent, F.inline(list_column)))
+
+
+def _records(kind: str, *names: str) -> FlatTable:
+    columns = _columns("care_records", "record_id", *names)
+    return FlatTable("care_records", columns, lambda rows: records_of(rows, kind))
+
+
+def _inlined(source: str, key: str, *descriptions: str) -> FlatTable:
+    """A lookup table whose columns the source repeats. Its row with the lowest key is believed."""
+
+    def derive(rows: DataFrame) -> DataFrame:
+        first = F.min_by(F.struct(*descriptions), key_of(source)).alias("first")
+        return rows.where(F.isnotnull(key)).groupBy(key).agg(first).select(key, "first.*")
+
+    return FlatTable(source, _columns(source, key, *descriptions), derive)
+
+
+FLAT_TABLES = {
+    "people": _copy("people"),
+    "accounts": _copy("accounts"),
+    "account_types": _inlined("accounts", "type_id", "account_type", "interest_rate", "min_balance"),
+    "bank_transactions": _copy("bank_transactions"),
+    "loans": _copy("loans"),
+    "emi_payments": _entries("loans", "emi_payments", schemas.EMI_PAYMENT),
+    "products": _copy("products"),
+    "categories": _inlined("products", "category_id", "category"),
+    "sales_orders": _copy("sales_orders"),
+    "payments": _entries("sales_orders", "payments", schemas.PAYMENT),
+    "order_items": _copy("order_items"),
+    "reviews": FlatTable(
+        "order_items",
+        {**schemas.REVIEW, **_columns("order_items", "item_id", "order_id", "product_id")},
+        lambda rows: rows.where("review IS NOT NULL").select("*", "review.*"),
+    ),
+    "purchase_orders": _copy("purchase_orders"),
+    "po_items": _entries("purchase_orders", "po_items", schemas.PURCHASE_LINE),
+    "suppliers": _inlined(
+        "purchase_orders", "supplier_id", "supplier_name", "supplier_city", "supplier_rating"
+    ),
+    "appointments": _copy("appointments"),
+    "doctors": _inlined("appointments", "doctor_id", "department"),
+    "diagnoses": _records("diagnosis", "appt_id", "icd_code", "description", "severity"),
+    "prescriptions": _records("prescription", "appt_id", "medicine_id", "dosage", "days_supply", "qty"),
+    "lab_tests": _records(
+        "lab_test", "patient_id", "test_name", "test_date", "test_result", "test_cost"
+    ),
+    "bills": _records(
+        "bill",
+        "patient_id",
+        "appt_id",
+        "consultation_fee",
+        "medicine_cost",
+        "lab_cost",
+        "total_amount",
+        "payment_status",
+        "billed_at",
+    ),
+}
