@@ -33,9 +33,9 @@ def from_cents(cents: Column) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     """The exact quotient rounded to two places, half away from zero; null when dividing by 0.
 
-    Spark rounds a wide decimal quotient to six places, and rounding that again can be a cent off.
-    Taking off the remainder first cuts the quotient after three places, which is exact and rounds
-    to two places just as the whole quotient does.
+    A wide decimal quotient is rounded to six places, and rounding that again can be a cent off. Taking
+    off the remainder first cuts the quotient after three places, which is exact and is nearest to the
+    same cent as the whole quotient.
     """
     divisor = F.nullif(denominator, F.lit(0))
     remainder = numerator % (divisor * F.lit(Decimal("0.001")))

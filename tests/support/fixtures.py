@@ -1,0 +1,54 @@
+"""The session and the folders of extracts that tests run on."""
+
+from collections.abc import Callable, Iterator
+from itertools import count
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tallyhouse.operators.slices import MIN_ROWS_SETTING
+from tallyhouse.session import build_session
+from tests.support.awkward import awkward_tables
+from tests.support.data import sample_dir, settings, write_extracts
+
+
+@pytest.fixture(scope="session")
+def spark() -> SparkSession:
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+        }
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture
+def tiny_slices(spark) -> Iterator[None]:
+    """Make groups of a few rows count as hot, so that small inputs take the paths of large ones."""
+    with settings(spark, {MIN_ROWS_SETTING: "2"}):
+        yield
+
+
+@pytest.fixture
+def extracts(spark, tmp_path) -> Callable[..., str]:
+    """Write the given rows as a new folder of extracts; tables that are left out are empty."""
+    numbers = count()
+    return lambda **tables: write_extracts(tmp_path / f"extracts-{next(numbers)}", tables)
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    return write_extracts(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def dataset(request, extracts) -> str:
+    """Realistic tables, awkward ones cut into tiny slices, and tables without rows."""
+    if request.param == "awkward":
+        request.getfixturevalue("tiny_slices")
+        return request.getfixturevalue("awkward")
+    return sample_dir("sf0.01") if request.param == "sample" else extracts()
