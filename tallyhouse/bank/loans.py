@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.lists import entries_of
 from tallyhouse.functions.money import from_cents, money_or_zero, to_cents
 from tallyhouse.functions.text import is_code
 from tallyhouse.operators.joins import lookup
@@ -20,7 +21,7 @@ def arrears(loans: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
     """Active loans with instalments unpaid past their date, and the borrower's active deposits."""
     missed = (
         loans.where(is_code("status", "active"))
-        .select("loan_id", "cust_id", F.inline("emi_payments"))
+        .select("loan_id", "cust_id", F.inline(entries_of("emi_payments", "due_date", "amount", "status")))
         .where(is_code("status", "due", "overdue") & (F.col("due_date") < F.lit(as_of)))
         .groupBy("loan_id", "cust_id")
         .agg(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.lists import entries_of
 from tallyhouse.functions.money import money, percent
 from tallyhouse.functions.nulls import or_zero
 from tallyhouse.functions.text import is_code
@@ -56,4 +57,5 @@ def replenishment_plan(products: DataFrame, purchase_orders: DataFrame) -> DataF
 
 def _placed_lines(purchase_orders: DataFrame) -> DataFrame:
     placed = purchase_orders.where(is_code("status", "sent", "received"))
-    return placed.selectExpr("*", "posexplode(po_items) AS (place, line)")
+    lines = entries_of("po_items", "sku", "quantity", "received_qty")
+    return placed.select("*", F.posexplode(lines).alias("place", "line"))

@@ -12,7 +12,7 @@ from tallyhouse.functions.money import money
 from tallyhouse.operators.joins import lookup
 from tallyhouse.retail.reports import customers_of, standing_orders
 from tallyhouse.sources.codes import HIGHEST_RATING, LOWEST_RATING
-from tallyhouse.sources.scratch import checkpoint, counted_checkpoint
+from tallyhouse.sources.scratch import checkpoint
 
 # The axes on which customers are compared: recency, frequency and value.
 SEGMENT_AXES = ("double(recency_days)", "ln(order_count)", "ln(total_spent)")
@@ -34,10 +34,10 @@ def segment(people: DataFrame, orders: DataFrame, as_of: datetime, segments: int
             money(F.sum("total_amount")).alias("total_spent"),
         )
     )
-    customers, count = counted_checkpoint(summaries.join(customers_of(people), "customer_id", "semi"))
-    if not count:
-        return customers.withColumn("segment", F.lit(0))
+    customers = checkpoint(summaries.join(customers_of(people), "customer_id", "semi"))
     scales = customers.selectExpr(*(f"array(avg({x}), stddev_pop({x}))" for x in SEGMENT_AXES)).first()
+    if not any(spread for _, spread in scales):
+        return customers.withColumn("segment", F.lit(0))
     axes = [(F.expr(x) - mean) / (spread or 1) for x, (mean, spread) in zip(SEGMENT_AXES, scales)]
     points = customers.withColumn("features", array_to_vector(F.array(*axes)))
     model = KMeans(k=segments, seed=0, predictionCol="segment").fit(points)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
+from tallyhouse.functions.lists import entries_of
 from tallyhouse.functions.money import line_total, money, money_or_zero, rounded_ratio
 from tallyhouse.functions.nulls import or_zero
 from tallyhouse.functions.text import code, is_code
@@ -149,7 +150,7 @@ def order_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     considered = orders.where(~code("status").eqNullSafe("cancelled"))
     lines = items.groupBy("order_id").agg(F.sum(line_total()).alias("lines"))
     payments = (
-        considered.select("order_id", F.inline("payments"))
+        considered.select("order_id", F.inline(entries_of("payments", "amount", "status")))
         .where(is_code("status", "completed"))
         .groupBy("order_id")
         .agg(or_zero(F.sum("amount")).alias("paid"))

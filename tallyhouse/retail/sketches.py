@@ -12,8 +12,8 @@ from tallyhouse.retail.reports import standing_orders
 DISTINCT_SKETCH_BITS = 14
 # With this many counters, an estimated count is off by less than 0.03% of all rows.
 TRACKED_PRODUCTS = 10_000
-# Sketches of the input partitions are first merged in this many groups, not all by one task.
-MERGE_GROUPS = 64
+# The sketches of this many input partitions are merged first, so that no task merges them all.
+SKETCHES_PER_MERGE = 512
 
 
 def monthly_buyers(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -49,16 +49,17 @@ def hot_products(items: DataFrame, share: float = 0.0015) -> DataFrame:
     most = min(2 * math.ceil(1 / share), TRACKED_PRODUCTS)
     return (
         items.where("product_id IS NOT NULL")
-        .groupBy(F.expr(f"pmod(hash(item_id div {TRACKED_PRODUCTS ** 2}), {MERGE_GROUPS})"))
+        .groupBy(F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}"))
         .agg(
             F.count("*").alias("lines"),
             F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch"),
         )
+        # Unlike a global aggregate, a single group has no row, and no empty sketch, without lines.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("lines").alias("all_lines"),
             F.expr(f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS}) AS sketch"),
         )
-        .where("all_lines > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "all_lines")
         .toDF("product_id", "line_estimate", "all_lines")
         .where(F.col("line_estimate") >= F.col("all_lines") * share)

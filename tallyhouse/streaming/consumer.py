@@ -64,15 +64,15 @@ class Consumer(ABC):
         New rows are dated at ``run_time`` when catching up, and by the clock otherwise.
         """
 
-        def commit_batch(batch: DataFrame, _: int) -> None:
+        def commit_batch(batch: DataFrame) -> None:
             time = run_time if run_time and not pace.interval else datetime.now()
-            with self.output.commit() as commit:
+            with self.output.commit(self.name) as commit:
                 self.apply(commit, batch, time)
 
+        arrivals = self.tables.stream(self.feed, pace.files_per_batch)
         trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
         query = (
-            self.tables.stream(self.feed, pace.files_per_batch)
-            .writeStream.foreachBatch(commit_batch)
+            arrivals.writeStream.foreachBatch(lambda batch, _: commit_batch(batch))
             .option("checkpointLocation", f"{self.output.path}/_streams/{self.name}")
             .trigger(**trigger)
             .start()
@@ -81,3 +81,6 @@ class Consumer(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        if self.name not in self.output.manifest.runs:
+            # Nothing has ever arrived. An empty batch creates the tables for their readers.
+            commit_batch(self.tables.spark.createDataFrame([], arrivals.schema))
