@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.bank import audit, ledger, loading, loans, maintenance, network, reports, risk, transfers
 from tallyhouse.functions.dates import SNAPSHOT_TIME, moment
-from tallyhouse.operators.intake import publish_load, with_rows
+from tallyhouse.operators.intake import publish_load
+from tallyhouse.operators.joins import with_rows
 from tallyhouse.operators.mutations import publish_mutation
 from tallyhouse.sources.feeds import changes_of, requests_of
 from tallyhouse.sources.output import Commit

@@ -33,7 +33,7 @@ def new_customers(requests: DataFrame, people: DataFrame) -> Intake:
     return (
         Intake.from_objects(requests_of(requests, "add_customer"), CUSTOMER_FIELDS)
         .refuse_duplicates(people, code("email"))
-        .with_new_keys("person_id", largest_id(people, "person_id"))
+        .with_new_keys("person_id", largest_id("person_id", people))
     )
 
 

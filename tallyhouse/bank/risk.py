@@ -80,7 +80,7 @@ def unusual_transactions(accounts: DataFrame, ledger: DataFrame, threshold: floa
     others_squares = "greatest(squares - gap * (size - mean), 0)"
     variance = f"({others_squares} + {PEER_WEIGHT} * peer_variance) / (n - 2 + {PEER_WEIGHT})"
     deviation = f"gap / sqrt(greatest({variance}, {MIN_VARIANCE}D) * n / (n - 1))"
-    return (
+    flagged = (
         lookup(transactions, profiles, usage, "inner", match_nulls=True)
         .withColumn("gap", F.expr("(size - mean) * n / (n - 1)"))
         .selectExpr(
@@ -94,5 +94,6 @@ def unusual_transactions(accounts: DataFrame, ledger: DataFrame, threshold: floa
             f"round({deviation}, 2) AS deviation",
         )
         .where(F.abs("deviation") >= threshold)
-        .orderBy(F.abs("deviation").desc(), "txn_id")
     )
+    # A sort reads its input twice, once to sample it.
+    return checkpoint(flagged).orderBy(F.abs("deviation").desc(), "txn_id")

@@ -8,20 +8,22 @@ Once the failures are known, balances are running sums. Failures depend on each
 through accounts that could reach the limit at all, so only the legs on those are replayed in order.
 """
 
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bank.audit import balance_audit
 from tallyhouse.functions.dates import moment
 from tallyhouse.functions.money import to_cents
 from tallyhouse.operators.joins import flag_matches, lookup
+from tallyhouse.operators.levels import TRIAL_COLUMNS, Limits, chain_openings
 from tallyhouse.operators.logs import append_entries
 from tallyhouse.operators.ordered import running_total, scan
 from tallyhouse.operators.replay import replay_rows, replay_slices
@@ -33,6 +35,7 @@ from tallyhouse.sources.scratch import checkpoint
 BALANCE_TYPE = EXTRACTS["accounts"]["balance"]
 # The least magnitude that the balance column cannot hold.
 BALANCE_LIMIT = 10**10
+_CENTS = Limits(floor=1 - 100 * BALANCE_LIMIT, ceiling=100 * BALANCE_LIMIT - 1)
 
 
 @dataclass(frozen=True)
@@ -133,35 +136,41 @@ def _overflowing(legs: DataFrame) -> DataFrame:
     slices = slice_rows(contested, [], ["seq"], replay_rows(legs.sparkSession))
     settled = replay_slices(
         slices,
-        guess=slices.rows.selectExpr(SLICE, "account_no", "delta AS moved").where("false"),
+        guess=slices.rows.select("account_no", SLICE, "opening").where("false"),
         replay=_replay_legs,
-        schema="account_no string, moved long, failed_seq long",
-        carry=_moved_before_each_slice,
+        schema=f"failed_seq long, account_no string, {TRIAL_COLUMNS}",
+        carry=lambda results: chain_openings(results.where("failed_seq IS NULL"), "account_no"),
     )
     return settled.results.selectExpr("failed_seq AS seq").where("seq IS NOT NULL")
 
 
-def _replay_legs(legs: pa.Table, earlier: pa.Table) -> pa.Table:
-    """Run one slice. Gives a row for each account, with its net movement, and for each failure."""
-    carried = dict(zip(earlier["account_no"].to_pylist(), earlier["moved"].to_pylist()))
+def _replay_legs(legs: pa.Table, openings: pa.Table) -> pa.Table:
+    """Run one slice, from the stored balances where it has no other opening.
+
+    Gives a row for each failed transfer and the trial of each account.
+    """
     legs = legs.sort_by([("seq", "ascending"), ("leg", "ascending")])
-    rows = zip(*(legs[name].to_pylist() for name in ("seq", "account_no", "opening", "delta")))
-    moved, failed = Counter(), []
+    opened = _balances(legs) | _balances(openings)
+    balances, failed, steps = dict(opened), [], defaultdict(list)
+    rows = zip(*(legs[name].to_pylist() for name in ("seq", "account_no", "delta")))
     for seq, group in groupby(rows, key=itemgetter(0)):
-        transfer, in_range = list(group), True
-        for _, account, opening, delta in transfer:
-            moved[account] += delta
-            in_range &= abs(opening + carried.get(account, 0) + moved[account]) < 100 * BALANCE_LIMIT
-        if not in_range:
+        transfer, after, in_range = list(group), {}, True
+        for _, account, delta in transfer:
+            after[account] = after.get(account, balances[account]) + delta
+            in_range &= _CENTS.floor <= after[account] <= _CENTS.ceiling
+        if in_range:
+            balances.update(after)
+        else:
             failed.append(seq)
-            for _, account, _, delta in transfer:
-                moved[account] -= delta
-    movements = pa.table({"account_no": list(moved), "moved": list(moved.values())})
+        for _, account, delta in transfer:
+            steps[account].append((delta, in_range))
+    trials = [
+        {"account_no": account, **_CENTS.trial(opened[account], *map(np.array, zip(*own)))}
+        for account, own in steps.items()
+    ]
     failures = pa.table({"failed_seq": pa.array(failed, pa.int64())})
-    return pa.concat_tables([movements, failures], promote_options="default")
+    return pa.concat_tables([failures, pa.Table.from_pylist(trials)], promote_options="default")
 
 
-def _moved_before_each_slice(results: DataFrame) -> DataFrame:
-    earlier = Window.partitionBy("account_no").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    movements = results.where("account_no IS NOT NULL")
-    return movements.withColumn("moved", F.sum("moved").over(earlier)).where("moved != 0")
+def _balances(rows: pa.Table) -> dict[str, int]:
+    return dict(zip(rows["account_no"].to_pylist(), rows["opening"].to_pylist()))

@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The inside of a JSON string, or a JSON number that stands as a value.
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])'
 
 # What text must look like before it is cast. A cast alone would also take padding, exponents,
 # partial dates and time zones.
@@ -38,8 +40,10 @@ def json_array(text: Column | str) -> Column:
 
 
 def _json_value(text: Column | str, data_type: str) -> Column:
+    # Spark would pass a number through a double, so numbers are quoted to keep their digits.
+    quoted = F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
     # Spark's parser ignores whatever follows a complete value. Inside an array it has to read on.
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), quoted, F.lit(",null]"))
     values = F.from_json(wrapped, f"array<{data_type}>", _STRICT_JSON)
     # The index is in range only if there are exactly two values, and the text is parsed just once.
     return F.get(values, F.lit(2) - F.size(values))

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
-from tallyhouse.operators.intake import with_rows
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, narrowed, with_rows
 from tallyhouse.operators.ordered import assign_ids, largest_id
 from tallyhouse.sources.feeds import records_of
 from tallyhouse.sources.output import Commit, OutputFolder
@@ -109,11 +108,10 @@ def generate_bills(
     appointments: DataFrame, records: DataFrame, products: DataFrame, requests: DataFrame, after: Column
 ) -> Billing:
     """Price just the requested appointments and bill them."""
-    requested = appointments.join(requests.select("appt_id").distinct(), "appt_id", "semi")
+    requested = narrowed(appointments, requests, "appt_id")
     return bill_visits(requests, visit_charges(requested, records, products), after)
 
 
 def last_bill_id(records: DataFrame, output: OutputFolder) -> Column:
     """The id above which new bills are numbered: no care record or generated bill has a higher."""
-    generated = largest_id(output.get("generated_bills"), "bill_id")
-    return F.greatest(largest_id(records, "record_id"), generated)
+    return largest_id("bill_id", records.selectExpr("record_id AS bill_id"), output.get("generated_bills"))

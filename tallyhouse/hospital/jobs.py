@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import SNAPSHOT_TIME, moment
 from tallyhouse.hospital import billing, cancellations, maintenance, registration, reports
-from tallyhouse.operators.intake import publish_load, with_rows
+from tallyhouse.operators.intake import publish_load
+from tallyhouse.operators.joins import with_rows
 from tallyhouse.operators.logs import append_entries
 from tallyhouse.operators.mutations import publish_mutation
 from tallyhouse.sources.feeds import records_of, requests_of

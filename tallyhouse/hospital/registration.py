@@ -24,7 +24,7 @@ PATIENT_FIELDS = (
 def new_patients(requests: DataFrame, people: DataFrame) -> Intake:
     """Judge the add_patient requests. Equal details under two requests are two patients."""
     judged = Intake.from_objects(requests_of(requests, "add_patient"), PATIENT_FIELDS)
-    return judged.with_new_keys("person_id", largest_id(people, "person_id"))
+    return judged.with_new_keys("person_id", largest_id("person_id", people))
 
 
 def registration_audit(changes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.retail.reports import standing_orders
+from tallyhouse.sources.feeds import standing_orders
 from tallyhouse.sources.scratch import checkpoint
 
 # A sale this many days old counts half as much toward its product's share as one of yesterday.

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import SNAPSHOT_TIME, moment
 from tallyhouse.inventory import alerts, forecast, fulfilment, loading, maintenance, purchasing, sales, stock
 from tallyhouse.operators.changes import merge_changes
-from tallyhouse.operators.intake import publish_load, with_rows
+from tallyhouse.operators.intake import publish_load
+from tallyhouse.operators.joins import with_rows
 from tallyhouse.operators.mutations import publish_mutation
 from tallyhouse.sources.feeds import changes_of, requests_of
 from tallyhouse.sources.output import Commit

@@ -24,5 +24,5 @@ def new_products(requests: DataFrame, products: DataFrame) -> Intake:
     return (
         Intake.from_objects(requests_of(requests, "add_product"), PRODUCT_FIELDS)
         .refuse_duplicates(products, code("sku"), F.col("product_id"))
-        .with_new_keys("product_id", largest_id(products, "product_id"))
+        .with_new_keys("product_id", largest_id("product_id", products))
     )

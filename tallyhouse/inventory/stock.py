@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import moment
 from tallyhouse.functions.money import money
 from tallyhouse.functions.nulls import or_zero
-from tallyhouse.retail.reports import standing_orders
+from tallyhouse.sources.feeds import standing_orders
 
 
 def stock_level(overstock: Decimal = Decimal("0.9")) -> Column:

@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.levels import TRIAL_COLUMNS, UNLIMITED, Limits, chain_openings
 from tallyhouse.operators.replay import replay_rows, replay_slices
 from tallyhouse.operators.slices import CUT, GROUP, SLICE, Slices, slice_rows
 
-# Stands for a missing quantity in the arithmetic: no stock is ever large enough to serve it.
-_UNSERVABLE = 2**62
-
 
 def allocate(demands: DataFrame, order: Sequence[str], quantity: str = "quantity") -> DataFrame:
     """Decide every demand, taking those of one product along the ascending ``order`` columns.
@@ -65,7 +63,8 @@ def _stock_levels(stock: int, quantities: list[int]) -> list[int]:
 
 
 def _quantities(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return column.cast(pa.int64()).fill_null(_UNSERVABLE).to_numpy()
+    """The quantities, with one that no stock can serve in place of a missing one."""
+    return column.cast(pa.int64()).fill_null(UNLIMITED).to_numpy()
 
 
 def _serve_queues(batches: Iterator[pa.RecordBatch], quantity: str) -> Iterator[pa.RecordBatch]:
@@ -93,10 +92,8 @@ def _with_slice_openings(slices: Slices, quantity: str) -> DataFrame:
         replace(slices, rows=hot.select(*keys, *slices.order, quantity)),
         guess=hot.selectExpr(*keys, "stock_before AS opening").distinct(),
         replay=lambda demands, opening: _try_opening(_quantities(demands[quantity]), opening),
-        schema="product_id long, opening long, closing long, spare long, lacking long",
-        carry=lambda trials: trials.groupBy("product_id").applyInArrow(
-            _chain_openings, f"product_id long, {SLICE} int, opening long"
-        ),
+        schema=f"product_id long, {TRIAL_COLUMNS}",
+        carry=lambda trials: chain_openings(trials, "product_id"),
     )
     # One row for each slice of a hot product, so the limit on slices bounds this broadcast.
     return (
@@ -107,34 +104,7 @@ def _with_slice_openings(slices: Slices, quantity: str) -> DataFrame:
 
 
 def _try_opening(quantities: np.ndarray, opening: pa.Table) -> pa.Table:
-    """Replay a slice, and note how far its opening could be off without changing a decision.
-
-    ``spare`` is the least stock that an accepted demand left, and ``lacking`` the least that a
-    refused one was short of.
-    """
-    levels = np.array(_stock_levels(opening["opening"][0].as_py(), quantities.tolist()))
-    margins = levels[:-1] - quantities
-    return pa.table(
-        {
-            "product_id": opening["product_id"],
-            "opening": levels[:1],
-            "closing": levels[-1:],
-            "spare": [margins[margins >= 0].min(initial=_UNSERVABLE)],
-            "lacking": [-margins[margins < 0].max(initial=-_UNSERVABLE)],
-        }
-    )
-
-
-def _chain_openings(trials: pa.Table) -> pa.Table:
-    """Pass one product's stock from slice to slice, shifting each trial to its new opening.
-
-    A shift within the trial's margins changes no decision and is exact. Beyond them it is a guess
-    for the next pass to check: a shortage is absorbed by refusals, and a surplus by acceptances.
-    """
-    trials = trials.sort_by(SLICE)
-    stocks = [trials["opening"][0].as_py()]
-    for trial in trials.to_pylist():
-        shift = stocks[-1] - trial["opening"]
-        kept = 0 if shift >= trial["lacking"] else max(shift, -trial["spare"])
-        stocks.append(trial["closing"] + kept)
-    return trials.select(["product_id", SLICE]).append_column("opening", pa.array(stocks[:-1]))
+    (start,) = opening.to_pylist()
+    *before, _ = _stock_levels(start["opening"], quantities.tolist())
+    trial = Limits(floor=0).trial(start["opening"], -quantities, quantities <= before)
+    return pa.Table.from_pylist([{"product_id": start["product_id"], **trial}])

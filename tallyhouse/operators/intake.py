@@ -146,12 +146,6 @@ class Intake:
         return self.rows.selectExpr("seq", "outcome", *values)
 
 
-def with_rows(table: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """``table`` followed by ``new_rows``, which are cut or filled with nulls to fit its columns."""
-    shared = [column for column in table.columns if column in new_rows.columns]
-    return table.unionByName(new_rows.select(shared), allowMissingColumns=True)
-
-
 def publish_load(
     run: Run,
     intake: Intake,

@@ -14,7 +14,7 @@ def lookup(
     how: str = "left",
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``table`` that has one row per key.
+    """Join ``rows``, whose keys may be hot, to a ``table`` that has one row or a few for each key.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
     shuffle and nothing after it relies on their partitioning. A plain join to an aggregate, or one
@@ -36,6 +36,21 @@ def flag_matches(rows: DataFrame, others: DataFrame, key: str, flag: str) -> Dat
     return lookup(rows, present, key).withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
+def narrowed(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """The part of a large ``table`` whose keys occur in ``rows``.
+
+    An outer join must shuffle the whole table even for a few rows, because the side that it keeps
+    cannot be broadcast. Here Spark can broadcast the keys if they are few, and only scans the table.
+    """
+    return table.join(rows.select(*keys).distinct(), list(keys), "semi").select(table.columns)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and null where a frame lacks one."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def with_rows(table: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """``table`` followed by ``new_rows``, which are cut or filled with nulls to fit its columns."""
+    shared = [column for column in table.columns if column in new_rows.columns]
+    return table.unionByName(new_rows.select(shared), allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import assign_ids
 from tallyhouse.sources.feeds import changes_of
-from tallyhouse.sources.output import Commit
+from tallyhouse.sources.output import Commit, Rows
 from tallyhouse.sources.runs import open_output
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Tables
@@ -27,19 +27,15 @@ def unseen(rows: DataFrame, log: DataFrame | None, key: str) -> DataFrame:
     return rows.join(log.where(F.col(key).between(least, greatest)), key, "anti").select(rows.columns)
 
 
-def number_entries(
-    entries: DataFrame, log: DataFrame | None, id_column: str, order: Sequence[str]
-) -> DataFrame:
-    """``entries`` behind an id that continues the numbering of ``log`` along ``order``."""
-    logged = 0 if log is None else log.count()
-    return assign_ids(entries, id_column, order, logged).select(id_column, *entries.columns)
+def append_entries(commit: Commit, log: str, entries: Rows, id_column: str, order: Sequence[str]) -> None:
+    """Append ``entries`` to a log, behind an id that continues its numbering along ``order``."""
 
+    def numbered() -> DataFrame:
+        rows = entries if isinstance(entries, DataFrame) else entries()
+        logged = commit.folder.added_rows(log)
+        return assign_ids(rows, id_column, order, logged).select(id_column, *rows.columns)
 
-def append_entries(
-    commit: Commit, log: str, entries: DataFrame, id_column: str, order: Sequence[str]
-) -> None:
-    """Number ``entries`` and append them to a log as part of ``commit``."""
-    commit.append(log, lambda: number_entries(entries, commit.folder.get(log), id_column, order))
+    commit.append(log, numbered)
 
 
 @dataclass(frozen=True)
@@ -55,11 +51,10 @@ class ChangeLog:
         """Append an entry for every change that needs one and hasn't been logged."""
 
         def new_entries() -> DataFrame:
-            log = commit.folder.get(self.name)
             entries = self.rule(changes_of(row_changes, self.table)).distinct()
-            return number_entries(unseen(entries, log, "seq"), log, self.id_column, ["seq"])
+            return unseen(entries, commit.folder.get(self.name), "seq")
 
-        commit.append(self.name, new_entries)
+        append_entries(commit, self.name, new_entries, self.id_column, ["seq"])
 
     def catch_up(self, tables: Tables, output_dir: str | None) -> DataFrame:
         """Bring the log in ``output_dir`` up to date with the feed, and return all of it."""

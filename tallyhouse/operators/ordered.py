@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import or_zero
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.slices import CUT, GROUP, SLICE, Slices, slice_rows
 from tallyhouse.sources.scratch import checkpoint
 
@@ -109,9 +109,10 @@ def assign_ids(
     return counted.withColumn(name, F.when(numbered, F.col("_number") + after)).drop("_number")
 
 
-def largest_id(rows: DataFrame | None, column: str) -> Column:
-    """The largest value of ``column`` as a scalar subquery; 0 for an empty or absent table."""
-    return F.lit(0) if rows is None else rows.agg(or_zero(F.max(column))).scalar()
+def largest_id(column: str, *tables: DataFrame | None) -> Column:
+    """The largest ``column`` in those of the tables that exist, or 0, as a scalar subquery."""
+    ids = union_all([table.select(column) for table in tables if table is not None])
+    return ids.agg(or_zero(F.max(column))).scalar()
 
 
 def rank_descending(rows: DataFrame, value: str, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ correctly and each pass settles at least the next one, so the outcome is exactly
 replay from start to end. Two or three passes are usual, because few decisions hinge on the guess.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.slices import SLICE, Slices, min_slice_rows
 from tallyhouse.sources.scratch import scratch_table
 
+logger = logging.getLogger(__name__)
+
 # A pass costs several jobs, so replays are cut into larger slices than windows are.
 COARSENESS = 10
 
@@ -72,6 +75,7 @@ def replay_slices(
         stale, stale_count = scratch_table(_differing(openings, implied).select(*keys).distinct())
         if not stale_count:
             return Settled(openings, results)
+        logger.info("replaying %d slices whose opening has changed", stale_count)
         # One row for each stale slice, so the limit on slices bounds this broadcast.
         stale = F.broadcast(stale)
         redone = replay_all(rows.join(stale, keys, "semi"), implied.join(stale, keys, "semi"))

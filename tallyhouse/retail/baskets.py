@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import running_total, scan
 from tallyhouse.operators.pairs import frequent_pairs
-from tallyhouse.retail.reports import customers_of, standing_orders
+from tallyhouse.retail.reports import customers_of
 from tallyhouse.sources.codes import HIGHEST_RATING, LOWEST_RATING
+from tallyhouse.sources.feeds import standing_orders
 from tallyhouse.sources.scratch import checkpoint
 
 # Two products are linked for recommendations once they have shared this many baskets.
@@ -47,7 +48,7 @@ def recommend(
     The result is the exact top of all products. A customer who has ordered n products needs only the
     first ``count`` + n links of each, because at most n of those are ruled out.
     """
-    customer_orders = orders.join(customers_of(people), "customer_id", "semi")
+    customer_orders = lookup(orders, customers_of(people), "customer_id", "semi")
     tastes = checkpoint(_tastes(customer_orders, items))
     depths = (
         customer_orders.select("customer_id")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import moment
 from tallyhouse.functions.money import money
 from tallyhouse.operators.joins import lookup
-from tallyhouse.retail.reports import customers_of, standing_orders
+from tallyhouse.retail.reports import customers_of
 from tallyhouse.sources.codes import HIGHEST_RATING, LOWEST_RATING
+from tallyhouse.sources.feeds import standing_orders
 from tallyhouse.sources.scratch import checkpoint
 
 # The axes on which customers are compared: recency, frequency and value.

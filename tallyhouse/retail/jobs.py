@@ -184,10 +184,8 @@ def load_reviews(
     """Append the valid raw reviews to ``loaded_reviews`` and quarantine the rest."""
     run = Run(spark, "load_reviews", input_dir, output_dir, run_time)
     if run.pending:
-        after = F.greatest(
-            largest_id(run.tables["order_items"], "review.review_id"),
-            largest_id(run.output.get("loaded_reviews"), "review_id"),
-        )
+        stored = run.tables["order_items"].select("review.*")
+        after = largest_id("review_id", stored, run.output.get("loaded_reviews"))
         intake = loading.new_reviews(*run.tables.read("requests", "people", "products"), after)
 
         def store(commit: Commit, accepted: DataFrame) -> None:

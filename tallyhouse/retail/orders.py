@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
 from tallyhouse.operators.allocation import allocate, deduct
-from tallyhouse.operators.intake import with_rows
-from tallyhouse.operators.joins import flag_matches, lookup
+from tallyhouse.operators.joins import flag_matches, lookup, with_rows
 from tallyhouse.operators.logs import append_entries
 from tallyhouse.operators.ordered import assign_ids, largest_id
 from tallyhouse.retail.audit import stock_audit
@@ -57,7 +56,7 @@ class Placement:
         """``items`` with the one line of each new order, at the current price."""
         lines = self.decisions.where("accepted").withColumns(
             {
-                "item_id": F.col("number") + largest_id(items, "item_id"),
+                "item_id": F.col("number") + largest_id("item_id", items),
                 "unit_price": F.col("selling_price"),
             }
         )
@@ -104,7 +103,7 @@ def place_orders(
     decided = allocate(demands, ["seq"], "demanded").drop("known", "demanded")
     numbered = assign_ids(decided, "number", ["seq"], where=F.col("accepted")).withColumns(
         {
-            "order_id": F.col("number") + largest_id(orders, "order_id"),
+            "order_id": F.col("number") + largest_id("order_id", orders),
             "total_amount": F.expr("IF(accepted, selling_price * quantity, NULL)").cast("decimal(12,2)"),
         }
     )

@@ -11,11 +11,7 @@ from tallyhouse.functions.money import line_total, money, money_or_zero, rounded
 from tallyhouse.functions.nulls import or_zero
 from tallyhouse.functions.text import code, is_code
 from tallyhouse.operators.selection import above_mean, top_with_ties
-
-
-def standing_orders(orders: DataFrame) -> DataFrame:
-    """The orders that count as sales: those with a status other than cancelled."""
-    return orders.where(~is_code("status", "cancelled"))
+from tallyhouse.sources.feeds import standing_orders
 
 
 def customers_of(people: DataFrame) -> DataFrame:

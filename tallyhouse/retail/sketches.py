@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.retail.reports import standing_orders
+from tallyhouse.sources.feeds import standing_orders
 
 # 2 ** 14 registers give a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14

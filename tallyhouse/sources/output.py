@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.schemas import ddl
+from tallyhouse.sources.scratch import counting
 
 # Rows to write. A function is called in the background, for rows whose preparation runs Spark jobs.
 Rows = DataFrame | Callable[[], DataFrame]
 
 CONCURRENT_WRITES = 8
-# A keyed table that has this many parts is rewritten as one by its next upsert.
-MAX_KEYED_PARTS = 16
+# How many small parts of a growing table are left to pile up before they are rewritten as one.
+PARTS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -36,10 +37,23 @@ class StoredTable:
     columns: dict[str, str]
     parts: list[str]
     key: list[str] = field(default_factory=list)
+    additions: int = 0
+    added_rows: int = 0
 
-    def last_part(self) -> "StoredTable":
-        """The most recently written part, as a table of its own."""
-        return StoredTable(self.columns, self.parts[-1:])
+    def last_parts(self, count: int = 1) -> "StoredTable":
+        """The most recently written parts, as a table of their own."""
+        return StoredTable(self.columns, self.parts[-count:], self.key)
+
+    def parts_to_merge(self) -> int:
+        """How many of the last parts are due to become one, so that a stream's tables stay quick to read.
+
+        A keyed table is merged whole. A log merges parts like a counter carries digits, so each row
+        is rewritten only a logarithmic number of times.
+        """
+        due, additions = 1, self.additions
+        while additions and additions % PARTS_PER_MERGE == 0:
+            due, additions = due + PARTS_PER_MERGE - 1, additions // PARTS_PER_MERGE
+        return len(self.parts) if self.key and due > 1 else due
 
 
 @dataclass(frozen=True)
@@ -73,7 +87,11 @@ class OutputFolder:
 
     def last_added(self, table: str) -> DataFrame:
         """The rows that were most recently appended to the table."""
-        return self.load(self.manifest.tables[table].last_part())
+        return self.load(self.manifest.tables[table].last_parts())
+
+    def added_rows(self, table: str) -> int:
+        """How many rows have ever been appended to the table. Nothing is read to find out."""
+        return self.manifest.tables[table].added_rows if table in self else 0
 
     def load(self, stored: StoredTable) -> DataFrame:
         """The current rows of a stored table."""
@@ -146,11 +164,11 @@ class Commit:
 
     def added(self, table: str) -> DataFrame:
         """The rows that this commit appends to a table. Waits until they have been written."""
-        return self.folder.load(self._writes[table].result().last_part())
+        return self.folder.load(self._writes[table].result().last_parts())
 
     def replace(self, table: str, rows: Rows, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._start(table, rows, lambda frame: self._write(table, frame, partition_by))
+        self._start(table, rows, lambda frame: self._create(table, frame, partition_by))
 
     def append(self, table: str, rows: Rows) -> None:
         """Add ``rows`` to the table, creating it if need be."""
@@ -174,21 +192,25 @@ class Commit:
 
         self._writes[table] = self._pool.submit(task)
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
-        part = f"{table}/{self.folder.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.folder.path}/{part}", partitionBy=list(partition_by) or None)
-        return StoredTable(dict(rows.dtypes), [part])
+    def _create(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> StoredTable:
+        return StoredTable(dict(rows.dtypes), [self._write_part(table, rows, partition_by)])
 
     def _extend(self, table: str, rows: DataFrame, key: list[str]) -> StoredTable:
         columns = dict(rows.dtypes)
         earlier = self.folder.manifest.tables.get(table, StoredTable(columns, [], key))
         if (columns, key) != (earlier.columns, earlier.key):
             raise ValueError(f"rows with columns {columns} and key {key} don't fit {table}")
-        stored = StoredTable(earlier.columns, earlier.parts + self._write(table, rows).parts, key)
-        if key and len(stored.parts) > MAX_KEYED_PARTS:
-            merged = self._write(table, self.folder.load(stored))
-            return StoredTable(stored.columns, merged.parts, key)
-        return stored
+        parts = list(earlier.parts)
+        if (due := earlier.parts_to_merge()) > 1:
+            parts[-due:] = [self._write_part(table, self.folder.load(earlier.last_parts(due)))]
+        counted, count = counting(rows)
+        parts.append(self._write_part(table, counted))
+        return StoredTable(earlier.columns, parts, key, earlier.additions + 1, earlier.added_rows + count())
+
+    def _write_part(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        part = f"{table}/{self.folder.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.folder.path}/{part}", partitionBy=list(partition_by) or None)
+        return part
 
 
 def _manifest_name(version: int) -> str:

@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them in the same pass."""
-    observed, observation = _counting(rows)
-    return checkpoint(observed), observation.get["rows"]
+    counted, count = counting(rows)
+    return checkpoint(counted), count()
 
 
 def scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -52,11 +53,12 @@ def scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    observed, observation = _counting(rows)
-    observed.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get["rows"]
+    counted, count = counting(rows)
+    counted.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), count()
 
 
-def _counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
+def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """``rows``, and a function that tells their number once an action has run over them."""
     observation = Observation()
-    return rows.observe(observation, F.expr("count(*) AS rows")), observation
+    return rows.observe(observation, F.expr("count(*) AS rows")), lambda: observation.get["rows"]

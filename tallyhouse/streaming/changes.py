@@ -8,7 +8,7 @@ from tallyhouse.bank.audit import BALANCE_AUDIT
 from tallyhouse.hospital.registration import PATIENT_AUDIT
 from tallyhouse.inventory.alerts import REORDER_LOG
 from tallyhouse.operators.changes import latest_changes, overlay_changes
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import narrowed, union_all
 from tallyhouse.retail.audit import STOCK_AUDIT
 from tallyhouse.sources.feeds import changes_of
 from tallyhouse.sources.output import Commit, OutputFolder
@@ -77,11 +77,10 @@ class ReplicaConsumer(Consumer):
         self.seed("accounts_replica", opening, "account_no")
 
     def apply(self, commit: Commit, batch: DataFrame, time: datetime) -> None:
-        replica = self.output["accounts_replica"].drop("deleted")
         latest = latest_changes(changes_of(batch, "accounts"), "account_no")
-        changed = overlay_changes(
-            replica.withColumnRenamed("last_seq", "applied"), latest, "account_no", "right"
-        )
+        stored = narrowed(self.output["accounts_replica"], latest, "account_no")
+        stored = stored.drop("deleted").withColumnRenamed("last_seq", "applied")
+        changed = overlay_changes(stored, latest, "account_no", "right")
         newer = changed.where("applied IS NULL OR last_seq > applied").drop("applied")
         commit.upsert("accounts_replica", newer, ["account_no"])
 

@@ -13,7 +13,7 @@ from tallyhouse.bank.transfers import transfer_funds
 from tallyhouse.hospital.billing import bill_visits, last_bill_id, visit_charges
 from tallyhouse.inventory.fulfilment import fulfil_orders
 from tallyhouse.operators.allocation import allocate, deduct
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, narrowed
 from tallyhouse.operators.logs import unseen
 from tallyhouse.sources.feeds import requests_of
 from tallyhouse.sources.output import Commit
@@ -44,8 +44,10 @@ class TransferConsumer(RequestConsumer):
         self.seed("balances", opening, "account_no")
 
     def apply(self, commit: Commit, batch: DataFrame, time: datetime) -> None:
+        transfers = self.new_requests(batch, "transfer", "transfer_outcomes")
         balances = self.output["balances"]
-        applied = transfer_funds(balances, self.new_requests(batch, "transfer", "transfer_outcomes"))
+        named = transfers.selectExpr("explode(array(from_account, to_account)) AS account_no")
+        applied = transfer_funds(narrowed(balances, named, "account_no"), transfers)
         applied.write_logs(commit, time)
         changed = applied.account_totals.join(balances, "account_no").selectExpr(
             "account_no",
@@ -83,8 +85,8 @@ class AllocationConsumer(StockConsumer):
 
     def apply(self, commit: Commit, batch: DataFrame, time: datetime) -> None:
         demands = self.new_requests(batch, "place_order", "allocations")
-        stocked = lookup(demands, self.stock.drop("reorder_level"), "product_id")
-        commit.append("allocations", allocate(stocked, ["seq"]))
+        stock = narrowed(self.stock, demands, "product_id").drop("reorder_level")
+        commit.append("allocations", allocate(lookup(demands, stock, "product_id"), ["seq"]))
         self.take(commit, commit.added("allocations"))
 
 
@@ -117,4 +119,4 @@ class BillingConsumer(RequestConsumer):
     def apply(self, commit: Commit, batch: DataFrame, time: datetime) -> None:
         requests = self.new_requests(batch, "generate_bill", "billing_outcomes")
         after = last_bill_id(self._last_record, self.output)
-        bill_visits(requests, self._charges, after).write_logs(commit, time)
+        bill_visits(requests, narrowed(self._charges, requests, "appt_id"), after).write_logs(commit, time)

@@ -92,6 +92,23 @@ def test_failures_that_depend_on_each_other_conserve_money(spark, extracts, tmp_
     assert tuples(OutputFolder(spark, tmp_path / "out")["accounts"].selectExpr("sum(balance)")) == [(0,)]
 
 
+@pytest.mark.parametrize(
+    ("opening", "amounts"),
+    [
+        pytest.param(5000 - LARGEST, [10, 20, 50, -20], id="pinned at the limit"),
+        pytest.param(-(10**6), [Decimal("10.01"), 7, -12, LARGEST], id="overflows in every slice"),
+    ],
+)
+def test_a_hot_account_settles_in_few_passes(spark, extracts, tiny_slices, caplog, opening, amounts):
+    accounts = table("account_no balance", ("clearing", opening), ("B", 0))
+    drawn = random.Random(6).choices(amounts, k=4000)
+    requests = calls("transfer", TRANSFER, *(("clearing", "B", amount) for amount in drawn))
+    with caplog.at_level("INFO", "tallyhouse.operators.replay"):
+        outcomes = jobs.transfer_funds(spark, extracts(accounts=accounts, requests=requests))
+    assert_same_rows(outcomes, Bank.after(accounts, requests).outcomes)
+    assert 1 <= sum("replaying" in message for message in caplog.messages) <= 3
+
+
 def test_funds_are_traced_along_a_long_chain_but_only_forward_in_time(spark, extracts):
     names = [f"A{n}" for n in range(500)]
     chain = [(sender, receiver, 1) for sender, receiver in zip(names, names[1:])]

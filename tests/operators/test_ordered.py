@@ -68,7 +68,7 @@ def test_a_hot_group_is_cut_evenly_and_small_groups_stay_whole(spark):
 
 def test_ids_are_consecutive_after_the_largest_stored_id(spark, tiny_slices):
     rows = spark.range(100).selectExpr("99 - id AS seq")
-    numbered = assign_ids(rows, "key", ["seq"], largest_id(spark.range(8), "id"), F.col("seq") >= 40)
+    numbered = assign_ids(rows, "key", ["seq"], largest_id("id", spark.range(8)), F.col("seq") >= 40)
     assert_same_rows(numbered, [(seq, seq - 32 if seq >= 40 else None) for seq in range(100)])
 
 

@@ -41,7 +41,7 @@ def test_earlier_commits_stay_readable(spark, tmp_path):
 
 
 def test_upserts_replace_rows_by_key_and_are_merged_now_and_then(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(output_module, "MAX_KEYED_PARTS", 3)
+    monkeypatch.setattr(output_module, "PARTS_PER_MERGE", 2)
     output, expected = OutputFolder(spark, tmp_path), {}
     for step in range(6):
         changes = {step: step, step // 2: -step, 99: None}
@@ -52,6 +52,18 @@ def test_upserts_replace_rows_by_key_and_are_merged_now_and_then(spark, tmp_path
         assert len(output.manifest.tables["state"].parts) <= 3
 
 
+def test_a_long_log_keeps_all_its_rows_in_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(output_module, "PARTS_PER_MERGE", 3)
+    output = OutputFolder(spark, tmp_path)
+    for step in range(13):
+        with output.commit() as commit:
+            commit.append("log", spark.range(2 * step, 2 * step + 2, numPartitions=1))
+    # Parts of nine, three and one appends.
+    assert (len(output.manifest.tables["log"].parts), output.added_rows("log")) == (3, 26)
+    assert_same_rows(output["log"], [(number,) for number in range(26)])
+    assert_same_rows(output.last_added("log"), [(24,), (25,)])
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     slow, fast = OutputFolder(spark, tmp_path), OutputFolder(spark, tmp_path)
     with fast.commit() as commit:

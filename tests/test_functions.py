@@ -66,6 +66,14 @@ def test_json_must_be_one_whole_value_of_the_right_kind(spark):
     ]
 
 
+def test_json_numbers_keep_their_digits(spark):
+    long_text = '7, \\"8\\"]' * 20_000
+    texts = [f'[12345678.90, -1e3 , "{long_text}"]', "[01]", "[1.]"]
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    values = ["12345678.90", "-1e3", long_text.replace("\\", "")]
+    assert tuples(frame.select(json_array("text"))) == [(values,), (None,), (None,)]
+
+
 def test_codes_ignore_case_and_trailing_spaces_only(spark):
     frame = spark.createDataFrame([("PAID  ",), (" paid",), ("paid\t",), (None,)], "status string")
     assert tuples(frame.select(is_code("status", "paid"))) == [(True,), (False,), (False,), (None,)]
