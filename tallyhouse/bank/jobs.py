@@ -1,6 +1,7 @@
 """The bank's jobs on a folder of extracts."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +75,11 @@ def loan_arrears(spark: SparkSession, input_dir: str, run_time: datetime = SNAPS
     return loans.arrears(*Tables(spark, input_dir).read("loans", "accounts"), run_time.date())
 
 
+def loan_vintages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compare late payments and defaults between loan types and quarters of payout."""
+    return loans.vintages(Tables(spark, input_dir)["loans"])
+
+
 def loan_amortization(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the month-by-month repayment schedule of every active loan."""
     return loans.amortization(Tables(spark, input_dir)["loans"])
@@ -122,10 +128,11 @@ def freeze_low_balance(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = SNAPSHOT_TIME,
+    below: Decimal = maintenance.FREEZE_BELOW,
 ) -> DataFrame:
     """Freeze the savings accounts under the limit and publish the next ``accounts``."""
     run = Run(spark, "freeze_low_balance", input_dir, output_dir, run_time)
-    update = maintenance.freeze_low_balance(run.tables["accounts"])
+    update = maintenance.freeze_low_balance(run.tables["accounts"], below)
     publish_mutation(run, "accounts", update)
     return update.rows.select("account_no", "balance", "status", "updated")
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import entries_of
-from tallyhouse.functions.money import from_cents, money_or_zero, to_cents
-from tallyhouse.functions.text import is_code
+from tallyhouse.functions.money import from_cents, money_or_zero, percent, to_cents
+from tallyhouse.functions.text import code, is_code
 from tallyhouse.operators.joins import lookup
 
 # From cents times hundredths of a percent a year to cents a month.
@@ -38,6 +38,24 @@ def arrears(loans: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
     return lookup(missed, deposits, "cust_id").withColumn("deposits", money_or_zero("deposits"))
 
 
+def vintages(loans: DataFrame) -> DataFrame:
+    """How the loans of each type and quarter of payout have fared, to compare lending over time."""
+    defaulted = is_code("status", "defaulted")
+    paid_late = F.zip_with("emi_payments.paid_date", "emi_payments.due_date", lambda paid, due: paid > due)
+    quarter = F.trunc("disbursed_on", "quarter").alias("quarter")
+    return (
+        loans.groupBy(code("loan_type").alias("loan_type"), quarter)
+        .agg(
+            F.count("*").alias("loan_count"),
+            F.count_if(F.array_contains(paid_late, True)).alias("paid_late"),
+            F.count_if(defaulted).alias("defaulted"),
+            money_or_zero(F.sum("principal")).alias("lent"),
+            money_or_zero(F.sum(F.when(defaulted, F.col("principal")))).alias("lent_defaulted"),
+        )
+        .withColumn("default_pct", percent(F.col("defaulted"), F.col("loan_count")))
+    )
+
+
 def amortization(loans: DataFrame) -> DataFrame:
     """The monthly instalments of every active loan whose instalment outgrows its interest.
 

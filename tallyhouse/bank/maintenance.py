@@ -9,6 +9,8 @@ from tallyhouse.operators.mutations import Update, update_listed, update_where
 from tallyhouse.sources.codes import SAVINGS_TYPE_ID
 from tallyhouse.sources.feeds import requests_of
 
+FREEZE_BELOW = Decimal(1000)
+
 
 def verify_kyc(people: DataFrame, requests: DataFrame) -> Update:
     """Mark everyone named by a verify_kyc request as verified, whatever they were before."""
@@ -17,7 +19,7 @@ def verify_kyc(people: DataFrame, requests: DataFrame) -> Update:
 
 
 def freeze_low_balance(
-    accounts: DataFrame, below: Decimal = Decimal(1000), type_id: int = SAVINGS_TYPE_ID
+    accounts: DataFrame, below: Decimal = FREEZE_BELOW, type_id: int = SAVINGS_TYPE_ID
 ) -> Update:
     """Freeze the savings accounts that hold less than ``below``, whatever their status."""
     low = (F.col("type_id") == type_id) & (F.col("balance") < below)

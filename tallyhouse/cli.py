@@ -10,7 +10,7 @@ from tallyhouse.catalog import GROUPS, Job, jobs_of
 from tallyhouse.session import build_session
 from tallyhouse.streaming.consumer import Pace
 
-_READERS = {int: int, float: float, Decimal: Decimal, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {int: int, Decimal: Decimal, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -54,4 +54,4 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         else:
             reader = _READERS[parameter.annotation]
             command.add_argument(flag, type=reader, default=parameter.default, help="default: %(default)s")
-    command.add_argument("--result-dir", help="new folder for the result; without it the first rows are shown")
+    command.add_argument("--result-dir", help="new folder for the result; default: show its first rows")

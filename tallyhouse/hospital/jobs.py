@@ -41,6 +41,16 @@ def doctor_workload(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.doctor_workload(*Tables(spark, input_dir).read("appointments", "care_records"))
 
 
+def bill_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find bills that don't add up, repeat another or belong to no visit that the patient made."""
+    return reports.bill_audit(*Tables(spark, input_dir).read("appointments", "care_records"))
+
+
+def return_visits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report how often each department's patients are back within thirty days."""
+    return reports.return_visits(Tables(spark, input_dir)["appointments"])
+
+
 def cancellation_risk(
     spark: SparkSession, input_dir: str, learn_before: datetime = datetime(2025, 1, 1)
 ) -> DataFrame:

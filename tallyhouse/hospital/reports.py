@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
-from tallyhouse.functions.money import money, money_or_zero
+from tallyhouse.functions.money import money, money_or_zero, percent
 from tallyhouse.functions.nulls import or_zero
 from tallyhouse.functions.text import is_code
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import next_value, scan
 from tallyhouse.sources.feeds import records_of
 
 # The last day of each band of bill ages, and the band of all older bills.
@@ -132,5 +133,47 @@ def doctor_workload(appointments: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def bill_audit(appointments: DataFrame, records: DataFrame) -> DataFrame:
+    """One row for each thing that is wrong with a stored bill.
+
+    Billing checks neither the visit's status nor earlier bills, so such mistakes show only here.
+    """
+    bills = records_of(records, "bill")
+    visits = (
+        bills.groupBy("appt_id")
+        .agg(F.min("record_id").alias("first_bill"))
+        .join(appointments, "appt_id", "left")
+        .selectExpr("appt_id", "first_bill", "patient_id AS visitor", "status")
+    )
+    findings = {
+        "total differs from its parts": F.expr("total_amount != consultation_fee + medicine_cost + lab_cost"),
+        "visit was billed before": F.expr("record_id > first_bill"),
+        "visit of another patient": F.expr("patient_id != visitor"),
+        "visit was cancelled": is_code("status", "cancelled"),
+    }
+    found = F.array(*(F.when(condition, finding) for finding, condition in findings.items()))
+    return (
+        lookup(bills, visits, "appt_id")
+        .withColumn("finding", F.explode(found))
+        .where("finding IS NOT NULL")
+        .selectExpr("record_id AS bill_id", "finding", "patient_id", "appt_id", "total_amount")
+    )
+
+
+def return_visits(appointments: DataFrame, days: int = 30) -> DataFrame:
+    """Per department and month, the completed visits whose patient completed another within ``days``."""
+    visits = appointments.where(is_code("status", "completed"))
+    visits = visits.select("patient_id", "appt_date", "appt_id", "department")
+    following = next_value(F.col("appt_date"))
+    followed = scan(visits, ["patient_id"], ["appt_date", "appt_id"], next_visit=following)
+    returned = F.datediff(F.to_date("next_visit"), F.to_date("appt_date")) <= days
+    return (
+        followed.groupBy("department", F.trunc("appt_date", "month").alias("month"))
+        .agg(F.count("*").alias("visits"), F.count_if(returned).alias("returned"))
+        .withColumn("month", month_of("month"))
+        .withColumn("returned_pct", percent(F.col("returned"), F.col("visits")))
+    )
+
+
 def _severe_diagnosis() -> Column:
     return is_code("kind", "diagnosis") & is_code("severity", "severe")

@@ -1,6 +1,7 @@
 """The warehouse's jobs on a folder of extracts."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +65,13 @@ def replenishment_plan(spark: SparkSession, input_dir: str) -> DataFrame:
     return purchasing.replenishment_plan(*tables.read("products", "purchase_orders"))
 
 
+def purchase_reconciliation(
+    spark: SparkSession, input_dir: str, run_time: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Find the purchase orders that are misvalued, misdelivered or overdue."""
+    return purchasing.purchase_reconciliation(Tables(spark, input_dir)["purchase_orders"], run_time.date())
+
+
 def demand_forecast(spark: SparkSession, input_dir: str, start: date = date(2025, 6, 3)) -> DataFrame:
     """Forecast each product's demand for four weeks, beside what has really been ordered in them."""
     return forecast.forecast_demand(*Tables(spark, input_dir).read(*SALES_TABLES), start)
@@ -84,10 +92,12 @@ def apply_markup(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = SNAPSHOT_TIME,
+    category_id: int = maintenance.MARKED_UP_CATEGORY,
+    factor: Decimal = maintenance.MARKUP_FACTOR,
 ) -> DataFrame:
-    """Price category 1 at cost plus 78 percent and publish the next ``products``."""
+    """Price a category at cost plus a markup, by default 78 percent, and publish the next ``products``."""
     run = Run(spark, "apply_markup", input_dir, output_dir, run_time)
-    update = maintenance.apply_markup(run.tables["products"])
+    update = maintenance.apply_markup(run.tables["products"], category_id, factor)
     publish_mutation(run, "products", update)
     return update.rows.selectExpr(
         "product_id", "old_row.selling_price AS old_price", "selling_price", "updated"

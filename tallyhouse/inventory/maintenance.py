@@ -11,8 +11,14 @@ from tallyhouse.functions.text import is_code
 from tallyhouse.operators.mutations import Deletion, Update, delete_where, update_where
 from tallyhouse.sources.feeds import requests_of
 
+# The warehouse's standing markup.
+MARKED_UP_CATEGORY = 1
+MARKUP_FACTOR = Decimal("1.78")
 
-def apply_markup(products: DataFrame, category_id: int = 1, factor: Decimal = Decimal("1.78")) -> Update:
+
+def apply_markup(
+    products: DataFrame, category_id: int = MARKED_UP_CATEGORY, factor: Decimal = MARKUP_FACTOR
+) -> Update:
     """Set a category's selling prices to cost times ``factor``, in a column wide enough for that."""
     price = F.round(F.col("cost_price") * factor, 2).cast("decimal(12,2)")
     return update_where(products, F.col("category_id") == category_id, {"selling_price": price})

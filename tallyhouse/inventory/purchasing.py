@@ -1,12 +1,14 @@
 """Reports on suppliers and on what to buy from them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import entries_of
-from tallyhouse.functions.money import money, percent
+from tallyhouse.functions.money import money, money_or_zero, percent
 from tallyhouse.functions.nulls import or_zero
-from tallyhouse.functions.text import is_code
+from tallyhouse.functions.text import code, is_code
 from tallyhouse.inventory.alerts import REORDER_MULTIPLE
 from tallyhouse.operators.joins import lookup
 
@@ -55,6 +57,33 @@ def replenishment_plan(products: DataFrame, purchase_orders: DataFrame) -> DataF
     )
 
 
+def purchase_reconciliation(purchase_orders: DataFrame, as_of: date) -> DataFrame:
+    """Placed orders to take up with their supplier.
+
+    These are orders whose value differs from their lines, received ones with units missing or in
+    excess, and sent ones that are past their expected date with units still missing.
+    """
+    gap = "coalesce(bigint(line.quantity), 0) - coalesce(line.received_qty, 0)"
+    lines = entries_of("po_items", "quantity", "unit_cost", "received_qty")
+    awaited = F.expr("status = 'sent' AND units_missing > 0")
+    overdue = F.greatest(F.datediff(F.lit(as_of), "expected_date"), F.lit(0))
+    return (
+        purchase_orders.withColumn("status", code("status"))
+        .where("status IN ('sent', 'received')")
+        .withColumn("line", F.explode_outer(lines))
+        .groupBy("po_id", "supplier_id", "status", "expected_date", "total_value")
+        .agg(
+            money_or_zero(F.expr("sum(line.quantity * line.unit_cost)")).alias("line_value"),
+            F.expr(f"sum(greatest({gap}, 0)) AS units_missing"),
+            F.expr(f"-sum(least({gap}, 0)) AS units_excess"),
+        )
+        .withColumn("days_overdue", F.when(awaited, overdue).otherwise(0))
+        .where("""
+            total_value IS DISTINCT FROM line_value OR days_overdue > 0
+            OR status = 'received' AND units_missing + units_excess > 0""")
+    )
+
+
 def _placed_lines(purchase_orders: DataFrame) -> DataFrame:
     placed = purchase_orders.where(is_code("status", "sent", "received"))
     lines = entries_of("po_items", "sku", "quantity", "received_qty")

@@ -1,14 +1,55 @@
 """File layout in the place of indexes."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import month_of
+from tallyhouse.sources.output import Commit
 
-def clustered(rows: DataFrame, by: Sequence[str], key: str) -> DataFrame:
-    """Arrange ``rows`` so that each written file covers one narrow range of the ``by`` columns.
 
-    A lookup on them can then skip nearly all files and row groups by their statistics. The unique
-    ``key`` comes last in the ranges, so that a hot value is spread over as many files as it needs.
+@dataclass(frozen=True)
+class Layout:
+    """How a table is stored so that a lookup skips nearly all files and row groups.
+
+    Attributes:
+        column: each file covers one narrow range of this column, in order.
+        spread_by: a column of many values that spreads a hot value over as many files as it needs.
+        monthly_by: a time column that gives the table a folder for each month.
+        also_by: a second lookup column, which gets Bloom filters.
     """
-    return rows.repartitionByRange(*by, key).sortWithinPartitions(*by, key)
+
+    table: str
+    column: str
+    spread_by: str
+    monthly_by: str | None = None
+    also_by: str | None = None
+
+    def write(self, commit: Commit, rows: DataFrame) -> None:
+        """Replace the table with ``rows`` in this layout."""
+        if self.monthly_by:
+            rows = rows.withColumn("month", month_of(self.monthly_by))
+        order = [*self._folders, self.column, self.spread_by]
+        options = {f"parquet.bloom.filter.enabled#{self.also_by}": "true"} if self.also_by else {}
+        arranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        commit.replace(self.table, arranged, self._folders, options)
+
+    def totals(self, written: DataFrame) -> DataFrame:
+        """Rows, distinct lookup values and the most rows of one value, per month if it has folders."""
+        largest = f"max(count) FILTER (WHERE {self.column} IS NOT NULL)"
+        return (
+            written.groupBy(*self._folders, self.column)
+            .count()
+            .groupBy(*self._folders)
+            .agg(
+                F.expr("coalesce(sum(count), 0) AS row_count"),
+                F.count(self.column).alias("lookup_values"),
+                F.expr(f"coalesce({largest}, 0) AS largest_group"),
+            )
+            .selectExpr(f"'{self.table}' AS table_name", "*")
+        )
+
+    @property
+    def _folders(self) -> list[str]:
+        return ["month"] if self.monthly_by else []

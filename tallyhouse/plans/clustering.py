@@ -1,46 +1,35 @@
 """The large tables laid out for lookups on the columns that the source systems index."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from tallyhouse.functions.dates import month_of
-from tallyhouse.operators.layout import clustered
-from tallyhouse.sources.output import Commit
-from tallyhouse.sources.schemas import key_of
+from pyspark.sql import DataFrame
 
-LOOKUP_COLUMNS = {
-    "bank_transactions": "account_no",
-    "loans": "cust_id",
-    "sales_orders": "customer_id",
-    "order_items": "product_id",
-    "products": "category_id",
-    "appointments": "patient_id",
-}
-# Tables that are also looked up by time get a folder for each month of this column.
-MONTHLY_FOLDERS = {"bank_transactions": "txn_date"}
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.layout import Layout
+from tallyhouse.sources.flat_tables import flat_tables
+from tallyhouse.sources.output import OutputFolder
+from tallyhouse.sources.tables import Tables
 
+EXTRACT_LAYOUTS = (
+    Layout("bank_transactions", "account_no", "txn_id", monthly_by="txn_date"),
+    Layout("loans", "cust_id", "loan_id"),
+    Layout("sales_orders", "customer_id", "order_id"),
+    Layout("order_items", "product_id", "item_id", also_by="order_id"),
+    Layout("products", "category_id", "product_id"),
+    Layout("appointments", "patient_id", "appt_id", also_by="doctor_id"),
+)
 
-def write_clustered(commit: Commit, table: str, rows: DataFrame) -> None:
-    """Write ``rows`` ordered by the table's lookup column, within monthly folders if it has them."""
-    folders = []
-    if table in MONTHLY_FOLDERS:
-        rows, folders = rows.withColumn("month", month_of(MONTHLY_FOLDERS[table])), ["month"]
-    arranged = clustered(rows, [*folders, LOOKUP_COLUMNS[table]], key_of(table))
-    commit.replace(table, arranged, partition_by=folders)
+CHILD_LAYOUTS = (
+    Layout("prescriptions", "appt_id", "record_id"),
+    Layout("bills", "patient_id", "record_id"),
+    Layout("po_items", "sku", "po_id"),
+)
 
 
-def lookup_totals(table: str, written: DataFrame) -> DataFrame:
-    """Rows, distinct lookup values and the most rows of one value, per month if it has folders."""
-    column = LOOKUP_COLUMNS[table]
-    folders = ["month"] if table in MONTHLY_FOLDERS else []
-    totals = (
-        written.groupBy(*folders, column)
-        .count()
-        .groupBy(*folders)
-        .agg(
-            F.expr("coalesce(sum(count), 0) AS row_count"),
-            F.count(column).alias("lookup_values"),
-            F.expr(f"coalesce(max(count) FILTER (WHERE {column} IS NOT NULL), 0) AS largest_group"),
-        )
-    )
-    return totals.selectExpr(f"'{table}' AS table_name", "*")
+def write_clustered(tables: Tables, output: OutputFolder, layouts: Sequence[Layout]) -> DataFrame:
+    """Publish the tables in their layouts, and return control totals read back from them."""
+    rows = flat_tables(tables, [layout.table for layout in layouts])
+    with output.commit(source=tables.folder) as commit:
+        for layout in layouts:
+            layout.write(commit, rows[layout.table])
+    return union_all([layout.totals(output[layout.table]) for layout in layouts])

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import SNAPSHOT_TIME
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bank_run import BANK_RUN
-from tallyhouse.plans.clustering import LOOKUP_COLUMNS, lookup_totals, write_clustered
-from tallyhouse.plans.databases import FLAT_TABLES
+from tallyhouse.plans.clustering import CHILD_LAYOUTS, EXTRACT_LAYOUTS, write_clustered
 from tallyhouse.plans.hospital_run import HOSPITAL_RUN
 from tallyhouse.plans.inventory_run import INVENTORY_RUN
 from tallyhouse.plans.retail_run import RETAIL_RUN
 from tallyhouse.plans.views import VIEWS
+from tallyhouse.sources.flat_tables import flat_tables
 from tallyhouse.sources.runs import open_output
 from tallyhouse.sources.tables import Tables
 
@@ -75,29 +75,25 @@ def build_domain_databases(
     """Unfold the extracts into the domains' flat tables, and count what was written."""
     tables = Tables(spark, input_dir, verify=True)
     output = open_output(tables, output_dir, "build_domain_databases")
-    tables.read(*{flat.source for flat in FLAT_TABLES.values()})
+    unfolded = flat_tables(tables)
     with output.commit() as commit:
-        for name, flat in FLAT_TABLES.items():
-            commit.replace(name, flat.build(tables))
+        for name, rows in unfolded.items():
+            commit.replace(name, rows)
     return union_all(
-        [
-            output[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-            for name in FLAT_TABLES
-        ]
+        [output[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name in unfolded]
     )
 
 
-def write_clustered_tables(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store the large tables laid out for lookups, and count what was written."""
+def write_clustered_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the large extracts laid out for lookups, and count what was written."""
+    tables = Tables(spark, input_dir, verify=True)
+    return write_clustered(tables, open_output(tables, output_dir, "clustered_tables"), EXTRACT_LAYOUTS)
+
+
+def write_clustered_children(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store prescriptions, bills and purchase lines laid out for lookups, and count what was written."""
     tables = Tables(spark, input_dir, verify=True)
-    output = open_output(tables, output_dir, "write_clustered_tables")
-    tables.read(*LOOKUP_COLUMNS)
-    with output.commit(source=tables.folder) as commit:
-        for name in LOOKUP_COLUMNS:
-            write_clustered(commit, name, tables.distinct(name))
-    return union_all([lookup_totals(name, output[name]) for name in LOOKUP_COLUMNS])
+    return write_clustered(tables, open_output(tables, output_dir, "clustered_children"), CHILD_LAYOUTS)
 
 
 def publish_views(spark: SparkSession, input_dir: str) -> DataFrame:

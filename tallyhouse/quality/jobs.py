@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.constraints import find_violations
-from tallyhouse.quality import duplicates, feed, rules
+from tallyhouse.quality import duplicates, feed, lookups, rules
+from tallyhouse.sources.flat_tables import flat_tables
 from tallyhouse.sources.tables import Tables
 
 _PLACE = ("table_name", "column_name", "row_key")
@@ -43,6 +44,17 @@ def text_lengths(spark: SparkSession, input_dir: str) -> DataFrame:
     return found.selectExpr(*_PLACE, "int(observed) AS text_length", "int(allowed_max) AS max_length")
 
 
+def child_tables(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find broken keys, missing values and over-long text in the nested and inlined tables."""
+    checked = flat_tables(Tables(spark, input_dir), {rule.table for rule in rules.CHILD_TABLE_CONSTRAINTS})
+    return find_violations(checked, rules.CHILD_TABLE_CONSTRAINTS).select(*_PLACE, "rule")
+
+
+def lookup_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find account types, categories, suppliers and doctors whose rows describe them differently."""
+    return lookups.conflicting_descriptions(Tables(spark, input_dir))
+
+
 def change_feed_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the places where the change feed has lost a change."""
     return feed.feed_gaps(Tables(spark, input_dir)["row_changes"])

@@ -82,6 +82,21 @@ ALL_CONSTRAINTS = (
     PRIMARY_KEYS + REQUIRED_VALUES + UNIQUE_VALUES + FOREIGN_KEYS + ALLOWED_VALUES + TEXT_LENGTHS
 )
 
+# The rules of the flat tables that the extracts hold only as lists, structs or repeated columns.
+CHILD_TABLE_CONSTRAINTS = (
+    PrimaryKey("emi_payments", "emi_id"),
+    PrimaryKey("payments", "payment_id"),
+    PrimaryKey("po_items", "po_item_id"),
+    PrimaryKey("reviews", "review_id"),
+    Required("payments", "amount"),
+    Required("payments", "pay_method"),
+    Required("reviews", "product_id"),
+    Required("categories", "category"),
+    MaxLength("account_types", "account_type", 50),
+    MaxLength("categories", "category", 50),
+    MaxLength("doctors", "department", 100),
+)
+
 
 def constraints_within(tables: Collection[str]) -> list[Constraint]:
     """The constraints that can be checked by reading only ``tables``."""

@@ -1,6 +1,7 @@
 """The shop's jobs on a folder of extracts."""
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,11 @@ def order_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.order_reconciliation(*tables.read("sales_orders", "order_items"))
 
 
+def payment_methods(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report what each payment method collects per month, and how often it fails."""
+    return reports.payment_methods(Tables(spark, input_dir)["sales_orders"])
+
+
 def monthly_buyers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the distinct buyers and orders of each category, by month and over all time."""
     tables = Tables(spark, input_dir)
@@ -114,10 +120,12 @@ def discount_category(
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = SNAPSHOT_TIME,
+    category_id: int = maintenance.DISCOUNTED_CATEGORY,
+    factor: Decimal = maintenance.DISCOUNT_FACTOR,
 ) -> DataFrame:
-    """Take ten percent off the prices of category 3 and publish the next ``products``."""
+    """Cut the prices of a category, by default by ten percent, and publish the next ``products``."""
     run = Run(spark, "discount_category", input_dir, output_dir, run_time)
-    update = maintenance.discount_category(run.tables["products"])
+    update = maintenance.discount_category(run.tables["products"], category_id, factor)
     publish_mutation(run, "products", update)
     return update.rows.selectExpr(
         "product_id", "old_row.selling_price AS old_price", "selling_price", "updated"

@@ -11,6 +11,10 @@ from tallyhouse.functions.text import is_code
 from tallyhouse.operators.mutations import Deletion, Update, delete_where, update_listed, update_where
 from tallyhouse.sources.feeds import requests_of
 
+# The shop's standing discount.
+DISCOUNTED_CATEGORY = 3
+DISCOUNT_FACTOR = Decimal("0.90")
+
 
 def mark_delivered(orders: DataFrame, requests: DataFrame) -> Update:
     """Mark every order named by a mark_delivered request as delivered, whatever it was before."""
@@ -19,7 +23,7 @@ def mark_delivered(orders: DataFrame, requests: DataFrame) -> Update:
 
 
 def discount_category(
-    products: DataFrame, category_id: int = 3, factor: Decimal = Decimal("0.90")
+    products: DataFrame, category_id: int = DISCOUNTED_CATEGORY, factor: Decimal = DISCOUNT_FACTOR
 ) -> Update:
     """Multiply a category's selling prices by ``factor``, to the nearest cent."""
     price = F.round(F.col("selling_price") * factor, 2).cast(products.schema["selling_price"].dataType)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.lists import entries_of
-from tallyhouse.functions.money import line_total, money, money_or_zero, rounded_ratio
+from tallyhouse.functions.money import line_total, money, money_or_zero, percent, rounded_ratio
 from tallyhouse.functions.nulls import or_zero
 from tallyhouse.functions.text import code, is_code
 from tallyhouse.operators.selection import above_mean, top_with_ties
@@ -164,3 +164,23 @@ def order_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
         )
         .where("lines_differ OR payments_differ")
     )
+
+
+def payment_methods(orders: DataFrame) -> DataFrame:
+    """How payment attempts ended, per method and month of the order.
+
+    ``failed_pct`` is the share of failures among the attempts that are no longer pending.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    endings = ("completed", "failed", "refunded")
+    return (
+        orders.select(month, F.inline(entries_of("payments", "pay_method", "status", "amount")))
+        .groupBy("month", code("pay_method").alias("pay_method"))
+        .agg(
+            F.count("*").alias("attempts"),
+            *(F.count_if(is_code("status", ending)).alias(ending) for ending in endings),
+            money_or_zero(F.sum(F.when(is_code("status", "completed"), F.col("amount")))).alias("collected"),
+        )
+        .withColumn("month", month_of("month"))
+        .withColumn("failed_pct", percent(F.col("failed"), F.expr(" + ".join(endings))))
+    )

@@ -1,6 +1,6 @@
 """The flat tables of the four domains, unfolded from the merged and nested extracts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -54,15 +54,22 @@ def _inlined(source: str, key: str, *descriptions: str) -> FlatTable:
     return FlatTable(source, _columns(source, key, *descriptions), derive)
 
 
+LOOKUP_TABLES = {
+    "account_types": _inlined("accounts", "type_id", "account_type", "interest_rate", "min_balance"),
+    "categories": _inlined("products", "category_id", "category"),
+    "suppliers": _inlined(
+        "purchase_orders", "supplier_id", "supplier_name", "supplier_city", "supplier_rating"
+    ),
+    "doctors": _inlined("appointments", "doctor_id", "department"),
+}
+
 FLAT_TABLES = {
     "people": _copy("people"),
     "accounts": _copy("accounts"),
-    "account_types": _inlined("accounts", "type_id", "account_type", "interest_rate", "min_balance"),
     "bank_transactions": _copy("bank_transactions"),
     "loans": _copy("loans"),
     "emi_payments": _entries("loans", "emi_payments", schemas.EMI_PAYMENT),
     "products": _copy("products"),
-    "categories": _inlined("products", "category_id", "category"),
     "sales_orders": _copy("sales_orders"),
     "payments": _entries("sales_orders", "payments", schemas.PAYMENT),
     "order_items": _copy("order_items"),
@@ -73,11 +80,7 @@ FLAT_TABLES = {
     ),
     "purchase_orders": _copy("purchase_orders"),
     "po_items": _entries("purchase_orders", "po_items", schemas.PURCHASE_LINE),
-    "suppliers": _inlined(
-        "purchase_orders", "supplier_id", "supplier_name", "supplier_city", "supplier_rating"
-    ),
     "appointments": _copy("appointments"),
-    "doctors": _inlined("appointments", "doctor_id", "department"),
     "diagnoses": _records("diagnosis", "appt_id", "icd_code", "description", "severity"),
     "prescriptions": _records("prescription", "appt_id", "medicine_id", "dosage", "days_supply", "qty"),
     "lab_tests": _records(
@@ -94,4 +97,10 @@ FLAT_TABLES = {
         "payment_status",
         "billed_at",
     ),
+    **LOOKUP_TABLES,
 }
+
+
+def flat_tables(tables: TableSet, names: Iterable[str] = FLAT_TABLES) -> dict[str, DataFrame]:
+    """The rows of the named flat tables, by default of all."""
+    return {name: FLAT_TABLES[name].build(tables) for name in names}

@@ -8,14 +8,14 @@ leaves the previous commit intact and can simply be run again.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import Files
@@ -166,9 +166,16 @@ class Commit:
         """The rows that this commit appends to a table. Waits until they have been written."""
         return self.folder.load(self._writes[table].result().last_parts())
 
-    def replace(self, table: str, rows: Rows, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._start(table, rows, lambda frame: self._create(table, frame, partition_by))
+    def replace(
+        self, table: str, rows: Rows, folders: Sequence[str] = (), options: Mapping[str, str] | None = None
+    ) -> None:
+        """Make ``rows`` the whole table, partitioned by the ``folders`` columns, with Parquet ``options``."""
+
+        def create(frame: DataFrame) -> StoredTable:
+            writer = frame.write.partitionBy(*folders).options(**options or {})
+            return StoredTable(dict(frame.dtypes), [self._write_part(table, writer)])
+
+        self._start(table, rows, create)
 
     def append(self, table: str, rows: Rows) -> None:
         """Add ``rows`` to the table, creating it if need be."""
@@ -192,9 +199,6 @@ class Commit:
 
         self._writes[table] = self._pool.submit(task)
 
-    def _create(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> StoredTable:
-        return StoredTable(dict(rows.dtypes), [self._write_part(table, rows, partition_by)])
-
     def _extend(self, table: str, rows: DataFrame, key: list[str]) -> StoredTable:
         columns = dict(rows.dtypes)
         earlier = self.folder.manifest.tables.get(table, StoredTable(columns, [], key))
@@ -202,14 +206,14 @@ class Commit:
             raise ValueError(f"rows with columns {columns} and key {key} don't fit {table}")
         parts = list(earlier.parts)
         if (due := earlier.parts_to_merge()) > 1:
-            parts[-due:] = [self._write_part(table, self.folder.load(earlier.last_parts(due)))]
+            parts[-due:] = [self._write_part(table, self.folder.load(earlier.last_parts(due)).write)]
         counted, count = counting(rows)
-        parts.append(self._write_part(table, counted))
+        parts.append(self._write_part(table, counted.write))
         return StoredTable(earlier.columns, parts, key, earlier.additions + 1, earlier.added_rows + count())
 
-    def _write_part(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write_part(self, table: str, writer: DataFrameWriter) -> str:
         part = f"{table}/{self.folder.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.folder.path}/{part}", partitionBy=list(partition_by) or None)
+        writer.parquet(f"{self.folder.path}/{part}")
         return part
 
 

@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.output import OutputFolder
-from tallyhouse.sources.schemas import EXTRACTS, FEEDS, Columns, ddl
+from tallyhouse.sources.schemas import EXTRACTS, Columns, ddl
 
 
 class SchemaError(ValueError):
@@ -44,10 +44,6 @@ class Tables:
         """Several tables, in the order asked for."""
         return [self[name] for name in names]
 
-    def distinct(self, name: str) -> DataFrame:
-        """A table with each row once. Only feeds repeat rows, so only they are shuffled."""
-        return self[name].distinct() if name in FEEDS else self[name]
-
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a stream of the files that arrive in it, oldest first."""
         if self._source:

@@ -35,7 +35,7 @@ def test_a_small_warehouse_from_start_to_end(spark, extracts, tmp_path):
         + calls("rate_supplier", "supplier_id rating", (1, 2), (1, Decimal("4.8")), first_seq=2),
     )
     margins = [(2, "35.71"), (1, "43.68"), (3, "47.22"), (6, "45.83")]
-    assert [(key, str(pct)) for key, pct in tuples(jobs.profitability(spark, folder), "product_id margin_pct")] == margins
+    assert tuples(jobs.profitability(spark, folder).selectExpr("product_id", "string(margin_pct)")) == margins
 
     summary = plans.inventory_batch_run(spark, folder, tmp_path / "out")
     assert_same_rows(summary.where("movements > 0"), [(1, 801, 70, 1, 0, "NORMAL"), (4, None, 42, 1, 0, "NORMAL")])

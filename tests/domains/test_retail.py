@@ -9,6 +9,7 @@ from tallyhouse.sources.output import OutputFolder
 from tests.support.data import assert_same_rows, calls, table, tuples
 
 ORDER = "person_id product_id quantity"
+IN_JUNE = datetime(2025, 6, 9)
 
 
 def test_a_small_shop_from_start_to_end(spark, extracts, tmp_path):
@@ -25,7 +26,7 @@ def test_a_small_shop_from_start_to_end(spark, extracts, tmp_path):
     folder = extracts(
         people=table("person_id", *((n,) for n in range(1, 6))),
         products=table("product_id category_id selling_price", *goods, stock_qty=50),
-        sales_orders=table("order_id customer_id status total_amount payments", *orders, order_date=datetime(2025, 6, 9)),
+        sales_orders=table("order_id customer_id status total_amount payments", *orders, order_date=IN_JUNE),
         order_items=table("item_id order_id product_id quantity unit_price", *priced),
         requests=calls("mark_delivered", "order_id", (2,))
         + calls("complete_payment", "order_id", (4,), first_seq=2)

@@ -51,7 +51,13 @@ def test_merging_the_captured_changes_gives_the_new_snapshot(spark, rows):
 
 
 def test_each_kind_of_constraint_finds_its_violations(spark, rows):
-    children = [("k1", 1, "On ", 5), ("k1", None, "on", None), ("k2", 9, None, 6), (None, 1, None, 1), ("k3", 2, "é", 1)]
+    children = [
+        ("k1", 1, "On ", 5),
+        ("k1", None, "on", None),
+        ("k2", 9, None, 6),
+        (None, 1, None, 1),
+        ("k3", 2, "é", 1),
+    ]
     tables = {"parent": rows, "child": spark.createDataFrame(children, "key string, id int, state string, n int")}
     constraints = [
         PrimaryKey("child", "key"),

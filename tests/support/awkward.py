@@ -273,6 +273,9 @@ class Generator:
             "days_supply": self.quantity(),
             "qty": self.quantity(),
             "test_cost": self.maybe(self.money(8)),
+            "consultation_fee": self.pick(Decimal(1000)),
+            "medicine_cost": self.pick(Decimal(0), Decimal(500)),
+            "lab_cost": self.pick(Decimal(0)),
             "total_amount": self.maybe(self.money(10)),
             "payment_status": self.code(codes.BILL_STATUSES),
             "billed_at": self.maybe(self.time()),

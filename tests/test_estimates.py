@@ -115,8 +115,18 @@ def test_segments_explain_most_of_the_spread(spark, large):
 @pytest.mark.parametrize(
     ("job", "score", "bounds", "facts"),
     [
-        (bank.loan_default_risk, "default_probability", (0, 1), "SELECT loan_id FROM loans WHERE year(disbursed_on) >= 2024"),
-        (hospital.cancellation_risk, "cancel_probability", (0, 1), "SELECT appt_id FROM appointments WHERE year(appt_date) >= 2025"),
+        (
+            bank.loan_default_risk,
+            "default_probability",
+            (0, 1),
+            "SELECT loan_id FROM loans WHERE year(disbursed_on) >= 2024",
+        ),
+        (
+            hospital.cancellation_risk,
+            "cancel_probability",
+            (0, 1),
+            "SELECT appt_id FROM appointments WHERE year(appt_date) >= 2025",
+        ),
         (
             retail.rating_prediction,
             "predicted_rating",
@@ -183,7 +193,8 @@ def test_held_out_outcomes_do_not_leak_into_estimates(spark, extracts, job, colu
 
 
 def test_identical_customers_share_one_segment(spark, extracts):
-    orders = table("order_id customer_id", (1, 1), (2, 2), status="shipped", total_amount=5, order_date=datetime(2025, 1, 1))
+    alike = {"status": "shipped", "total_amount": 5, "order_date": datetime(2025, 1, 1)}
+    orders = table("order_id customer_id", (1, 1), (2, 2), **alike)
     folder = extracts(people=table("person_id", (1,), (2,)), sales_orders=orders)
     assert tuples(retail.customer_segments(spark, folder), "segment") == [(0,), (0,)]
 
@@ -238,6 +249,7 @@ def test_planted_outliers_are_flagged_and_little_else(spark, extracts):
     planted = [(f"planted-{account}", account, round(usual[account] * 50)) for account in list(usual)[:20]]
     unjudged = [("new", "B", 10**9), ("zero", "A1", 0)]
     ledger_rows = table("txn_id account_no amount", *rows, *planted, *planted, *unjudged, txn_type="deposit")
-    flagged = [key for (key,) in tuples(bank.unusual_transactions(spark, extracts(bank_transactions=ledger_rows)), "txn_id")]
+    result = bank.unusual_transactions(spark, extracts(bank_transactions=ledger_rows))
+    flagged = [key for (key,) in tuples(result, "txn_id")]
     assert sorted(flagged[:20]) == sorted(key for key, _, _ in planted)
     assert len(flagged) <= 20 + len(rows) * 0.005

@@ -1,7 +1,6 @@
 """Jobs that write apply nothing twice, refuse as a whole when strict, and sort what they promise to."""
 
 import json
-from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +12,7 @@ from tallyhouse.inventory import jobs as inventory
 from tallyhouse.operators.intake import RefusedRowsError
 from tallyhouse.operators.mutations import BlockedDeleteError
 from tallyhouse.plans import jobs as plans
-from tallyhouse.plans.clustering import LOOKUP_COLUMNS
+from tallyhouse.plans.clustering import EXTRACT_LAYOUTS
 from tallyhouse.retail import jobs as retail
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.output import OutputFolder
@@ -98,8 +97,8 @@ def test_clustered_tables_read_back_whole_from_files_of_disjoint_ranges(spark, t
     folder = sample_dir("sf0.001")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         plans.write_clustered_tables(spark, folder, tmp_path)
-    for name, column in LOOKUP_COLUMNS.items():
-        written, source = Tables(spark, tmp_path)[name], Tables(spark, folder).distinct(name)
+    for name, column in ((layout.table, layout.column) for layout in EXTRACT_LAYOUTS):
+        written, source = Tables(spark, tmp_path)[name], Tables(spark, folder)[name].distinct()
         assert written.exceptAll(source).union(source.exceptAll(written)).isEmpty()
         for leaf in {path.parent for path in (tmp_path / name).rglob("*.parquet")}:
             files = (pq.ParquetFile(path).read([column]) for path in sorted(leaf.glob("*.parquet")))

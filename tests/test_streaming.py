@@ -109,9 +109,9 @@ def test_a_late_change_never_brings_a_deleted_account_back(spark, tmp_path):
 def test_late_transactions_correct_past_days_and_undated_ones_are_set_aside(spark, tmp_path):
     feed = Feed(tmp_path, "bank_transactions")
     columns, old_day = "txn_id txn_type amount txn_date", datetime(2020, 1, 1)
-    undated = ("T3", "deposit", 1, None)
+    recent, undated = ("T2", "interest", 1, datetime(2025, 1, 1)), ("T3", "deposit", 1, None)
     feed.deliver(
-        table(columns, ("T1", "deposit", 9, old_day), ("T2", "interest", 1, datetime(2025, 1, 1)), undated, account_no="A"),
+        table(columns, ("T1", "deposit", 9, old_day), recent, undated, account_no="A"),
         table(columns, ("T0", "withdrawal", 4, old_day), undated, account_no="A"),
     )
     expected = [("A", date(2020, 1, 1), 2, 9, 4, 5), ("A", date(2025, 1, 1), 1, 0, 0, 0)]
