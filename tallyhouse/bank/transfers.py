@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.bank.audit import balance_audit
 from tallyhouse.functions.dates import moment
 from tallyhouse.functions.money import to_cents
-from tallyhouse.operators.joins import flag_matches, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.levels import TRIAL_COLUMNS, Limits, chain_openings
 from tallyhouse.operators.logs import append_entries
 from tallyhouse.operators.ordered import running_total, scan
@@ -30,7 +30,7 @@ from tallyhouse.operators.replay import replay_rows, replay_slices
 from tallyhouse.operators.slices import SLICE, slice_rows
 from tallyhouse.sources.output import Commit
 from tallyhouse.sources.schemas import EXTRACTS
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, scratch_table
 
 BALANCE_TYPE = EXTRACTS["accounts"]["balance"]
 # The least magnitude that the balance column cannot hold.
@@ -104,9 +104,10 @@ def transfer_funds(accounts: DataFrame, transfers: DataFrame) -> Transfers:
     openings = accounts.selectExpr("account_no", "balance AS opening")
     legs = checkpoint(lookup(sides, openings, "account_no"))
     decided = (
-        flag_matches(legs, _overflowing(legs), "seq", "failed")
-        .withColumn("failed", F.expr("failed OR delta IS NULL"))
+        legs.join(_overflowing(legs), "seq", "left")
+        .withColumn("failed", F.expr("overflows IS TRUE OR delta IS NULL"))
         .withColumn("delta", F.expr("IF(failed, 0, delta)"))
+        .drop("overflows")
     )
     posted = scan(decided, ["account_no"], ["seq", "leg"], moved=running_total(F.col("delta")))
     balances = {
@@ -120,7 +121,7 @@ def _overflowing(legs: DataFrame) -> DataFrame:
     """The ``seq`` of every transfer that would take a balance out of range when its turn comes."""
     live = legs.where("opening IS NOT NULL AND delta IS NOT NULL")
     reach = "greatest(opening + sum(greatest(delta, 0)), -opening - sum(least(delta, 0)))"
-    at_risk = (
+    at_risk = scratch_table(
         live.groupBy("account_no", "opening")
         .agg(F.expr(reach).alias("reach"))
         .where(F.col("reach") >= BALANCE_LIMIT)
@@ -141,7 +142,7 @@ def _overflowing(legs: DataFrame) -> DataFrame:
         schema=f"failed_seq long, account_no string, {TRIAL_COLUMNS}",
         carry=lambda results: chain_openings(results.where("failed_seq IS NULL"), "account_no"),
     )
-    return settled.results.selectExpr("failed_seq AS seq").where("seq IS NOT NULL")
+    return scratch_table(settled.results.selectExpr("failed_seq AS seq", "true AS overflows").where("seq IS NOT NULL"))
 
 
 def _replay_legs(legs: pa.Table, openings: pa.Table) -> pa.Table:

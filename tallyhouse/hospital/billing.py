@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import lookup, narrowed, with_rows
 from tallyhouse.operators.ordered import assign_ids, largest_id
 from tallyhouse.sources.feeds import records_of
 from tallyhouse.sources.output import Commit, OutputFolder
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, scratch_table
 
 CONSULTATION_FEE = Decimal("500.00")
 # The type of each part of a bill. A part that doesn't fit it stops the bill.
@@ -108,7 +108,8 @@ def generate_bills(
     appointments: DataFrame, records: DataFrame, products: DataFrame, requests: DataFrame, after: Column
 ) -> Billing:
     """Price just the requested appointments and bill them."""
-    requested = narrowed(appointments, requests, "appt_id")
+    requests = scratch_table(requests)
+    requested = scratch_table(narrowed(appointments.select("appt_id", "patient_id"), requests, "appt_id"))
     return bill_visits(requests, visit_charges(requested, records, products), after)
 
 

@@ -18,7 +18,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.logs import append_entries
 from tallyhouse.operators.mutations import update_where
 from tallyhouse.sources.output import Commit
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, scratch_table
 
 # The texts that callers and the movement log get, and the length at which shortages are cut off.
 FULFILLED = "SUCCESS: SO #%s fully fulfilled"
@@ -113,7 +113,7 @@ class Fulfilment:
 
 def fulfil_orders(products: DataFrame, items: DataFrame, requests: DataFrame) -> Fulfilment:
     """Decide ``requests``, distinct rows of ``seq`` and ``order_id``, line by line."""
-    requests = requests.where("order_id IS NOT NULL")
+    requests = scratch_table(requests.where("order_id IS NOT NULL"))
     lines = items.select("order_id", "item_id", "product_id", "quantity").join(requests, "order_id")
     stock = products.select("product_id", "stock_qty", "reorder_level")
     return Fulfilment(requests, checkpoint(allocate(lookup(lines, stock, "product_id"), LINE_ORDER)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.replay import replay_rows
-from tallyhouse.sources.scratch import checkpoint, scratch_table
+from tallyhouse.sources.scratch import checkpoint, counted_table, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,9 +28,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     remainder_limit = replay_rows(links.sparkSession)
     renamings = []
     for seed in count():
-        names, _ = scratch_table(_lowest_neighbours(edges, seed))
+        names = scratch_table(_lowest_neighbours(edges, seed))
         renamings.append(names)
-        edges, remaining = scratch_table(_contract(edges, names))
+        edges, remaining = counted_table(_contract(edges, names))
         if remaining <= remainder_limit:
             break
     # The counted remainder fits one task, which saves the long tail of passes over a few edges.

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import json_array, json_object, parse_value
 from tallyhouse.functions.text import code
-from tallyhouse.operators.joins import flag_matches
+from tallyhouse.operators.joins import flag_matches, lookup
 from tallyhouse.operators.ordered import assign_ids
 from tallyhouse.sources.output import Commit
 from tallyhouse.sources.runs import Run
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, scratch_table
 
 ACCEPTED = "outcome = 'accepted'"
 
@@ -111,8 +111,8 @@ class Intake:
         flagged, repeated = rows, []
         for number, value in enumerate(unique):
             claims = rows.where(F.expr(ACCEPTED) & value.isNotNull())
-            first = claims.groupBy(value.alias("_value")).agg(F.min("seq").alias("seq"))
-            taken = stored.select(value.alias("_value")).distinct()
+            first = scratch_table(claims.groupBy(value.alias("_value")).agg(F.min("seq").alias("seq")))
+            taken = lookup(stored.select(value.alias("_value")), first, "_value", "semi").distinct()
             flag = f"_first_{number}"
             flagged = flag_matches(flagged, first.join(taken, "_value", "anti"), "seq", flag)
             repeated.append(value.isNotNull() & ~F.col(flag))

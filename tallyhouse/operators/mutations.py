@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
 from tallyhouse.functions.nulls import holds
-from tallyhouse.operators.joins import flag_matches, lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.runs import Run
+from tallyhouse.sources.scratch import scratch_table
 
 
 class BlockedDeleteError(RuntimeError):
@@ -31,9 +32,8 @@ class Update:
     @property
     def changes(self) -> DataFrame:
         """The key and the old and new image of every updated row."""
-        new_row = f"struct({', '.join(self.columns)}) AS new_row"
-        updated = self.rows.where("updated")
-        return updated.selectExpr(self.columns[0], "'update' AS op", "old_row", new_row)
+        updated = self.rows.where("updated").withColumn("new_row", _image(self.columns))
+        return updated.selectExpr(self.columns[0], "'update' AS op", "old_row", "new_row")
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,8 @@ class Deletion:
     def changes(self) -> DataFrame:
         """The key and the old image of every deleted row."""
         columns = self.others.columns
-        old_row = f"struct({', '.join(columns)}) AS old_row"
-        deleted = self.matches.where("outcome = 'deleted'")
-        return deleted.selectExpr(columns[0], "'delete' AS op", old_row)
+        deleted = self.matches.where("outcome = 'deleted'").withColumn("old_row", _image(columns))
+        return deleted.selectExpr(columns[0], "'delete' AS op", "old_row")
 
     def require_unblocked(self) -> None:
         """Raise BlockedDeleteError if any match has children."""
@@ -78,8 +77,12 @@ def update_where(
     They also see the columns of ``source``, whose first column is unique and names the column of
     ``table`` to join it on.
     """
-    rows = table if source is None else lookup(table, source, source.columns[0])
-    return _assign(rows, table.columns, condition, assignments)
+    rows = table if source is None else lookup(table, scratch_table(source), source.columns[0])
+    marked = rows.withColumns({"updated": holds(condition), "old_row": _image(table.columns)})
+    values = {
+        name: F.when(F.col("updated"), value).otherwise(F.col(name)) for name, value in assignments.items()
+    }
+    return Update(marked.withColumns(values), table.columns)
 
 
 def update_listed(
@@ -92,9 +95,8 @@ def update_listed(
 
     ``keys`` has one column, named like the column of ``table`` that it is compared with.
     """
-    (key,) = keys.columns
     listed = F.col("_listed") if condition is None else F.col("_listed") & condition
-    return _assign(flag_matches(table, keys, key, "_listed"), table.columns, listed, assignments)
+    return update_where(table, listed, assignments, keys.distinct().withColumn("_listed", F.lit(True)))
 
 
 def delete_where(
@@ -128,13 +130,5 @@ def publish_mutation(run: Run, table: str, mutation: Update | Deletion) -> None:
             commit.append(f"{run.job}_changes", images)
 
 
-def _assign(
-    rows: DataFrame, columns: Sequence[str], condition: Column, assignments: Mapping[str, Column]
-) -> Update:
-    old_row = F.expr(f"struct({', '.join(columns)})")
-    marked = rows.withColumns({"updated": holds(condition), "old_row": old_row})
-    values = {
-        name: F.when(F.col("updated"), value).otherwise(F.col(name))
-        for name, value in assignments.items()
-    }
-    return Update(marked.withColumns(values), columns)
+def _image(columns: Sequence[str]) -> Column:
+    return F.expr(f"struct({', '.join(columns)})")

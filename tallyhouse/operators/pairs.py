@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import checkpoint, counted_checkpoint
+from tallyhouse.sources.scratch import checkpoint, counted_table
 
 TILE_ITEMS = 256
 
@@ -20,7 +20,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_items: int = TILE_
 
     ``members`` has distinct, non-null rows of ``basket`` and ``item``. It is read several times.
     """
-    sizes, large_baskets = counted_checkpoint(_sizes(members).where(f"size > {tile_items}"))
+    sizes, large_baskets = counted_table(_sizes(members).where(f"size > {tile_items}"))
     if not large_baskets:
         return _count(_pairs_within(members, ["basket"])).where(f"together >= {min_baskets}")
 

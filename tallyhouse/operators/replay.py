@@ -20,7 +20,7 @@ from tallyhouse.sources.scratch import scratch_table
 logger = logging.getLogger(__name__)
 
 # A pass costs several jobs, so replays are cut into larger slices than windows are.
-COARSENESS = 10
+COARSENESS = 5
 
 
 @dataclass(frozen=True)
@@ -67,22 +67,20 @@ def replay_slices(
     if not events.any_cut:
         return Settled(guess, replay_all(events.rows, guess))
 
-    rows, _ = scratch_table(events.rows)
-    openings, _ = scratch_table(guess)
-    results, _ = scratch_table(replay_all(rows, openings))
+    rows, openings = scratch_table(events.rows), scratch_table(guess)
+    results = scratch_table(replay_all(rows, openings))
     while True:
-        implied, _ = scratch_table(carry(results).select(*openings.columns))
-        stale, stale_count = scratch_table(_differing(openings, implied).select(*keys).distinct())
-        if not stale_count:
+        implied = scratch_table(carry(results).select(openings.columns))
+        stale = _changed_slices(openings, implied)
+        if not stale:
             return Settled(openings, results)
-        logger.info("replaying %d slices whose opening has changed", stale_count)
-        # One row for each stale slice, so the limit on slices bounds this broadcast.
-        stale = F.broadcast(stale)
-        redone = replay_all(rows.join(stale, keys, "semi"), implied.join(stale, keys, "semi"))
-        results, _ = scratch_table(results.join(stale, keys, "anti").unionByName(redone))
-        openings = implied
+        logger.info("replaying %d slices whose opening has changed", len(stale))
+        is_stale = F.expr(f"{SLICE} IN ({', '.join(map(str, stale))})")
+        redone = replay_all(rows.where(is_stale), implied.where(is_stale))
+        openings, results = implied, scratch_table(results.where(~is_stale).unionByName(redone))
 
 
-def _differing(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that are in only one of two tables of distinct rows."""
-    return old.unionByName(new).groupBy(*old.columns).count().where("count = 1")
+def _changed_slices(old: DataFrame, new: DataFrame) -> list[int]:
+    """The slices, of which there is a limited number, that have an opening row in only one table."""
+    unmatched = old.unionByName(new).groupBy(old.columns).count().where("count = 1")
+    return unmatched.agg(F.collect_set(SLICE)).first()[0]

@@ -1,5 +1,6 @@
 """One run of a job that reads an input folder and publishes to an output folder."""
 
+import logging
 from contextlib import AbstractContextManager
 from datetime import datetime
 
@@ -9,6 +10,8 @@ from tallyhouse.sources.output import Commit, OutputFolder
 from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 
 def open_output(tables: Tables, output_dir: str | None, job: str) -> OutputFolder:
     """The folder that a job publishes to; without ``output_dir``, a new one in the shared folder."""
@@ -38,6 +41,8 @@ class Run:
         self.tables = Tables(spark, input_dir, verify=True)
         self.output = open_output(self.tables, output_dir, job)
         self._identity = f"{job} at {time.isoformat()} on {self.tables.folder}"
+        if not self.pending:
+            logger.warning("%s has been published before and is not applied again", self._identity)
 
     @property
     def pending(self) -> bool:

@@ -45,17 +45,23 @@ def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint(counted), count()
 
 
-def scratch_table(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``rows`` as Parquet and return them read back, with their number.
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as Parquet and read them back, so that Spark plans with their real size.
 
-    Loops use this. A checkpoint inherits the size estimate of its plan, which every join inflates
-    further, whereas a written table is planned by its real size.
+    A checkpoint is quicker to make but keeps the size estimate of its plan. Loops need the real size
+    because every join inflates that estimate. So does the small side of a join: Spark then broadcasts
+    it if it is under the threshold, whereas adaptive execution would first shuffle the large side.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def counted_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write ``rows`` as a scratch table and count them in the same pass."""
     counted, count = counting(rows)
-    counted.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), count()
+    return scratch_table(counted), count()
 
 
 def counting(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:

@@ -113,7 +113,7 @@ class BillingConsumer(RequestConsumer):
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None):
         super().__init__(spark, input_dir, output_dir)
         appointments, records, products = self.tables.read("appointments", "care_records", "products")
-        self._charges, _ = scratch_table(visit_charges(appointments, records, products))
+        self._charges = scratch_table(visit_charges(appointments, records, products))
         self._last_record = checkpoint(records.agg(F.max("record_id").alias("record_id")))
 
     def apply(self, commit: Commit, batch: DataFrame, time: datetime) -> None:
