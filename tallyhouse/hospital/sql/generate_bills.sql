@@ -3,7 +3,7 @@ WITH wanted AS (
     SELECT DISTINCT seq, appt_id FROM requests WHERE lower(rtrim(kind)) = 'generate_bill'
 ), priced AS (
     SELECT seq, patient_id,
-           (SELECT coalesce(sum(qty * cost_price), 0)
+           (SELECT coalesce(sum(qty::BIGINT * cost_price), 0)
             FROM care_records r JOIN products ON product_id = medicine_id
             WHERE lower(rtrim(kind)) = 'prescription' AND r.appt_id = a.appt_id) AS medicines,
            (SELECT coalesce(sum(test_cost), 0) FROM care_records r

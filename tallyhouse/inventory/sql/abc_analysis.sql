@@ -1,6 +1,6 @@
 -- Revenue classes by the running share, in whole cents. A negative total turns all signs.
 WITH sold AS (
-    SELECT product_id, sku, product_name, sum(quantity * unit_price) AS revenue
+    SELECT product_id, sku, product_name, sum(quantity::BIGINT * unit_price) AS revenue
     FROM order_items
     JOIN products USING (product_id)
     GROUP BY ALL

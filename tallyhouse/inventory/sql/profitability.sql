@@ -1,8 +1,8 @@
 -- Cost, revenue, profit and margin per product, each summed line by line.
 WITH sold AS (
     SELECT product_id, sku, product_name, category, sum(quantity)::BIGINT AS units_sold,
-           sum(quantity * cost_price) AS total_cost, sum(quantity * unit_price) AS total_revenue,
-           sum(quantity * unit_price - quantity * cost_price) AS gross_profit
+           sum(quantity::BIGINT * cost_price) AS total_cost, sum(quantity::BIGINT * unit_price) AS total_revenue,
+           sum(quantity::BIGINT * unit_price - quantity::BIGINT * cost_price) AS gross_profit
     FROM order_items
     JOIN products USING (product_id)
     SEMI JOIN (FROM sales_orders WHERE lower(rtrim(status)) = 'fulfilled') USING (order_id)

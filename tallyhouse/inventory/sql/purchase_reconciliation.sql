@@ -5,7 +5,7 @@ WITH placed AS (
     FROM purchase_orders
 )
 SELECT po_id, supplier_id, status, expected_date, total_value,
-       coalesce(list_sum([l.quantity * l.unit_cost FOR l IN po_items]), 0) AS line_value,
+       coalesce(list_sum([l.quantity::BIGINT * l.unit_cost FOR l IN po_items]), 0) AS line_value,
        coalesce(list_sum([gap FOR gap IN gaps IF gap > 0]), 0)::BIGINT AS units_missing,
        coalesce(list_sum([-gap FOR gap IN gaps IF gap < 0]), 0)::BIGINT AS units_excess,
        if(status = 'sent' AND units_missing > 0 AND expected_date < DATE '2025-07-01',

@@ -9,7 +9,7 @@ SELECT product_id, max(order_date) AS last_sold_at,
        coalesce(sum(quantity) FILTER (order_date >= TIMESTAMP '2025-04-02'), 0)::BIGINT
            AS recent_units,
        if(recent_units > 0, 90 * stock_qty::BIGINT // recent_units, NULL) AS days_of_cover,
-       (stock_qty * cost_price)::DECIMAL(38, 2) AS inventory_value
+       (stock_qty::BIGINT * cost_price)::DECIMAL(38, 2) AS inventory_value
 FROM products
 LEFT JOIN sales USING (product_id)
 WHERE stock_qty > 0

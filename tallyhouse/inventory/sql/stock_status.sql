@@ -4,6 +4,6 @@ SELECT product_id, sku, product_name, category, stock_qty, reorder_level, max_st
             WHEN stock_qty <= reorder_level THEN 'LOW STOCK'
             WHEN stock_qty >= 0.9 * max_stock THEN 'OVERSTOCKED'
             ELSE 'NORMAL' END AS stock_status,
-       (stock_qty * cost_price)::DECIMAL(38, 2) AS inventory_value
+       (stock_qty::BIGINT * cost_price)::DECIMAL(38, 2) AS inventory_value
 FROM products
 WHERE category_id IS NOT NULL

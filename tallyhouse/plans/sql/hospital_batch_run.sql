@@ -5,7 +5,7 @@ WITH calls AS (
     SELECT * REPLACE (lower(rtrim(kind)) AS kind) FROM care_records
 ), priced AS (
     SELECT patient_id,
-           (SELECT coalesce(sum(qty * cost_price), 0)
+           (SELECT coalesce(sum(qty::BIGINT * cost_price), 0)
             FROM records r JOIN products ON product_id = medicine_id
             WHERE r.kind = 'prescription' AND r.appt_id = a.appt_id) AS medicines,
            (SELECT coalesce(sum(test_cost), 0) FROM records r

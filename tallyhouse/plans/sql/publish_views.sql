@@ -5,7 +5,7 @@ WITH totals (view_name, row_count, total) AS (
     JOIN people ON person_id = cust_id
     LEFT JOIN bank_transactions USING (account_no)
     UNION ALL
-    SELECT 'vw_order_details', count(*), sum(quantity * unit_price)
+    SELECT 'vw_order_details', count(*), sum(quantity::BIGINT * unit_price)
     FROM order_items
     JOIN sales_orders USING (order_id)
     JOIN products USING (product_id)
@@ -16,7 +16,7 @@ WITH totals (view_name, row_count, total) AS (
     FROM people
     LEFT JOIN appointments ON patient_id = person_id
     UNION ALL
-    SELECT 'vw_stock_status', count(*), sum(stock_qty * cost_price)
+    SELECT 'vw_stock_status', count(*), sum(stock_qty::BIGINT * cost_price)
     FROM products
     WHERE category_id IS NOT NULL
 )

@@ -10,7 +10,7 @@ WITH RECURSIVE calls AS (
     FROM sales_orders o
 ), queue AS (
     SELECT seq, person_id, product_id, quantity,
-           quantity * if(category_id = 3, round(selling_price * 0.9, 2), selling_price) AS total,
+           quantity::BIGINT * if(category_id = 3, round(selling_price * 0.9, 2), selling_price) AS total,
            row_number() OVER (PARTITION BY product_id ORDER BY seq) AS turn
     FROM calls
     JOIN products USING (product_id)

@@ -1,7 +1,7 @@
 -- Uncancelled orders that disagree with their lines or completed payments.
 WITH totals AS (
     SELECT order_id, total_amount,
-           (SELECT coalesce(sum(quantity * unit_price), 0) FROM order_items i
+           (SELECT coalesce(sum(quantity::BIGINT * unit_price), 0) FROM order_items i
             WHERE i.order_id = o.order_id) AS line_total,
            [p.amount FOR p IN payments IF lower(rtrim(p.status)) = 'completed'] AS completed
     FROM sales_orders o

@@ -1,6 +1,6 @@
 -- The outcome of each place_order request, walking every product's queue one request at a time.
 WITH RECURSIVE queue AS (
-    SELECT seq, product_id, quantity, stock_qty, selling_price * quantity AS total,
+    SELECT seq, product_id, quantity, stock_qty, selling_price * quantity::BIGINT AS total,
            (person_id IN (SELECT person_id FROM people) AND abs(total) < 100000000) IS TRUE AS valid,
            row_number() OVER (PARTITION BY product_id ORDER BY seq) AS turn
     FROM (SELECT DISTINCT * FROM requests WHERE lower(rtrim(kind)) = 'place_order')

@@ -1,7 +1,7 @@
 -- The new bills once all generate_bill requests have arrived in order.
 WITH priced AS (
     SELECT seq, appt_id, patient_id,
-           (SELECT coalesce(sum(qty * cost_price), 0)
+           (SELECT coalesce(sum(qty::BIGINT * cost_price), 0)
             FROM care_records r JOIN products ON product_id = medicine_id
             WHERE lower(rtrim(kind)) = 'prescription' AND r.appt_id = a.appt_id) AS medicines,
            (SELECT coalesce(sum(test_cost), 0) FROM care_records r
