@@ -9,7 +9,7 @@ through accounts that could reach the limit at all, so only the legs on those ar
 """
 
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from itertools import groupby
 from operator import itemgetter
@@ -25,7 +25,7 @@ from tallyhouse.functions.money import to_cents
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.levels import TRIAL_COLUMNS, Limits, chain_openings
 from tallyhouse.operators.logs import append_entries
-from tallyhouse.operators.ordered import running_total, scan
+from tallyhouse.operators.ordered import running_total, scan_slices
 from tallyhouse.operators.replay import replay_rows, replay_slices
 from tallyhouse.operators.slices import SLICE, slice_rows
 from tallyhouse.sources.output import Commit
@@ -102,14 +102,14 @@ def transfer_funds(accounts: DataFrame, transfers: DataFrame) -> Transfers:
         "stack(2, 0, from_account, -amount, 1, to_account, amount) AS (leg, account_no, delta)",
     )
     openings = accounts.selectExpr("account_no", "balance AS opening")
-    legs = checkpoint(lookup(sides, openings, "account_no"))
+    legs = slice_rows(lookup(sides, openings, "account_no"), ["account_no"], ["seq", "leg"])
     decided = (
-        legs.join(_overflowing(legs), "seq", "left")
+        legs.rows.join(_overflowing(legs.rows), "seq", "left")
         .withColumn("failed", F.expr("overflows IS TRUE OR delta IS NULL"))
         .withColumn("delta", F.expr("IF(failed, 0, delta)"))
         .drop("overflows")
     )
-    posted = scan(decided, ["account_no"], ["seq", "leg"], moved=running_total(F.col("delta")))
+    posted = scan_slices(replace(legs, rows=decided), moved=running_total(F.col("delta")))
     balances = {
         "old_balance": F.expr("opening + moved - delta").cast(BALANCE_TYPE),
         "new_balance": F.expr("opening + moved").cast(BALANCE_TYPE),

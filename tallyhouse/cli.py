@@ -44,7 +44,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         flag = "--" + parameter.name.replace("_", "-")
-        if parameter.name.endswith("_dir"):
+        if parameter.annotation in (str, str | None):
             command.add_argument(flag, required=True)
         elif parameter.annotation is Pace:
             command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")

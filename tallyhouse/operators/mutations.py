@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
-from tallyhouse.functions.nulls import holds
+from tallyhouse.functions.nulls import holds, or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.scratch import scratch_table
@@ -114,7 +114,7 @@ def delete_where(
     if source is not None:
         matches = lookup(matches, source, source.columns[0])
     childless = " AND ".join(f"{name} = 0" for name in children) or "true"
-    counts = {name: F.coalesce(n, F.lit(0)).cast("bigint") for name, n in children.items()}
+    counts = {name: or_zero(count).cast("bigint") for name, count in children.items()}
     outcome = F.expr(f"IF({childless}, 'deleted', 'blocked')")
     return Deletion(
         matches.withColumns(counts).withColumn("outcome", outcome), table.where(~holds(condition))

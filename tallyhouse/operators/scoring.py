@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import or_zero
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, scratch_table
 
 # A category's own rate is mixed with this many imagined cases at the overall rate.
 PRIOR_CASES = 10
@@ -49,8 +49,8 @@ def score_outcomes(
 
 def _as_log_odds(rows: DataFrame, labelled: DataFrame, category: str, overall: float) -> DataFrame:
     """Replace a category by its log-odds. A row's own label is left out, or it would leak in."""
-    history = labelled.groupBy(category).agg(
-        F.count("*").alias("_cases"), F.sum("label").alias("_positives")
+    history = scratch_table(
+        labelled.groupBy(category).agg(F.count("*").alias("_cases"), F.sum("label").alias("_positives"))
     )
     positives = f"coalesce(_positives, 0) - coalesce(label, 0) + {PRIOR_CASES * overall}D"
     cases = f"coalesce(_cases, 0) - IF(label IS NULL, 0, 1) + {PRIOR_CASES}"

@@ -102,3 +102,13 @@ def publish_views(spark: SparkSession, input_dir: str) -> DataFrame:
     for view in VIEWS:
         view.publish(tables)
     return union_all([view.control_totals(spark) for view in VIEWS])
+
+
+def run_sql(spark: SparkSession, input_dir: str, statement: str) -> DataFrame:
+    """Answer a Spark SQL query over the domains' flat tables and the four business views."""
+    tables = Tables(spark, input_dir)
+    for name, rows in flat_tables(tables).items():
+        rows.createOrReplaceTempView(name)
+    for view in VIEWS:
+        view.publish(tables)
+    return spark.sql(statement)

@@ -25,7 +25,9 @@ class CashFlowConsumer(Consumer):
     feed = "bank_transactions"
 
     def apply(self, commit: Commit, batch: DataFrame, time: datetime) -> None:
-        fresh = checkpoint(unseen(batch.distinct(), self.output.get("counted_transactions"), "txn_id"))
+        # Only the quarantine needs the long descriptions, so the other rows are shuffled without them.
+        arrived = batch.withColumn("description", F.expr("IF(txn_date IS NULL, description, NULL)")).distinct()
+        fresh = checkpoint(unseen(arrived, self.output.get("counted_transactions"), "txn_id"))
         commit.append("counted_transactions", fresh.select("txn_id"))
         commit.append("undated_transactions", fresh.where("txn_date IS NULL"))
         dated = fresh.where("txn_date IS NOT NULL").withColumn("txn_day", F.to_date("txn_date"))

@@ -56,6 +56,7 @@ def test_measures_equal_plain_windows(spark, tiny_slices, order_type, order_valu
         f"min(v) OVER ({window} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)",
     )
     assert_same_rows(found, tuples(expected))
+    assert slice_rows(frame, ["k"], ["o", "id"]).rows.groupBy("k", SLICE).count().where("count > 26").isEmpty()
 
 
 def test_a_hot_group_is_cut_evenly_and_small_groups_stay_whole(spark):

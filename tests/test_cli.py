@@ -25,6 +25,16 @@ def test_a_job_publishes_at_its_run_time_and_saves_its_result(spark, extracts, t
     assert tuples(changes, "new_row.kyc_status changed_at") == [("verified", datetime(2026, 2, 3, 4, 5))]
 
 
+def test_sql_users_can_join_flat_tables_and_views(spark, extracts, tmp_path):
+    folder = extracts(
+        products=table("product_id category_id stock_qty", (1, 1, 0)),
+        order_items=table("item_id product_id review", (1, 1, {"rating": 4}), (2, 1, None)),
+    )
+    statement = "SELECT stock_status, rating FROM vw_stock_status JOIN reviews USING (product_id)"
+    main(["plans", "run_sql", "--input-dir", folder, "--statement", statement, "--result-dir", f"{tmp_path}/r"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/r")) == [("OUT OF STOCK", 4)]
+
+
 def test_a_stream_catches_up(spark, tmp_path):
     folders = ["--input-dir", sample_dir("sf0.001"), "--output-dir", str(tmp_path)]
     main(["streaming", "daily_cash_flow", *folders, "--files-per-batch", "1"])
