@@ -17,6 +17,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.levels import TRIAL_COLUMNS, UNLIMITED, Limits, chain_openings
 from tallyhouse.operators.replay import replay_rows, replay_slices
 from tallyhouse.operators.slices import CUT, GROUP, SLICE, Slices, slice_rows
+from tallyhouse.sources.scratch import checkpoint
 
 
 def allocate(demands: DataFrame, order: Sequence[str], quantity: str = "quantity") -> DataFrame:
@@ -88,8 +89,9 @@ def _with_slice_openings(slices: Slices, quantity: str) -> DataFrame:
     """The sliced demands, with each slice's true opening stock in ``stock_before``."""
     keys = ["product_id", SLICE]
     hot = slices.rows.where(f"{CUT} AND stock_before IS NOT NULL")
+    hot = checkpoint(hot.select(*keys, *slices.order, quantity, "stock_before"))
     settled = replay_slices(
-        replace(slices, rows=hot.select(*keys, *slices.order, quantity)),
+        replace(slices, rows=hot),
         guess=hot.selectExpr(*keys, "stock_before AS opening").distinct(),
         replay=lambda demands, opening: _try_opening(_quantities(demands[quantity]), opening),
         schema=f"product_id long, {TRIAL_COLUMNS}",

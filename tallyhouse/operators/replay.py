@@ -67,8 +67,8 @@ def replay_slices(
     if not events.any_cut:
         return Settled(guess, replay_all(events.rows, guess))
 
-    rows, openings = scratch_table(events.rows), scratch_table(guess)
-    results = scratch_table(replay_all(rows, openings))
+    openings = scratch_table(guess)
+    results = scratch_table(replay_all(events.rows, openings))
     while True:
         implied = scratch_table(carry(results).select(openings.columns))
         stale = _changed_slices(openings, implied)
@@ -76,7 +76,7 @@ def replay_slices(
             return Settled(openings, results)
         logger.info("replaying %d slices whose opening has changed", len(stale))
         is_stale = F.expr(f"{SLICE} IN ({', '.join(map(str, stale))})")
-        redone = replay_all(rows.where(is_stale), implied.where(is_stale))
+        redone = replay_all(events.rows.where(is_stale), implied.where(is_stale))
         openings, results = implied, scratch_table(results.where(~is_stale).unionByName(redone))
 
 

@@ -96,5 +96,6 @@ def _with_slice_numbers(rows: DataFrame, order: Sequence[str], cuts: list[Row])
     for bit in reversed(range(len(cuts).bit_length())):
         further = F.expr(f"{SLICE} + {1 << bit}")
         passed = F.try_element_at(points, further) <= position
-        rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
+        # The optimiser cannot inline a generated column, which would triple the plan at every step.
+        rows = rows.withColumn(SLICE, F.explode(F.array(F.when(passed, further).otherwise(F.col(SLICE)))))
     return rows

@@ -16,10 +16,11 @@ from tallyhouse.operators.ordered import (
     remaining_minimum,
     running_total,
     scan,
+    scan_slices,
 )
 from tallyhouse.operators.selection import above_mean, top_with_ties
 from tallyhouse.operators.slices import CUT, SLICE, slice_rows
-from tests.support.data import assert_same_rows, tuples
+from tests.support.data import assert_same_rows, settings, tuples
 
 
 @pytest.mark.parametrize(
@@ -67,6 +68,16 @@ def test_a_hot_group_is_cut_evenly_and_small_groups_stay_whole(spark):
     assert sliced.where("k > 0").select("k", SLICE).distinct().count() == 20_000
 
 
+def test_the_plan_stays_small_with_as_many_slices_as_a_cluster_has(spark, tiny_slices, capsys):
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        slices = slice_rows(spark.range(20_000), [], ["id"])
+    later = slices.rows.where(f"{SLICE} > 200")
+    later.explain()
+    assert capsys.readouterr().out.count("element_at") <= 9
+    assert not later.isEmpty()
+    assert scan_slices(slices, n=running_total(F.lit(1))).where("n != id + 1").isEmpty()
+
+
 def test_ids_are_consecutive_after_the_largest_stored_id(spark, tiny_slices):
     rows = spark.range(100).selectExpr("99 - id AS seq")
     numbered = assign_ids(rows, "key", ["seq"], largest_id("id", spark.range(8)), F.col("seq") >= 40)
