@@ -12,7 +12,7 @@ from tallyhouse.sources.feeds import standing_orders
 from tallyhouse.sources.scratch import checkpoint
 
 # Two products are linked for recommendations once they have shared this many baskets.
-LINK_BASKETS = 2
+LINK_BASKETS = 3
 # Imagined baskets without the partner, which keep a rarely sold product's links modest.
 LINK_DAMPING = 5
 # A purchase with this rating says as much about taste as one without a review.

@@ -218,7 +218,7 @@ def test_recommendations_are_the_exact_top_of_all_products(spark, dataset):
         links = (
             (sum(ratings) / len(ratings) / 3 if ratings else 1) * (together[source, product] / (sold[source] + 5))
             for source, ratings in owned.items()
-            if together[source, product] >= 2
+            if together[source, product] >= baskets.LINK_BASKETS
         )
         return max([sold[product] / len(contents), *links])
 
@@ -238,6 +238,20 @@ def test_recommendations_foretell_later_purchases_far_better_than_chance(spark,
     assert len(suggested.merge(later)) >= 20 * by_chance
 
 
+def test_recommendations_recover_more_hidden_lines_than_best_sellers_do(spark, large, monkeypatch):
+    people, products, orders, items = Tables(spark, large).read(*retail.SHOP_TABLES)
+    held_out = F.pmod(F.xxhash64("item_id"), F.lit(10)) == 0
+    hidden = orders.join(items.where(held_out), "order_id").select("customer_id", "product_id")
+
+    def hits() -> int:
+        suggested = baskets.recommend(people, products, orders, items.where(~held_out))
+        return suggested.join(hidden, hidden.columns, "semi").count()
+
+    with_links = hits()
+    monkeypatch.setattr(baskets, "LINK_BASKETS", items.count())
+    assert with_links > hits()
+
+
 def test_planted_outliers_are_flagged_and_little_else(spark, extracts):
     draw = random.Random(4)
     usual = {f"A{n}": 10 ** draw.uniform(2, 5) for n in range(200)}
