@@ -131,7 +131,7 @@ def freeze_low_balance(
     below: Decimal = maintenance.FREEZE_BELOW,
 ) -> DataFrame:
     """Freeze the savings accounts under the limit and publish the next ``accounts``."""
-    run = Run(spark, "freeze_low_balance", input_dir, output_dir, run_time)
+    run = Run(spark, "freeze_low_balance", input_dir, output_dir, run_time, below=below)
     update = maintenance.freeze_low_balance(run.tables["accounts"], below)
     publish_mutation(run, "accounts", update)
     return update.rows.select("account_no", "balance", "status", "updated")

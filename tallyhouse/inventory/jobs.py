@@ -96,7 +96,7 @@ def apply_markup(
     factor: Decimal = maintenance.MARKUP_FACTOR,
 ) -> DataFrame:
     """Price a category at cost plus a markup, by default 78 percent, and publish the next ``products``."""
-    run = Run(spark, "apply_markup", input_dir, output_dir, run_time)
+    run = Run(spark, "apply_markup", input_dir, output_dir, run_time, category=category_id, factor=factor)
     update = maintenance.apply_markup(run.tables["products"], category_id, factor)
     publish_mutation(run, "products", update)
     return update.rows.selectExpr(

@@ -124,7 +124,7 @@ def discount_category(
     factor: Decimal = maintenance.DISCOUNT_FACTOR,
 ) -> DataFrame:
     """Cut the prices of a category, by default by ten percent, and publish the next ``products``."""
-    run = Run(spark, "discount_category", input_dir, output_dir, run_time)
+    run = Run(spark, "discount_category", input_dir, output_dir, run_time, category=category_id, factor=factor)
     update = maintenance.discount_category(run.tables["products"], category_id, factor)
     publish_mutation(run, "products", update)
     return update.rows.selectExpr(

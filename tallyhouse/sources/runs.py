@@ -22,7 +22,7 @@ def open_output(tables: Tables, output_dir: str | None, job: str) -> OutputFolde
 
 
 class Run:
-    """A run is identified by its job, its input folder and its run time, and is published once.
+    """A run is identified by its job, input folder, run time and parameters, and is published once.
 
     A job does its work only while the run is ``pending``. Repeating a run that has been committed
     therefore applies nothing twice, and repeating one that stopped early starts it afresh.
@@ -35,12 +35,14 @@ class Run:
         input_dir: str,
         output_dir: str | None,
         time: datetime,
+        **parameters: object,
     ):
         self.job = job
         self.time = time
         self.tables = Tables(spark, input_dir, verify=True)
         self.output = open_output(self.tables, output_dir, job)
-        self._identity = f"{job} at {time.isoformat()} on {self.tables.folder}"
+        arguments = ", ".join(f"{name}={value}" for name, value in parameters.items())
+        self._identity = f"{job}({arguments}) at {time.isoformat()} on {self.tables.folder}"
         if not self.pending:
             logger.warning("%s has been published before and is not applied again", self._identity)
 

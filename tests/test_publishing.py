@@ -1,6 +1,7 @@
 """Jobs that write apply nothing twice, refuse as a whole when strict, and sort what they promise to."""
 
 import json
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -75,6 +76,14 @@ def test_a_strict_job_fails_and_writes_nothing(spark, awkward, tmp_path, job, er
     assert not list(tmp_path.iterdir())
 
 
+def test_a_run_with_other_parameters_is_another_run(spark, extracts, tmp_path):
+    folder = extracts(products=table("product_id category_id selling_price", (1, 3, 100)))
+    for factor in ("0.9", "0.5", "0.5"):
+        retail.discount_category(spark, folder, tmp_path / "out", factor=Decimal(factor))
+    output = OutputFolder(spark, tmp_path / "out")
+    assert (output.version, tuples(output["products"], "selling_price")) == (2, [(50,)])
+
+
 def test_a_log_continues_its_numbers_when_the_feed_has_grown(spark, extracts, tmp_path):
     for seqs in ([5, 7], [7, 9, 5, 2]):
         feed = table("seq", *((seq,) for seq in seqs), table_name="people", op="insert")
