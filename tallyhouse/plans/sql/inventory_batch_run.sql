@@ -1,5 +1,5 @@
 -- Each product after the markup and the fulfilment of the requested orders.
-WITH RECURSIVE queue AS (
+WITH RECURSIVE queue AS MATERIALIZED (
     SELECT product_id, quantity,
            row_number() OVER (PARTITION BY product_id ORDER BY seq, item_id) AS turn
     FROM (SELECT DISTINCT seq, order_id FROM requests WHERE lower(rtrim(kind)) = 'fulfil_order')
