@@ -5,14 +5,15 @@ collections that one task can hold. The corpus is cut into such collections with
 
 1. Equal windows have equal anchors (see ``anchors``). A window whose anchor occurs nowhere else cannot be a
    repeat. All others are candidates, and all windows of one anchor are given the same bucket.
-2. Candidates are cut into short overlapping reads. Equal reads are aggregated to the earliest, so a
-   passage with a million copies is indexed once. A bucket that is still too large is dealt out window by
-   window.
-3. Buckets are indexed. Suffixes that share a whole window are neighbours there, and the earliest of them is
-   that window's first occurrence. Every other candidate is a repeat.
+2. Candidates travel to their buckets as passages. Equal passages are aggregated to the earliest, so one
+   with a million copies arrives once. A bucket that is still too large is dealt out window by window.
+3. A task cuts its passages into short reads, one for each run of an anchor, and again keeps the earliest
+   of equal ones. Wherever different reads share an anchor, they are indexed. Suffixes that share a whole
+   window are neighbours in the index, and the earliest of them is that window's first occurrence.
+4. Every candidate that is not a first occurrence is a repeat.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from tallyhouse.llm.corpus import one_text_per_id, whole_text
 from tallyhouse.llm.ragged import (
     bounded_slices,
     changes,
+    cut_bytes,
     flat_bytes,
     lengths_of,
     offsets_of,
@@ -33,36 +35,37 @@ from tallyhouse.llm.ragged import (
     run_lengths,
 )
 from tallyhouse.llm.spans import let, merged, or_no_spans, span, without
-from tallyhouse.llm.tasks import staged, text_portions
+from tallyhouse.llm.tasks import PORTION_BYTES, staged, text_portions
 from tallyhouse.operators.joins import flag_matches
 from tallyhouse.sources.scratch import shared_folder
 
 # Up to so many runs of one anchor share the bucket of one stretch of text, which keeps copied passages whole.
 FEW_RUNS = 32
 STRETCH_BYTES = 4096
-READ_WINDOWS = 100
-COLLECTION_BYTES = 1 << 20
+READ_WINDOWS = 66
+COLLECTION_BYTES = 2 << 20
 
 RANGES = "doc_id long, start int, stop int"
+CORPUS_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
 
 
 def repeated_spans(
-    documents: DataFrame, length: int = 100, bucket_reads: int = 20_000, work_dir: str | None = None
+    documents: DataFrame, length: int = 100, bucket_bytes: int = 4 << 20, work_dir: str | None = None
 ) -> DataFrame:
     """``doc_id`` and the ``spans`` of UTF-8 bytes that lie in a ``length``-byte string that also starts earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one; overlaps count, and
     matches never cross documents. Spans are maximal and in order. Documents without any may be missing.
 
-    ``bucket_reads`` bounds a bucket and doesn't affect the result. Tasks keep their working files in
+    ``bucket_bytes`` bounds a bucket and doesn't affect the result. Tasks keep their working files in
     ``work_dir``, which pyarrow must be able to open; by default it is the shared checkpoint folder.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
     texts = one_text_per_id(documents)
     candidates = staged(_candidates(texts, length))
-    reads = staged(_earliest(_cut_reads(texts, candidates, length)))
-    bounded = _deal_out_large_buckets(reads, length, bucket_reads)
+    passages = staged(_earliest(_cut_passages(texts, candidates, length)))
+    bounded = _deal_out_large_buckets(passages, length, bucket_bytes)
     firsts = _first_occurrences(bounded, length, work_dir or shared_folder(documents.sparkSession))
 
     def gathered(rows: DataFrame, name: str) -> DataFrame:
@@ -164,62 +167,92 @@ def _join_neighbours(documents: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": doc_id[opens], "start": start[opens], "stop": stop[closes], "bucket": bucket[opens]})
 
 
-def _cut_reads(texts: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
-    """Cut each range into reads of equally many windows, so that every window lies in exactly one."""
+def _cut_passages(texts: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
+    """The bytes of the ranges, in passages of bounded length. Every window lies in exactly one."""
     wanted = candidates.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "bucket")).alias("ranges"))
+    passage = f"substring(data, at + 1, least({STRETCH_BYTES}, stop - at) + {length - 1})"
     return (
         texts.selectExpr("doc_id", "binary(text) AS data")
         .join(wanted, "doc_id")
         .selectExpr("doc_id", "data", "inline(ranges)")
-        .withColumn("step", F.expr(f"int(ceil((stop - start) / ceil((stop - start) / {READ_WINDOWS})))"))
-        .withColumn("at", F.expr("explode(sequence(start, stop - 1, step))"))
-        .selectExpr("bucket", f"substring(data, at + 1, least(step, stop - at) + {length - 1}) AS read", "doc_id", "at AS start")
+        .withColumn("at", F.expr(f"explode(sequence(start, stop - 1, {STRETCH_BYTES}))"))
+        .selectExpr("bucket", f"{passage} AS data", "doc_id", "at AS start")
     )
 
 
-def _earliest(reads: DataFrame) -> DataFrame:
-    origins = reads.groupBy("bucket", "read").agg(F.min(F.struct("doc_id", "start")).alias("origin"))
-    return origins.select("bucket", "read", "origin.*")
+def _earliest(passages: DataFrame) -> DataFrame:
+    origins = passages.groupBy("bucket", "data").agg(F.min(F.struct("doc_id", "start")).alias("origin"))
+    return origins.select("bucket", "data", "origin.*")
 
 
-def _deal_out_large_buckets(reads: DataFrame, length: int, bucket_reads: int) -> DataFrame:
-    """Replace the reads of large buckets by their single windows, each in the bucket of its own hash."""
-    large = staged(reads.groupBy("bucket").count().where(F.col("count") > bucket_reads))
-    flagged = flag_matches(reads, large, "bucket", "is_large")
+def _deal_out_large_buckets(passages: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
+    """Replace the passages of large buckets by their single windows, each in the bucket of its own hash."""
+    sizes = passages.groupBy("bucket").agg(F.sum(F.length("data")).alias("bytes"))
+    flagged = flag_matches(passages, staged(sizes.where(F.col("bytes") > bucket_bytes)), "bucket", "is_large")
     windows = (
         flagged.where("is_large")
-        .withColumn("at", F.expr(f"explode(sequence(0, length(read) - {length}))"))
-        .selectExpr(f"substring(read, at + 1, {length}) AS read", "doc_id", "start + at AS start")
+        .withColumn("at", F.expr(f"explode(sequence(0, length(data) - {length}))"))
+        .selectExpr(f"substring(data, at + 1, {length}) AS data", "doc_id", "start + at AS start")
+        .withColumn("bucket", F.xxhash64("data"))
     )
-    return flagged.where("NOT is_large").drop("is_large").unionByName(_earliest(windows.withColumn("bucket", F.xxhash64("read"))))
+    return flagged.where("NOT is_large").drop("is_large").unionByName(_earliest(windows))
 
 
-def _first_occurrences(reads: DataFrame, length: int, work_dir: str) -> DataFrame:
+def _first_occurrences(passages: DataFrame, length: int, work_dir: str) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_firsts_in(collection, length, work_dir) for collection in _collections(batches))
+        for buckets in _whole_groups(batches, "bucket", PORTION_BYTES // 4):
+            reads = _distinct_reads(buckets, length).sort_by("anchor")
+            sharing = run_lengths(changes(reads["anchor"].to_numpy()))
+            is_alone = np.repeat(sharing == 1, sharing)
+            yield reads.filter(is_alone).select(["doc_id", "start", "stop"])
+            if not is_alone.all():
+                for collection in _whole_groups([reads.filter(~is_alone)], "anchor", COLLECTION_BYTES):
+                    yield _firsts_in(collection, length, work_dir)
 
-    partitions = int(reads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return reads.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(index, RANGES)
+    partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return passages.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(index, RANGES)
 
 
-def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads that are sorted by bucket, as collections of whole buckets."""
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by ``key``, in portions of whole groups with at most so much ``data``, or one group."""
     pending = None
     for batch in batches:
-        reads = batch if pending is None else pa.concat_batches([pending, batch])
-        bounds = offsets_of(run_lengths(changes(reads["bucket"].to_numpy())))
-        parts = bounded_slices(np.diff(flat_bytes(reads["read"])[1][bounds]), COLLECTION_BYTES)
-        *complete, pending = [reads[bounds[part.start] : bounds[part.stop]] for part in parts]
+        rows = batch if pending is None else pa.concat_batches([pending, batch])
+        bounds = offsets_of(run_lengths(changes(rows[key].to_numpy())))
+        parts = bounded_slices(np.diff(flat_bytes(rows["data"])[1][bounds]), max_bytes)
+        *complete, pending = [rows[bounds[part.start] : bounds[part.stop]] for part in parts]
         yield from complete
     if pending is not None:
         yield pending
 
 
+def _distinct_reads(passages: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The bytes of every run of an anchor, where they occur first. Long runs, of periodic text, give several reads."""
+    passages = passages.sort_by(CORPUS_ORDER)
+    data, offsets = flat_bytes(passages["data"])
+    row, start, stop, anchor = (column.to_numpy() for column in anchor_runs(passages["data"], length).columns)
+    parts = -((start - stop) // READ_WINDOWS)
+    run = owners(parts)
+    row, start = row[run], start[run] + READ_WINDOWS * ranges(0, parts)
+    windows = np.minimum(stop[run] - start, READ_WINDOWS)
+    sizes = windows + length - 1
+    spelled = cut_bytes(data[ranges(offsets[row] + start, sizes)], offsets_of(sizes))
+    origin = passages["start"].to_numpy()[row] + start
+    reads = {
+        "doc_id": passages["doc_id"].take(row),
+        "start": origin.astype(np.int32),
+        "stop": (origin + windows).astype(np.int32),
+        "anchor": anchor[run],
+        "data": spelled,
+    }
+    return pa.record_batch(reads).take(np.unique(spelled.dictionary_encode().indices, return_index=True)[1])
+
+
 def _firsts_in(collection: pa.RecordBatch, length: int, work_dir: str) -> pa.RecordBatch:
     """The ranges of those windows of a collection that no earlier window equals."""
-    reads = collection.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    suffixes = sort_suffixes(reads["read"], length, work_dir)
-    offsets = flat_bytes(reads["read"])[1]
+    reads = collection.sort_by(CORPUS_ORDER)
+    suffixes = sort_suffixes(reads["data"], length, work_dir)
+    offsets = flat_bytes(reads["data"])[1]
     windows = np.diff(offsets) - length + 1
     equal_as = np.cumsum(suffixes.common < length)[suffixes.rows[ranges(offsets[:-1], windows)]]
     in_corpus_order = np.arange(len(equal_as))

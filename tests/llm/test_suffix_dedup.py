@@ -77,10 +77,10 @@ def test_the_job_matches_remembering_every_window(spark, tmp_path):
         assert_same_rows(jobs.repeated_bytes(spark, folder), expected_report(texts_in(folder)))
 
 
-@pytest.mark.parametrize("length, bucket_reads", [(100, 5), (7, 40), (300, 1000)])
-def test_other_lengths_and_overfull_buckets_change_nothing(spark, length, bucket_reads):
+@pytest.mark.parametrize("length, bucket_bytes", [(100, 900), (7, 400), (300, 10**6)])
+def test_other_lengths_and_overfull_buckets_change_nothing(spark, length, bucket_bytes):
     texts = repetitive_texts()[:-1]
-    marked = mark_repeats(documents(spark, texts), length, bucket_reads=bucket_reads).collect()
+    marked = mark_repeats(documents(spark, texts), length, bucket_bytes=bucket_bytes).collect()
     found = {row.doc_id: list(map(tuple, row.spans)) for row in marked}
     assert found == spans_by_remembering_every_window(dict(enumerate(texts)), length)
 
