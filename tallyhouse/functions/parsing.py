@@ -1,5 +1,7 @@
 """Strict readers of raw text. Each gives null for text that it cannot read."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,19 +33,24 @@ def parse_value(text: Column, data_type: str) -> Column:
 
 def json_object(text: Column | str) -> Column:
     """A JSON object as a map to the text of each value. An omitted field has no entry."""
-    return _json_value(text, "map<string,string>")
+    return _json_value(text, "map<string,string>", '{"end":"%s"}', lambda last: F.try_element_at(last, F.lit("end")))
 
 
 def json_array(text: Column | str) -> Column:
     """A JSON array as an array of the text of each value."""
-    return _json_value(text, "array<string>")
+    return _json_value(text, "array<string>", '["%s"]', lambda last: F.get(last, 0))
 
 
-def _json_value(text: Column | str, data_type: str) -> Column:
+def _json_value(text: Column | str, data_type: str, ending: str, marker_in: Callable[[Column], Column]) -> Column:
     # Spark would pass a number through a double, so numbers are quoted to keep their digits.
     quoted = F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
-    # Spark's parser ignores whatever follows a complete value. Inside an array it has to read on.
-    wrapped = F.concat(F.lit("["), quoted, F.lit(",null]"))
-    values = F.from_json(wrapped, f"array<{data_type}>", _STRICT_JSON)
-    # The index is in range only if there are exactly two values, and the text is parsed just once.
-    return F.get(values, F.lit(2) - F.size(values))
+    # Spark's parser ignores whatever follows a complete value. Inside an array it has to read on, up to
+    # a marker. That is the text's own digest, so the text cannot close the array with a marker of its own.
+    marker = F.md5(text)
+    wrapped = F.concat(F.lit("["), quoted, F.lit(","), F.format_string(ending, marker), F.lit("]"))
+
+    def only_value(values: Column) -> Column:
+        return F.when(marker_in(F.get(values, 1)) == marker, F.get(values, 0))
+
+    # Passing the values through a lambda parses the text just once.
+    return F.transform(F.array(F.from_json(wrapped, f"array<{data_type}>", _STRICT_JSON)), only_value)[0]

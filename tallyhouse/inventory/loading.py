@@ -11,7 +11,7 @@ from tallyhouse.sources.feeds import requests_of
 
 PRODUCT_FIELDS = (
     Field("sku", required=True, max_length=TEXT_SIZES["products"]["sku"]),
-    Field("product_name"),
+    Field("product_name", max_length=TEXT_SIZES["products"]["product_name"]),
     Field("cost_price", "decimal(10,2)"),
     Field("stock_qty", "int", default="0"),
     Field("reorder_level", "int", default="10"),

@@ -32,7 +32,7 @@ PAYLOAD_VALUES = {
     "gender": ["male", "Female ", "OTHER", ""],
     "blood_group": ["O+", "AB-", "A positive"],
     "sku": [f"New-{n}" for n in range(25)] + ["new-1 ", "sku-1", "s" * 31],
-    "product_name": ["Plain crate"],
+    "product_name": ["Plain crate", "é" * 150, "n" * 151],
     "cost_price": NUMBER_TEXTS,
     "stock_qty": ["5", "-3", str(INT_MAX), str(INT_MAX + 1), "2.0", "many"],
     "reorder_level": ["7", "+8"],

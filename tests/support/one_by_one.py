@@ -194,7 +194,7 @@ def load_products(requests: list[dict], products: list[dict]) -> list[tuple]:
     def accept(request: dict) -> tuple:
         row = {"stock_qty": "0", "reorder_level": "10", "max_stock": "500"} | parsed(request["payload"], dict)
         require("required", row.get("sku") is not None)
-        require("type", fits(row["sku"], 30))
+        require("type", fits(row["sku"], 30), fits(row.get("product_name"), 150))
         cost = number(row.get("cost_price"), 10)
         levels = [integer(row[name]) for name in ("stock_qty", "reorder_level", "max_stock")]
         claims = {code(row["sku"]), request["product_id"]} - {None}

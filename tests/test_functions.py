@@ -66,6 +66,12 @@ def test_json_must_be_one_whole_value_of_the_right_kind(spark):
     ]
 
 
+def test_text_cannot_close_the_array_that_it_is_read_in(spark):
+    texts = ['{"full_name":"x"},null]', '{"a":"x"},{"end":"0"}]', '{"a":"x"}]', '["x"],null]', '["x"],["0"]]', '["x"]]']
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert set(map(tuple, frame.select(json_object("text"), json_array("text")).collect())) == {(None, None)}
+
+
 def test_json_numbers_keep_their_digits(spark):
     long_text = '7, \\"8\\"]' * 20_000
     texts = [f'[12345678.90, -1e3 , "{long_text}"]', "[01]", "[1.]"]
