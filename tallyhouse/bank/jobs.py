@@ -75,9 +75,9 @@ def loan_arrears(spark: SparkSession, input_dir: str, run_time: datetime = SNAPS
     return loans.arrears(*Tables(spark, input_dir).read("loans", "accounts"), run_time.date())
 
 
-def loan_vintages(spark: SparkSession, input_dir: str) -> DataFrame:
+def loan_vintages(spark: SparkSession, input_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Compare late payments and defaults between loan types and quarters of payout."""
-    return loans.vintages(Tables(spark, input_dir)["loans"])
+    return loans.vintages(Tables(spark, input_dir)["loans"], run_time.date())
 
 
 def loan_amortization(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -38,16 +38,24 @@ def arrears(loans: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
     return lookup(missed, deposits, "cust_id").withColumn("deposits", money_or_zero("deposits"))
 
 
-def vintages(loans: DataFrame) -> DataFrame:
-    """How the loans of each type and quarter of payout have fared, to compare lending over time."""
+def vintages(loans: DataFrame, as_of: date) -> DataFrame:
+    """How the loans of each type and quarter of payout have fared, to compare lending over time.
+
+    ``paid_late`` counts the loans with an instalment that was paid after its date, ``overdue`` those with
+    one that is still unpaid past its date, and ``ever_late`` those with either.
+    """
     defaulted = is_code("status", "defaulted")
-    paid_late = F.zip_with("emi_payments.paid_date", "emi_payments.due_date", lambda paid, due: paid > due)
+    instalments = entries_of("emi_payments", "due_date", "paid_date", "status")
+    paid_late = F.exists(instalments, lambda one: one["paid_date"] > one["due_date"])
+    overdue = F.exists(instalments, lambda one: is_code(one["status"], "due", "overdue") & (one["due_date"] < F.lit(as_of)))
     quarter = F.trunc("disbursed_on", "quarter").alias("quarter")
     return (
         loans.groupBy(code("loan_type").alias("loan_type"), quarter)
         .agg(
             F.count("*").alias("loan_count"),
-            F.count_if(F.array_contains(paid_late, True)).alias("paid_late"),
+            F.count_if(paid_late).alias("paid_late"),
+            F.count_if(overdue).alias("overdue"),
+            F.count_if(paid_late | overdue).alias("ever_late"),
             F.count_if(defaulted).alias("defaulted"),
             money_or_zero(F.sum("principal")).alias("lent"),
             money_or_zero(F.sum(F.when(defaulted, F.col("principal")))).alias("lent_defaulted"),

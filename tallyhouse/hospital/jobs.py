@@ -46,9 +46,9 @@ def bill_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return reports.bill_audit(*Tables(spark, input_dir).read("appointments", "care_records"))
 
 
-def return_visits(spark: SparkSession, input_dir: str) -> DataFrame:
+def return_visits(spark: SparkSession, input_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Report how often each department's patients are back within thirty days."""
-    return reports.return_visits(Tables(spark, input_dir)["appointments"])
+    return reports.return_visits(Tables(spark, input_dir)["appointments"], run_time.date())
 
 
 def cancellation_risk(

@@ -136,18 +136,21 @@ def doctor_workload(appointments: DataFrame, records: DataFrame) -> DataFrame:
 def bill_audit(appointments: DataFrame, records: DataFrame) -> DataFrame:
     """One row for each thing that is wrong with a stored bill.
 
-    Billing checks neither the visit's status nor earlier bills, so such mistakes show only here.
+    Billing checks neither the visit's status nor earlier bills, so such mistakes show only here. A visit's
+    first bill is the earliest, then the one with the lowest id; undated bills come last.
     """
     bills = records_of(records, "bill")
+    first_bill = F.min_by("record_id", F.struct(F.isnull("billed_at"), "billed_at", "record_id"))
     visits = (
         bills.groupBy("appt_id")
-        .agg(F.min("record_id").alias("first_bill"))
-        .join(appointments, "appt_id", "left")
-        .selectExpr("appt_id", "first_bill", "patient_id AS visitor", "status")
+        .agg(first_bill.alias("first_bill"))
+        .join(appointments.withColumn("is_known", F.lit(True)), "appt_id", "left")
+        .selectExpr("appt_id", "first_bill", "is_known", "patient_id AS visitor", "status")
     )
     findings = {
-        "total differs from its parts": F.expr("total_amount != consultation_fee + medicine_cost + lab_cost"),
-        "visit was billed before": F.expr("record_id > first_bill"),
+        "total differs from its parts": F.expr("total_amount IS DISTINCT FROM consultation_fee + medicine_cost + lab_cost"),
+        "visit is missing": F.isnull("is_known"),
+        "visit was billed before": F.expr("record_id != first_bill"),
         "visit of another patient": F.expr("patient_id != visitor"),
         "visit was cancelled": is_code("status", "cancelled"),
     }
@@ -160,18 +163,26 @@ def bill_audit(appointments: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def return_visits(appointments: DataFrame, days: int = 30) -> DataFrame:
-    """Per department and month, the completed visits whose patient completed another within ``days``."""
+def return_visits(appointments: DataFrame, as_of: date, days: int = 30) -> DataFrame:
+    """Per department and month, the completed visits whose patient completed another within ``days``.
+
+    Returns are counted among the ``followed_up`` visits, whose ``days`` were over before ``as_of``.
+    """
     visits = appointments.where(is_code("status", "completed"))
     visits = visits.select("patient_id", "appt_date", "appt_id", "department")
     following = next_value(F.col("appt_date"))
     followed = scan(visits, ["patient_id"], ["appt_date", "appt_id"], next_visit=following)
+    is_over = F.datediff(F.lit(as_of), F.to_date("appt_date")) > days
     returned = F.datediff(F.to_date("next_visit"), F.to_date("appt_date")) <= days
     return (
         followed.groupBy("department", F.trunc("appt_date", "month").alias("month"))
-        .agg(F.count("*").alias("visits"), F.count_if(returned).alias("returned"))
+        .agg(
+            F.count("*").alias("visits"),
+            F.count_if(is_over).alias("followed_up"),
+            F.count_if(is_over & returned).alias("returned"),
+        )
         .withColumn("month", month_of("month"))
-        .withColumn("returned_pct", percent(F.col("returned"), F.col("visits")))
+        .withColumn("returned_pct", percent(F.col("returned"), F.col("followed_up")))
     )
 
 

@@ -1,13 +1,13 @@
 """Table constraints as checks. Parquet enforces none, so their violations are reported as rows.
 
 Every check gives the columns ``table_name``, ``rule``, ``column_name``, ``row_key`` (the offending
-row's first column as text), ``bad_value``, ``observed`` (a length or a number of rows) and
-``allowed_max`` (the limit on that number).
+row's first column as text), ``parent_key``, ``bad_value``, ``observed`` (a length or a number of
+rows) and ``allowed_max`` (the limit on that number).
 """
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -32,7 +32,7 @@ class Constraint:
         """SQL for the struct that reports the current row as a violation."""
         return f"""named_struct(
             'table_name', '{self.table}', 'rule', '{self.rule}', 'column_name', '{self.column}',
-            'row_key', CAST(_key AS string), 'bad_value', CAST({self.column} AS string),
+            'row_key', CAST(_key AS string), 'parent_key', _holder, 'bad_value', CAST({self.column} AS string),
             'observed', CAST({observed} AS bigint), 'allowed_max', CAST({allowed_max} AS bigint))"""
 
 
@@ -114,13 +114,20 @@ class PrimaryKey(RelationalConstraint):
     rule = "primary_key"
 
     def violations(self, rows: DataFrame, tables: TableSet) -> DataFrame:
-        return (
-            rows.groupBy(self.column)
-            .count()
-            .where(f"count > 1 OR {self.column} IS NULL")
-            .withColumn("_key", F.col(self.column))
-            .selectExpr(f"inline(array({self.report('count', 1)}))")
-        )
+        broken = self._broken(rows).withColumns({"_key": F.col(self.column), "_holder": F.expr("string(NULL)")})
+        return broken.selectExpr(f"inline(array({self.report('count', 1)}))")
+
+    def _broken(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.column).count().where(f"count > 1 OR {self.column} IS NULL")
+
+
+@dataclass(frozen=True)
+class NestedKey(PrimaryKey):
+    """The primary key of a nested table. Each offending value is reported once for every parent that holds it."""
+
+    def violations(self, rows: DataFrame, tables: TableSet) -> DataFrame:
+        holders = lookup(rows, self._broken(rows), self.column, "inner", match_nulls=True)
+        return holders.selectExpr(f"inline(array({self.report('count', 1)}))")
 
 
 @dataclass(frozen=True)
@@ -154,16 +161,22 @@ class ForeignKey(RelationalConstraint):
         return orphans.selectExpr(f"inline(array({self.report()}))")
 
 
-def find_violations(tables: TableSet, constraints: Iterable[Constraint]) -> DataFrame:
-    """The violations of the constraints. Repeated rows and list entries are reported once."""
+def find_violations(
+    tables: TableSet, constraints: Iterable[Constraint], parents: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The violations of the constraints. Repeated rows and list entries are reported once.
+
+    ``parents`` names, for tables that have one, the column to report as ``parent_key``.
+    """
     by_scope = defaultdict(list)
     for constraint in constraints:
         by_scope[constraint.table, _list_column(tables, constraint)].append(constraint)
     found = []
     for (table, list_column), members in by_scope.items():
-        rows = tables[table].withColumn("_key", F.col(tables[table].columns[0]))
+        holder = (parents or {}).get(table, "NULL")
+        rows = tables[table].selectExpr("*", f"{tables[table].columns[0]} AS _key", f"string({holder}) AS _holder")
         if list_column:
-            rows = rows.select("_key", F.explode(list_column).alias(list_column))
+            rows = rows.select("_key", "_holder", F.explode(list_column).alias(list_column))
         if on_values := [c for c in members if isinstance(c, ValueConstraint)]:
             found.append(_value_violations(rows, on_values))
         found += [c.violations(rows, tables) for c in members if isinstance(c, RelationalConstraint)]

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.constraints import find_violations
-from tallyhouse.quality import duplicates, feed, lookups, rules
-from tallyhouse.sources.flat_tables import flat_tables
+from tallyhouse.quality import children, duplicates, feed, lookups, rules
 from tallyhouse.sources.tables import Tables
 
 _PLACE = ("table_name", "column_name", "row_key")
@@ -45,9 +44,11 @@ def text_lengths(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def child_tables(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find broken keys, missing values and over-long text in the nested and inlined tables."""
-    checked = flat_tables(Tables(spark, input_dir), {rule.table for rule in rules.CHILD_TABLE_CONSTRAINTS})
-    return find_violations(checked, rules.CHILD_TABLE_CONSTRAINTS).select(*_PLACE, "rule")
+    """Find broken keys, missing values and over-long text in the nested and inlined tables.
+
+    ``row_key`` is the child's own key, and ``parent_key`` that of the row which holds it, if it is nested.
+    """
+    return children.child_violations(Tables(spark, input_dir)).select(*_PLACE, "parent_key", "rule")
 
 
 def lookup_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:

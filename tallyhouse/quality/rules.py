@@ -8,6 +8,7 @@ from tallyhouse.operators.constraints import (
     ForeignKey,
     InRange,
     MaxLength,
+    NestedKey,
     PrimaryKey,
     Required,
     Unique,
@@ -84,10 +85,10 @@ ALL_CONSTRAINTS = (
 
 # The rules of the flat tables that the extracts hold only as lists, structs or repeated columns.
 CHILD_TABLE_CONSTRAINTS = (
-    PrimaryKey("emi_payments", "emi_id"),
-    PrimaryKey("payments", "payment_id"),
-    PrimaryKey("po_items", "po_item_id"),
-    PrimaryKey("reviews", "review_id"),
+    NestedKey("emi_payments", "emi_id"),
+    NestedKey("payments", "payment_id"),
+    NestedKey("po_items", "po_item_id"),
+    NestedKey("reviews", "review_id"),
     Required("payments", "amount"),
     Required("payments", "pay_method"),
     Required("reviews", "product_id"),
