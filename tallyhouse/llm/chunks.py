@@ -12,13 +12,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.ragged import cut_bytes, cut_values, flat_bytes
+from tallyhouse.llm.ragged import bounded_slices, cut_bytes, cut_values, flat_bytes
 
 # The pre-tokenisation pattern of the byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 IDS = pa.list_(pa.int32())
 MAX_MEMO_BYTES = 24 << 20
+BYTES_AT_ONCE = 1 << 20
+CHUNKS_AT_ONCE = 512
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -40,6 +42,10 @@ class ChunkEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each of the non-null texts."""
+        parts = bounded_slices(np.diff(flat_bytes(texts)[1]), BYTES_AT_ONCE)
+        return pa.concat_arrays([pa.array([], IDS), *(self._encode_part(texts[part]) for part in parts)])
+
+    def _encode_part(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._boundaries[data[:-1].astype(np.uint16) << 8 | data[1:]]
@@ -60,7 +66,8 @@ class ChunkEncoder:
         if len(unknown):
             places[unknown] = len(self._chunks) + np.arange(len(unknown))
             new = distinct.take(unknown)
-            self._ids = pa.concat_arrays([self._ids, self._encode_chunks(new.cast(pa.large_string()).to_pylist())])
+            groups = (new[at : at + CHUNKS_AT_ONCE].cast(pa.large_string()) for at in range(0, len(new), CHUNKS_AT_ONCE))
+            self._ids = pa.concat_arrays([self._ids, *(self._encode_chunks(group.to_pylist()) for group in groups)])
             self._chunks = pa.concat_arrays([self._chunks, new])
         return self._ids.take(places)
 

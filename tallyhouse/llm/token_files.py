@@ -11,6 +11,7 @@ A folder of token files has three Parquet tables, so that it can lie in any stor
 """
 
 import json
+import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -125,6 +126,8 @@ def write_token_files(
 
 def text_tokeniser(definition: str) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to ids. A plain byte-level tokenizer is asked only once for each distinct word."""
+    # Spark already runs one task per core, and each further thread would keep a heap of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_padding()
