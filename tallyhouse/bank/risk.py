@@ -2,19 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import age_in_years
+from tallyhouse.functions.nulls import or_zero
 from tallyhouse.functions.text import code, is_code
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.scoring import score_outcomes
 from tallyhouse.sources.scratch import checkpoint
 
-# An amount is judged only against at least this many others of its account and type.
-MIN_HISTORY = 3
-# An account's own spread is mixed with that of its peers as if they gave this many observations.
+# A spread is mixed with that of the next wider group as if that gave this many observations.
 PEER_WEIGHT = 8
+# The variance of log amounts that is assumed before any are seen, and the most that one group may add to a pool.
+USUAL_VARIANCE = 0.5
+MAX_POOLED_VARIANCE = 9.0
 # Below this variance of the logarithm, a standing order that rises a little would look alarming.
 MIN_VARIANCE = 0.01
 
@@ -22,7 +24,7 @@ MIN_VARIANCE = 0.01
 def default_risk(loans: DataFrame, people: DataFrame, learn_before: date) -> DataFrame:
     """The chance that each loan paid out from ``learn_before`` on will default.
 
-    It is learned from the older loans that have ended, using only what was known at payout. The
+    It is learned from the older loans that have ended, from their terms and the borrower's age alone. The
     strongest sign is the premium that the borrower pays over the usual rate for that type of loan.
     """
     older = F.col("disbursed_on") < F.lit(learn_before)
@@ -37,7 +39,7 @@ def default_risk(loans: DataFrame, people: DataFrame, learn_before: date) -> Dat
     borrowers = people.selectExpr("person_id AS cust_id", "dob")
     numbers = {
         "premium": F.expr("double(nullif(interest_rate, 0) - usual_rate)"),
-        "age": age_in_years("dob", "disbursed_on"),
+        "age": age_in_years("dob", F.lit(learn_before)),
         "log_principal": F.log("principal"),
         "log_tenure": F.log("tenure_months"),
         "log_instalment": F.log("emi_amount"),
@@ -49,51 +51,105 @@ def default_risk(loans: DataFrame, people: DataFrame, learn_before: date) -> Dat
 
 
 def unusual_transactions(accounts: DataFrame, ledger: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Transactions whose size is far from what their account usually moves in that way.
+    """The rows of ``score_transactions`` at ``threshold`` standard deviations or beyond, the most unusual first."""
+    flagged = score_transactions(accounts, ledger).where(F.abs("deviation") >= threshold)
+    # A sort reads its input twice, once to sample it.
+    return checkpoint(flagged).orderBy(F.abs("deviation").desc(), "txn_id")
+
 
-    Sizes are compared as logarithms, with the mean and spread of the account's other transactions of
-    the same type, so that an outlier cannot hide itself. A short history borrows its spread from
-    accounts of the same account type. ``deviation`` is the signed distance in standard deviations,
-    and rows at ``threshold`` or beyond are returned, the most unusual first.
+def score_transactions(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every distinct transaction, with how far its size is from what its account usually moves in that way.
+
+    Sizes are compared as logarithms, and never with the transaction itself, so that an outlier cannot
+    hide. What is usual comes from the account's other transactions of that type, ``compared_with`` in
+    number. The fewer they are, the more it leans on the account's activity of other types and on accounts
+    of the same account type, and the wider is the spread that is allowed. ``deviation`` is the signed
+    distance in standard deviations. Amounts of zero are scored, but say nothing about what is usual.
     """
-    usage = ["account_no", "txn_type"]
     transactions = checkpoint(
-        ledger.where("amount != 0")
-        .select("txn_id", "account_no", code("txn_type").alias("txn_type"), "txn_date", "amount")
+        ledger.select("txn_id", "account_no", code("txn_type").alias("txn_type"), "txn_date", "amount")
         .distinct()
-        .withColumn("size", F.expr("ln(abs(amount))"))
+        .withColumn("size", F.expr("log1p(abs(amount))"))
     )
-    habits = checkpoint(
-        transactions.groupBy(usage)
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(size) AS mean"),
-            F.expr("var_pop(size) * count(*) AS squares"),
+    return (
+        lookup(
+            transactions, _expectations(_habits(accounts, transactions)), ["account_no", "txn_type"], match_nulls=True
         )
-        .where(f"n > {MIN_HISTORY}")
-        .join(accounts.select("account_no", "type_id"), "account_no", "left")
-    )
-    peers = habits.groupBy("type_id", "txn_type").agg(
-        F.expr("sum(squares) / sum(n - 1) AS peer_variance")
-    )
-    profiles = lookup(habits, peers, ["type_id", "txn_type"], "inner", match_nulls=True)
-    others_squares = "greatest(squares - gap * (size - mean), 0)"
-    variance = f"({others_squares} + {PEER_WEIGHT} * peer_variance) / (n - 2 + {PEER_WEIGHT})"
-    deviation = f"gap / sqrt(greatest({variance}, {MIN_VARIANCE}D) * n / (n - 1))"
-    flagged = (
-        lookup(transactions, profiles, usage, "inner", match_nulls=True)
-        .withColumn("gap", F.expr("(size - mean) * n / (n - 1)"))
+        .withColumn("others", F.expr("n - int(amount != 0)"))
+        .withColumn("others_mean", F.expr("(n * mean - size) / greatest(others, 1)"))
+        .withColumn("others_squares", F.expr("squares - IF(amount = 0, 0, (size - mean) * (size - others_mean))"))
+        .withColumn("variance", _shrunk("greatest(others_squares, 0)", "greatest(others - 1, 0)", "peer_variance"))
+        .withColumn("doubt", F.expr("1 / (1 / expected_variance + others / variance)"))
+        .withColumn("usual", F.expr("(expected / expected_variance + others * others_mean / variance) * doubt"))
         .selectExpr(
             "txn_id",
             "account_no",
             "txn_type",
             "txn_date",
             "amount",
-            "CAST(exp(size - gap) AS decimal(38,2)) AS usual_amount",
-            "n - 1 AS compared_with",
-            f"round({deviation}, 2) AS deviation",
+            "CAST(expm1(greatest(usual, 0)) AS decimal(38,2)) AS usual_amount",
+            "others AS compared_with",
+            "round((size - usual) / sqrt(variance + doubt), 2) AS deviation",
         )
-        .where(F.abs("deviation") >= threshold)
     )
-    # A sort reads its input twice, once to sample it.
-    return checkpoint(flagged).orderBy(F.abs("deviation").desc(), "txn_id")
+
+
+def _habits(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per account and type of transaction, the number, mean and squared deviations of the non-zero sizes."""
+    moved = F.expr("IF(amount != 0, size, NULL)")
+    habits = transactions.groupBy("account_no", "txn_type").agg(
+        F.count(moved).alias("n"),
+        or_zero(F.avg(moved)).alias("mean"),
+        or_zero(F.var_pop(moved) * F.count(moved)).alias("squares"),
+    )
+    typed = habits.join(accounts.select("account_no", "type_id"), "account_no", "left")
+    return checkpoint(typed.withColumn("known", F.expr("int(n > 0)")))
+
+
+def _expectations(habits: DataFrame) -> DataFrame:
+    """Add what each habit's mean is ``expected`` to be from everything but itself, and how sure that is."""
+    pooled = [
+        F.expr("sum(known) AS habits"),
+        F.expr("sum(mean) AS means"),
+        F.expr("sum(n - known) AS freedom"),
+        F.expr(f"sum(least(squares, {MAX_POOLED_VARIANCE}D * (n - known))) AS pooled_squares"),
+    ]
+    peers = habits.groupBy("type_id", "txn_type").agg(*pooled)
+    everyone = habits.agg(*pooled).fillna(0).withColumn("variance", _shrunk("pooled_squares", "freedom")).first()
+    all_others = f"coalesce(try_divide({everyone.means}D - mean, {everyone.habits} - known), mean)"
+    compared = checkpoint(
+        lookup(habits, peers, ["type_id", "txn_type"], match_nulls=True)
+        .withColumn("peer_mean", F.expr(f"(means - mean + {all_others}) / (habits - known + 1)"))
+        .withColumn("peer_variance", _shrunk("pooled_squares", "freedom", f"{everyone.variance}D"))
+        .withColumn("offset", F.expr("known * (mean - peer_mean)"))
+    )
+    levels = compared.groupBy("account_no").agg(
+        F.expr("sum(known) AS types"),
+        F.expr("sum(offset) AS offsets"),
+        F.expr("sum(offset * offset) AS offset_squares"),
+    )
+    # Offsets vary in part between accounts, and in part between the types of transaction of one account.
+    within = f"least(offset_squares - offsets * offsets / types, {MAX_POOLED_VARIANCE}D * (types - 1))"
+    overall = f"least(offset_squares, {MAX_POOLED_VARIANCE}D * types)"
+    by_type, total = (
+        levels.where("types > 0")
+        .agg(_shrunk(f"sum({within})", "sum(types - 1)"), _shrunk(f"sum({overall})", "sum(types)"))
+        .first()
+    )
+    other_types = f"(types - known + {by_type / max(total - by_type, MIN_VARIANCE)}D)"
+    return lookup(compared, levels, "account_no").selectExpr(
+        "account_no",
+        "txn_type",
+        "n",
+        "mean",
+        "squares",
+        "peer_variance",
+        f"peer_mean + (offsets - offset) / {other_types} AS expected",
+        f"{by_type}D * (1 + 1 / {other_types}) AS expected_variance",
+    )
+
+
+def _shrunk(squares: str, freedom: str, wider: str = f"{USUAL_VARIANCE}D") -> Column:
+    """The variance that squared deviations with so many degrees of freedom give, mixed with a ``wider`` one."""
+    mixed = f"(coalesce({squares}, 0) + {PEER_WEIGHT} * {wider}) / (coalesce({freedom}, 0) + {PEER_WEIGHT})"
+    return F.greatest(F.expr(mixed), F.lit(MIN_VARIANCE))

@@ -11,10 +11,9 @@ from tallyhouse.sources.codes import HIGHEST_RATING, LOWEST_RATING
 from tallyhouse.sources.feeds import standing_orders
 from tallyhouse.sources.scratch import checkpoint
 
-# Two products are linked for recommendations once they have shared this many baskets.
-LINK_BASKETS = 3
-# Imagined baskets without the partner, which keep a rarely sold product's links modest.
-LINK_DAMPING = 5
+# Imagined baskets and purchases of an average customer, which keep thin evidence close to plain popularity.
+PRIOR_BASKETS = 50
+PRIOR_PURCHASES = 20
 # A purchase with this rating says as much about taste as one without a review.
 NEUTRAL_RATING = 3
 
@@ -37,38 +36,55 @@ def product_pairs(orders: DataFrame, items: DataFrame, min_baskets: int = 3) ->
 
 
 def recommend(
-    people: DataFrame, products: DataFrame, orders: DataFrame, items: DataFrame, count: int = 5
+    people: DataFrame,
+    products: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    count: int = 5,
+    min_baskets: int = 2,
+    neighbours: int = 20,
 ) -> DataFrame:
     """For each customer, the ``count`` best products in stock that they have never ordered.
 
-    A product scores by its strongest link to something the customer has ordered: the share of that
-    product's baskets which hold it too, weighted by the customer's review. ``because_of`` names that
-    product, and is null where plain popularity scores higher.
+    A product scores its share of all baskets, raised by the evidence of everything that the customer has
+    ordered. Each of those products adds, weighted by the customer's review, by how much more often than
+    usual its baskets hold the product. ``because_of`` names the one that adds most, if any does.
 
-    The result is the exact top of all products. A customer who has ordered n products needs only the
-    first ``count`` + n links of each, because at most n of those are ruled out.
+    This is a nearest-neighbour model: a product speaks for its ``neighbours`` closest partners among those
+    that share ``min_baskets`` baskets with it. The defaults were chosen on held-out purchases.
+    The result is the exact top of all products under that model.
     """
     customer_orders = lookup(orders, customers_of(people), "customer_id", "semi")
     tastes = checkpoint(_tastes(customer_orders, items))
-    depths = (
+    customers = checkpoint(
         customer_orders.select("customer_id")
         .distinct()
         .join(tastes.groupBy("customer_id").count(), "customer_id", "left")
-        .selectExpr("customer_id", f"coalesce(count, 0) + {count} AS depth")
+        .selectExpr("customer_id", "coalesce(count, 0) AS owned")
     )
-    sources = lookup(tastes.withColumnRenamed("product_id", "source"), depths, "customer_id")
-    # Links are joined in bands of places that double in length, so none is read far beyond need.
-    wanted = sources.unionByName(depths.withColumn("weight", F.lit(1.0)), True).withColumn(
-        "band", F.expr("explode(sequence(1, length(bin(depth))))")
+    members = _basket_members(orders, items)
+    popularity = members.groupBy(F.col("item").alias("product_id")).count()
+    share = F.col("count") / members.agg(F.count_distinct("basket")).scalar()
+    offers = checkpoint(
+        popularity.join(
+            products.where("stock_qty > 0"), "product_id", "semi"
+        ).select("product_id", share.alias("share"))
+    )
+
+    links = _links(members, popularity, offers, min_baskets, neighbours)
+    sources = lookup(tastes.withColumnRenamed("product_id", "source"), customers, "customer_id")
+    linked = lookup(sources, links, "source", "inner").selectExpr(
+        "customer_id", "product_id", "share", "source", f"weight * excess / (owned + {PRIOR_PURCHASES}) AS evidence"
     )
-    links = _ranked_links(products, orders, items).withColumn("band", F.expr("length(bin(place))"))
     candidates = (
-        lookup(wanted, links, ["source", "band"], "inner", match_nulls=True)
-        .where("place <= depth")
+        linked.unionByName(_best_sellers(customers, offers, count), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.expr("max(struct(weight * strength AS score, source AS because_of)) AS best"))
+        .agg(
+            # A decimal sum doesn't depend on the order of its terms, so ties fall the same way in every run.
+            F.expr("max(share) + coalesce(double(sum(CAST(evidence AS decimal(18,17)))), 0) AS score"),
+            F.expr("max(struct(evidence, source)).source AS because_of"),
+        )
         .join(tastes, ["customer_id", "product_id"], "anti")
-        .select("customer_id", "product_id", "best.*")
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     ranked = candidates.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {count}")
@@ -91,22 +107,27 @@ def _tastes(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_links(products: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Links to products in stock, numbered per ``source`` from the strongest.
-
-    The links of the null source are all sold products, by their share of all baskets.
-    """
-    members = _basket_members(orders, items)
-    popularity = members.groupBy("item").count()
-    both_ways = frequent_pairs(members, LINK_BASKETS).selectExpr(
-        "stack(2, a, b, b, a) AS (source, product_id)", "together"
+def _links(
+    members: DataFrame, popularity: DataFrame, offers: DataFrame, min_baskets: int, neighbours: int
+) -> DataFrame:
+    """For each ``source``, the offers whose share of its baskets is most in ``excess`` of their usual share."""
+    pairs = frequent_pairs(members, min_baskets).selectExpr("stack(2, a, b, b, a) AS (source, product_id)", "together")
+    sized = lookup(
+        lookup(pairs, offers, "product_id", "inner"), popularity.toDF("source", "baskets"), "source", "inner"
     )
-    partners = lookup(both_ways, popularity.toDF("source", "baskets"), "source", "inner").selectExpr(
-        "source", "product_id", f"together / (baskets + {LINK_DAMPING}) AS strength"
+    closest_first = Window.partitionBy("source").orderBy(F.desc("excess"), "product_id")
+    return (
+        sized.withColumn("excess", F.expr(f"(together - baskets * share) / (baskets + {PRIOR_BASKETS})"))
+        .where("excess > 0")
+        .withColumn("place", F.row_number().over(closest_first))
+        .where(f"place <= {neighbours}")
     )
-    share = F.col("count") / members.agg(F.count_distinct("basket")).scalar()
-    best_sellers = popularity.select(F.col("item").alias("product_id"), share.alias("strength"))
-    in_stock = products.where("stock_qty > 0").select("product_id")
-    links = lookup(partners.unionByName(best_sellers, True), in_stock, "product_id", "semi")
-    weakest_last = links.withColumn("weakness", -F.col("strength"))
-    return scan(weakest_last, ["source"], ["weakness", "product_id"], place=running_total(F.lit(1)))
+
+
+def _best_sellers(customers: DataFrame, offers: DataFrame, count: int) -> DataFrame:
+    """For a customer who has ordered n products, the ``count`` + n best sellers; at most n of them are ruled out."""
+    ranked = scan(
+        offers.withColumn("rarity", -F.col("share")), [], ["rarity", "product_id"], place=running_total(F.lit(1))
+    )
+    wanted = customers.selectExpr("customer_id", f"explode(sequence(1, owned + {count})) AS place")
+    return lookup(wanted, ranked, "place", "inner").select("customer_id", "product_id", "share")

@@ -10,8 +10,10 @@ from tallyhouse.sources.feeds import standing_orders
 
 # 2 ** 14 registers give a standard error of about 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# With this many counters, an estimated count is off by less than 0.03% of all rows.
-TRACKED_PRODUCTS = 10_000
+# With this many counters for each product that could have the share, counts are off by under a quarter of it.
+COUNTERS_PER_CANDIDATE = 15
+# The most counters that Spark gives one sketch.
+MAX_COUNTERS = 1_000_000
 # The sketches of this many input partitions are merged first, so that no task merges them all.
 SKETCHES_PER_MERGE = 512
 
@@ -46,19 +48,21 @@ def hot_products(items: DataFrame, share: float = 0.0015) -> DataFrame:
     By default every product on 0.2% of the lines is reported, and none on fewer than 0.1%.
     """
     # At most 1 / share products have that share; twice as many leave room for overestimates.
-    most = min(2 * math.ceil(1 / share), TRACKED_PRODUCTS)
+    most, counters = 2 * math.ceil(1 / share), math.ceil(COUNTERS_PER_CANDIDATE / share)
+    if counters > MAX_COUNTERS:
+        raise ValueError(f"a sketch cannot tell shares under {COUNTERS_PER_CANDIDATE / MAX_COUNTERS}; count exactly")
     return (
         items.where("product_id IS NOT NULL")
         .groupBy(F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE}"))
         .agg(
             F.count("*").alias("lines"),
-            F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch"),
+            F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"),
         )
         # Unlike a global aggregate, a single group has no row, and no empty sketch, without lines.
         .groupBy(F.lit("all"))
         .agg(
             F.sum("lines").alias("all_lines"),
-            F.expr(f"approx_top_k_combine(sketch, {TRACKED_PRODUCTS}) AS sketch"),
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
         )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "all_lines")
         .toDF("product_id", "line_estimate", "all_lines")

@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import jobs as bank
-from tallyhouse.bank import ledger
+from tallyhouse.bank import ledger, risk
 from tallyhouse.hospital import jobs as hospital
 from tallyhouse.inventory import jobs as inventory
-from tallyhouse.retail import baskets
+from tallyhouse.retail import baskets, sketches
 from tallyhouse.retail import jobs as retail
 from tallyhouse.sources.tables import Tables
 from tests.support.awkward import awkward_tables
@@ -214,42 +214,66 @@ def test_recommendations_are_the_exact_top_of_all_products(spark, dataset):
     sold = Counter(product for basket in contents.values() for product in basket)
     together = Counter(pair for basket in contents.values() for pair in permutations(basket, 2))
 
+    def excess(source: int, product: int) -> float:
+        return (together[source, product] - sold[source] * (sold[product] / len(contents))) / (sold[source] + 50)
+
+    partners = defaultdict(list)
+    for (source, product), shared in together.items():
+        if shared >= 2 and product in in_stock and excess(source, product) > 0:
+            partners[source].append((-excess(source, product), product))
+    linked = {(source, product) for source, found in partners.items() for _, product in sorted(found)[:20]}
+
     def score(owned: dict, product: int) -> float:
-        links = (
-            (sum(ratings) / len(ratings) / 3 if ratings else 1) * (together[source, product] / (sold[source] + 5))
+        evidence = (
+            (sum(ratings) / len(ratings) / 3 if ratings else 1) * excess(source, product) / (len(owned) + 20)
             for source, ratings in owned.items()
-            if together[source, product] >= baskets.LINK_BASKETS
+            if (source, product) in linked
         )
-        return max([sold[product] / len(contents), *links])
+        return sold[product] / len(contents) + sum(evidence)
 
     expected = []
     for customer, owned in bought.items():
         best = sorted((-score(owned, product), product) for product in in_stock & sold.keys() - owned.keys())
         expected += [(customer, rank, product, -loss) for rank, (loss, product) in enumerate(best[:5], 1)]
-    assert_same_rows(retail.product_recommendations(spark, dataset).drop("because_of"), expected)
+    found = sorted(tuples(retail.product_recommendations(spark, dataset).drop("because_of")))
+    assert found == [(*place, pytest.approx(value, rel=1e-12)) for *place, value in sorted(expected)]
+
 
+def hits_with_and_without_links(people, products, orders, items, hidden) -> list[int]:
+    wanted = hidden.select("customer_id", "product_id")
+    suggestions = (baskets.recommend(people, products, orders, items, **options) for options in ({}, {"neighbours": 0}))
+    return [suggested.join(wanted, wanted.columns, "semi").count() for suggested in suggestions]
 
-def test_recommendations_foretell_later_purchases_far_better_than_chance(spark, large):
+
+def test_recommendations_foretell_later_purchases_at_least_as_well_as_best_sellers(spark, large):
     people, products, orders, items = Tables(spark, large).read(*retail.SHOP_TABLES)
     earlier = F.expr("order_date < TIMESTAMP_NTZ '2025-03-01'")
-    suggested = baskets.recommend(people, products, orders.where(earlier), items).toPandas()
-    later = orders.where(~earlier).join(items, "order_id").select("customer_id", "product_id").distinct().toPandas()
-    by_chance = later.customer_id.isin(suggested.customer_id).sum() * 5 / products.count()
-    assert len(suggested.merge(later)) >= 20 * by_chance
+    later = orders.where(~earlier).join(items, "order_id")
+    ours, best_sellers = hits_with_and_without_links(people, products, orders.where(earlier), items, later)
+    by_chance = later.select("customer_id", "product_id").distinct().count() * 5 / products.count()
+    assert ours >= best_sellers >= 20 * by_chance
 
 
-def test_recommendations_recover_more_hidden_lines_than_best_sellers_do(spark, large, monkeypatch):
+def test_recommendations_recover_more_hidden_lines_than_best_sellers_do(spark, large):
     people, products, orders, items = Tables(spark, large).read(*retail.SHOP_TABLES)
     held_out = F.pmod(F.xxhash64("item_id"), F.lit(10)) == 0
-    hidden = orders.join(items.where(held_out), "order_id").select("customer_id", "product_id")
+    hidden = orders.join(items.where(held_out), "order_id")
+    ours, best_sellers = hits_with_and_without_links(people, products, orders, items.where(~held_out), hidden)
+    assert ours > best_sellers
+
+
+def test_a_small_share_gets_a_sketch_that_is_large_enough(spark):
+    items = spark.range(30_000).selectExpr("id div 2 AS product_id")
+    assert sketches.hot_products(items, share=0.00005).count() == 15_000
+    with pytest.raises(ValueError, match="count exactly"):
+        sketches.hot_products(items, share=1e-7)
 
-    def hits() -> int:
-        suggested = baskets.recommend(people, products, orders, items.where(~held_out))
-        return suggested.join(hidden, hidden.columns, "semi").count()
 
-    with_links = hits()
-    monkeypatch.setattr(baskets, "LINK_BASKETS", items.count())
-    assert with_links > hits()
+def test_the_day_of_payout_changes_no_risk(spark, large):
+    loans, people = Tables(spark, large).read("loans", "people")
+    moved = loans.withColumn("disbursed_on", F.expr("disbursed_on + IF(disbursed_on >= '2024-01-01', 365, 0)"))
+    before, after = (dict(tuples(risk.default_risk(rows, people, date(2024, 1, 1)))) for rows in (loans, moved))
+    assert after == pytest.approx(before, abs=1e-7)
 
 
 def test_planted_outliers_are_flagged_and_little_else(spark, extracts):
@@ -261,9 +285,27 @@ def test_planted_outliers_are_flagged_and_little_else(spark, extracts):
         for n in range(draw.randrange(5, 30))
     ]
     planted = [(f"planted-{account}", account, round(usual[account] * 50)) for account in list(usual)[:20]]
-    unjudged = [("new", "B", 10**9), ("zero", "A1", 0)]
-    ledger_rows = table("txn_id account_no amount", *rows, *planted, *planted, *unjudged, txn_type="deposit")
+    planted += [("first", "B", 10**9), ("zero", "A1", 0), ("third", "C", 50_000)]
+    rows += [("C-1", "C", 100), ("C-2", "C", 120), ("D-1", "D", 3000)]
+    ledger_rows = table("txn_id account_no amount", *rows, *planted, *planted, txn_type="deposit")
     result = bank.unusual_transactions(spark, extracts(bank_transactions=ledger_rows))
     flagged = [key for (key,) in tuples(result, "txn_id")]
-    assert sorted(flagged[:20]) == sorted(key for key, _, _ in planted)
-    assert len(flagged) <= 20 + len(rows) * 0.005
+    assert sorted(flagged[: len(planted)]) == sorted(key for key, _, _ in planted)
+    assert len(flagged) <= len(planted) + len(rows) * 0.005
+
+
+def test_a_huge_first_withdrawal_is_judged_by_the_deposits(spark, extracts):
+    rows = [(f"T{n}", "deposit", 100 + n) for n in range(50)] + [("huge", "withdrawal", 900_000_000)]
+    folder = extracts(bank_transactions=table("txn_id txn_type amount", *rows, account_no="A"))
+    assert tuples(bank.unusual_transactions(spark, folder), "txn_id compared_with") == [("huge", 0)]
+
+
+def test_every_distinct_transaction_is_scored(spark, dataset):
+    scored = risk.score_transactions(*Tables(spark, dataset).read("accounts", "bank_transactions"))
+    expected = {(row["txn_id"], True) for row in read_rows(dataset, "bank_transactions")}
+    assert_same_rows(scored.selectExpr("txn_id", "abs(deviation) < 1000"), expected)
+
+
+def test_few_real_amounts_are_flagged(spark, large):
+    flagged = bank.unusual_transactions(spark, large).where("amount != 0").count()
+    assert 0 < flagged < 0.01 * Tables(spark, large)["bank_transactions"].count()
