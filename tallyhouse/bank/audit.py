@@ -7,6 +7,7 @@ from tallyhouse.functions.text import code
 from tallyhouse.operators.changes import capture_changes
 from tallyhouse.operators.logs import ChangeLog
 from tallyhouse.operators.ordered import next_value, previous_value, running_total, scan
+from tallyhouse.sources.schemas import TIME
 
 
 def balance_audit(changes: DataFrame) -> DataFrame:
@@ -19,7 +20,20 @@ def balance_audit(changes: DataFrame) -> DataFrame:
     )
 
 
-BALANCE_AUDIT = ChangeLog("balance_audit", "audit_id", "accounts", balance_audit)
+BALANCE_AUDIT = ChangeLog(
+    "balance_audit",
+    "audit_id",
+    "accounts",
+    balance_audit,
+    {
+        "leg": "int",
+        "account_no": "string",
+        "old_balance": "decimal(12,2)",
+        "new_balance": "decimal(12,2)",
+        "changed_at": TIME,
+    },
+    step="leg",
+)
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -6,12 +6,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.bank import audit, ledger, loading, loans, maintenance, network, reports, risk, transfers
-from tallyhouse.functions.dates import SNAPSHOT_TIME, moment
-from tallyhouse.operators.intake import publish_load
-from tallyhouse.operators.joins import with_rows
+from tallyhouse.functions.dates import SNAPSHOT_TIME
 from tallyhouse.operators.mutations import publish_mutation
 from tallyhouse.sources.feeds import changes_of, requests_of
-from tallyhouse.sources.output import Commit
 from tallyhouse.sources.runs import Run, open_output
 from tallyhouse.sources.tables import Tables
 
@@ -145,7 +142,7 @@ def transfer_funds(
 ) -> DataFrame:
     """Apply the queued transfers in order, and return their outcomes.
 
-    Publishes the next ``accounts`` together with ``transfer_audit`` and ``transfer_outcomes``.
+    Publishes the next ``accounts`` together with ``balance_audit`` and ``transfer_outcomes``.
     """
     run = Run(spark, "transfer_funds", input_dir, output_dir, run_time)
     if run.pending:
@@ -165,17 +162,7 @@ def load_customers(
     strict: bool = False,
 ) -> DataFrame:
     """Add the valid raw customers to ``people`` and quarantine the rest."""
-    run = Run(spark, "load_customers", input_dir, output_dir, run_time)
-    if run.pending:
-        requests, people = run.tables.read("requests", "people")
-
-        def store(commit: Commit, accepted: DataFrame) -> None:
-            created = accepted.withColumn("created_at", moment(run_time))
-            commit.replace("people", with_rows(people, created))
-
-        shown = ["person_id", "email", "dob", "kyc_status"]
-        publish_load(run, loading.new_customers(requests, people), store, shown, strict)
-    return run.published.last_added("load_customers_outcomes")
+    return loading.LOAD_CUSTOMERS.publish(Run(spark, "load_customers", input_dir, output_dir, run_time), strict)
 
 
 def load_transactions(
@@ -185,19 +172,8 @@ def load_transactions(
     run_time: datetime = SNAPSHOT_TIME,
     strict: bool = False,
 ) -> DataFrame:
-    """Append the valid raw transactions to ``loaded_transactions`` and quarantine the rest."""
-    run = Run(spark, "load_transactions", input_dir, output_dir, run_time)
-    if run.pending:
-        requests, accounts, known = run.tables.read("requests", "accounts", "bank_transactions")
-        if "loaded_transactions" in run.output:
-            known = known.unionByName(run.output["loaded_transactions"])
-
-        def store(commit: Commit, accepted: DataFrame) -> None:
-            commit.append("loaded_transactions", accepted.select(known.columns))
-
-        shown = ["txn_id", "account_no", "txn_type", "amount", "txn_date"]
-        publish_load(run, loading.new_transactions(requests, accounts, known), store, shown, strict)
-    return run.published.last_added("load_transactions_outcomes")
+    """Add the valid raw transactions to the ledger and quarantine the rest."""
+    return loading.LOAD_TRANSACTIONS.publish(Run(spark, "load_transactions", input_dir, output_dir, run_time), strict)
 
 
 def balance_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

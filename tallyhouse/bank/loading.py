@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import code
-from tallyhouse.operators.intake import Field, Intake
+from tallyhouse.operators.intake import Field, Intake, Load
 from tallyhouse.operators.ordered import largest_id
 from tallyhouse.sources.codes import KYC_STATUSES, TEXT_SIZES, TRANSACTION_TYPES
 from tallyhouse.sources.feeds import requests_of
@@ -44,3 +44,19 @@ def new_transactions(requests: DataFrame, accounts: DataFrame, ledger: DataFrame
         .refuse_orphans(accounts, "account_no")
         .refuse_duplicates(ledger, F.col("txn_id"))
     )
+
+
+LOAD_CUSTOMERS = Load(
+    "load_customers",
+    "people",
+    lambda tables: new_customers(tables["requests"], tables["people"]),
+    shown=("person_id", "email", "dob", "kyc_status"),
+    dated="created_at",
+)
+
+LOAD_TRANSACTIONS = Load(
+    "load_transactions",
+    "bank_transactions",
+    lambda tables: new_transactions(tables["requests"], tables["accounts"], tables["bank_transactions"]),
+    shown=("txn_id", "account_no", "txn_type", "amount", "txn_date"),
+)

@@ -47,7 +47,9 @@ def vintages(loans: DataFrame, as_of: date) -> DataFrame:
     defaulted = is_code("status", "defaulted")
     instalments = entries_of("emi_payments", "due_date", "paid_date", "status")
     paid_late = F.exists(instalments, lambda one: one["paid_date"] > one["due_date"])
-    overdue = F.exists(instalments, lambda one: is_code(one["status"], "due", "overdue") & (one["due_date"] < F.lit(as_of)))
+    overdue = F.exists(
+        instalments, lambda one: is_code(one["status"], "due", "overdue") & (one["due_date"] < F.lit(as_of))
+    )
     quarter = F.trunc("disbursed_on", "quarter").alias("quarter")
     return (
         loans.groupBy(code("loan_type").alias("loan_type"), quarter)

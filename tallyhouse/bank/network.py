@@ -9,7 +9,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.replay import replay_rows, replay_slices
 from tallyhouse.operators.slices import SLICE, slice_rows
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import scratch_table
 
 _MARK_COLUMNS = pa.schema(
     {"account_no": pa.string(), "first_seq": pa.int64(), "via_account": pa.string(), "hops": pa.int32()}
@@ -32,24 +32,28 @@ def trace_funds(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
 
     Each comes with the transfer that first reached it, its sender and the length of that path. All
     slices of the queue are swept at once, and again when an earlier slice has marked one of their
-    senders, so a long chain within a slice costs no extra pass.
+    senders, so a long chain within a slice costs no extra pass. After each pass, the transfers into
+    accounts that were reached before them are dropped, so later passes have little left to do.
     """
     payments = _payments(accounts, transfers).where("NOT to_frozen").drop("to_frozen")
     slices = slice_rows(payments, [], ["seq"], replay_rows(accounts.sparkSession))
-    senders = slices.rows.selectExpr(SLICE, "from_account AS account_no").distinct()
-    if slices.any_cut:
-        senders = checkpoint(senders)
 
-    def marked_senders(marks: DataFrame) -> DataFrame:
+    def still_open(rows: DataFrame, marks: DataFrame) -> DataFrame:
+        reached = marks.groupBy(F.col("account_no").alias("to_account")).agg(F.min("first_seq").alias("reached"))
+        return scratch_table(lookup(rows, reached, "to_account").where("(reached < seq) IS NOT TRUE").drop("reached"))
+
+    def marked_senders(rows: DataFrame, marks: DataFrame) -> DataFrame:
         first = _first_marks(marks).withColumnRenamed(SLICE, "marked_in")
+        senders = rows.selectExpr(SLICE, "from_account AS account_no").distinct()
         return senders.join(first, "account_no").where(f"marked_in < {SLICE}")
 
     settled = replay_slices(
         slices,
-        guess=senders.withColumn("hops", F.lit(0)).where("false"),
+        guess=slices.rows.selectExpr(SLICE, "from_account AS account_no", "0 AS hops").where("false"),
         replay=_sweep,
         schema="account_no string, first_seq long, via_account string, hops int",
         carry=marked_senders,
+        narrow=still_open,
     )
     return _first_marks(settled.results).drop(SLICE)
 
@@ -64,8 +68,9 @@ def _payments(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     return payments
 
 
-def _sweep(payments: pa.Table, marked: pa.Table) -> pa.Table:
-    hops = dict(zip(marked["account_no"].to_pylist(), marked["hops"].to_pylist()))
+def _sweep(payments: pa.Table, marked: pa.Table, hops: dict[str, int]) -> pa.Table:
+    for account, guessed in zip(marked["account_no"].to_pylist(), marked["hops"].to_pylist()):
+        hops.setdefault(account, guessed)
     columns = ("seq", "from_account", "from_frozen", "to_account")
     marks = []
     for seq, sender, frozen, receiver in zip(*(payments[name].to_pylist() for name in columns)):

@@ -5,7 +5,8 @@ whose account or balance is unknown is skipped. A transfer fails, as a whole, on
 or would take a balance out of range.
 
 Once the failures are known, balances are running sums. Failures depend on each other, but only
-through accounts that could reach the limit at all, so only the legs on those are replayed in order.
+through accounts that leave the range. The sums show which those are, and only their legs are replayed
+in order. The failures found may take other accounts out of range; those are added until none is left.
 """
 
 from collections import defaultdict
@@ -16,18 +17,17 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.bank.audit import balance_audit
+from tallyhouse.bank.audit import BALANCE_AUDIT
 from tallyhouse.functions.dates import moment
 from tallyhouse.functions.money import to_cents
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.levels import TRIAL_COLUMNS, Limits, chain_openings
-from tallyhouse.operators.logs import append_entries
 from tallyhouse.operators.ordered import running_total, scan_slices
 from tallyhouse.operators.replay import replay_rows, replay_slices
-from tallyhouse.operators.slices import SLICE, slice_rows
+from tallyhouse.operators.slices import SLICE, Slices, slice_rows
 from tallyhouse.sources.output import Commit
 from tallyhouse.sources.schemas import EXTRACTS
 from tallyhouse.sources.scratch import checkpoint, scratch_table
@@ -35,6 +35,8 @@ from tallyhouse.sources.scratch import checkpoint, scratch_table
 BALANCE_TYPE = EXTRACTS["accounts"]["balance"]
 # The least magnitude that the balance column cannot hold.
 BALANCE_LIMIT = 10**10
+# How often only the accounts that were seen out of range are added to the replay.
+NARROW_ROUNDS = 3
 _CENTS = Limits(floor=1 - 100 * BALANCE_LIMIT, ceiling=100 * BALANCE_LIMIT - 1)
 
 
@@ -89,8 +91,7 @@ class Transfers:
 
     def write_logs(self, commit: Commit, time: datetime) -> None:
         """Append the outcomes and the balance audit trail."""
-        audit = balance_audit(self.changes(time))
-        append_entries(commit, "transfer_audit", audit, "audit_id", ["seq", "leg"])
+        BALANCE_AUDIT.record(commit, self.changes(time))
         commit.append("transfer_outcomes", self.outcomes)
 
 
@@ -103,31 +104,51 @@ def transfer_funds(accounts: DataFrame, transfers: DataFrame) -> Transfers:
     )
     openings = accounts.selectExpr("account_no", "balance AS opening")
     legs = slice_rows(lookup(sides, openings, "account_no"), ["account_no"], ["seq", "leg"])
-    decided = (
-        legs.rows.join(_overflowing(legs.rows), "seq", "left")
-        .withColumn("failed", F.expr("overflows IS TRUE OR delta IS NULL"))
-        .withColumn("delta", F.expr("IF(failed, 0, delta)"))
-        .drop("overflows")
-    )
-    posted = scan_slices(replace(legs, rows=decided), moved=running_total(F.col("delta")))
+    out_of_range = F.expr(f"abs(opening + moved) >= {BALANCE_LIMIT}")
+    overflows, contested = None, []
+    while True:
+        watch = Observation()
+        posted = checkpoint(_post(legs, overflows).observe(watch, F.count_if(out_of_range).alias("legs")))
+        if not watch.get["legs"]:
+            break
+        # A long chain reaction is cut short by taking all accounts that could ever be part of it.
+        added = posted.where(out_of_range) if len(contested) < NARROW_ROUNDS else _could_leave_range(legs.rows)
+        contested.append(added.select("account_no"))
+        overflows = _overflowing(legs.rows, scratch_table(union_all(contested).distinct()))
     balances = {
         "old_balance": F.expr("opening + moved - delta").cast(BALANCE_TYPE),
         "new_balance": F.expr("opening + moved").cast(BALANCE_TYPE),
     }
-    return Transfers(checkpoint(posted.withColumns(balances).drop("moved")))
+    return Transfers(posted.withColumns(balances).drop("moved"))
 
 
-def _overflowing(legs: DataFrame) -> DataFrame:
-    """The ``seq`` of every transfer that would take a balance out of range when its turn comes."""
-    live = legs.where("opening IS NOT NULL AND delta IS NOT NULL")
+def _post(legs: Slices, overflows: DataFrame | None) -> DataFrame:
+    """The legs with what has ``moved`` on their account so far, if the transfers in ``overflows`` fail."""
+    marked = (
+        legs.rows.withColumn("overflows", F.lit(False))
+        if overflows is None
+        else legs.rows.join(overflows, "seq", "left")
+    )
+    decided = (
+        marked.withColumn("failed", F.expr("overflows IS TRUE OR delta IS NULL"))
+        .withColumn("delta", F.expr("IF(failed, 0, delta)"))
+        .drop("overflows")
+    )
+    return scan_slices(replace(legs, rows=decided), moved=running_total(F.col("delta")))
+
+
+def _could_leave_range(legs: DataFrame) -> DataFrame:
+    """The accounts whose credits alone, or debits alone, reach the limit."""
     reach = "greatest(opening + sum(greatest(delta, 0)), -opening - sum(least(delta, 0)))"
-    at_risk = scratch_table(
-        live.groupBy("account_no", "opening")
-        .agg(F.expr(reach).alias("reach"))
-        .where(F.col("reach") >= BALANCE_LIMIT)
-        .select("account_no")
+    return (
+        legs.groupBy("account_no", "opening").agg(F.expr(reach).alias("reach")).where(F.col("reach") >= BALANCE_LIMIT)
     )
-    contested = lookup(live, at_risk, "account_no", "semi").select(
+
+
+def _overflowing(legs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The ``seq`` of every transfer that would take one of the ``accounts`` out of range when its turn comes."""
+    live = legs.where("opening IS NOT NULL AND delta IS NOT NULL")
+    contested = lookup(live, accounts, "account_no", "semi").select(
         "seq",
         "leg",
         "account_no",
@@ -140,18 +161,19 @@ def _overflowing(legs: DataFrame) -> DataFrame:
         guess=slices.rows.select("account_no", SLICE, "opening").where("false"),
         replay=_replay_legs,
         schema=f"failed_seq long, account_no string, {TRIAL_COLUMNS}",
-        carry=lambda results: chain_openings(results.where("failed_seq IS NULL"), "account_no"),
+        carry=lambda _, results: chain_openings(results.where("failed_seq IS NULL"), "account_no"),
     )
     return scratch_table(settled.results.selectExpr("failed_seq AS seq", "true AS overflows").where("seq IS NOT NULL"))
 
 
-def _replay_legs(legs: pa.Table, openings: pa.Table) -> pa.Table:
+def _replay_legs(legs: pa.Table, openings: pa.Table, memory: dict[str, int]) -> pa.Table:
     """Run one slice, from the stored balances where it has no other opening.
 
     Gives a row for each failed transfer and the trial of each account.
     """
     legs = legs.sort_by([("seq", "ascending"), ("leg", "ascending")])
-    opened = _balances(legs) | _balances(openings)
+    guessed = _balances(legs) | _balances(openings)
+    opened = {account: memory.get(account, balance) for account, balance in guessed.items()}
     balances, failed, steps = dict(opened), [], defaultdict(list)
     rows = zip(*(legs[name].to_pylist() for name in ("seq", "account_no", "delta")))
     for seq, group in groupby(rows, key=itemgetter(0)):
@@ -165,6 +187,7 @@ def _replay_legs(legs: pa.Table, openings: pa.Table) -> pa.Table:
             failed.append(seq)
         for _, account, delta in transfer:
             steps[account].append((delta, in_range))
+    memory.update(balances)
     trials = [
         {"account_no": account, **_CENTS.trial(opened[account], *map(np.array, zip(*own)))}
         for account, own in steps.items()

@@ -12,6 +12,7 @@ from tallyhouse.operators.joins import lookup, narrowed, with_rows
 from tallyhouse.operators.ordered import assign_ids, largest_id
 from tallyhouse.sources.feeds import records_of
 from tallyhouse.sources.output import Commit, OutputFolder
+from tallyhouse.sources.schemas import INSERTED_INTO
 from tallyhouse.sources.scratch import checkpoint, scratch_table
 
 CONSULTATION_FEE = Decimal("500.00")
@@ -52,8 +53,12 @@ class Billing:
 
     def next_records(self, records: DataFrame, time: datetime) -> DataFrame:
         """The care records with the new bills among them."""
-        bills = self.bills(time).withColumns({"record_id": F.col("bill_id"), "kind": F.lit("bill")})
-        return with_rows(records, bills)
+        return with_rows(records, self._as_records(time))
+
+    def insert(self, commit: Commit, time: datetime) -> None:
+        """Append the logs, and add the new bills to the care records without rewriting those."""
+        self.write_logs(commit, time)
+        commit.append(INSERTED_INTO["care_records"], self._as_records(time))
 
     def write_logs(self, commit: Commit, time: datetime) -> None:
         """Append the new bills, the refusals and the outcomes."""
@@ -61,6 +66,9 @@ class Billing:
         commit.append("refused_bills", self.refused)
         commit.append("billing_outcomes", self.outcomes)
 
+    def _as_records(self, time: datetime) -> DataFrame:
+        return self.bills(time).selectExpr("bill_id AS record_id", "'bill' AS kind", "* EXCEPT (seq, bill_id)")
+
 
 def visit_charges(
     appointments: DataFrame, records: DataFrame, products: DataFrame, fee: Decimal = CONSULTATION_FEE

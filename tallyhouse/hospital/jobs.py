@@ -4,14 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import SNAPSHOT_TIME, moment
+from tallyhouse.functions.dates import SNAPSHOT_TIME
 from tallyhouse.hospital import billing, cancellations, maintenance, registration, reports
-from tallyhouse.operators.intake import publish_load
-from tallyhouse.operators.joins import with_rows
-from tallyhouse.operators.logs import append_entries
 from tallyhouse.operators.mutations import publish_mutation
 from tallyhouse.sources.feeds import records_of, requests_of
-from tallyhouse.sources.output import Commit
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.tables import Tables
 
@@ -113,7 +109,7 @@ def generate_bills(
 ) -> DataFrame:
     """Bill the requested appointments, and return the outcomes.
 
-    Appends to ``generated_bills``, ``refused_bills`` and ``billing_outcomes``.
+    Adds the bills to ``care_records``, and appends to ``generated_bills``, ``refused_bills`` and ``billing_outcomes``.
     """
     run = Run(spark, "generate_bills", input_dir, output_dir, run_time)
     if run.pending:
@@ -122,7 +118,7 @@ def generate_bills(
         after = billing.last_bill_id(records, run.output)
         billed = billing.generate_bills(appointments, records, products, requests, after)
         with run.commit() as commit:
-            billed.write_logs(commit, run_time)
+            billed.insert(commit, run_time)
     return run.published.last_added("billing_outcomes")
 
 
@@ -135,19 +131,8 @@ def load_patients(
 ) -> DataFrame:
     """Add the valid raw patients to ``people``, audit each of them and quarantine the rest."""
     run = Run(spark, "load_patients", input_dir, output_dir, run_time)
-    if run.pending:
-        requests, people = run.tables.read("requests", "people")
-
-        def store(commit: Commit, accepted: DataFrame) -> None:
-            entries = registration.registration_audit(registration.as_inserts(accepted, run_time))
-            append_entries(commit, "load_patients_audit", entries, "log_id", ["seq"])
-            created = accepted.withColumn("created_at", moment(run_time))
-            commit.replace("people", with_rows(people, created))
-
-        shown = ["person_id", "full_name", "gender"]
-        publish_load(run, registration.new_patients(requests, people), store, shown, strict)
-    outcomes = run.published.last_added("load_patients_outcomes")
-    audit = run.published.last_added("load_patients_audit").select("seq", "action", "changed_at")
+    outcomes = registration.LOAD_PATIENTS.publish(run, strict)
+    audit = run.published.last_added("patient_audit").select("seq", "action", "changed_at")
     return outcomes.withColumnRenamed("person_id", "patient_id").join(audit, "seq", "left")
 
 

@@ -1,16 +1,13 @@
 """Rules for raw new patients, and the audit of their registration."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import moment
-from tallyhouse.operators.intake import Field, Intake
+from tallyhouse.operators.intake import Field, Intake, Load
 from tallyhouse.operators.logs import ChangeLog
 from tallyhouse.operators.ordered import largest_id
 from tallyhouse.sources.codes import GENDERS, TEXT_SIZES
 from tallyhouse.sources.feeds import requests_of
+from tallyhouse.sources.schemas import TIME
 
 PATIENT_FIELDS = (
     Field("full_name", required=True, max_length=TEXT_SIZES["people"]["full_name"]),
@@ -34,9 +31,19 @@ def registration_audit(changes: DataFrame) -> DataFrame:
     )
 
 
-def as_inserts(patients: DataFrame, time: datetime) -> DataFrame:
-    """Newly loaded patients as a change set."""
-    return patients.withColumns({"op": F.lit("insert"), "changed_at": moment(time)})
-
+PATIENT_AUDIT = ChangeLog(
+    "patient_audit",
+    "log_id",
+    "people",
+    registration_audit,
+    {"patient_id": "bigint", "action": "string", "changed_at": TIME},
+)
 
-PATIENT_AUDIT = ChangeLog("patient_audit", "log_id", "people", registration_audit)
+LOAD_PATIENTS = Load(
+    "load_patients",
+    "people",
+    lambda tables: new_patients(tables["requests"], tables["people"]),
+    shown=("person_id", "full_name", "gender"),
+    dated="created_at",
+    audit=PATIENT_AUDIT,
+)

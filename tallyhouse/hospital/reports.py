@@ -148,7 +148,9 @@ def bill_audit(appointments: DataFrame, records: DataFrame) -> DataFrame:
         .selectExpr("appt_id", "first_bill", "is_known", "patient_id AS visitor", "status")
     )
     findings = {
-        "total differs from its parts": F.expr("total_amount IS DISTINCT FROM consultation_fee + medicine_cost + lab_cost"),
+        "total differs from its parts": F.expr(
+            "total_amount IS DISTINCT FROM consultation_fee + medicine_cost + lab_cost"
+        ),
         "visit is missing": F.isnull("is_known"),
         "visit was billed before": F.expr("record_id != first_bill"),
         "visit of another patient": F.expr("patient_id != visitor"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.nulls import holds
 from tallyhouse.operators.logs import ChangeLog
 from tallyhouse.operators.ordered import next_value, remaining_minimum, scan
+from tallyhouse.sources.schemas import TIME
 
 # A reorder is for this many times the reorder level.
 REORDER_MULTIPLE = 3
@@ -28,7 +29,20 @@ def reorder_alerts(changes: DataFrame) -> DataFrame:
     )
 
 
-REORDER_LOG = ChangeLog("reorder_log", "reorder_id", "products", reorder_alerts)
+REORDER_LOG = ChangeLog(
+    "reorder_log",
+    "reorder_id",
+    "products",
+    reorder_alerts,
+    {
+        "item_id": "bigint",
+        "product_id": "bigint",
+        "stock_at_trigger": "bigint",
+        "reorder_qty": "bigint",
+        "triggered_at": TIME,
+    },
+    step="item_id",
+)
 
 
 def low_stock_spells(changes: DataFrame) -> DataFrame:

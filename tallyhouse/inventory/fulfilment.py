@@ -12,23 +12,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
 from tallyhouse.functions.text import is_code
-from tallyhouse.inventory.alerts import reorder_alerts
+from tallyhouse.inventory.alerts import REORDER_LOG
+from tallyhouse.inventory.movements import QUEUE_ORDER, log_movements, movements_of
 from tallyhouse.operators.allocation import allocate, deduct
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.logs import append_entries
 from tallyhouse.operators.mutations import update_where
 from tallyhouse.sources.output import Commit
 from tallyhouse.sources.scratch import checkpoint, scratch_table
 
-# The texts that callers and the movement log get, and the length at which shortages are cut off.
+# The texts that callers get, and the length at which shortages are cut off.
 FULFILLED = "SUCCESS: SO #%s fully fulfilled"
 PARTIAL = "PARTIAL: %s"
 SHORTAGE = "LOW STOCK: product_id=%s "
-MOVEMENT_NOTE = "SO #%s"
 SHORTAGES_LENGTH = 200
 
-LINE_ORDER = ("seq", "item_id")
-
 
 @dataclass(frozen=True)
 class Fulfilment:
@@ -62,20 +59,12 @@ class Fulfilment:
 
     def movements(self, time: datetime) -> DataFrame:
         """A sale movement for each served line."""
-        return self.lines.where("accepted").select(
-            *LINE_ORDER,
-            "product_id",
-            F.lit("sale").alias("movement_type"),
-            "quantity",
-            "order_id",
-            moment(time).alias("moved_at"),
-            F.format_string(MOVEMENT_NOTE, "order_id").alias("notes"),
-        )
+        return movements_of(self.lines.where("accepted"), "sale", "order_id", time)
 
     def changes(self, time: datetime) -> DataFrame:
         """The change set of the products table, with one update for each served line."""
         updates = self.lines.where("accepted").selectExpr(
-            *LINE_ORDER,
+            *QUEUE_ORDER,
             "product_id",
             "'update' AS op",
             "struct(stock_before AS stock_qty, reorder_level) AS old_row",
@@ -83,12 +72,11 @@ class Fulfilment:
         )
         return updates.withColumn("changed_at", moment(time))
 
-    def write_logs(self, commit: Commit, time: datetime) -> None:
-        """Append the outcomes, the stock movements and the reorder alerts."""
+    def write_logs(self, commit: Commit, time: datetime, *other_movements: DataFrame) -> None:
+        """Append the outcomes, the reorder alerts, and the stock movements among any others of the same queue."""
         commit.append("fulfilment_outcomes", self.outcomes)
-        append_entries(commit, "stock_movements", self.movements(time), "movement_id", LINE_ORDER)
-        alerts = reorder_alerts(self.changes(time))
-        append_entries(commit, "fulfilment_alerts", alerts, "reorder_id", LINE_ORDER)
+        log_movements(commit, self.movements(time), *other_movements)
+        REORDER_LOG.record(commit, self.changes(time))
 
     def write(self, commit: Commit, products: DataFrame, orders: DataFrame, time: datetime) -> None:
         """Append the logs and write the next products and sales orders."""
@@ -113,10 +101,15 @@ class Fulfilment:
 
 def fulfil_orders(products: DataFrame, items: DataFrame, requests: DataFrame) -> Fulfilment:
     """Decide ``requests``, distinct rows of ``seq`` and ``order_id``, line by line."""
+    requests, lines = requested_lines(products, items, requests)
+    return Fulfilment(requests, checkpoint(allocate(lines, QUEUE_ORDER)))
+
+
+def requested_lines(products: DataFrame, items: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requests that name an order, and each line of each of them with its product's stock and reorder level."""
     requests = scratch_table(requests.where("order_id IS NOT NULL"))
     lines = items.select("order_id", "item_id", "product_id", "quantity").join(requests, "order_id")
-    stock = products.select("product_id", "stock_qty", "reorder_level")
-    return Fulfilment(requests, checkpoint(allocate(lookup(lines, stock, "product_id"), LINE_ORDER)))
+    return requests, lookup(lines, products.select("product_id", "stock_qty", "reorder_level"), "product_id")
 
 
 def with_statuses(orders: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -5,18 +5,27 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import SNAPSHOT_TIME, moment
-from tallyhouse.inventory import alerts, forecast, fulfilment, loading, maintenance, purchasing, sales, stock
+from tallyhouse.functions.dates import SNAPSHOT_TIME
+from tallyhouse.inventory import (
+    alerts,
+    costing,
+    forecast,
+    fulfilment,
+    loading,
+    maintenance,
+    purchasing,
+    receiving,
+    sales,
+    stock,
+)
 from tallyhouse.operators.changes import merge_changes
-from tallyhouse.operators.intake import publish_load
-from tallyhouse.operators.joins import with_rows
 from tallyhouse.operators.mutations import publish_mutation
 from tallyhouse.sources.feeds import changes_of, requests_of
-from tallyhouse.sources.output import Commit
 from tallyhouse.sources.runs import Run, open_output
 from tallyhouse.sources.tables import Tables
 
 SALES_TABLES = ("products", "sales_orders", "order_items")
+RECEIVING_TABLES = ("goods_receipts", "purchase_orders", "products")
 
 
 def profitability(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -24,6 +33,13 @@ def profitability(spark: SparkSession, input_dir: str) -> DataFrame:
     return sales.profitability(*Tables(spark, input_dir).read(*SALES_TABLES))
 
 
+def fifo_costing(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cost every fulfilled line at what its units were bought for, first in, first out."""
+    return costing.fifo_costs(
+        *Tables(spark, input_dir).read("products", "purchase_orders", "sales_orders", "order_items")
+    )
+
+
 def best_seller(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the products with the highest revenue of all time."""
     return sales.best_seller(*Tables(spark, input_dir).read("products", "order_items"))
@@ -142,7 +158,7 @@ def fulfil_orders(
     """Fulfil the queued sales orders against stock in order, and return their outcomes.
 
     Publishes the next ``products`` and ``sales_orders`` together with ``stock_movements``,
-    ``fulfilment_alerts`` and ``fulfilment_outcomes``.
+    ``reorder_log`` and ``fulfilment_outcomes``.
     """
     run = Run(spark, "fulfil_orders", input_dir, output_dir, run_time)
     if run.pending:
@@ -154,25 +170,56 @@ def fulfil_orders(
     return run.published.last_added("fulfilment_outcomes")
 
 
-def load_products(
+def receive_goods(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = SNAPSHOT_TIME,
-    strict: bool = False,
 ) -> DataFrame:
-    """Add the valid raw products to ``products`` and quarantine the rest."""
-    run = Run(spark, "load_products", input_dir, output_dir, run_time)
+    """Book the deliveries against sent purchase orders in order, and return their outcomes.
+
+    Publishes the next ``products`` and ``purchase_orders`` together with ``stock_movements``,
+    ``receipt_outcomes`` and ``refused_receipts``.
+    """
+    run = Run(spark, "receive_goods", input_dir, output_dir, run_time)
+    if run.pending:
+        receipts, purchase_orders, products = run.tables.read(*RECEIVING_TABLES)
+        with run.commit() as commit:
+            receiving.receive_goods(commit, receipts, purchase_orders, products, run_time)
+    return run.published.last_added("receipt_outcomes")
+
+
+def stock_ledger(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Run deliveries and fulfilment requests as one queue, and return their movements with the running stock.
+
+    Publishes the next ``products``, ``purchase_orders`` and ``sales_orders`` together with ``reorder_log``
+    and ``stock_movements``, which is laid out for lookups by product.
+    """
+    run = Run(spark, "stock_ledger", input_dir, output_dir, run_time)
     if run.pending:
-        requests, products = run.tables.read("requests", "products")
+        received = receiving.judge_receipts(*run.tables.read(*RECEIVING_TABLES))
+        products, orders, items = run.tables.read(*SALES_TABLES)
+        requests = requests_of(run.tables["requests"], "fulfil_order")
+        with run.commit() as commit:
+            received.write_orders(commit, run.tables["purchase_orders"])
+            receiving.receive_and_fulfil(commit, received, products, orders, items, requests, run_time)
+    return run.published.last_added("stock_movements").drop("item_id", "moved_at")
 
-        def store(commit: Commit, accepted: DataFrame) -> None:
-            created = accepted.withColumn("created_at", moment(run_time))
-            commit.replace("products", with_rows(products, created))
 
-        shown = ["product_id", "sku", "cost_price", "stock_qty", "reorder_level", "max_stock"]
-        publish_load(run, loading.new_products(requests, products), store, shown, strict)
-    return run.published.last_added("load_products_outcomes")
+def load_products(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = SNAPSHOT_TIME,
+    strict: bool = False,
+) -> DataFrame:
+    """Add the valid raw products to ``products`` and quarantine the rest."""
+    return loading.LOAD_PRODUCTS.publish(Run(spark, "load_products", input_dir, output_dir, run_time), strict)
 
 
 def merge_product_changes(

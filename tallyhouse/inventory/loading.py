@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import code
-from tallyhouse.operators.intake import Field, Intake
+from tallyhouse.operators.intake import Field, Intake, Load
 from tallyhouse.operators.ordered import largest_id
 from tallyhouse.sources.codes import TEXT_SIZES
 from tallyhouse.sources.feeds import requests_of
@@ -26,3 +26,12 @@ def new_products(requests: DataFrame, products: DataFrame) -> Intake:
         .refuse_duplicates(products, code("sku"), F.col("product_id"))
         .with_new_keys("product_id", largest_id("product_id", products))
     )
+
+
+LOAD_PRODUCTS = Load(
+    "load_products",
+    "products",
+    lambda tables: new_products(tables["requests"], tables["products"]),
+    shown=("product_id", "sku", "cost_price", "stock_qty", "reorder_level", "max_stock"),
+    dated="created_at",
+)

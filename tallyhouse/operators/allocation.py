@@ -7,10 +7,11 @@ is cut into slices, whose opening stocks are settled first by replaying them sid
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -20,26 +21,31 @@ from tallyhouse.operators.slices import CUT, GROUP, SLICE, Slices, slice_rows
 from tallyhouse.sources.scratch import checkpoint
 
 
-def allocate(demands: DataFrame, order: Sequence[str], quantity: str = "quantity") -> DataFrame:
+def allocate(
+    demands: DataFrame, order: Sequence[str], quantity: str = "quantity", unconditional: Column | None = None
+) -> DataFrame:
     """Decide every demand, taking those of one product along the ascending ``order`` columns.
 
     A demand is accepted when the remaining stock is at least its quantity, which is then deducted;
     a negative quantity is a return. Demands without a quantity, and those for a product whose stock
-    is unknown, are refused.
+    is unknown, are refused. ``unconditional`` marks rows, such as deliveries, that any known stock accepts.
 
     Each row of ``demands`` has a ``product_id`` and that product's opening ``stock_qty``. In the
     result, ``accepted``, ``stock_before`` and ``stock_after`` take the place of ``stock_qty``.
     """
-    opened = demands.withColumn("stock_before", F.col("stock_qty").cast("bigint")).drop("stock_qty")
+    # The least stock that a row needs. No stock reaches that of a row without a quantity.
+    needs = F.col(quantity) if unconditional is None else F.when(unconditional, -UNLIMITED).otherwise(F.col(quantity))
+    opening = {"stock_before": F.col("stock_qty").cast("bigint"), "_needs": F.coalesce(needs, F.lit(UNLIMITED))}
+    opened = demands.withColumns(opening).drop("stock_qty")
     slices = slice_rows(opened, ["product_id"], order, replay_rows(demands.sparkSession))
     rows = _with_slice_openings(slices, quantity) if slices.any_cut else slices.rows
     queue = Window.partitionBy("product_id", SLICE).orderBy(*order)
     queued = rows.withColumn("_first", F.row_number().over(queue) == 1)
     queued = queued.sortWithinPartitions("product_id", SLICE, *order).drop(GROUP, SLICE, CUT)
     decided = queued.mapInArrow(lambda batches: _serve_queues(batches, quantity), queued.schema)
-    accepted = f"(stock_before >= {quantity}) IS TRUE"
+    accepted = "(stock_before >= _needs) IS TRUE"
     return decided.selectExpr(
-        "* EXCEPT (_first, stock_before)",
+        "* EXCEPT (_first, _needs, stock_before)",
         f"{accepted} AS accepted",
         "stock_before",
         f"stock_before - IF({accepted}, {quantity}, 0) AS stock_after",
@@ -53,19 +59,18 @@ def deduct(stock: DataFrame, decisions: DataFrame, how: str = "left") -> DataFra
     return stock.join(served, "product_id", how).withColumn("stock_qty", remaining).drop("_taken")
 
 
-def _stock_levels(stock: int, quantities: list[int]) -> list[int]:
+def _stock_levels(stock: int, quantities: list[int], needs: list[int]) -> list[int]:
     """The stock before each demand, followed by the stock after the last."""
     levels = [stock]
-    for wanted in quantities:
-        if wanted <= stock:
+    for wanted, needed in zip(quantities, needs):
+        if needed <= stock:
             stock -= wanted
         levels.append(stock)
     return levels
 
 
-def _quantities(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The quantities, with one that no stock can serve in place of a missing one."""
-    return column.cast(pa.int64()).fill_null(UNLIMITED).to_numpy()
+def _numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return column.cast(pa.int64()).fill_null(0).to_numpy()
 
 
 def _serve_queues(batches: Iterator[pa.RecordBatch], quantity: str) -> Iterator[pa.RecordBatch]:
@@ -74,12 +79,12 @@ def _serve_queues(batches: Iterator[pa.RecordBatch], quantity: str) -> Iterator[
     for batch in batches:
         opening = batch["stock_before"]
         levels = opening.fill_null(0).to_numpy().tolist()
-        quantities = _quantities(batch[quantity]).tolist()
+        quantities, needs = (_numbers(batch[name]).tolist() for name in (quantity, "_needs"))
         first = batch["_first"].to_numpy(zero_copy_only=False)
         bounds = np.union1d(np.flatnonzero(first), [0, batch.num_rows]).tolist()
         for start, end in zip(bounds, bounds[1:]):
             stock = levels[start] if first[start] else stock
-            *levels[start:end], stock = _stock_levels(stock, quantities[start:end])
+            *levels[start:end], stock = _stock_levels(stock, quantities[start:end], needs[start:end])
         unknown = opening.is_null().to_numpy(zero_copy_only=False)
         before = pa.array(np.array(levels, dtype=np.int64), mask=unknown)
         yield batch.set_column(batch.schema.get_field_index("stock_before"), "stock_before", before)
@@ -89,13 +94,13 @@ def _with_slice_openings(slices: Slices, quantity: str) -> DataFrame:
     """The sliced demands, with each slice's true opening stock in ``stock_before``."""
     keys = ["product_id", SLICE]
     hot = slices.rows.where(f"{CUT} AND stock_before IS NOT NULL")
-    hot = checkpoint(hot.select(*keys, *slices.order, quantity, "stock_before"))
+    hot = checkpoint(hot.select(*keys, *slices.order, quantity, "_needs", "stock_before"))
     settled = replay_slices(
         replace(slices, rows=hot),
         guess=hot.selectExpr(*keys, "stock_before AS opening").distinct(),
-        replay=lambda demands, opening: _try_opening(_quantities(demands[quantity]), opening),
+        replay=partial(_try_opening, quantity),
         schema=f"product_id long, {TRIAL_COLUMNS}",
-        carry=lambda trials: chain_openings(trials, "product_id"),
+        carry=lambda _, trials: chain_openings(trials, "product_id"),
     )
     # One row for each slice of a hot product, so the limit on slices bounds this broadcast.
     return (
@@ -105,8 +110,11 @@ def _with_slice_openings(slices: Slices, quantity: str) -> DataFrame:
     )
 
 
-def _try_opening(quantities: np.ndarray, opening: pa.Table) -> pa.Table:
-    (start,) = opening.to_pylist()
-    *before, _ = _stock_levels(start["opening"], quantities.tolist())
-    trial = Limits(floor=0).trial(start["opening"], -quantities, quantities <= before)
-    return pa.Table.from_pylist([{"product_id": start["product_id"], **trial}])
+def _try_opening(quantity: str, demands: pa.Table, opening: pa.Table, memory: dict) -> pa.Table:
+    (guess,) = opening.to_pylist()
+    quantities, needs, stock = _numbers(demands[quantity]), _numbers(demands["_needs"]), memory.get(
+        "stock", guess["opening"]
+    )
+    *before, memory["stock"] = _stock_levels(stock, quantities.tolist(), needs.tolist())
+    trial = Limits(floor=needs - quantities).trial(stock, -quantities, needs <= before)
+    return pa.Table.from_pylist([{"product_id": guess["product_id"], **trial}])

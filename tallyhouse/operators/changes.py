@@ -1,8 +1,12 @@
 """Change sets: rows of a key, an ``op`` and the structs ``old_row`` and ``new_row``."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import moment
+
 
 def capture_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The inserts, updates and deletes that turn one snapshot into another with the same columns.
@@ -19,6 +23,11 @@ def capture_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
+def as_inserts(rows: DataFrame, time: datetime) -> DataFrame:
+    """New rows as the changes that insert them, without row images."""
+    return rows.withColumns({"op": F.lit("insert"), "changed_at": moment(time)})
+
+
 def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     """Per non-null key, the change with the highest seq: ``last_seq``, ``deleted``, ``new_row``."""
     latest = F.expr("max_by(struct(seq AS last_seq, op = 'delete' AS deleted, new_row), seq)")

@@ -2,19 +2,25 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import moment
 from tallyhouse.functions.parsing import json_array, json_object, parse_value
 from tallyhouse.functions.text import code
-from tallyhouse.operators.joins import flag_matches, lookup
+from tallyhouse.operators.changes import as_inserts
+from tallyhouse.operators.joins import flag_matches, lookup, with_rows
+from tallyhouse.operators.logs import ChangeLog
 from tallyhouse.operators.ordered import assign_ids
 from tallyhouse.sources.output import Commit
 from tallyhouse.sources.runs import Run
+from tallyhouse.sources.schemas import INSERTED_INTO
 from tallyhouse.sources.scratch import checkpoint, scratch_table
+from tallyhouse.sources.tables import TableSet
 
 ACCEPTED = "outcome = 'accepted'"
 
@@ -146,24 +152,53 @@ class Intake:
         return self.rows.selectExpr("seq", "outcome", *values)
 
 
-def publish_load(
-    run: Run,
-    intake: Intake,
-    store: Callable[[Commit, DataFrame], None],
-    shown: Sequence[str],
-    strict: bool,
-) -> None:
-    """Commit what ``store`` writes of the accepted rows, ``<job>_quarantine`` and ``<job>_outcomes``.
-
-    A ``strict`` load raises RefusedRowsError instead, and writes nothing, if any row is refused.
+@dataclass(frozen=True)
+class Load:
+    """A job that judges raw rows for one ``table``.
+
+    Attributes:
+        judge: reads the requests, and the tables that they are checked against.
+        shown: the columns that the outcome of an accepted row shows.
+        dated: the column, if any, that gets the time of the run.
+        audit: the log, if any, that records the inserts.
     """
-    intake = Intake(checkpoint(intake.rows))
-    if strict and (refused := intake.refused.count()):
-        raise RefusedRowsError(f"{run.job} refused {refused} rows")
-    with run.commit() as commit:
-        commit.append(f"{run.job}_quarantine", intake.refused)
-        commit.append(f"{run.job}_outcomes", intake.outcomes(*shown))
-        store(commit, intake.accepted)
+
+    name: str
+    table: str
+    judge: Callable[[TableSet], Intake]
+    shown: tuple[str, ...]
+    dated: str | None = None
+    audit: ChangeLog | None = None
+
+    def insert(self, commit: Commit, intake: Intake, stored: DataFrame, time: datetime) -> DataFrame:
+        """Log ``<name>_outcomes``, ``<name>_quarantine`` and the audit, and return ``stored`` with the new rows.
+
+        New rows of a table that is never rewritten are appended here. Other tables are for the caller to replace.
+        """
+        commit.append(f"{self.name}_quarantine", intake.refused)
+        commit.append(f"{self.name}_outcomes", intake.outcomes(*self.shown))
+        rows = intake.accepted.withColumn(self.dated, moment(time)) if self.dated else intake.accepted
+        if self.audit:
+            self.audit.record(commit, as_inserts(rows, time))
+        if self.table in INSERTED_INTO:
+            commit.append(INSERTED_INTO[self.table], rows.select(stored.columns))
+        return with_rows(stored, rows)
+
+    def publish(self, run: Run, strict: bool) -> DataFrame:
+        """Do the load as a run of its own, unless it has been done, and return its outcomes.
+
+        A ``strict`` load raises RefusedRowsError instead, and writes nothing, if any row is refused.
+        """
+        if run.pending:
+            tables = run.with_inserted_rows()
+            intake = Intake(checkpoint(self.judge(tables).rows))
+            if strict and (refused := intake.refused.count()):
+                raise RefusedRowsError(f"{self.name} refused {refused} rows")
+            with run.commit() as commit:
+                grown = self.insert(commit, intake, tables[self.table], run.time)
+                if self.table not in INSERTED_INTO:
+                    commit.replace(self.table, grown)
+        return run.published.last_added(f"{self.name}_outcomes")
 
 
 def _any(conditions: Iterable[Column]) -> Column:

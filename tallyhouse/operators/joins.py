@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+NAMED_VALUES = 64
+
 
 def lookup(
     rows: DataFrame,
@@ -45,6 +48,21 @@ def narrowed(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     return table.join(rows.select(*keys).distinct(), list(keys), "semi").select(table.columns)
 
 
+def fetched(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """Like ``narrowed``, for a table that is stored in the order of the first key, and stored ``rows``.
+
+    The scan is told which values to look for, so it skips the files and pages without them. The lowest
+    values are named singly, since a few late rows would otherwise widen the range over all history.
+    """
+    key = F.col(keys[0])
+    values = rows.where(key.isNotNull()).select(key).distinct()
+    lowest = [value for (value,) in values.orderBy(key).take(NAMED_VALUES)]
+    wanted = [key == value for value in lowest]
+    if len(lowest) == NAMED_VALUES:
+        wanted.append(key.between(lowest[-1], rows.agg(F.max(key)).first()[0]))
+    return narrowed(table.where(reduce(or_, wanted, F.lit(False))), rows, *keys)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and null where a frame lacks one."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -25,9 +25,9 @@ TRIAL_COLUMNS = (
 
 @dataclass(frozen=True)
 class Limits:
-    """The lowest and the highest level that a step may leave."""
+    """The lowest and the highest level that a step may leave. Each step may have a floor of its own."""
 
-    floor: int = -UNLIMITED
+    floor: int | np.ndarray = -UNLIMITED
     ceiling: int = UNLIMITED
 
     def trial(self, opening: int, steps: np.ndarray, accepted: np.ndarray) -> dict[str, int]:

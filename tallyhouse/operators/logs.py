@@ -1,64 +1,94 @@
 """Append-only logs whose rows are numbered without gaps."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import fetched
 from tallyhouse.operators.ordered import assign_ids
 from tallyhouse.sources.feeds import changes_of
 from tallyhouse.sources.output import Commit, Rows
 from tallyhouse.sources.runs import open_output
-from tallyhouse.sources.scratch import checkpoint
-from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.schemas import Columns
+from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.sources.tables import Tables, conform
 
 
 def unseen(rows: DataFrame, log: DataFrame | None, key: str) -> DataFrame:
     """The rows whose ``key`` is not in ``log`` yet, however long ago it was logged.
 
-    Only the part of the log between the rows' least and greatest key is read. Keys rise with time,
-    so Parquet statistics skip nearly all of a long log.
+    Keys rise with time, so Parquet statistics skip nearly all of a long log. Of the rest, only the keys
+    that the rows have take part in the comparison.
     """
     if log is None:
         return rows
-    rows = checkpoint(rows)
-    least, greatest = rows.agg(F.min(key), F.max(key)).first()
-    return rows.join(log.where(F.col(key).between(least, greatest)), key, "anti").select(rows.columns)
+    rows = scratch_table(rows)
+    return rows.join(fetched(log.select(key), rows, key), key, "anti").select(rows.columns)
 
 
-def append_entries(commit: Commit, log: str, entries: Rows, id_column: str, order: Sequence[str]) -> None:
-    """Append ``entries`` to a log, behind an id that continues its numbering along ``order``."""
+def append_entries(
+    commit: Commit, log: str, entries: Rows, id_column: str, order: Sequence[str], cluster_by: str | None = None
+) -> None:
+    """Append ``entries`` to a log, behind an id that continues its numbering along ``order``.
+
+    With ``cluster_by``, each new file covers one narrow range of that column, so lookups on it read little else.
+    """
 
     def numbered() -> DataFrame:
         rows = entries if isinstance(entries, DataFrame) else entries()
-        logged = commit.folder.added_rows(log)
-        return assign_ids(rows, id_column, order, logged).select(id_column, *rows.columns)
+        rows = assign_ids(rows, id_column, order, commit.folder.added_rows(log)).select(id_column, *rows.columns)
+        return rows.orderBy(cluster_by, id_column) if cluster_by else rows
 
     commit.append(log, numbered)
 
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """A log that a ``rule`` derives from one table's part of the change feed."""
+    """One log of the entries that a ``rule`` derives from the changes of a ``table``, whoever made them.
+
+    An entry's ``source`` is 'request' if a job made the change, and 'feed' if the change feed reported it.
+    ``step`` names the column, if there is one, that orders the entries of one request.
+    """
 
     name: str
     id_column: str
     table: str
     rule: Callable[[DataFrame], DataFrame]
+    columns: Columns = field(hash=False)
+    step: str | None = None
+
+    def record(self, commit: Commit, changes: Rows) -> None:
+        """Append the entries for the changes that a job makes in this commit."""
+
+        def entries() -> DataFrame:
+            return self._stored(self.rule(changes if isinstance(changes, DataFrame) else changes()), "request")
+
+        append_entries(commit, self.name, entries, self.id_column, ["seq", self.step] if self.step else ["seq"])
 
     def extend(self, commit: Commit, row_changes: DataFrame) -> None:
-        """Append an entry for every change that needs one and hasn't been logged."""
+        """Append an entry for every change of the feed that needs one and hasn't been logged."""
 
         def new_entries() -> DataFrame:
-            entries = self.rule(changes_of(row_changes, self.table)).distinct()
-            return unseen(entries, commit.folder.get(self.name), "seq")
+            logged = commit.folder[self.name].where("source = 'feed'") if self.name in commit.folder else None
+            entries = unseen(self._from_feed(row_changes).distinct(), logged, "seq")
+            return self._stored(entries.withColumn(self.step, F.lit(None)) if self.step else entries, "feed")
 
         append_entries(commit, self.name, new_entries, self.id_column, ["seq"])
 
     def catch_up(self, tables: Tables, output_dir: str | None) -> DataFrame:
-        """Bring the log in ``output_dir`` up to date with the feed, and return all of it."""
+        """Bring the log in ``output_dir`` up to date with the feed, and return all entries that came from it."""
         output = open_output(tables, output_dir, self.name)
         with output.commit() as commit:
             self.extend(commit, tables["row_changes"])
-        return output[self.name]
+        as_in_feed = {self.id_column: "bigint", **dict(self._from_feed(tables["row_changes"]).dtypes)}
+        return conform(output[self.name].where("source = 'feed'"), as_in_feed)
+
+    def _from_feed(self, row_changes: DataFrame) -> DataFrame:
+        return self.rule(changes_of(row_changes, self.table))
+
+    def _stored(self, entries: DataFrame, source: str) -> DataFrame:
+        return conform(
+            entries.withColumn("source", F.lit(source)), {"source": "string", "seq": "bigint", **self.columns}
+        )

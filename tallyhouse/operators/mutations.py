@@ -38,10 +38,10 @@ class Update:
 
 @dataclass(frozen=True)
 class Deletion:
-    """``matches`` holds the rows that were to go, with ``outcome`` 'deleted' or 'blocked'."""
+    """``matches`` holds those of the ``rows`` that were to go, with ``outcome`` 'deleted' or 'blocked'."""
 
+    rows: DataFrame
     matches: DataFrame
-    others: DataFrame
 
     @property
     def blocked(self) -> DataFrame:
@@ -51,12 +51,13 @@ class Deletion:
     @property
     def table(self) -> DataFrame:
         """The next table."""
-        return self.others.unionByName(self.blocked.select(*self.others.columns))
+        key = self.rows.columns[0]
+        return self.rows.join(self.matches.where("outcome = 'deleted'").select(key), key, "anti")
 
     @property
     def changes(self) -> DataFrame:
         """The key and the old image of every deleted row."""
-        columns = self.others.columns
+        columns = self.rows.columns
         deleted = self.matches.where("outcome = 'deleted'").withColumn("old_row", _image(columns))
         return deleted.selectExpr(columns[0], "'delete' AS op", "old_row")
 
@@ -105,7 +106,7 @@ def delete_where(
     children: Mapping[str, Column],
     source: DataFrame | None = None,
 ) -> Deletion:
-    """Delete the rows where ``condition`` is true, except those that have children.
+    """Delete the rows where ``condition`` is true, except those that have children. The first column is the key.
 
     ``children`` names a count for each kind of child. The counts can use the columns of ``source``,
     which is joined as in ``update_where``, but to the matching rows only. Nothing cascades.
@@ -116,9 +117,7 @@ def delete_where(
     childless = " AND ".join(f"{name} = 0" for name in children) or "true"
     counts = {name: or_zero(count).cast("bigint") for name, count in children.items()}
     outcome = F.expr(f"IF({childless}, 'deleted', 'blocked')")
-    return Deletion(
-        matches.withColumns(counts).withColumn("outcome", outcome), table.where(~holds(condition))
-    )
+    return Deletion(table, scratch_table(matches.withColumns(counts).withColumn("outcome", outcome)))
 
 
 def publish_mutation(run: Run, table: str, mutation: Update | Deletion) -> None:

@@ -4,23 +4,36 @@ Every slice is replayed from a guess of its opening state. The results imply bet
 slices whose opening has changed are replayed again, until none changes. The first slice always opens
 correctly and each pass settles at least the next one, so the outcome is exactly that of a single
 replay from start to end. Two or three passes are usual, because few decisions hinge on the guess.
+
+Where guessing stops paying off, the unsettled slices of a group are walked once, in order, with one
+slice in memory at a time. So the work stays linear even when every decision hinges on the one before.
 """
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.slices import SLICE, Slices, min_slice_rows
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.sources.scratch import counted_table, scratch_table
 
 logger = logging.getLogger(__name__)
 
 # A pass costs several jobs, so replays are cut into larger slices than windows are.
 COARSENESS = 5
+# After so many corrections, guessing goes on only while each pass at least halves the wrong openings.
+FREE_CORRECTIONS = 2
+
+Replay = Callable[[pa.Table, pa.Table, dict], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -39,9 +52,10 @@ def replay_rows(spark: SparkSession) -> int:
 def replay_slices(
     events: Slices,
     guess: DataFrame,
-    replay: Callable[[pa.Table, pa.Table], pa.Table],
+    replay: Replay,
     schema: str,
-    carry: Callable[[DataFrame], DataFrame],
+    carry: Callable[[DataFrame, DataFrame], DataFrame],
+    narrow: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> Settled:
     """Replay all slices of ``events`` until each opens as the ones before it imply.
 
@@ -49,38 +63,86 @@ def replay_slices(
         events: sliced events whose ``by`` columns are never null.
         guess: the openings to try first, with the ``by`` columns and SLICE. It must be right for
             the first slice of each group.
-        replay: takes one slice's sorted events and its opening rows, and gives its results.
+        replay: takes one slice's sorted events, its opening rows and a memory, and gives its results.
+            It notes its closing state in the memory, and believes that over the opening rows. The
+            memory is empty unless the slice before has just been replayed with it.
         schema: the columns of those results. SLICE is added to them.
-        carry: derives the openings of all slices from the results of the slices before them.
+        carry: given the events and the results, derives the opening of each slice from the results of
+            those before it. An opening row may change in a later pass, but goes only with its events.
+        narrow: given the events and the results so far, keeps the events that can still matter.
     """
     keys = [*events.by, SLICE]
     sort_keys = [(column, "ascending") for column in events.order]
+    result_type = StructType.fromDDL(f"{schema}, {SLICE} int")
+    no_results = to_arrow_schema(result_type).empty_table()
 
-    def replay_one(rows: pa.Table, opening: pa.Table) -> pa.Table:
-        results = replay(rows.sort_by(sort_keys, null_placement="at_start"), opening)
-        return results.append_column(SLICE, pa.repeat(rows[SLICE][0], results.num_rows))
+    def replay_one(rows: pa.Table, opening: pa.Table, memory: dict) -> pa.Table:
+        if not rows.num_rows:
+            return no_results
+        results = replay(rows.sort_by(sort_keys, null_placement="at_start"), opening, memory)
+        return results.append_column(SLICE, pa.repeat(rows[SLICE][0], results.num_rows)).select(no_results.column_names)
 
     def replay_all(rows: DataFrame, openings: DataFrame) -> DataFrame:
         slices = rows.groupBy(*keys).cogroup(openings.toDF(*openings.columns).groupBy(*keys))
-        return slices.applyInArrow(replay_one, f"{schema}, {SLICE} int")
+        return slices.applyInArrow(lambda own, opening: replay_one(own, opening, {}), result_type)
 
     if not events.any_cut:
         return Settled(guess, replay_all(events.rows, guess))
 
-    openings = scratch_table(guess)
-    results = scratch_table(replay_all(events.rows, openings))
-    while True:
-        implied = scratch_table(carry(results).select(openings.columns))
-        stale = _changed_slices(openings, implied)
-        if not stale:
+    logger.info("trying %d slices from guessed openings", events.count)
+    rows, openings, wrong_before = events.rows, scratch_table(guess), math.inf
+    results = scratch_table(replay_all(rows, openings))
+    for corrections in count():
+        rows = narrow(rows, results) if narrow else rows
+        implied = scratch_table(carry(rows, results).select(openings.columns))
+        changed, wrong = counted_table(implied.join(openings, openings.columns, "anti"))
+        if not wrong:
             return Settled(openings, results)
+        # The number of slices is limited, and so is this list.
+        stale = changed.agg(F.collect_set(SLICE)).first()[0]
+        if corrections >= FREE_CORRECTIONS and 2 * wrong > wrong_before:
+            break
         logger.info("replaying %d slices whose opening has changed", len(stale))
         is_stale = F.expr(f"{SLICE} IN ({', '.join(map(str, stale))})")
-        redone = replay_all(events.rows.where(is_stale), implied.where(is_stale))
-        openings, results = implied, scratch_table(results.where(~is_stale).unionByName(redone))
-
-
-def _changed_slices(old: DataFrame, new: DataFrame) -> list[int]:
-    """The slices, of which there is a limited number, that have an opening row in only one table."""
-    unmatched = old.unionByName(new).groupBy(old.columns).count().where("count = 1")
-    return unmatched.agg(F.collect_set(SLICE)).first()[0]
+        redone = scratch_table(replay_all(rows.where(is_stale), implied.where(is_stale)))
+        openings, results, wrong_before = implied, results.where(~is_stale).unionByName(redone), wrong
+
+    later = rows.where(F.col(SLICE) >= min(stale)).select(keys).distinct()
+    unsettled, remaining = counted_table(
+        lookup(later, changed.select(*events.by), events.by, "semi") if events.by else later
+    )
+    logger.info("walking %d slices in order", remaining)
+    walked = _walk(
+        *(lookup(side, unsettled, keys, "semi") for side in (rows, implied)), events.by, replay_one, result_type
+    )
+    results = lookup(results, unsettled, keys, "anti").unionByName(scratch_table(walked))
+    return Settled(carry(rows, results).select(openings.columns), results)
+
+
+def _walk(
+    rows: DataFrame, openings: DataFrame, by: Sequence[str], replay: Replay, result_type: StructType
+) -> DataFrame:
+    """Replay the slices of each group one after the other, with one memory."""
+    keys = [*by, SLICE]
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
+            starts = [0, *np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1]
+            for start, stop in zip(starts, [*starts[1:], len(batch)]):
+                yield tuple(column[start] for column in columns), batch[start:stop]
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in groupby(runs(batches), key=lambda run: run[0][:-1]):
+            memory = {}
+            for _, parts in groupby(group, key=lambda run: run[0]):
+                both = pa.Table.from_batches(part for _, part in parts)
+                events, opening = (
+                    pa.Table.from_struct_array(both[side].combine_chunks().drop_null()) for side in sides
+                )
+                yield from replay(events, opening, memory).to_batches()
+
+    sides = ("event", "opening")
+    tagged = union_all([frame.select(*keys, F.struct("*").alias(side)) for side, frame in zip(sides, (rows, openings))])
+    together = tagged.repartition(*by) if by else tagged.repartition(1)
+    return together.sortWithinPartitions(*keys).mapInArrow(walk, result_type)

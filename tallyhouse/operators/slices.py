@@ -34,13 +34,18 @@ class Slices:
     """Checkpointed rows with a slice number that never falls along ``order`` within a group.
 
     ``rows`` has three extra columns: GROUP, a hash of the ``by`` columns; SLICE; and CUT, which is
-    true in the groups that may span several slices. ``any_cut`` tells whether there are any.
+    true in the groups that may span several slices. ``count`` is the number of slice numbers.
     """
 
     rows: DataFrame
     by: Sequence[str]
     order: Sequence[str]
-    any_cut: bool
+    count: int
+
+    @property
+    def any_cut(self) -> bool:
+        """Whether some group spans several slices."""
+        return self.count > 1
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -61,8 +66,8 @@ def slice_rows(
     size = _rows_per_slice(spark, count, min_rows or min_slice_rows(spark))
     cuts = _cut_points(stored, order, size) if count >= 2 * size else []
     if not cuts:
-        return Slices(stored.withColumns({SLICE: F.lit(0), CUT: F.lit(False)}), by, order, False)
-    return Slices(_with_slice_numbers(stored, order, cuts), by, order, True)
+        return Slices(stored.withColumns({SLICE: F.lit(0), CUT: F.lit(False)}), by, order, 1)
+    return Slices(_with_slice_numbers(stored, order, cuts), by, order, len(cuts) + 1)
 
 
 def _rows_per_slice(spark: SparkSession, count: int, min_rows: int) -> int:

@@ -11,13 +11,13 @@ from tallyhouse.plans.batch import BatchRun
 from tallyhouse.plans.views import ACCOUNT_DASHBOARD
 from tallyhouse.sources.feeds import requests_of
 from tallyhouse.sources.output import Commit, OutputFolder
-from tallyhouse.sources.tables import Tables, TableSet
+from tallyhouse.sources.tables import TableSet
 
 _READS = ("people", "accounts", "bank_transactions", "loans", "requests")
 
 
-def _apply(tables: Tables, commit: Commit, time: datetime) -> None:
-    people, accounts, transactions, loans, requests = tables.read(*_READS)
+def _apply(tables: TableSet, commit: Commit, time: datetime) -> None:
+    people, accounts, transactions, loans, requests = (tables[name] for name in _READS)
     commit.replace("monthly_cash_flow", ledger.monthly_cash_flow(transactions))
     commit.replace("people", maintenance.verify_kyc(people, requests).table)
     accounts = maintenance.freeze_low_balance(accounts).table
@@ -33,7 +33,7 @@ def _apply(tables: Tables, commit: Commit, time: datetime) -> None:
 
 def _summarise(tables: TableSet, published: OutputFolder) -> DataFrame:
     owners = tables["people"].selectExpr("person_id AS cust_id", "kyc_status")
-    audited = published.last_added("transfer_audit").groupBy("account_no")
+    audited = published.last_added("balance_audit").groupBy("account_no")
     return (
         tables["accounts"]
         .join(owners, "cust_id")
@@ -47,6 +47,7 @@ def _summarise(tables: TableSet, published: OutputFolder) -> DataFrame:
 BANK_RUN = BatchRun(
     domain="bank",
     reads=_READS,
+    kinds=("verify_kyc", "transfer"),
     replaces=("people", "accounts"),
     apply=_apply,
     view=ACCOUNT_DASHBOARD,

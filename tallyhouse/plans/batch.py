@@ -1,5 +1,6 @@
 """What the batch runs of the four domains have in common."""
 
+from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.constraints import find_violations
 from tallyhouse.plans.views import View
 from tallyhouse.quality.rules import constraints_within
+from tallyhouse.sources.feeds import split_requests
 from tallyhouse.sources.output import Commit, OutputFolder
 from tallyhouse.sources.runs import Run
-from tallyhouse.sources.tables import Tables, TableSet
+from tallyhouse.sources.tables import TableSet
 
 
 @dataclass(frozen=True)
@@ -20,7 +22,8 @@ class BatchRun:
 
     Attributes:
         reads: the input tables. Their schemas are verified and their violations are reported.
-        replaces: those of them that ``apply`` writes a next version of.
+        kinds: the kinds of requests that it handles. The queue is scanned once for all of them.
+        replaces: the input tables that ``apply`` writes a next version of.
         apply: writes the next tables, the logs and the reports.
         view: the view to publish over the next tables.
         summarise: gives the run's result from the next tables and the rest of what was published.
@@ -28,8 +31,9 @@ class BatchRun:
 
     domain: str
     reads: tuple[str, ...]
+    kinds: tuple[str, ...]
     replaces: tuple[str, ...]
-    apply: Callable[[Tables, Commit, datetime], None]
+    apply: Callable[[TableSet, Commit, datetime], None]
     view: View
     summarise: Callable[[TableSet, OutputFolder], DataFrame]
 
@@ -43,7 +47,9 @@ class BatchRun:
             with run.commit() as commit:
                 constraints = constraints_within(self.reads)
                 commit.replace(f"{self.domain}_violations", lambda: find_violations(inputs, constraints))
-                self.apply(run.tables, commit, time)
+                self.apply(
+                    ChainMap({"requests": split_requests(inputs["requests"], self.kinds)}, run.tables), commit, time
+                )
         published = run.published
         current = inputs | {name: published[name] for name in self.replaces}
         self.view.publish(current)

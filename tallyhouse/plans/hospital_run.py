@@ -14,13 +14,13 @@ from tallyhouse.plans.batch import BatchRun
 from tallyhouse.plans.views import PATIENT_SUMMARY
 from tallyhouse.sources.feeds import records_of, requests_of
 from tallyhouse.sources.output import Commit, OutputFolder
-from tallyhouse.sources.tables import Tables, TableSet
+from tallyhouse.sources.tables import TableSet
 
 _READS = ("people", "appointments", "care_records", "products", "requests")
 
 
-def _apply(tables: Tables, commit: Commit, time: datetime) -> None:
-    people, appointments, records, products, requests = tables.read(*_READS)
+def _apply(tables: TableSet, commit: Commit, time: datetime) -> None:
+    people, appointments, records, products, requests = (tables[name] for name in _READS)
     commit.replace("appointments", maintenance.complete_appointments(appointments, requests).table)
     commit.replace("products", maintenance.restock(products, requests).table)
     settled = maintenance.settle_bills(records, requests).table
@@ -66,6 +66,7 @@ def _summarise(tables: TableSet, published: OutputFolder) -> DataFrame:
 HOSPITAL_RUN = BatchRun(
     domain="hospital",
     reads=_READS,
+    kinds=("complete_appointment", "restock", "settle_bills", "generate_bill"),
     replaces=("appointments", "care_records", "products"),
     apply=_apply,
     view=PATIENT_SUMMARY,

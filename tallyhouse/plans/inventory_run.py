@@ -11,16 +11,16 @@ from tallyhouse.plans.batch import BatchRun
 from tallyhouse.plans.views import STOCK_STATUS
 from tallyhouse.sources.feeds import requests_of
 from tallyhouse.sources.output import Commit, OutputFolder
-from tallyhouse.sources.tables import Tables, TableSet
+from tallyhouse.sources.tables import TableSet
 
 _READS = ("products", "sales_orders", "order_items", "purchase_orders", "requests")
 
 
-def _apply(tables: Tables, commit: Commit, time: datetime) -> None:
-    products, orders, items, purchase_orders, requests = tables.read(*_READS)
-    rated = maintenance.rate_suppliers(purchase_orders, requests).table
-    purge = maintenance.purge_drafts(rated, time)
-    commit.replace("purchase_orders", purge.table)
+def _apply(tables: TableSet, commit: Commit, time: datetime) -> None:
+    products, orders, items, purchase_orders, requests = (tables[name] for name in _READS)
+    # Ratings play no part in the purge, so they are applied after it, in the one pass that writes the table.
+    purge = maintenance.purge_drafts(purchase_orders, time)
+    commit.replace("purchase_orders", lambda: maintenance.rate_suppliers(purge.table, requests).table)
     commit.replace("blocked_purchase_orders", purge.blocked.select("po_id", "line_count"))
     products = maintenance.apply_markup(products).table
     fulfilment = fulfil_orders(products, items, requests_of(requests, "fulfil_order"))
@@ -43,7 +43,7 @@ def _summarise(tables: TableSet, published: OutputFolder) -> DataFrame:
     return (
         tables["products"]
         .join(logged("stock_movements", "movements"), "product_id", "left")
-        .join(logged("fulfilment_alerts", "alerts"), "product_id", "left")
+        .join(logged("reorder_log", "alerts"), "product_id", "left")
         .withColumn("stock_status", stock.stock_level())
         .select("product_id", "selling_price", "stock_qty", "movements", "alerts", "stock_status")
         .fillna(0, ["movements", "alerts"])
@@ -53,6 +53,7 @@ def _summarise(tables: TableSet, published: OutputFolder) -> DataFrame:
 INVENTORY_RUN = BatchRun(
     domain="inventory",
     reads=_READS,
+    kinds=("rate_supplier", "fulfil_order"),
     replaces=("products", "sales_orders", "purchase_orders"),
     apply=_apply,
     view=STOCK_STATUS,

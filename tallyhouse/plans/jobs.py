@@ -9,11 +9,13 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bank_run import BANK_RUN
 from tallyhouse.plans.clustering import CHILD_LAYOUTS, EXTRACT_LAYOUTS, write_clustered
 from tallyhouse.plans.hospital_run import HOSPITAL_RUN
+from tallyhouse.plans.intake_run import key_figures, take_in
 from tallyhouse.plans.inventory_run import INVENTORY_RUN
 from tallyhouse.plans.retail_run import RETAIL_RUN
+from tallyhouse.plans.trigger_logs import combined_logs, feed_logs
 from tallyhouse.plans.views import VIEWS
 from tallyhouse.sources.flat_tables import flat_tables
-from tallyhouse.sources.runs import open_output
+from tallyhouse.sources.runs import Run, open_output
 from tallyhouse.sources.tables import Tables
 
 
@@ -69,6 +71,33 @@ def inventory_batch_run(
     return INVENTORY_RUN.execute(spark, input_dir, output_dir, run_time)
 
 
+def intake_batch_run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Load customers, patients, products, transactions and reviews, then bill, each step seeing those before it.
+
+    Returns the key figures of four reports, read from the output folder with all new rows in it.
+    """
+    run = Run(spark, "intake_batch_run", input_dir, output_dir, run_time)
+    take_in(run)
+    return key_figures(Tables(spark, run.output.path))
+
+
+def publish_trigger_logs(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Feed the three audit logs and the reorder log from the queued requests and the change feed, and return them."""
+    run = Run(spark, "publish_trigger_logs", input_dir, output_dir, run_time)
+    feed_logs(run)
+    return combined_logs(run.output)
+
+
 def build_domain_databases(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -13,16 +13,17 @@ from tallyhouse.retail import maintenance, reports
 from tallyhouse.retail.orders import place_orders
 from tallyhouse.sources.feeds import requests_of
 from tallyhouse.sources.output import Commit, OutputFolder
-from tallyhouse.sources.tables import Tables, TableSet
+from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.sources.tables import TableSet
 
 _READS = ("people", "products", "sales_orders", "order_items", "requests")
 
 
-def _apply(tables: Tables, commit: Commit, time: datetime) -> None:
-    people, products, orders, items, requests = tables.read(*_READS)
+def _apply(tables: TableSet, commit: Commit, time: datetime) -> None:
+    people, products, orders, items, requests = (tables[name] for name in _READS)
     delivered = maintenance.mark_delivered(orders, requests).table
     products = maintenance.discount_category(products).table
-    paid = maintenance.complete_payments(delivered, requests, time).table
+    paid = scratch_table(maintenance.complete_payments(delivered, requests, time).table)
     purge = maintenance.purge_cancelled(paid, items, time)
     commit.replace("blocked_orders", purge.blocked.select("order_id", "line_count", "payment_count"))
     # New orders are numbered after the input's, so that the id of a purged order is never reused.
@@ -30,7 +31,7 @@ def _apply(tables: Tables, commit: Commit, time: datetime) -> None:
     placement.write(commit, products, purge.table, items, time)
 
     products, items = commit["products"], commit["order_items"]
-    commit.replace("product_ratings", reports.product_ratings(products, items))
+    commit.replace("product_ratings", reports.product_ratings(products, items, tables["loaded_reviews"]))
     commit.replace("never_ordered", reports.never_ordered(products, items))
     orders = commit["sales_orders"]
     commit.replace("top_customers", lambda: reports.top_customers(people, orders))
@@ -59,6 +60,7 @@ def _summarise(tables: TableSet, _: OutputFolder) -> DataFrame:
 RETAIL_RUN = BatchRun(
     domain="retail",
     reads=_READS,
+    kinds=("mark_delivered", "complete_payment", "place_order"),
     replaces=("products", "sales_orders", "order_items"),
     apply=_apply,
     view=ORDER_DETAILS,

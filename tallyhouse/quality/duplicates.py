@@ -5,10 +5,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import code
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.sources.output import Commit
+from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.sources.tables import TableSet
 
 IDENTIFIERS = ("email", "pan_number", "phone")
 
+# The tables that refer to people: the referring column, and what a count of their rows is called.
+REFERENCES = {
+    "accounts": ("cust_id", "account_count"),
+    "loans": ("cust_id", "loan_count"),
+    "sales_orders": ("customer_id", "order_count"),
+    "appointments": ("patient_id", "appointment_count"),
+    "care_records": ("patient_id", "record_count"),
+}
+
 
 def duplicate_people(people: DataFrame) -> DataFrame:
     """Registrations that share an identifier, directly or in a chain, under their lowest id.
@@ -25,3 +37,45 @@ def duplicate_people(people: DataFrame) -> DataFrame:
     )
     links = lookup(claims, shared, ["identifier", "value"], "inner").select("person_id", "first_id")
     return connected_components(links).toDF("person_id", "master_id", "group_size")
+
+
+def merge_people(commit: Commit, tables: TableSet) -> None:
+    """Write ``people`` with one row per person, the tables that refer to them, and ``merged_registrations``.
+
+    The registration with the lowest id stays. An identifier that it lacks comes from the lowest id that has one.
+    """
+    people = tables["people"]
+    removed = scratch_table(duplicate_people(people).where("person_id != master_id").select("person_id", "master_id"))
+    commit.append("merged_registrations", removed)
+    inherited = (
+        people.join(removed, "person_id")
+        .groupBy(F.col("master_id"))
+        .agg(
+            *(
+                F.expr(f"min_by({name}, person_id) FILTER (WHERE {name} IS NOT NULL) AS other_{name}")
+                for name in IDENTIFIERS
+            )
+        )
+        .withColumnRenamed("master_id", "person_id")
+    )
+    masters = people.join(removed, "person_id", "anti").join(inherited, "person_id", "left")
+    filled = masters.withColumns({name: F.coalesce(name, f"other_{name}") for name in IDENTIFIERS})
+    commit.replace("people", filled.select(people.columns))
+    for table, (column, _) in REFERENCES.items():
+        moved = lookup(tables[table], removed.toDF(column, "master_id"), column)
+        commit.replace(table, moved.withColumn(column, F.coalesce("master_id", column)).drop("master_id"))
+
+
+def holdings(tables: TableSet, merged_registrations: DataFrame) -> DataFrame:
+    """Each person's identifiers, how many registrations they had, and how many rows of each table name them."""
+    mentions = [
+        tables[table].selectExpr(f"{column} AS person_id", f"'{name}' AS kind")
+        for table, (column, name) in REFERENCES.items()
+    ]
+    mentions.append(merged_registrations.selectExpr("master_id AS person_id", "'registrations' AS kind"))
+    names = ["registrations", *(name for _, name in REFERENCES.values())]
+    counts = (
+        union_all(mentions).groupBy("person_id").agg(*(F.count_if(F.col("kind") == name).alias(name) for name in names))
+    )
+    counted = tables["people"].select("person_id", *IDENTIFIERS).join(counts, "person_id", "left").fillna(0, names)
+    return counted.withColumn("registrations", F.col("registrations") + 1)

@@ -1,9 +1,13 @@
-"""Data-quality jobs on a folder of extracts. They report rows and never drop any."""
+"""Data-quality jobs on a folder of extracts. Only the merge of duplicates changes any table."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import SNAPSHOT_TIME
 from tallyhouse.operators.constraints import find_violations
 from tallyhouse.quality import children, duplicates, feed, lookups, rules
+from tallyhouse.sources.runs import Run
 from tallyhouse.sources.tables import Tables
 
 _PLACE = ("table_name", "column_name", "row_key")
@@ -64,3 +68,20 @@ def change_feed_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 def duplicate_people(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the registrations that belong to one person."""
     return duplicates.duplicate_people(Tables(spark, input_dir)["people"])
+
+
+def merge_duplicate_people(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Merge each person's registrations into one, and move their accounts, loans, orders and care to it.
+
+    Publishes those six tables together, and returns what each remaining person holds in them.
+    """
+    run = Run(spark, "merge_duplicate_people", input_dir, output_dir, run_time)
+    if run.pending:
+        with run.commit() as commit:
+            duplicates.merge_people(commit, run.tables)
+    return duplicates.holdings(run.published, run.published.last_added("merged_registrations"))

@@ -16,7 +16,8 @@ from tallyhouse.operators.constraints import (
 from tallyhouse.sources import codes
 from tallyhouse.sources.schemas import EXTRACTS, key_of
 
-PRIMARY_KEYS = tuple(PrimaryKey(table, key_of(table)) for table in EXTRACTS)
+# The dock's receipts come from outside the source systems, which declare nothing about them.
+PRIMARY_KEYS = tuple(PrimaryKey(table, key_of(table)) for table in EXTRACTS if table != "goods_receipts")
 
 REQUIRED_VALUES = (
     Required("people", "full_name"),

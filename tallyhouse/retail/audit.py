@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.logs import ChangeLog
+from tallyhouse.sources.schemas import TIME
 
 
 def stock_audit(changes: DataFrame) -> DataFrame:
@@ -16,4 +17,10 @@ def stock_audit(changes: DataFrame) -> DataFrame:
     )
 
 
-STOCK_AUDIT = ChangeLog("stock_audit", "audit_id", "products", stock_audit)
+STOCK_AUDIT = ChangeLog(
+    "stock_audit",
+    "audit_id",
+    "products",
+    stock_audit,
+    {"product_id": "bigint", "old_stock": "bigint", "new_stock": "bigint", "action_type": "string", "changed_at": TIME},
+)

@@ -7,13 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import SNAPSHOT_TIME, moment
-from tallyhouse.operators.intake import publish_load
 from tallyhouse.operators.mutations import publish_mutation
-from tallyhouse.operators.ordered import largest_id
-from tallyhouse.retail import baskets, customers, loading, maintenance, orders, reports, sketches
+from tallyhouse.retail import baskets, cohorts, customers, loading, maintenance, orders, reports, sketches
 from tallyhouse.retail.audit import STOCK_AUDIT
 from tallyhouse.sources.feeds import requests_of
-from tallyhouse.sources.output import Commit
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.tables import Tables
 
@@ -27,7 +24,7 @@ def customer_spending(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def product_ratings(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every categorised product with its average rating and number of reviews."""
-    return reports.product_ratings(*Tables(spark, input_dir).read("products", "order_items"))
+    return reports.product_ratings(*Tables(spark, input_dir).read("products", "order_items", "loaded_reviews"))
 
 
 def monthly_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -82,9 +79,19 @@ def product_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     return baskets.product_pairs(*Tables(spark, input_dir).read("sales_orders", "order_items"))
 
 
-def product_recommendations(spark: SparkSession, input_dir: str, count: int = 5) -> DataFrame:
-    """Recommend to each customer products in stock that they haven't ordered."""
-    return baskets.recommend(*Tables(spark, input_dir).read(*SHOP_TABLES), count)
+def product_recommendations(
+    spark: SparkSession, input_dir: str, count: int = 5, min_baskets: int = 2, neighbours: int = 20
+) -> DataFrame:
+    """Recommend to each customer products in stock that they haven't ordered.
+
+    A product speaks for its ``neighbours`` closest partners among those in ``min_baskets`` of its baskets.
+    """
+    return baskets.recommend(*Tables(spark, input_dir).read(*SHOP_TABLES), count, min_baskets, neighbours)
+
+
+def cohort_retention(spark: SparkSession, input_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Follow each month's new customers: how many buy again, and how much they have spent so far."""
+    return cohorts.retention(*Tables(spark, input_dir).read("people", "sales_orders"), run_time)
 
 
 def customer_segments(
@@ -170,7 +177,7 @@ def place_orders(
     """Place the queued orders against stock in order, and return their outcomes.
 
     Publishes the next ``sales_orders``, ``order_items`` and ``products`` together with
-    ``order_stock_audit`` and ``order_outcomes``.
+    ``stock_audit`` and ``order_outcomes``.
     """
     run = Run(spark, "place_orders", input_dir, output_dir, run_time)
     if run.pending:
@@ -190,19 +197,8 @@ def load_reviews(
     strict: bool = False,
 ) -> DataFrame:
     """Append the valid raw reviews to ``loaded_reviews`` and quarantine the rest."""
-    run = Run(spark, "load_reviews", input_dir, output_dir, run_time)
-    if run.pending:
-        stored = run.tables["order_items"].select("review.*")
-        after = largest_id("review_id", stored, run.output.get("loaded_reviews"))
-        intake = loading.new_reviews(*run.tables.read("requests", "people", "products"), after)
-
-        def store(commit: Commit, accepted: DataFrame) -> None:
-            reviews = accepted.select("review_id", "product_id", "person_id", "rating", "review_text")
-            commit.append("loaded_reviews", reviews.withColumn("reviewed_at", moment(run_time)))
-
-        publish_load(run, intake, store, ["review_id", "rating"], strict)
-    reviewed_at = F.when(F.isnotnull("review_id"), moment(run_time))
-    return run.published.last_added("load_reviews_outcomes").withColumn("reviewed_at", reviewed_at)
+    outcomes = loading.LOAD_REVIEWS.publish(Run(spark, "load_reviews", input_dir, output_dir, run_time), strict)
+    return outcomes.withColumn("reviewed_at", F.when(F.isnotnull("review_id"), moment(run_time)))
 
 
 def stock_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

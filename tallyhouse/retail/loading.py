@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.intake import Field, Intake
+from tallyhouse.operators.intake import Field, Intake, Load
+from tallyhouse.operators.ordered import largest_id
 from tallyhouse.sources.codes import HIGHEST_RATING, LOWEST_RATING
 from tallyhouse.sources.feeds import requests_of
+from tallyhouse.sources.tables import TableSet
 
 REVIEW_FIELDS = (Field("rating"), Field("review_text"))
 
@@ -25,3 +27,11 @@ def new_reviews(requests: DataFrame, people: DataFrame, products: DataFrame, aft
         .with_new_keys("review_id", after)
     )
     return Intake(judged.rows.withColumn("rating", F.col("rating").try_cast("smallint")))
+
+
+def _judge(tables: TableSet) -> Intake:
+    after = largest_id("review_id", tables["order_items"].select("review.*"), tables["loaded_reviews"])
+    return new_reviews(tables["requests"], tables["people"], tables["products"], after)
+
+
+LOAD_REVIEWS = Load("load_reviews", "loaded_reviews", _judge, shown=("review_id", "rating"), dated="reviewed_at")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import moment
 from tallyhouse.operators.allocation import allocate, deduct
 from tallyhouse.operators.joins import flag_matches, lookup, with_rows
-from tallyhouse.operators.logs import append_entries
 from tallyhouse.operators.ordered import assign_ids, largest_id
-from tallyhouse.retail.audit import stock_audit
+from tallyhouse.retail.audit import STOCK_AUDIT
 from tallyhouse.sources.output import Commit
 from tallyhouse.sources.scratch import checkpoint
 
@@ -81,7 +80,7 @@ class Placement:
         self, commit: Commit, products: DataFrame, orders: DataFrame, items: DataFrame, time: datetime
     ) -> None:
         """Write the three next tables, and append the outcomes and the stock audit trail."""
-        append_entries(commit, "order_stock_audit", stock_audit(self.changes(time)), "audit_id", ["seq"])
+        STOCK_AUDIT.record(commit, self.changes(time))
         commit.append("order_outcomes", self.outcomes)
         commit.replace("sales_orders", self.next_orders(orders, time))
         commit.replace("order_items", self.next_items(items))

@@ -43,19 +43,21 @@ def customer_spending(
     return customers.join(spending, "customer_id").orderBy(F.desc("total_spent"))
 
 
-def product_ratings(products: DataFrame, items: DataFrame) -> DataFrame:
-    """Every categorised product with its reviews, best rated first.
+def product_ratings(products: DataFrame, items: DataFrame, loaded_reviews: DataFrame) -> DataFrame:
+    """Every categorised product with its reviews, those on order lines and loaded ones, best rated first.
 
     ``avg_rating`` is the whole number that the shop displays, cut toward zero; ``mean_rating`` keeps
     two places.
     """
     reviews = (
         items.where("review IS NOT NULL")
+        .select("product_id", "review.rating")
+        .unionByName(loaded_reviews.select("product_id", "rating"))
         .groupBy("product_id")
         .agg(
             F.count("*").alias("reviews"),
-            F.nullif(F.count("review.rating"), F.lit(0)).alias("ratings"),
-            F.sum("review.rating").alias("stars"),
+            F.nullif(F.count("rating"), F.lit(0)).alias("ratings"),
+            F.sum("rating").alias("stars"),
         )
     )
     return (

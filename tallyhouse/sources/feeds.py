@@ -1,10 +1,13 @@
 """The parts of the tables that mix several kinds of rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import code, is_code
 from tallyhouse.sources.schemas import key_of
+from tallyhouse.sources.scratch import scratch_table
 
 # The arguments that each kind of request fills.
 REQUEST_ARGUMENTS = {
@@ -39,6 +42,13 @@ def requests_of(requests: DataFrame, kind: str) -> DataFrame:
     return requests.where(is_code("kind", kind)).select("seq", *REQUEST_ARGUMENTS[kind]).distinct()
 
 
+def split_requests(requests: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The requests of these kinds, stored by kind, so that ``requests_of`` reads nothing but its own."""
+    arguments = dict.fromkeys(argument for kind in kinds for argument in REQUEST_ARGUMENTS[kind])
+    chosen = requests.where(is_code("kind", *kinds)).select("seq", *arguments, code("kind").alias("kind"))
+    return scratch_table(chosen, "kind")
+
+
 def changes_of(row_changes: DataFrame, table: str) -> DataFrame:
     """One table's part of the change feed, as a change set. Repeated rows are still in it.
 

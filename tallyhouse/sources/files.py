@@ -37,5 +37,9 @@ class Files:
         if self.exists(name) or not self._system.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.folder}/{name} was created by another writer")
 
+    def remove_folder(self, name: str) -> None:
+        """Remove a scratch folder that this run has made, if it exists."""
+        self._system.delete(self._path(name), True)
+
     def _path(self, name: str) -> JavaObject:
         return self._new_path(f"{self.folder}/{name}")

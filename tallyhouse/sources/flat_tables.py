@@ -14,15 +14,22 @@ from tallyhouse.sources.tables import TableSet, conform
 
 @dataclass(frozen=True)
 class FlatTable:
-    """A table with declared ``columns`` that ``derive`` makes from the extract ``source``."""
+    """A table with declared ``columns`` that ``derive`` makes from the extract ``source``.
+
+    ``loaded`` names a table of further rows, which were loaded without a row of the extract to hold them.
+    """
 
     source: str
     columns: Columns
     derive: Callable[[DataFrame], DataFrame]
+    loaded: str | None = None
 
     def build(self, tables: TableSet) -> DataFrame:
         """The table's rows."""
-        return conform(self.derive(tables[self.source]), self.columns)
+        rows = conform(self.derive(tables[self.source]), self.columns)
+        if self.loaded:
+            rows = rows.unionByName(tables[self.loaded], allowMissingColumns=True).select(*self.columns)
+        return rows
 
 
 def _columns(source: str, *names: str) -> dict[str, str]:
@@ -77,6 +84,7 @@ FLAT_TABLES = {
         "order_items",
         {**schemas.REVIEW, **_columns("order_items", "item_id", "order_id", "product_id")},
         lambda rows: rows.where("review IS NOT NULL").select("*", "review.*"),
+        loaded="loaded_reviews",
     ),
     "purchase_orders": _copy("purchase_orders"),
     "po_items": _entries("purchase_orders", "po_items", schemas.PURCHASE_LINE),

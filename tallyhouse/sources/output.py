@@ -30,6 +30,10 @@ CONCURRENT_WRITES = 8
 PARTS_PER_MERGE = 16
 
 
+class ForeignTableError(RuntimeError):
+    """A job would replace a table that another job has published in the same folder."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """Where a table's rows are. With a ``key``, rows of later parts replace those of earlier ones."""
@@ -39,6 +43,7 @@ class StoredTable:
     key: list[str] = field(default_factory=list)
     additions: int = 0
     added_rows: int = 0
+    writer: str | None = None
 
     def last_parts(self, count: int = 1) -> "StoredTable":
         """The most recently written parts, as a table of their own."""
@@ -47,13 +52,12 @@ class StoredTable:
     def parts_to_merge(self) -> int:
         """How many of the last parts are due to become one, so that a stream's tables stay quick to read.
 
-        A keyed table is merged whole. A log merges parts like a counter carries digits, so each row
-        is rewritten only a logarithmic number of times.
+        Parts merge like a counter carries digits, so each row is rewritten only a logarithmic number of times.
         """
         due, additions = 1, self.additions
         while additions and additions % PARTS_PER_MERGE == 0:
             due, additions = due + PARTS_PER_MERGE - 1, additions // PARTS_PER_MERGE
-        return len(self.parts) if self.key and due > 1 else due
+        return due
 
 
 @dataclass(frozen=True)
@@ -66,11 +70,12 @@ class Manifest:
 
 
 class OutputFolder:
-    """The tables of an output folder as of one commit, by default the latest."""
+    """The tables of an output folder as of one commit, by default the latest, opened by the job ``writer``."""
 
-    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None, writer: str | None = None):
         self.spark = spark
         self.path = path
+        self.writer = writer
         self._commits = Files(spark, f"{path}/_commits")
         self.version = self._latest_version() if version is None else version
         self.manifest = self._read_manifest() if self.version else Manifest()
@@ -103,7 +108,7 @@ class OutputFolder:
             reduce(DataFrame.unionByName, numbered)
             .groupBy(*stored.key)
             .agg(F.max_by(F.struct(*stored.columns), "_part").alias("_row"))
-            .select("_row.*")
+            .select(*(column if column in stored.key else f"_row.{column}" for column in stored.columns))
         )
         return newest.unionByName(base.join(newest, stored.key, "left_anti"))
 
@@ -169,11 +174,20 @@ class Commit:
     def replace(
         self, table: str, rows: Rows, folders: Sequence[str] = (), options: Mapping[str, str] | None = None
     ) -> None:
-        """Make ``rows`` the whole table, partitioned by the ``folders`` columns, with Parquet ``options``."""
+        """Make ``rows`` the whole table, partitioned by the ``folders`` columns, with Parquet ``options``.
+
+        Raises ForeignTableError if another job has published that table here, since its rows would be lost.
+        """
+        earlier = self.folder.manifest.tables.get(table)
+        if earlier and earlier.writer != self.folder.writer:
+            raise ForeignTableError(
+                f"{self.folder.writer} would drop what {earlier.writer} did to {table}; "
+                f"give it {self.folder.path} as its input, and another output"
+            )
 
         def create(frame: DataFrame) -> StoredTable:
             writer = frame.write.partitionBy(*folders).options(**options or {})
-            return StoredTable(dict(frame.dtypes), [self._write_part(table, writer)])
+            return StoredTable(dict(frame.dtypes), [self._write_part(table, writer)], writer=self.folder.writer)
 
         self._start(table, rows, create)
 
@@ -206,10 +220,14 @@ class Commit:
             raise ValueError(f"rows with columns {columns} and key {key} don't fit {table}")
         parts = list(earlier.parts)
         if (due := earlier.parts_to_merge()) > 1:
-            parts[-due:] = [self._write_part(table, self.folder.load(earlier.last_parts(due)).write)]
+            parts[-due:] = [
+                self._write_part(table, _in_key_order(self.folder.load(earlier.last_parts(due)), key).write)
+            ]
         counted, count = counting(rows)
-        parts.append(self._write_part(table, counted.write))
-        return StoredTable(earlier.columns, parts, key, earlier.additions + 1, earlier.added_rows + count())
+        parts.append(self._write_part(table, _in_key_order(counted, key).write))
+        return StoredTable(
+            earlier.columns, parts, key, earlier.additions + 1, earlier.added_rows + count(), self.folder.writer
+        )
 
     def _write_part(self, table: str, writer: DataFrameWriter) -> str:
         part = f"{table}/{self.folder.version + 1:08d}-{uuid.uuid4().hex[:12]}"
@@ -217,5 +235,9 @@ class Commit:
         return part
 
 
+def _in_key_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.sortWithinPartitions(*key) if key else rows
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"

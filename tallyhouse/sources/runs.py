@@ -1,12 +1,14 @@
 """One run of a job that reads an input folder and publishes to an output folder."""
 
 import logging
+from collections import ChainMap
 from contextlib import AbstractContextManager
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.output import Commit, OutputFolder
+from tallyhouse.sources.schemas import INSERTED_INTO
 from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.tables import Tables
 
@@ -18,7 +20,7 @@ def open_output(tables: Tables, output_dir: str | None, job: str) -> OutputFolde
     path = str(output_dir).rstrip("/") if output_dir else new_folder(tables.spark, job)
     if path in tables.folders():
         raise ValueError(f"{job} reads {path} and leaves its input untouched; choose another output")
-    return OutputFolder(tables.spark, path)
+    return OutputFolder(tables.spark, path, writer=job)
 
 
 class Run:
@@ -51,6 +53,18 @@ class Run:
         """Whether this run has yet to be committed."""
         return self._identity not in self.output.manifest.runs
 
+    def with_inserted_rows(self) -> ChainMap[str, DataFrame]:
+        """The input tables, with the rows that earlier runs have inserted into them in the output folder.
+
+        Those rows stay whatever this run does, so it must not take their keys again.
+        """
+        grown = {
+            table: self.tables[table].unionByName(self.output[inserted], allowMissingColumns=True)
+            for table, inserted in INSERTED_INTO.items()
+            if inserted in self.output
+        }
+        return ChainMap(grown, self.tables)
+
     def commit(self) -> AbstractContextManager[Commit]:
         """Write the run's tables and publish them together with the record of the run."""
         return self.output.commit(self._identity, self.tables.folder)

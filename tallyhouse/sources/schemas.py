@@ -207,10 +207,27 @@ EXTRACTS: Mapping[str, Columns] = {
         "old_row": struct_of(ROW_IMAGE),
         "new_row": struct_of(ROW_IMAGE),
     },
+    "goods_receipts": {
+        "seq": "bigint",
+        "received_at": TIME,
+        "po_id": "bigint",
+        "sku": "string",
+        "quantity": "int",
+    },
+}
+
+# Reviews that were loaded on their own. They belong to no order line, so no extract holds them.
+LOADED_REVIEWS: Columns = {**REVIEW, "product_id": "bigint", "person_id": "bigint"}
+
+# The tables that jobs insert into without rewriting them, and where an output folder keeps the new rows.
+INSERTED_INTO = {
+    "bank_transactions": "loaded_transactions",
+    "care_records": "added_care_records",
+    "loaded_reviews": "loaded_reviews",
 }
 
 # Tables whose rows can be delivered more than once. Rows that share a key are exact copies.
-FEEDS = ("bank_transactions", "requests", "row_changes")
+FEEDS = ("bank_transactions", "requests", "row_changes", "goods_receipts")
 
 
 def key_of(table: str) -> str:

@@ -3,12 +3,16 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE = "tallyhouse.scratchScope"
 
 _choosing_folder = threading.Lock()
 
@@ -45,19 +49,34 @@ def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint(counted), count()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, *folders: str) -> DataFrame:
     """Write ``rows`` as Parquet and read them back, so that Spark plans with their real size.
 
     A checkpoint is quicker to make but keeps the size estimate of its plan. Loops need the real size
     because every join inflates that estimate. So does the small side of a join: Spark then broadcasts
     it if it is under the threshold, whereas adaptive execution would first shuffle the large side.
+    With ``folders``, the table is partitioned by those columns.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    path = new_folder(spark, f"{scope}/table" if scope else "table")
+    rows.write.partitionBy(*folders).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of this thread, and of the writes it starts, in a new folder, and remove it at the end."""
+    scope, context = f"scope-{uuid.uuid4().hex}", spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        Files(spark, shared_folder(spark)).remove_folder(scope)
+
+
 def counted_table(rows: DataFrame) -> tuple[DataFrame, int]:
     """Write ``rows`` as a scratch table and count them in the same pass."""
     counted, count = counting(rows)

@@ -4,9 +4,10 @@ from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.output import OutputFolder
-from tallyhouse.sources.schemas import EXTRACTS, Columns, ddl
+from tallyhouse.sources.schemas import EXTRACTS, INSERTED_INTO, LOADED_REVIEWS, Columns, ddl
 
 
 class SchemaError(ValueError):
@@ -23,7 +24,7 @@ class Tables:
     """The extracts in a folder, each ``<name>.parquet``, read under their declared schemas.
 
     The output folder of another job can be read too: the tables that it published take the place of
-    the extracts, and the rest come from the folder that it read.
+    the extracts, and the rest come from the folder that it read. Rows that it inserted are part of them.
 
     With ``verify``, each table's stored schema is first compared with the declared one. Without it,
     a missing column reads as nulls and a wrong type fails only when the rows are scanned.
@@ -68,11 +69,22 @@ class Tables:
         return Tables(self.spark, source, self._verify) if source else None
 
     def _open(self, name: str) -> DataFrame:
-        declared = EXTRACTS[name]
-        if name in self._published:
-            return conform(self._published[name], declared)
+        rows = self._stored(name)
+        inserted = self._published.get(INSERTED_INTO[name]) if name in INSERTED_INTO else None
+        return rows if inserted is None else rows.unionByName(inserted, allowMissingColumns=True)
+
+    def _stored(self, name: str) -> DataFrame:
+        if name in EXTRACTS and name in self._published:
+            # A job may have widened a column to hold its results, so the published types are kept.
+            return self._published[name].select(*EXTRACTS[name])
         if self._source:
             return self._source[name]
+        if name == "loaded_reviews":
+            return (
+                conform(self.spark.range(0).withColumns(dict.fromkeys(LOADED_REVIEWS, F.lit(None))), LOADED_REVIEWS)
+                .limit(0)
+            )
+        declared = EXTRACTS[name]
         path = f"{self.folder}/{name}.parquet"
         if self._verify:
             _compare(name, dict(self.spark.read.parquet(path).dtypes), declared)

@@ -4,40 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.bank.audit import BALANCE_AUDIT
-from tallyhouse.hospital.registration import PATIENT_AUDIT
-from tallyhouse.inventory.alerts import REORDER_LOG
 from tallyhouse.operators.changes import latest_changes, overlay_changes
-from tallyhouse.operators.joins import narrowed, union_all
-from tallyhouse.retail.audit import STOCK_AUDIT
+from tallyhouse.operators.joins import fetched
+from tallyhouse.plans.trigger_logs import LOGS
 from tallyhouse.sources.feeds import changes_of
 from tallyhouse.sources.output import Commit, OutputFolder
-from tallyhouse.sources.tables import conform
+from tallyhouse.sources.scratch import scratch_table
 from tallyhouse.streaming.consumer import Consumer
 
-_COMBINED_COLUMNS = {
-    "log_name": "string",
-    "seq": "bigint",
-    "row_key": "string",
-    "old_value": "decimal(12,2)",
-    "new_value": "decimal(12,2)",
-    "action": "string",
-    "reorder_qty": "bigint",
-    "changed_at": "timestamp_ntz",
-}
-# Each log, and what its own columns are called when the logs are shown as one.
-_COMBINED_NAMES = {
-    BALANCE_AUDIT: {"account_no": "key", "old_balance": "old_value", "new_balance": "new_value"},
-    STOCK_AUDIT: {
-        "product_id": "key",
-        "old_stock": "old_value",
-        "new_stock": "new_value",
-        "action_type": "action",
-    },
-    PATIENT_AUDIT: {"patient_id": "key"},
-    REORDER_LOG: {"product_id": "key", "stock_at_trigger": "new_value", "triggered_at": "changed_at"},
-}
-
 
 class ChangeLogConsumer(Consumer):
     """Appends to ``balance_audit``, ``stock_audit``, ``patient_audit`` and ``reorder_log``."""
@@ -46,21 +20,10 @@ class ChangeLogConsumer(Consumer):
     feed = "row_changes"
 
     def apply(self, commit: Commit, batch: DataFrame, time: datetime) -> None:
-        for log in _COMBINED_NAMES:
+        for log in LOGS:
             log.extend(commit, batch)
 
 
-def combined_logs(output: OutputFolder) -> DataFrame:
-    """The entries of the four change logs under common column names."""
-    logs = [
-        output[log.name]
-        .withColumnsRenamed(names)
-        .selectExpr(f"'{log.name}' AS log_name", "string(key) AS row_key", "* EXCEPT (key)")
-        for log, names in _COMBINED_NAMES.items()
-    ]
-    return conform(union_all(logs), _COMBINED_COLUMNS)
-
-
 class ReplicaConsumer(Consumer):
     """Keeps ``accounts_replica``, in which each account's change with the highest seq decides.
 
@@ -77,8 +40,8 @@ class ReplicaConsumer(Consumer):
         self.seed("accounts_replica", opening, "account_no")
 
     def apply(self, commit: Commit, batch: DataFrame, time: datetime) -> None:
-        latest = latest_changes(changes_of(batch, "accounts"), "account_no")
-        stored = narrowed(self.output["accounts_replica"], latest, "account_no")
+        latest = scratch_table(latest_changes(changes_of(batch, "accounts"), "account_no"))
+        stored = fetched(self.output["accounts_replica"], latest, "account_no")
         stored = stored.drop("deleted").withColumnRenamed("last_seq", "applied")
         changed = overlay_changes(stored, latest, "account_no", "right")
         newer = changed.where("applied IS NULL OR last_seq > applied").drop("applied")

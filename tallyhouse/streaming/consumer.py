@@ -6,7 +6,8 @@ Spark replays a batch after a crash, or the stream's checkpoint is lost. Nothing
 no watermark: a row that arrives late is handled when it arrives.
 
 Each micro-batch runs the same operators as the batch jobs. Unlike per-key streaming state, they split
-a hot key over many tasks.
+a hot key over many tasks. State and logs are stored in the order of their keys, so a batch reads the
+pages that its own keys fall on and not the whole history.
 """
 
 from abc import ABC, abstractmethod
@@ -16,8 +17,10 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.joins import fetched
 from tallyhouse.sources.output import Commit
 from tallyhouse.sources.runs import open_output
+from tallyhouse.sources.scratch import checkpoint, short_lived_tables
 from tallyhouse.sources.tables import Tables
 
 
@@ -56,7 +59,11 @@ class Consumer(ABC):
         """Give a table of state its first content, unless an earlier run has."""
         if table not in self.output:
             with self.output.commit() as commit:
-                commit.upsert(table, rows, [key])
+                commit.upsert(table, rows.orderBy(key), [key])
+
+    def touched(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """The part of a table of state that stored ``rows`` name, read once. The scan skips most of the rest."""
+        return checkpoint(fetched(self.output[table], rows, key))
 
     def follow(self, pace: Pace, run_time: datetime | None = None) -> None:
         """Read the feed from where the last run stopped.
@@ -66,7 +73,7 @@ class Consumer(ABC):
 
         def commit_batch(batch: DataFrame) -> None:
             time = run_time if run_time and not pace.interval else datetime.now()
-            with self.output.commit(self.name) as commit:
+            with short_lived_tables(self.tables.spark), self.output.commit(self.name, self.tables.folder) as commit:
                 self.apply(commit, batch, time)
 
         arrivals = self.tables.stream(self.feed, pace.files_per_batch)

@@ -9,6 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import SNAPSHOT_TIME
+from tallyhouse.plans.trigger_logs import combined_logs
+from tallyhouse.sources.schemas import ROW_IMAGE
 from tallyhouse.streaming import changes, ledger, procedures
 from tallyhouse.streaming.consumer import CATCH_UP, Pace
 
@@ -19,7 +21,8 @@ def change_logs(
     """Feed the balance, stock and patient audits and the reorder log from the change feed."""
     consumer = changes.ChangeLogConsumer(spark, input_dir, output_dir)
     consumer.follow(pace)
-    return changes.combined_logs(consumer.output)
+    entries = combined_logs(consumer.output).where("source = 'feed'").drop("log_id", "source")
+    return entries.withColumns({name: entries[name].cast(ROW_IMAGE["balance"]) for name in ("old_value", "new_value")})
 
 
 def merge_accounts(
@@ -73,7 +76,7 @@ def fulfil_orders(
     """Fulfil arriving sales orders, and return the reorder alerts that their lines raise."""
     consumer = procedures.FulfilmentConsumer(spark, input_dir, output_dir)
     consumer.follow(pace, run_time)
-    return consumer.output["fulfilment_alerts"].drop("reorder_id", "triggered_at")
+    return consumer.output["reorder_log"].where("source = 'request'").drop("reorder_id", "source", "triggered_at")
 
 
 def generate_bills(

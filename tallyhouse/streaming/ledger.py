@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bank.ledger import cash_flow
+from tallyhouse.operators.joins import fetched
 from tallyhouse.operators.logs import unseen
 from tallyhouse.sources.output import Commit
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, scratch_table
 from tallyhouse.streaming.consumer import Consumer
 
-_DAY = ["account_no", "txn_day"]
+_DAY = ["txn_day", "account_no"]
 
 
 class CashFlowConsumer(Consumer):
@@ -33,7 +34,8 @@ class CashFlowConsumer(Consumer):
         dated = fresh.where("txn_date IS NOT NULL").withColumn("txn_day", F.to_date("txn_date"))
         totals = cash_flow(dated, "txn_day")
         if "daily_cash_flow" in self.output:
-            earlier = self.output["daily_cash_flow"].join(totals, _DAY, "semi")
+            totals = scratch_table(totals)
+            earlier = fetched(self.output["daily_cash_flow"], totals, *_DAY)
             sums = (F.sum(column).alias(column) for column in totals.columns if column not in _DAY)
             totals = totals.unionByName(earlier).groupBy(_DAY).agg(*sums)
         commit.upsert("daily_cash_flow", totals, _DAY)

@@ -13,11 +13,11 @@ from tallyhouse.bank.transfers import transfer_funds
 from tallyhouse.hospital.billing import bill_visits, last_bill_id, visit_charges
 from tallyhouse.inventory.fulfilment import fulfil_orders
 from tallyhouse.operators.allocation import allocate, deduct
-from tallyhouse.operators.joins import lookup, narrowed
+from tallyhouse.operators.joins import fetched, lookup
 from tallyhouse.operators.logs import unseen
 from tallyhouse.sources.feeds import requests_of
 from tallyhouse.sources.output import Commit
-from tallyhouse.sources.scratch import checkpoint, scratch_table
+from tallyhouse.sources.scratch import scratch_table
 from tallyhouse.streaming.consumer import Consumer
 
 
@@ -28,11 +28,11 @@ class RequestConsumer(Consumer):
 
     def new_requests(self, batch: DataFrame, kind: str, outcomes: str) -> DataFrame:
         """The batch's requests of one kind that aren't in the table ``outcomes`` yet."""
-        return unseen(requests_of(batch, kind), self.output.get(outcomes), "seq")
+        return scratch_table(unseen(requests_of(batch, kind), self.output.get(outcomes), "seq"))
 
 
 class TransferConsumer(RequestConsumer):
-    """Keeps ``balances``, and appends to ``transfer_audit`` and ``transfer_outcomes``."""
+    """Keeps ``balances``, and appends to ``balance_audit`` and ``transfer_outcomes``."""
 
     name = "stream_transfer_funds"
 
@@ -45,9 +45,9 @@ class TransferConsumer(RequestConsumer):
 
     def apply(self, commit: Commit, batch: DataFrame, time: datetime) -> None:
         transfers = self.new_requests(batch, "transfer", "transfer_outcomes")
-        balances = self.output["balances"]
         named = transfers.selectExpr("explode(array(from_account, to_account)) AS account_no")
-        applied = transfer_funds(narrowed(balances, named, "account_no"), transfers)
+        balances = self.touched("balances", named, "account_no")
+        applied = transfer_funds(balances, transfers)
         applied.write_logs(commit, time)
         changed = applied.account_totals.join(balances, "account_no").selectExpr(
             "account_no",
@@ -68,14 +68,13 @@ class StockConsumer(RequestConsumer):
         )
         self.seed("remaining_stock", opening, "product_id")
 
-    @property
-    def stock(self) -> DataFrame:
-        """Each product's remaining stock and its reorder level."""
-        return self.output["remaining_stock"]
+    def stock_for(self, demands: DataFrame) -> DataFrame:
+        """The remaining stock and the reorder level of the products in demand."""
+        return self.touched("remaining_stock", demands, "product_id")
 
-    def take(self, commit: Commit, decisions: DataFrame) -> None:
-        """Take the accepted demands out of the remaining stock."""
-        commit.upsert("remaining_stock", deduct(self.stock, decisions, "inner"), ["product_id"])
+    def take(self, commit: Commit, stock: DataFrame, decisions: DataFrame) -> None:
+        """Take the accepted demands out of that stock."""
+        commit.upsert("remaining_stock", deduct(stock, decisions, "inner"), ["product_id"])
 
 
 class AllocationConsumer(StockConsumer):
@@ -85,25 +84,35 @@ class AllocationConsumer(StockConsumer):
 
     def apply(self, commit: Commit, batch: DataFrame, time: datetime) -> None:
         demands = self.new_requests(batch, "place_order", "allocations")
-        stock = narrowed(self.stock, demands, "product_id").drop("reorder_level")
-        commit.append("allocations", allocate(lookup(demands, stock, "product_id"), ["seq"]))
-        self.take(commit, commit.added("allocations"))
+        stock = self.stock_for(demands)
+        commit.append("allocations", allocate(lookup(demands, stock.drop("reorder_level"), "product_id"), ["seq"]))
+        self.take(commit, stock, commit.added("allocations"))
 
 
 class FulfilmentConsumer(StockConsumer):
-    """Appends to ``fulfilment_outcomes``, ``stock_movements`` and ``fulfilment_alerts``."""
+    """Appends to ``fulfilment_outcomes``, ``stock_movements`` and ``reorder_log``.
+
+    The order lines are laid out by order when the stream starts, so a batch reads little but its own.
+    """
 
     name = "stream_fulfil_orders"
 
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None):
+        super().__init__(spark, input_dir, output_dir)
+        lines = self.tables["order_items"].select("order_id", "item_id", "product_id", "quantity")
+        self._lines = scratch_table(lines.orderBy("order_id", "item_id"))
+
     def apply(self, commit: Commit, batch: DataFrame, time: datetime) -> None:
         requests = self.new_requests(batch, "fulfil_order", "fulfilment_outcomes")
-        fulfilment = fulfil_orders(self.stock, self.tables["order_items"], requests)
+        lines = scratch_table(fetched(self._lines, requests, "order_id"))
+        stock = self.stock_for(lines)
+        fulfilment = fulfil_orders(stock, lines, requests)
         fulfilment.write_logs(commit, time)
-        self.take(commit, fulfilment.lines)
+        self.take(commit, stock, fulfilment.lines)
 
 
 class BillingConsumer(RequestConsumer):
-    """Appends to ``generated_bills``, ``refused_bills`` and ``billing_outcomes``.
+    """Adds bills to ``care_records``, and appends to ``generated_bills``, ``refused_bills`` and ``billing_outcomes``.
 
     All appointments are priced when the stream starts, so no batch has to read the care records.
     """
@@ -113,10 +122,12 @@ class BillingConsumer(RequestConsumer):
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None):
         super().__init__(spark, input_dir, output_dir)
         appointments, records, products = self.tables.read("appointments", "care_records", "products")
-        self._charges = scratch_table(visit_charges(appointments, records, products))
-        self._last_record = checkpoint(records.agg(F.max("record_id").alias("record_id")))
+        self._charges = scratch_table(visit_charges(appointments, records, products).orderBy("appt_id"))
+        # From here on ids are consecutive, so the count of generated bills tells the last one.
+        last_id = spark.range(1).select(last_bill_id(records, self.output)).first()[0]
+        self._id_offset = last_id - self.output.added_rows("generated_bills")
 
     def apply(self, commit: Commit, batch: DataFrame, time: datetime) -> None:
         requests = self.new_requests(batch, "generate_bill", "billing_outcomes")
-        after = last_bill_id(self._last_record, self.output)
-        bill_visits(requests, narrowed(self._charges, requests, "appt_id"), after).write_logs(commit, time)
+        after = F.lit(self._id_offset + self.output.added_rows("generated_bills"))
+        bill_visits(requests, fetched(self._charges, requests, "appt_id"), after).insert(commit, time)

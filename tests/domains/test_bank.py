@@ -7,11 +7,12 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.bank import jobs, ledger
+from tallyhouse.bank import jobs, ledger, transfers
+from tallyhouse.operators import slices as slicing
 from tallyhouse.plans import jobs as plans
 from tallyhouse.sources.output import OutputFolder
 from tests.support.data import assert_same_rows, calls, table, tuples
-from tests.support.one_by_one import Bank
+from tests.support.one_by_one import Bank, trace_funds
 
 TRANSFER = "from_account to_account amount"
 LARGEST = Decimal("9999999999.99")
@@ -44,7 +45,7 @@ def test_a_small_bank_from_start_to_end(spark, extracts, tmp_path):
     assert_same_rows(output["savers_with_loans"].select("cust_id"), [(1,), (2,)])
     flows = [("A1", "2025-06", 3, 50000, 15000, 35000), ("A2", "2025-06", 2, 47000, 0, 47000)]
     assert_same_rows(output["monthly_cash_flow"], flows)
-    audit = output["transfer_audit"].select("audit_id", "old_balance", "new_balance")
+    audit = output["balance_audit"].select("audit_id", "old_balance", "new_balance")
     assert_same_rows(audit, [(1, 85000, 80000), (2, 42000, 47000)])
     counts = spark.sql("SELECT total_transactions FROM vw_account_dashboard ORDER BY account_no")
     assert tuples(counts) == [(3,), (2,), (0,), (0,), (0,)]
@@ -109,6 +110,55 @@ def test_a_hot_account_settles_in_few_passes(spark, extracts, tiny_slices, caplo
     assert 1 <= sum("replaying" in message for message in caplog.messages) <= 3
 
 
+def slice_replays(messages: list[str]) -> int:
+    """How many slices the log says were replayed, in all passes and walks."""
+    return sum(
+        int(message.split()[1]) for message in messages if message.startswith(("trying", "replaying", "walking"))
+    )
+
+
+@pytest.mark.parametrize("slices", [16, 128])
+def test_an_account_at_its_limit_costs_linear_work(spark, extracts, tiny_slices, caplog, monkeypatch, slices):
+    monkeypatch.setattr(slicing, "SLICES_PER_PARTITION", slices // 8)
+    draw = random.Random(7)
+    accounts = table("account_no balance", ("clearing", 50 - LARGEST), ("B", 0))
+    amounts = (Decimal(draw.randrange(-9000, 10_000)).scaleb(-2) for _ in range(4000))
+    requests = calls("transfer", TRANSFER, *(("clearing", "B", amount) for amount in amounts))
+    with caplog.at_level("INFO", "tallyhouse.operators.replay"):
+        outcomes = jobs.transfer_funds(spark, extracts(accounts=accounts, requests=requests))
+    assert_same_rows(outcomes, Bank.after(accounts, requests).outcomes)
+    assert slices / 2 < slice_replays(caplog.messages) <= 5 * slices and len(caplog.messages) <= 6
+
+
+def test_a_busy_account_that_stays_in_range_is_never_replayed(spark, extracts, monkeypatch):
+    monkeypatch.delattr(transfers, "replay_slices")
+    accounts = table("account_no", *"AB", balance=0)
+    requests = calls("transfer", TRANSFER, *[("A", "B", 10**9), ("B", "A", 10**9)] * 50)
+    outcomes = jobs.transfer_funds(spark, extracts(accounts=accounts, requests=requests))
+    assert_same_rows(outcomes, Bank.after(accounts, requests).outcomes)
+
+
+def test_each_failure_may_cause_the_next(spark, extracts):
+    accounts = table("account_no", *"ABCDEFG", balance=-LARGEST)
+    requests = calls("transfer", TRANSFER, *((sender, receiver, 1) for sender, receiver in zip("ABCDEF", "BCDEFG")))
+    assert tuples(
+        jobs.transfer_funds(spark, extracts(accounts=accounts, requests=requests)), "message"
+    ) == [(FAILED,)] * 6
+
+
+@pytest.mark.parametrize("slices", [16, 128])
+def test_a_chain_through_all_slices_costs_linear_work(spark, extracts, tiny_slices, caplog, monkeypatch, slices):
+    monkeypatch.setattr(slicing, "SLICES_PER_PARTITION", slices // 8)
+    draw = random.Random(8)
+    accounts = table("account_no status", *((f"A{n}", "active" if n else "frozen") for n in range(1100)))
+    steps = ((f"A{max(n // 4 - draw.randrange(9), 0)}", f"A{n // 4 + draw.randrange(3)}", 1) for n in range(4000))
+    requests = calls("transfer", TRANSFER, *steps)
+    expected = trace_funds(accounts, requests)
+    with caplog.at_level("INFO", "tallyhouse.operators.replay"):
+        assert_same_rows(jobs.trace_funds(spark, extracts(accounts=accounts, requests=requests)), expected)
+    assert len(expected) > 900 and slices / 2 < slice_replays(caplog.messages) <= 3 * slices
+
+
 def test_funds_are_traced_along_a_long_chain_but_only_forward_in_time(spark, extracts):
     names = [f"A{n}" for n in range(500)]
     chain = [(sender, receiver, 1) for sender, receiver in zip(names, names[1:])]

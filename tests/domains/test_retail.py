@@ -44,7 +44,7 @@ def test_a_small_shop_from_start_to_end(spark, extracts, tmp_path):
     assert_same_rows(output["top_customers"].drop("full_name"), [(3, 39896, 1), (2, 25798, 2), (1, 20397, 3)])
     assert_same_rows(output["above_average_spenders"].select("customer_id"), [(1,), (2,), (3,)])
     assert output["never_ordered"].isEmpty()
-    assert tuples(output["order_stock_audit"], "old_stock new_stock action_type") == [(50, 48, "STOCK_REDUCED")]
+    assert tuples(output["stock_audit"], "old_stock new_stock action_type") == [(50, 48, "STOCK_REDUCED")]
     assert tuples(spark.sql("SELECT count(*), max(item_id) FROM vw_order_details")) == [(9, 9)]
 
 
@@ -66,7 +66,7 @@ def test_every_branch_of_an_order(spark, extracts, tmp_path):
     expected = [(seq, *outcome) for seq, (_, outcome) in enumerate(cases, 1)]
     assert_same_rows(jobs.place_orders(spark, folder, tmp_path / "out"), expected)
     output = OutputFolder(spark, tmp_path / "out")
-    audit = output["order_stock_audit"].select("audit_id", "action_type")
+    audit = output["stock_audit"].select("audit_id", "action_type")
     assert_same_rows(audit, [(1, "STOCK_REDUCED"), (2, "STOCK_ADDED")])
     assert_same_rows(output["order_items"].drop("review"), [(1, 1, 1, 5, 2), (2, 2, 1, 0, 2), (3, 3, 1, -1, 2)])
     assert tuples(output["products"], "stock_qty") == [(1,)]

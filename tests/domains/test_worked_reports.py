@@ -26,7 +26,9 @@ def test_arrears_count_unpaid_instalments_before_the_day(spark, extracts):
     )
     folder = extracts(
         loans=table("loan_id status", (1, "active"), (2, "closed"), cust_id=7, emi_payments=instalments),
-        accounts=table("account_no balance status", ("A", 50, "active"), ("B", -20, "active"), ("C", 9, "frozen"), cust_id=7),
+        accounts=table(
+            "account_no balance status", ("A", 50, "active"), ("B", -20, "active"), ("C", 9, "frozen"), cust_id=7
+        ),
     )
     assert tuples(bank.loan_arrears(spark, folder)) == [(1, 7, 2, 100, 30, 30)]
 
@@ -39,13 +41,29 @@ def test_vintages_see_late_instalments_that_are_still_unpaid(spark, extracts):
         (date(2025, 7, 1), None, "due"),
     )
     loans = [(1, "active", [late, unpaid]), (2, "defaulted", [unpaid]), (3, "active", [coming]), (4, "closed", None)]
-    folder = extracts(loans=table("loan_id status emi_payments", *loans, loan_type="Home", principal=10, disbursed_on=date(2024, 2, 9)))
+    folder = extracts(
+        loans=table(
+            "loan_id status emi_payments", *loans, loan_type="Home", principal=10, disbursed_on=date(2024, 2, 9)
+        )
+    )
     assert tuples(bank.loan_vintages(spark, folder)) == [("home", date(2024, 1, 1), 4, 1, 2, 2, 1, 40, 10, 25)]
 
 
 def test_two_snapshots_differ_by_inserts_updates_and_deletes(spark, extracts):
-    old = [("same", None, "active"), ("paid", 1, "active"), ("cleared", 2, "active"), ("case", 3, "active"), ("gone", 4, None)]
-    new = [("same", None, "active"), ("paid", 5, "active"), ("cleared", None, "active"), ("case", 3, "Active"), ("new", 6, None)]
+    old = [
+        ("same", None, "active"),
+        ("paid", 1, "active"),
+        ("cleared", 2, "active"),
+        ("case", 3, "active"),
+        ("gone", 4, None),
+    ]
+    new = [
+        ("same", None, "active"),
+        ("paid", 5, "active"),
+        ("cleared", None, "active"),
+        ("case", 3, "Active"),
+        ("new", 6, None),
+    ]
     folders = (extracts(accounts=table("account_no balance status", *rows)) for rows in (old, new))
     expected = [
         ("paid", "update", 1, "active", 5, "active"),
@@ -59,7 +77,13 @@ def test_two_snapshots_differ_by_inserts_updates_and_deletes(spark, extracts):
 
 def test_orders_are_held_against_their_lines_and_completed_payments(spark, extracts):
     paid, failed, half = table("amount status", (20, "completed"), (20, "failed"), (10, "Completed"))
-    orders = [(1, 20, None, [paid, failed]), (2, 20, None, [half]), (3, 21, "shipped", [failed]), (4, 9, "cancelled", None), (5, None, None, None)]
+    orders = [
+        (1, 20, None, [paid, failed]),
+        (2, 20, None, [half]),
+        (3, 21, "shipped", [failed]),
+        (4, 9, "cancelled", None),
+        (5, None, None, None),
+    ]
     folder = extracts(
         sales_orders=table("order_id total_amount status payments", *orders),
         order_items=table("item_id order_id", (1, 1), (2, 2), (3, 3), quantity=4, unit_price=5),
@@ -69,7 +93,14 @@ def test_orders_are_held_against_their_lines_and_completed_payments(spark, extra
 
 
 def test_pending_attempts_count_neither_for_nor_against_a_method(spark, extracts):
-    attempts = table("pay_method status amount", ("UPI", "completed", 5), ("upi ", "failed", 9), ("upi", "refunded", 9), ("upi", "pending", 9), ("cod", "pending", 9))
+    attempts = table(
+        "pay_method status amount",
+        ("UPI", "completed", 5),
+        ("upi ", "failed", 9),
+        ("upi", "refunded", 9),
+        ("upi", "pending", 9),
+        ("cod", "pending", 9),
+    )
     folder = extracts(sales_orders=table("order_id order_date payments", (1, MAY, attempts), (2, JUNE, None)))
     expected = [("2025-05", "upi", 4, 1, 1, 1, 5, Decimal("33.33")), ("2025-05", "cod", 1, 0, 0, 0, 0, None)]
     assert_same_rows(retail.payment_methods(spark, folder), expected)
@@ -77,15 +108,32 @@ def test_pending_attempts_count_neither_for_nor_against_a_method(spark, extracts
 
 def test_purchases_are_held_against_their_lines_and_dates(spark, extracts):
     exact, short, excess = table("received_qty", (4,), (1,), (6,), quantity=4, unit_cost=5)
-    orders = [(1, "received", 20, [exact]), (2, "received", 40, [short, excess]), (3, "sent", 20, [short]), (4, "sent", 21, [exact]), (5, "draft", 1, [short])]
-    folder = extracts(purchase_orders=table("po_id status total_value po_items", *orders, expected_date=date(2025, 6, 21)))
-    found = inventory.purchase_reconciliation(spark, folder).select("po_id", "line_value", "units_missing", "units_excess", "days_overdue")
+    orders = [
+        (1, "received", 20, [exact]),
+        (2, "received", 40, [short, excess]),
+        (3, "sent", 20, [short]),
+        (4, "sent", 21, [exact]),
+        (5, "draft", 1, [short]),
+    ]
+    folder = extracts(
+        purchase_orders=table("po_id status total_value po_items", *orders, expected_date=date(2025, 6, 21))
+    )
+    found = inventory.purchase_reconciliation(spark, folder).select(
+        "po_id", "line_value", "units_missing", "units_excess", "days_overdue"
+    )
     assert_same_rows(found, [(2, 40, 3, 2, 0), (3, 20, 3, 0, 10), (4, 20, 0, 0, 0)])
 
 
 def test_a_category_or_doctor_with_two_descriptions_is_a_conflict(spark, extracts):
     folder = extracts(
-        products=table("product_id category_id category", (1, 1, "Books"), (2, 1, "Books"), (3, 1, None), (4, 2, "Toys"), (5, None, "x")),
+        products=table(
+            "product_id category_id category",
+            (1, 1, "Books"),
+            (2, 1, "Books"),
+            (3, 1, None),
+            (4, 2, "Toys"),
+            (5, None, "x"),
+        ),
         appointments=table("appt_id department", (1, "Eyes"), (2, "eyes"), doctor_id=4),
     )
     assert_same_rows(quality.lookup_conflicts(spark, folder), [("categories", "1", 2, 3), ("doctors", "4", 2, 2)])
@@ -109,7 +157,9 @@ def test_open_bills_age_by_whole_days(spark, extracts):
 
 def test_a_visit_with_many_records_counts_once_in_the_workload(spark, extracts):
     visits = [(1, 7, "completed"), (2, 7, "completed"), (3, 8, "cancelled")]
-    records = [(1, "bill", None, 10), (2, "bill", None, 5), (3, "diagnosis", "severe", None), (4, "diagnosis", "mild", None)]
+    records = [
+        (1, "bill", None, 10), (2, "bill", None, 5), (3, "diagnosis", "severe", None), (4, "diagnosis", "mild", None)
+    ]
     folder = extracts(
         appointments=table("appt_id patient_id status", *visits, doctor_id=4, appt_date=MAY),
         care_records=table("record_id kind severity total_amount", *records, appt_id=1),
@@ -118,7 +168,14 @@ def test_a_visit_with_many_records_counts_once_in_the_workload(spark, extracts):
 
 
 def test_the_later_bill_is_the_repeat_whatever_its_id(spark, extracts):
-    bills = [(1, 1, 7, 6, JUNE), (2, 1, 7, 6, MAY), (3, 2, 8, None, MAY), (4, None, 7, 6, MAY), (5, 9, 7, 6, MAY), (0, 1, 7, 6, None)]
+    bills = [
+        (1, 1, 7, 6, JUNE),
+        (2, 1, 7, 6, MAY),
+        (3, 2, 8, None, MAY),
+        (4, None, 7, 6, MAY),
+        (5, 9, 7, 6, MAY),
+        (0, 1, 7, 6, None),
+    ]
     parts = {"consultation_fee": 1, "medicine_cost": 2, "lab_cost": 3}
     folder = extracts(
         appointments=table("appt_id status", (1, "completed"), (2, "cancelled"), patient_id=7),
@@ -138,7 +195,9 @@ def test_the_later_bill_is_the_repeat_whatever_its_id(spark, extracts):
 
 def test_returns_are_counted_only_once_thirty_days_are_over(spark, extracts):
     visits = [(1, 7, datetime(2025, 5, 11)), (2, 7, JUNE), (3, 8, MAY), (4, 8, JUNE), (5, 9, datetime(2025, 5, 31))]
-    folder = extracts(appointments=table("appt_id patient_id appt_date", *visits, status="completed", department="Eyes"))
+    folder = extracts(
+        appointments=table("appt_id patient_id appt_date", *visits, status="completed", department="Eyes")
+    )
     expected = [("Eyes", "2025-05", 3, 3, 1, Decimal("33.33")), ("Eyes", "2025-06", 2, 0, 0, None)]
     assert_same_rows(hospital.return_visits(spark, folder), expected)
 
@@ -147,7 +206,9 @@ def test_replenishment_is_net_of_what_is_on_order(spark, extracts):
     lines = table("sku quantity received_qty", ("A", 12, 4), ("A", 5, 9), ("a", 50, 0))
     orders = [(1, 5, "sent", JUNE), (2, 6, "received", MAY), (3, 7, "received", None), (4, 8, "draft", JUNE)]
     folder = extracts(
-        products=table("product_id sku stock_qty", (1, "A", 10), (2, "A", 11), (3, "B", 0), reorder_level=10, cost_price=2),
+        products=table(
+            "product_id sku stock_qty", (1, "A", 10), (2, "A", 11), (3, "B", 0), reorder_level=10, cost_price=2
+        ),
         purchase_orders=table("po_id supplier_id status order_date", *orders, po_items=lines),
     )
     assert_same_rows(inventory.replenishment_plan(spark, folder), [(1, 8, 22, 44, 6), (3, 0, 30, 60, None)])
@@ -165,8 +226,15 @@ def test_cover_follows_the_last_ninety_days(spark, extracts):
 
 
 def test_a_lost_change_leaves_a_gap_in_the_feed(spark, extracts):
-    changes = [(seq, {"balance": old}, {"balance": new}) for seq, old, new in [(1, 9, 10), (2, 10, None), (3, None, 30), (5, 40, 50)]]
-    folder = extracts(row_changes=table("seq old_row new_row", *changes, *changes, table_name="Accounts ", op="update", account_no="A"))
+    changes = [
+        (seq, {"balance": old}, {"balance": new})
+        for seq, old, new in [(1, 9, 10), (2, 10, None), (3, None, 30), (5, 40, 50)]
+    ]
+    folder = extracts(
+        row_changes=table(
+            "seq old_row new_row", *changes, *changes, table_name="Accounts ", op="update", account_no="A"
+        )
+    )
     assert tuples(quality.change_feed_gaps(spark, folder)) == [(5, "accounts", "A", 3, 30, 40)]
 
 
@@ -188,7 +256,10 @@ def test_clustered_children_are_counted_by_their_lookup_columns(spark, extracts)
         care_records=table("record_id kind patient_id appt_id", *records),
         purchase_orders=table("po_id po_items", (1, table("sku", "A", "B"))),
     )
-    assert_same_rows(plans.write_clustered_children(spark, folder), [("bills", 3, 1, 2), ("prescriptions", 1, 1, 1), ("po_items", 2, 2, 1)])
+    assert_same_rows(
+        plans.write_clustered_children(spark, folder),
+        [("bills", 3, 1, 2), ("prescriptions", 1, 1, 1), ("po_items", 2, 2, 1)],
+    )
 
 
 @pytest.mark.parametrize(

@@ -69,11 +69,12 @@ class Generator:
             "products": [self.product(key) for key in self.products],
             "sales_orders": [self.order(key) for key in self.orders],
             "order_items": [self.item(key) for key in self.random.sample(range(1000), 320)],
-            "purchase_orders": [self.purchase(key) for key in range(50)],
+            "purchase_orders": (purchases := [self.purchase(key) for key in range(50)]),
             "appointments": [self.appointment(key) for key in self.visits],
             "care_records": [self.record(key) for key in range(260)],
             "requests": self.feed([self.request(seq) for seq in self.sequence(1100)]),
             "row_changes": self.feed([self.change(seq) for seq in self.sequence(500)]),
+            "goods_receipts": self.feed([self.receipt(seq, purchases) for seq in self.sequence(200)]),
         }
 
     def maybe(self, value: object, nulls: float = 0.08) -> object:
@@ -249,6 +250,14 @@ class Generator:
             "po_items": self.entries(line),
         }
 
+    def receipt(self, seq: int, purchases: list[dict]) -> dict:
+        """A delivery that is mostly for a line of a sent order."""
+        sent = [order for order in purchases if "sent" in (order["status"] or "").lower()]
+        order = self.random.choice(sent * 20 + purchases)
+        ordered = [line["sku"] for line in order["po_items"] or [] if line]
+        sku = self.pick(*ordered * 5, "sku-1", "unheard of")
+        return {"seq": seq, "po_id": self.maybe(order["po_id"], 0.03), "sku": sku, "quantity": self.quantity()}
+
     def appointment(self, key: int) -> dict:
         return {
             "appt_id": key,

@@ -52,6 +52,57 @@ class Bank:
         return [seq for seq, changed, _, _ in self.audit if changed == account]
 
 
+class Warehouse:
+    """Stock and purchase orders, changed by one receipt or one fulfilment request at a time."""
+
+    def __init__(self, products: list[dict], purchase_orders: list[dict]):
+        self.stock = {product["product_id"]: product["stock_qty"] for product in products}
+        self.levels = {product["product_id"]: product["reorder_level"] for product in products}
+        self.by_sku = {p["sku"]: p["product_id"] for p in sorted(products, key=lambda p: -p["product_id"])}
+        self.statuses = {order["po_id"]: order["status"] for order in purchase_orders}
+        self.outstanding = {order["po_id"]: outstanding_on(order) for order in purchase_orders}
+        self.movements, self.alerts = [], []
+
+    def receive(self, receipt: dict) -> tuple:
+        seq, order, sku, quantity = (receipt[name] for name in ("seq", "po_id", "sku", "quantity"))
+        try:
+            require("invalid", (quantity or 0) >= 1)
+            require("not_open", code(self.statuses.get(order)) == "sent")
+            require("not_ordered", sku in self.outstanding[order])
+            require("unknown_product", sku in self.by_sku)
+        except Refused as refusal:
+            return seq, str(refusal), None, None, None, None
+        product = self.by_sku[sku]
+        if self.stock[product] is not None:
+            self.stock[product] += quantity
+        self.outstanding[order][sku] -= quantity
+        if max(self.outstanding[order].values()) <= 0:
+            self.statuses[order] = "received"
+        self.movements.append((seq, product, "purchase", quantity, order, f"PO #{order}", self.stock[product]))
+        return seq, "booked", product, self.stock[product], self.outstanding[order][sku], code(self.statuses[order])
+
+    def fulfil(self, request: dict, items: list[dict]) -> None:
+        seq, order = request["seq"], request["order_id"]
+        for item in sorted(
+            (i for i in items if order is not None and i["order_id"] == order), key=lambda i: i["item_id"]
+        ):
+            product, quantity = item["product_id"], item["quantity"]
+            before, level = self.stock.get(product), self.levels.get(product)
+            if None not in (before, quantity) and before >= quantity:
+                self.stock[product] = after = before - quantity
+                self.movements.append((seq, product, "sale", quantity, order, f"SO #{order}", after))
+                if level is not None and after <= level < before:
+                    self.alerts.append((seq, product, after, 3 * level))
+
+
+def outstanding_on(purchase_order: dict) -> dict[str, int]:
+    outstanding = defaultdict(int)
+    for line in purchase_order["po_items"] or []:
+        if line and line["sku"] is not None:
+            outstanding[line["sku"]] += (line["quantity"] or 0) - (line["received_qty"] or 0)
+    return dict(outstanding)
+
+
 def groups_of(links: Iterable[tuple[Hashable, Hashable]]) -> dict[Hashable, set]:
     groups: dict[Hashable, set] = {}
     for a, b in links:

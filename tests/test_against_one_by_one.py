@@ -1,5 +1,6 @@
 """The jobs that SQL cannot state return what working through the rows one by one gives."""
 
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -9,12 +10,13 @@ from tallyhouse.hospital import jobs as hospital
 from tallyhouse.inventory import jobs as inventory
 from tallyhouse.plans import jobs as plans
 from tallyhouse.quality import jobs as quality
+from tallyhouse.quality.duplicates import IDENTIFIERS, REFERENCES
 from tallyhouse.retail import jobs as retail
 from tallyhouse.sources.output import OutputFolder
 from tallyhouse.streaming import jobs as streaming
 from tests.support import one_by_one
 from tests.support.data import assert_same_rows, read_rows, tuples
-from tests.support.one_by_one import Bank, code, in_order
+from tests.support.one_by_one import Bank, Warehouse, code, in_order
 
 MODELLED_JOBS = [
     (bank.trace_funds, one_by_one.trace_funds, "accounts requests"),
@@ -41,7 +43,7 @@ def test_transfers_give_the_same_outcomes_balances_and_audit(spark, dataset, tmp
     assert_same_rows(bank.transfer_funds(spark, dataset, tmp_path / "out"), expected.outcomes)
     output = OutputFolder(spark, tmp_path / "out")
     assert dict(tuples(output["accounts"], "account_no balance")) == expected.balances
-    audit = output["transfer_audit"].select("audit_id", "seq", "account_no", "old_balance", "new_balance")
+    audit = output["balance_audit"].select("audit_id", "seq", "account_no", "old_balance", "new_balance")
     assert_same_rows(audit, [(number, *entry) for number, entry in enumerate(expected.audit, 1)])
 
 
@@ -93,3 +95,56 @@ def test_duplicate_people_are_those_that_comparing_everyone_finds(spark, dataset
     groups = one_by_one.groups_of((a, b) for a, b in combinations(marks, 2) if marks[a] & marks[b])
     expected = [(person, min(group), len(group)) for person, group in groups.items()]
     assert_same_rows(quality.duplicate_people(spark, dataset), expected)
+
+
+def assert_warehouse_tables(output: OutputFolder, model: Warehouse) -> None:
+    assert dict(tuples(output["products"], "product_id stock_qty")) == model.stock
+    orders = output["purchase_orders"].toArrow().to_pylist()
+    assert {order["po_id"]: order["status"] for order in orders} == model.statuses
+    assert {order["po_id"]: one_by_one.outstanding_on(order) for order in orders} == model.outstanding
+    movements = [(number, *movement) for number, movement in enumerate(model.movements, 1)]
+    assert_same_rows(output["stock_movements"].drop("item_id", "moved_at"), movements)
+
+
+def test_receipts_give_the_same_outcomes_stock_and_orders(spark, dataset, tmp_path):
+    model = Warehouse(read_rows(dataset, "products"), read_rows(dataset, "purchase_orders"))
+    outcomes = [model.receive(receipt) for receipt in in_order(read_rows(dataset, "goods_receipts"))]
+    assert_same_rows(inventory.receive_goods(spark, dataset, tmp_path / "out"), outcomes)
+    assert_warehouse_tables(OutputFolder(spark, tmp_path / "out"), model)
+
+
+def test_deliveries_and_sales_share_one_queue(spark, dataset, tmp_path):
+    model, items = Warehouse(
+        read_rows(dataset, "products"), read_rows(dataset, "purchase_orders")
+    ), read_rows(dataset, "order_items")
+    queue = in_order(read_rows(dataset, "goods_receipts")) + in_order(
+        read_rows(dataset, "requests"), kind="fulfil_order"
+    )
+    for event in sorted(queue, key=lambda event: event["seq"]):
+        if "kind" in event:
+            model.fulfil(event, items)
+        else:
+            model.receive(event)
+    assert inventory.stock_ledger(spark, dataset, tmp_path / "out").count() == len(model.movements)
+    output = OutputFolder(spark, tmp_path / "out")
+    assert_warehouse_tables(output, model)
+    assert_same_rows(output["reorder_log"].select("seq", "product_id", "stock_at_trigger", "reorder_qty"), model.alerts)
+
+
+def test_merging_people_moves_every_reference_to_the_master(spark, dataset, tmp_path):
+    masters = dict(tuples(quality.duplicate_people(spark, dataset), "person_id master_id"))
+    groups = {}
+    for person in sorted(read_rows(dataset, "people"), key=lambda person: person["person_id"]):
+        groups.setdefault(masters.get(person["person_id"], person["person_id"]), []).append(person)
+    counts = [
+        Counter(masters.get(row[column], row[column]) for row in read_rows(dataset, table))
+        for table, (column, _) in REFERENCES.items()
+    ]
+
+    def summary(master: int, registrations: int) -> tuple:
+        identifiers = (next((p[name] for p in groups[master] if p[name] is not None), None) for name in IDENTIFIERS)
+        return master, *identifiers, registrations, *(count[master] for count in counts)
+
+    merged = quality.merge_duplicate_people(spark, dataset, tmp_path / "out")
+    assert_same_rows(merged, [summary(master, len(group)) for master, group in groups.items()])
+    assert_same_rows(quality.merge_duplicate_people(spark, tmp_path / "out"), [summary(master, 1) for master in groups])

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.bank import jobs as bank
 from tallyhouse.inventory import jobs as inventory
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import fetched, lookup
 from tallyhouse.retail import jobs as retail
+from tallyhouse.retail.reports import order_details
+from tallyhouse.sources.feeds import requests_of, split_requests
+from tallyhouse.sources.output import OutputFolder
+from tallyhouse.sources.tables import Tables
 from tests.support.data import sample_dir, settings
 
 NO_BROADCASTS_AND_EARLY_SPLITS = {
@@ -40,6 +44,24 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, plan_of, how):
         assert "skew=true" in plan_of(result)
 
 
+def test_order_details_split_a_hot_product_order_and_customer(spark, plan_of):
+    def hot(seed: int) -> str:
+        return f"IF(rand({seed}) < 0.34, 0, id)"
+
+    ids, noise = spark.range(150_000, numPartitions=16), "string(xxhash64(id))"
+    people = ids.selectExpr("id AS person_id", f"{noise} AS full_name")
+    products = ids.selectExpr("id AS product_id", f"{noise} AS product_name", "1 AS category_id", "'c' AS category")
+    orders = ids.selectExpr("id AS order_id", f"{hot(1)} AS customer_id", f"{noise} AS status", "id AS order_date")
+    items = ids.selectExpr(
+        f"{noise} AS item_id", f"{hot(2)} AS order_id", f"{hot(3)} AS product_id", "1 AS quantity", "1.00 AS unit_price"
+    )
+    with settings(spark, NO_BROADCASTS_AND_EARLY_SPLITS):
+        details = order_details(people, products, orders, items)
+        result = details.agg(F.count("*"), F.max(F.hash(*details.columns)))
+        assert result.collect()[0][0] == 150_000
+        assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", plan_of(result), re.MULTILINE)) == 3
+
+
 @pytest.mark.parametrize(
     ("job", "unread"),
     [
@@ -70,3 +92,20 @@ def test_whole_table_rankings_use_no_global_window_or_cross_join(spark, plan_of,
     plan = plan_of(job(spark, sample_dir("sf0.001")))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert all(spec.startswith("_group") for spec in re.findall(r"windowspecdefinition\((.*)", plan))
+
+
+def test_a_split_queue_is_read_one_kind_at_a_time(spark, plan_of):
+    queue = split_requests(Tables(spark, sample_dir("sf0.001"))["requests"], ["transfer", "verify_kyc"])
+    assert re.search(r"PartitionFilters: .*= transfer", plan_of(requests_of(queue, "transfer")))
+
+
+@pytest.mark.parametrize("keys", [[7, 900], [7, *range(800, 1000)]], ids=["few keys", "a straggler"])
+def test_the_keys_of_a_batch_reach_every_scan_of_a_state_table(spark, plan_of, tmp_path, keys):
+    output = OutputFolder(spark, tmp_path)
+    for version, step in enumerate([1, 7, 100]):
+        with output.commit() as commit:
+            commit.upsert("state", spark.range(0, 1000, step).selectExpr("id AS k", f"{version} AS v"), ["k"])
+    found = fetched(output["state"], spark.createDataFrame([(key,) for key in keys], "k long"), "k")
+    pushed = re.findall(r"PushedFilters: (.*)", plan_of(found))
+    assert len(pushed) == plan_of(found).count("ReadSchema") >= 3 and all("EqualTo(k,7)" in line for line in pushed)
+    assert dict(found.collect()) == {key: 2 if key % 100 == 0 else int(key % 7 == 0) for key in keys}

@@ -40,6 +40,7 @@ def row_counts(spark, folder: Path) -> dict[str, int]:
         hospital.generate_bills,
         hospital.load_patients,
         inventory.merge_product_changes,
+        inventory.receive_goods,
     ],
 )
 def test_a_stopped_run_publishes_nothing_and_reruns_apply_once(spark, awkward, tmp_path, monkeypatch, job):

@@ -3,6 +3,7 @@
 import os
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.output import OutputFolder
 from tallyhouse.sources.schemas import key_of
+from tallyhouse.sources.scratch import shared_folder
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.consumer import Consumer, Pace
 from tests.support.awkward import awkward_tables
@@ -84,7 +86,7 @@ def test_a_crash_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, committ
     assert balances == ({"A": 85, "B": 15} if committed else {"A": 90, "B": 10})
 
     assert_same_rows(feed.run(spark, jobs.transfer_funds), [("A", 85, 2, 2), ("B", 15, 2, 2)])
-    audit = OutputFolder(spark, feed.output_dir)["transfer_audit"]
+    audit = OutputFolder(spark, feed.output_dir)["balance_audit"]
     assert_same_rows(audit.select("audit_id", "new_balance"), [(1, 90), (2, 10), (3, 85), (4, 15)])
 
 
@@ -130,3 +132,12 @@ def test_micro_batches_can_split_skewed_joins(spark, extracts):
 
     Probe(spark, extracts(), None).follow(Pace())
     assert adaptive == ["true"]
+
+
+def test_micro_batches_leave_no_scratch_tables_behind(spark, tmp_path):
+    feed = Feed(tmp_path, "requests", accounts=table("account_no balance", ("A", 100), ("B", 0)))
+    feed.deliver(*(calls("transfer", "from_account to_account amount", ("A", "B", 1), first_seq=seq) for seq in (1, 2)))
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("**/table-*"))
+    feed.run(spark, jobs.transfer_funds)
+    assert set(shared.glob("**/table-*")) == before
