@@ -112,7 +112,12 @@ class _Generations:
 
 
 def _merge(
-    source: pa.NativeFile, target: pa.NativeFile, size: int, entry_type: np.dtype, changes: _Changes, symbols: np.ndarray
+    source: pa.NativeFile,
+    target: pa.NativeFile,
+    size: int,
+    entry_type: np.dtype,
+    changes: _Changes,
+    symbols: np.ndarray,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Copy the file while applying the changes. Yields each written block, and which of its entries are new."""
     for begin in range(0, size, BLOCK_ENTRIES):

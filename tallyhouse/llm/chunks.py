@@ -66,7 +66,9 @@ class ChunkEncoder:
         if len(unknown):
             places[unknown] = len(self._chunks) + np.arange(len(unknown))
             new = distinct.take(unknown)
-            groups = (new[at : at + CHUNKS_AT_ONCE].cast(pa.large_string()) for at in range(0, len(new), CHUNKS_AT_ONCE))
+            groups = (
+                new[at : at + CHUNKS_AT_ONCE].cast(pa.large_string()) for at in range(0, len(new), CHUNKS_AT_ONCE)
+            )
             self._ids = pa.concat_arrays([self._ids, *(self._encode_chunks(group.to_pylist()) for group in groups)])
             self._chunks = pa.concat_arrays([self._chunks, new])
         return self._ids.take(places)

@@ -57,7 +57,9 @@ def mark_overlap(
         return documents.withColumn("overlap", _overlap(documents, blocks[0], window_words, min_containment))
     digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
     parts = [
-        scratch_table(documents.select(digest, _overlap(documents, block, window_words, min_containment).alias("part")).distinct())
+        scratch_table(
+            documents.select(digest, _overlap(documents, block, window_words, min_containment).alias("part")).distinct()
+        )
         for block in blocks
     ]
     overlap = F.struct(
@@ -216,7 +218,9 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     if total <= block_bytes:
         return [items]
     reached = scan(items, [], ["item_id", "text"], reached=running_total(size))
-    numbered = scratch_table(reached.select("item_id", "text", F.floor((F.col("reached") - size) / block_bytes).alias("block")))
+    numbered = scratch_table(
+        reached.select("item_id", "text", F.floor((F.col("reached") - size) / block_bytes).alias("block"))
+    )
     return [numbered.where(F.col("block") == block).drop("block") for block in range(math.ceil(total / block_bytes))]
 
 

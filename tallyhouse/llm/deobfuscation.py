@@ -116,7 +116,9 @@ def build_lattice(points: np.ndarray, offsets: np.ndarray) -> Lattice:
     is_telling = (np.repeat(runs, runs) > 2) | separates & single_before & single_after
     repeats = ~opens_run & (is_letter | is_stray)
     places = np.flatnonzero(in_word & (repeats | separates))
-    readings.append(np.broadcast_arrays(places, DROPPED, WORD_END, np.where(is_telling[places], DROP_FROM_RUN, DROP_ALONE)))
+    readings.append(
+        np.broadcast_arrays(places, DROPPED, WORD_END, np.where(is_telling[places], DROP_FROM_RUN, DROP_ALONE))
+    )
 
     place, written, symbols, costs = map(np.concatenate, zip(*readings))
     by_place = np.argsort(place, kind="stable")

@@ -17,7 +17,9 @@ def code_lengths(counts: np.ndarray, limit: int) -> np.ndarray:
     """
     used = np.flatnonzero(counts)
     if not 1 <= limit <= LONGEST_CODE or len(used) > 1 << limit:
-        raise ValueError(f"{len(used)} ids need a limit from {max(len(used) - 1, 1).bit_length()} to {LONGEST_CODE} bits")
+        raise ValueError(
+            f"{len(used)} ids need a limit from {max(len(used) - 1, 1).bit_length()} to {LONGEST_CODE} bits"
+        )
     rarest_first = used[np.argsort(counts[used], kind="stable")]
     level, is_symbol = np.zeros(0, np.int64), []
     for _ in range(limit):

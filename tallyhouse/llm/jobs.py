@@ -128,6 +128,8 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's chance of being good text, and whether its label was held out from training."""
     held_out = in_fold(*QUALITY_HOLDOUT)
     described = scratch_table(quality.with_levels(read_table(spark, input_dir, "documents")).select("doc_id", "levels"))
-    model = quality.train_quality(described, read_table(spark, input_dir, "labels").where(~held_out).where("quality = 1"))
+    model = quality.train_quality(
+        described, read_table(spark, input_dir, "labels").where(~held_out).where("quality = 1")
+    )
     scored = described.select("doc_id", held_out.alias("held_out"), quality.quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))

@@ -104,7 +104,9 @@ def find_licenses(documents: DataFrame, templates: DataFrame, banding: Banding =
     else:
         places = windows.drop("words").join(index, "key").drop("key").distinct()
         retrieved = places.join(_words(documents), "doc_id")
-    around = F.expr(f"slice(words, greatest(start - length, 0) + 1, least(start, length) + {2 * banding.stride} + length)")
+    around = F.expr(
+        f"slice(words, greatest(start - length, 0) + 1, least(start, length) + {2 * banding.stride} + length)"
+    )
     candidates = retrieved.select("doc_id", "template", around.alias("words")).distinct()
     found = F.size(F.array_intersect("shingles", _shingles(banding)))
     return (
@@ -139,7 +141,9 @@ def _prepare(templates: DataFrame, banding: Banding) -> DataFrame:
 
 def _template_keys(prepared: DataFrame, banding: Banding, bands: int) -> DataFrame:
     pieces = prepared.withColumn("start", F.expr(f"explode(sequence(0, size(shingles) - 1, {banding.stride}))"))
-    hashes = [f"xxhash64(split(shingles[least(start + {at}, size(shingles) - 1)], ' '))" for at in range(banding.stride)]
+    hashes = [
+        f"xxhash64(split(shingles[least(start + {at}, size(shingles) - 1)], ' '))" for at in range(banding.stride)
+    ]
     return _band_keys(pieces, ["template", "length"], hashes, banding, bands)
 
 

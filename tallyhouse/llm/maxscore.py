@@ -132,7 +132,9 @@ class Segment:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.selectExpr(
-        "CAST(vec_id AS long) AS vec_id", "CAST(terms AS array<long>) AS terms", "CAST(weights AS array<long>) AS weights"
+        "CAST(vec_id AS long) AS vec_id",
+        "CAST(terms AS array<long>) AS terms",
+        "CAST(weights AS array<long>) AS weights",
     )
     whole = "vec_id IS NOT NULL AND size(terms) = size(weights) AND forall(concat(terms, weights), x -> x IS NOT NULL)"
     # Generating the row keeps the filter from computing the caller's arrays again.

@@ -71,7 +71,9 @@ def train_quality(described: DataFrame, trusted: DataFrame, prior: float | None
     if not positives.any():
         return QualityModel(0.5, (0.0,) * features.shape[1])
     prior = estimate_prior(features, positives, unlabelled) if prior is None else prior
-    return QualityModel(prior, tuple(minimise_risk(features, positives.sum(axis=0), unlabelled.sum(axis=0), prior).tolist()))
+    return QualityModel(
+        prior, tuple(minimise_risk(features, positives.sum(axis=0), unlabelled.sum(axis=0), prior).tolist())
+    )
 
 
 def quality_score(model: QualityModel) -> Column:

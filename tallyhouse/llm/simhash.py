@@ -42,7 +42,9 @@ def near_duplicate_groups(
     prints = scratch_table(fingerprints(documents, shingle_words))
     distinct, count = counted_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     groups = connected_components(spanning_links(distinct, count, max_distance, bucket_rows))
-    labelled = distinct.join(groups, "node", "left").selectExpr("fingerprint", "coalesce(component, node) AS component_id")
+    labelled = distinct.join(groups, "node", "left").selectExpr(
+        "fingerprint", "coalesce(component, node) AS component_id"
+    )
     return lookup(prints, labelled, "fingerprint")
 
 
@@ -107,7 +109,9 @@ def spanning_links(distinct: DataFrame, count: int, max_distance: int, bucket_ro
     links = []
     while True:
         members = crowded.selectExpr(
-            "node", "fingerprint", "explode(transform(masks, mask -> xxhash64(bucket, mask, fingerprint & mask))) AS bucket"
+            "node",
+            "fingerprint",
+            "explode(transform(masks, mask -> xxhash64(bucket, mask, fingerprint & mask))) AS bucket",
         )
         sizes = members.groupBy("bucket").agg(
             F.count("*").alias("size"), F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")

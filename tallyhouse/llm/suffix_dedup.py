@@ -93,7 +93,9 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
     A character that a span covers in part goes as a whole, so texts stay valid UTF-8. A document of which
     nothing is left is dropped. Documents without repeats, null and empty ones included, stay as they are.
     """
-    marked = mark_repeats(documents.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")), length)
+    marked = mark_repeats(
+        documents.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")), length
+    )
     pieces = F.transform(_kept_pieces(F.col("spans")), _whole_characters)
     cut = marked.select("row", "text", F.explode(F.array(F.when(F.size("spans") > 0, _joined(pieces)))).alias("kept"))
     row = F.col("row").withField("text", F.coalesce("kept", "text"))
@@ -164,7 +166,9 @@ def _join_neighbours(documents: pa.RecordBatch) -> pa.RecordBatch:
     start, stop, bucket = (field.to_numpy() for field in documents["runs"].flatten().flatten())
     opens = changes(doc_id) | changes(bucket) | (start != np.roll(stop, 1))
     closes = np.roll(opens, -1)
-    return pa.record_batch({"doc_id": doc_id[opens], "start": start[opens], "stop": stop[closes], "bucket": bucket[opens]})
+    return pa.record_batch(
+        {"doc_id": doc_id[opens], "start": start[opens], "stop": stop[closes], "bucket": bucket[opens]}
+    )
 
 
 def _cut_passages(texts: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
@@ -264,4 +268,7 @@ def _firsts_in(collection: pa.RecordBatch, length: int, work_dir: str) -> pa.Rec
     opens = changes(read) | changes(is_first)
     start = ranges(reads["start"].to_numpy(), windows)[opens].astype(np.int32)
     stop = start + run_lengths(opens).astype(np.int32)
-    return pa.record_batch({"doc_id": reads["doc_id"].take(read[opens]), "start": start, "stop": stop}).filter(is_first[opens])
+    return (
+        pa.record_batch({"doc_id": reads["doc_id"].take(read[opens]), "start": start, "stop": stop})
+        .filter(is_first[opens])
+    )

@@ -98,7 +98,10 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def _map_portions(
-    column: Column, function: Callable[[pa.Array], pa.Array], returns: str, cut: Callable[[pa.Array], Iterable[pa.Array]]
+    column: Column,
+    function: Callable[[pa.Array], pa.Array],
+    returns: str,
+    cut: Callable[[pa.Array], Iterable[pa.Array]],
 ) -> Column:
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)

@@ -89,7 +89,12 @@ class TokenFiles:
 
 
 def write_token_files(
-    documents: DataFrame, tokenizer_file: str, folder: str, end_id: int, max_code_bits: int = 20, block_ids: int = 1 << 18
+    documents: DataFrame,
+    tokenizer_file: str,
+    folder: str,
+    end_id: int,
+    max_code_bits: int = 20,
+    block_ids: int = 1 << 18,
 ) -> TokenFiles:
     """Tokenise every whole text, append ``end_id`` to each, and write the ids to a new ``folder``.
 

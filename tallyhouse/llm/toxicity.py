@@ -65,7 +65,9 @@ def train_toxicity(
             features = _features(portion["text"], lexicon, share, portion["toxic"].to_numpy())
             yield portion.drop_columns("text").append_column("features", pa.array(list(features)))
 
-    described = examples.mapInArrow(describe, "doc_id long, toxic int, features array<double>").toArrow().sort_by("doc_id")
+    described = (
+        examples.mapInArrow(describe, "doc_id long, toxic int, features array<double>").toArrow().sort_by("doc_id")
+    )
     is_toxic = described["toxic"].to_numpy()
     weights = fit_logistic(np.stack(described["features"].to_numpy()), is_toxic, 1 - is_toxic, PENALTY)
     return ToxicityModel(characters, lexicon, share, weights)
@@ -81,7 +83,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: pa.Array) -> pa.Array:
         local = shared()
-        return pa.array(sigmoid(_features(restore(texts, local.characters), local.lexicon, local.toxic_share) @ local.weights))
+        return pa.array(
+            sigmoid(_features(restore(texts, local.characters), local.lexicon, local.toxic_share) @ local.weights)
+        )
 
     return documents.withColumn("score", map_texts(F.col("text"), score, "double"))
 
@@ -113,16 +117,26 @@ def _count_stems(examples: DataFrame, share: float, max_stems: int) -> pa.Table:
                 stems = stems.dictionary_encode()
                 pairs = np.sort(text << 32 | stems.indices.to_numpy()[words.numbers])
                 holder, stem = np.divmod(pairs[changes(pairs)], 1 << 32)
-                counts = np.bincount(2 * stem + portion["toxic"].to_numpy()[holder], minlength=2 * len(stems.dictionary))
+                counts = np.bincount(
+                    2 * stem + portion["toxic"].to_numpy()[holder], minlength=2 * len(stems.dictionary)
+                )
                 sizes = np.full(len(stems.dictionary), size)
-                yield pa.record_batch({"stem": stems.dictionary, "size": sizes, "toxic": counts[1::2], "clean": counts[::2]})
+                yield pa.record_batch(
+                    {"stem": stems.dictionary, "size": sizes, "toxic": counts[1::2], "clean": counts[::2]}
+                )
 
     shares = examples.mapInArrow(count, "stem string, size long, toxic long, clean long")
     # A short word is its own stem at several lengths, and is counted at the first of them.
     first_size = F.array_min(F.filter(F.lit(list(STEM_LENGTHS)), lambda size: size >= F.length("stem")))
-    counts = shares.where(F.col("size") == first_size).groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = (
+        shares.where(F.col("size") == first_size)
+        .groupBy("stem")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    )
     # Stems are kept if they would be telling with one clean text fewer, as they are when that text is left out.
-    odds = (F.col("toxic") / share + PRIOR_TEXTS) / (F.greatest(F.col("clean") - 1, F.lit(0)) / (1 - share) + PRIOR_TEXTS)
+    odds = (F.col("toxic") / share + PRIOR_TEXTS) / (
+        F.greatest(F.col("clean") - 1, F.lit(0)) / (1 - share) + PRIOR_TEXTS
+    )
     telling = counts.where((F.col("toxic") > 1) & (F.log(odds) > EVIDENCE_FLOOR))
     return telling.orderBy(odds.desc(), "stem").limit(max_stems).toArrow().combine_chunks()
 
@@ -155,7 +169,9 @@ def _features(texts: pa.Array, lexicon: pa.Table, share: float, own_labels: np.n
     if own_labels is None:
         evidence = of_words(_evidence(toxic, clean, share))
     else:
-        in_toxic, in_clean = of_words(_evidence(np.maximum(toxic - 1, 0), clean, share)), of_words(_evidence(toxic, clean - 1, share))
+        in_toxic, in_clean = of_words(
+            _evidence(np.maximum(toxic - 1, 0), clean, share)
+        ), of_words(_evidence(toxic, clean - 1, share))
         evidence = np.where(np.repeat(own_labels, sizes), in_toxic, in_clean)
 
     telling = np.flatnonzero(evidence)

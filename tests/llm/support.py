@@ -14,7 +14,9 @@ from tallyhouse.equivalents import equivalent_sql
 from tests.support.data import assert_same_rows, tuples
 
 SCHEMAS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()},
+    "documents": {
+        "doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()
+    },
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())},
@@ -54,7 +56,9 @@ def prose(rng: random.Random, words: int) -> str:
             return rng.choice(["the", "of", "and", "a", "to", "in"])
         return "".join(rng.choices(SYLLABLES, k=rng.randint(1, 4)))
 
-    return " ".join(word() + ("." if rng.random() < 0.08 or at == words - 1 else "") for at in range(words)).capitalize()
+    return (
+        " ".join(word() + ("." if rng.random() < 0.08 or at == words - 1 else "") for at in range(words)).capitalize()
+    )
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
@@ -68,7 +72,10 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def write_corpus(folder: Path, texts: Iterable[str | None] = (), **tables: list[tuple]) -> str:
     """A corpus folder with the texts, numbered from 0, and the given rows of the other tables."""
-    rows = [(at, text, ["en", "de", None][at % 3], f"s{at % 5}", text and len(text) or None) for at, text in enumerate(texts)]
+    rows = [
+        (at, text, ["en", "de", None][at % 3], f"s{at % 5}", text and len(text) or None)
+        for at, text in enumerate(texts)
+    ]
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in SCHEMAS.items():
         records = [dict(zip(columns, row)) for row in {"documents": rows, **tables}.get(name, [])]

@@ -22,7 +22,9 @@ def try_every_place(text, items, size, containment):
         step = min(3, width)
         for window in (item[at : at + width] for at in range(len(item) - width + 1)):
             for start in range(len(words) - width + 1):
-                intact = [words[start + at : start + at + step] == window[at : at + step] for at in range(width - step + 1)]
+                intact = [
+                    words[start + at : start + at + step] == window[at : at + step] for at in range(width - step + 1)
+                ]
                 if sum(intact) >= math.ceil(containment * len(intact)):
                     hit.update(range(start, start + width))
                     found.add(str(item_id))
@@ -35,8 +37,22 @@ def test_the_sample_matches_sql(spark):
 
 def test_short_items_edges_and_odd_texts_match_sql(spark, tmp_path):
     item = prose(random.Random(11), 30).split()
-    items = [(2, " ".join(item)), (10, " ".join(item[5:])), (10, "tick TOCK"), (3, "A"), (4, "..."), (5, None), (6, "ünïcödé")]
-    texts = [*ODD_TEXTS, "-".join(item[:10]).upper(), " ".join(item[:9]), " ".join(item[9:18]), " x ".join([" ".join(item)] * 2)]
+    items = [
+        (2, " ".join(item)),
+        (10, " ".join(item[5:])),
+        (10, "tick TOCK"),
+        (3, "A"),
+        (4, "..."),
+        (5, None),
+        (6, "ünïcödé"),
+    ]
+    texts = [
+        *ODD_TEXTS,
+        "-".join(item[:10]).upper(),
+        " ".join(item[:9]),
+        " ".join(item[9:18]),
+        " x ".join([" ".join(item)] * 2),
+    ]
     assert_job_matches_sql(spark, jobs.benchmark_overlap, write_corpus(tmp_path, texts, benchmark=items))
 
 
@@ -45,7 +61,10 @@ def test_a_tiny_vocabulary_matches_trying_every_place(spark, containment, block_
     rng = random.Random(12)
     items = [(at, " ".join(rng.choices("abc", k=rng.randint(4, 14)))) for at in range(5, 14)]
     texts = [" ".join(rng.choices("abcd", [5, 5, 5, 1], k=rng.randrange(60))) for _ in range(60)]
-    marked = mark_overlap(documents(spark, texts), spark.createDataFrame(items, ITEMS), 7, containment, block_bytes).collect()
+    marked = (
+        mark_overlap(documents(spark, texts), spark.createDataFrame(items, ITEMS), 7, containment, block_bytes)
+        .collect()
+    )
     assert len(marked) == len(texts)
     for _, text, (n_words, spans, found) in marked:
         hit = [word for start, stop in spans for word in range(start, stop)]
@@ -54,7 +73,9 @@ def test_a_tiny_vocabulary_matches_trying_every_place(spark, containment, block_
 
 def test_only_the_rarest_shingle_is_joined():
     items = pa.table({"item_id": ["1"], "text": ["one of the best known rare birds lives in it"]})
-    corpus = pa.array(["it is one of the best known of all the things " * 200, "x one of the best known rare birds lives in it"])
+    corpus = pa.array(
+        ["it is one of the best known of all the things " * 200, "x one of the best known rare birds lives in it"]
+    )
     windows = Windows(items, 10)
     index = PrefixIndex(items, 10, np.bincount(windows.shingle(corpus).shingles), min_containment=1.0)
     assert [rows.tolist() for rows, _, _ in index.candidates(windows.shingle(corpus))] == [[1]]

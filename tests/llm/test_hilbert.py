@@ -16,7 +16,10 @@ from tests.support.data import tuples
 @pytest.fixture(scope="module")
 def points(spark):
     rng = random.Random(2)
-    rows = [(at, rng.random(), "hot" if at % 3 == 0 else f"s{rng.randrange(200):03}", rng.randrange(1, 50)) for at in range(4001)]
+    rows = [
+        (at, rng.random(), "hot" if at % 3 == 0 else f"s{rng.randrange(200):03}", rng.randrange(1, 50))
+        for at in range(4001)
+    ]
     return spark.createDataFrame(rows, "doc_id long, x double, source string, bytes int")
 
 
@@ -53,7 +56,9 @@ def test_repeated_rows_nulls_and_other_columns_survive(spark):
     rows = with_clashing_columns(spark.createDataFrame([(1, None)] * 5 + [(None, "a")], "doc_id long, lang string"))
     sharded = assign_shards(rows, ["lang"], 2)
     assert set(sharded.columns) == {*rows.columns, "curve_index"}
-    assert sorted(tuples(sharded, "shard slot row")) == [(shard, slot, "extra") for shard in (0, 1) for slot in range(3)]
+    assert sorted(tuples(sharded, "shard slot row")) == [
+        (shard, slot, "extra") for shard in (0, 1) for slot in range(3)
+    ]
 
 
 def test_the_job_describes_every_text(spark, tmp_path):

@@ -35,7 +35,13 @@ def test_empty_tables_give_no_rows_in_the_usual_columns(spark, tmp_path, job):
 def test_nulls_and_repeated_rows_lose_no_document(spark, tmp_path, job):
     text = prose(random.Random(0), 80)
     rows = [(at, odd, None, None, None) for at, odd in enumerate(ODD_TEXTS)]
-    rows += [(50, text, "en", "s", 1), (50, text, "en", "s", 1), (50, "other", "de", "s", 5), (None, text, "en", "s", 1)]
-    labels = [(0, 1, 0), (1, None, None), (None, 1, 1), (50, 1, 1), (50, 1, 1), (50, 0, 0), (4, 7, 7), (5, 1, 0), (8, 1, 1)]
-    folder = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, None), (None, text), (2, ""), (3, text)])
+    rows += [
+        (50, text, "en", "s", 1), (50, text, "en", "s", 1), (50, "other", "de", "s", 5), (None, text, "en", "s", 1)
+    ]
+    labels = [
+        (0, 1, 0), (1, None, None), (None, 1, 1), (50, 1, 1), (50, 1, 1), (50, 0, 0), (4, 7, 7), (5, 1, 0), (8, 1, 1)
+    ]
+    folder = write_corpus(
+        tmp_path, documents=rows, labels=labels, benchmark=[(1, None), (None, text), (2, ""), (3, text)]
+    )
     assert {row.doc_id for row in job(spark, folder).collect()} >= {*range(len(ODD_TEXTS)), 50}

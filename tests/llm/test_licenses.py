@@ -45,7 +45,9 @@ def test_notices_are_found_at_every_offset_and_with_edits(spark, monkeypatch, br
         for _ in range(offset % 7 if offset % 2 else 0):
             words[rng.randrange(len(words))] = "edited"
         texts.append(" ".join([prose(rng, offset), *words, prose(rng, offset % 5)]))
-    table = spark.createDataFrame([*templates, *templates, ("none", None), (None, "a b c"), ("tiny", "MIT")], "license string, text string")
+    table = spark.createDataFrame(
+        [*templates, *templates, ("none", None), (None, "a b c"), ("tiny", "MIT")], "license string, text string"
+    )
     corpus = documents(spark, texts)
     expected = compare_all(dict(enumerate(texts)), templates)
     assert 25 < len(expected) < 42 and any(containment < 1 for *_, containment in expected)
@@ -53,10 +55,14 @@ def test_notices_are_found_at_every_offset_and_with_edits(spark, monkeypatch, br
 
 
 def test_similar_licences_are_told_apart(spark):
-    texts = ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "under the GNU General Public License, version 2"]
+    texts = [
+        "Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "under the GNU General Public License, version 2"
+    ]
     found = find_licenses(documents(spark, texts), standard_templates(spark))
     assert_same_rows(found, [(0, "CC-BY-NC-4.0", 1.0), (1, "CC-BY-4.0", 1.0), (2, "GPL-2.0", 1.0)])
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", found._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas|Cartesian|NestedLoop", found._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 def test_stricter_settings_take_more_bands():
@@ -66,4 +72,7 @@ def test_stricter_settings_take_more_bands():
 
 
 def test_no_templates_match_nothing(spark):
-    assert find_licenses(documents(spark, ["All rights reserved"]), standard_templates(spark).where(F.lit(False))).isEmpty()
+    assert (
+        find_licenses(documents(spark, ["All rights reserved"]), standard_templates(spark).where(F.lit(False)))
+        .isEmpty()
+    )

@@ -45,7 +45,9 @@ def test_sparse_vectors_in_many_shards_match_scoring_everything(spark):
         for rank, (negated, vec_id) in enumerate(sorted((-inner_product(query, one), one[0]) for one in vectors)[:7], 1)
     ]
     unusable = [(None, [1], [99]), (9000, None, None), (9001, [1, 2], [99]), (9002, [1], [None])]
-    tables = (with_clashing_columns(spark.createDataFrame(rows + rows[:9] + unusable, VECTORS)) for rows in (queries, vectors))
+    tables = (
+        with_clashing_columns(spark.createDataFrame(rows + rows[:9] + unusable, VECTORS)) for rows in (queries, vectors)
+    )
     assert_same_rows(top_k(*tables, k=7, shard_rows=700, block_rows=20), expected)
 
 
@@ -54,7 +56,9 @@ def test_a_high_threshold_spares_most_postings():
     segment = Segment(pa.record_batch(list(map(list, zip(*vectors))), ["vec_id", "terms", "weights"]))
     query = (0, [1, 2, 3, 40, 41], [1, 1, 1, 6, 6])
     ids, scores = segment.above(*map(np.array, query[1:]), threshold=30)
-    assert list(zip(ids, scores)) == [(one[0], inner_product(query, one)) for one in vectors if inner_product(query, one) > 30]
+    assert list(zip(ids, scores)) == [
+        (one[0], inner_product(query, one)) for one in vectors if inner_product(query, one) > 30
+    ]
     assert 0 < segment.postings_read < sum(len(set(one[1]) & set(query[1])) for one in vectors) / 10
 
 

@@ -35,7 +35,9 @@ def test_stages_keep_the_columns_of_odd_documents(spark, tmp_path):
         docs = staged(stage(spark, docs, folder))
         assert docs.dtypes == columns
     # The four texts without words are one group of near duplicates.
-    assert sorted(row.doc_id for row in corpus_pipeline.tokenise(spark, docs, folder).collect()) == [0, *range(4, len(ODD_TEXTS))]
+    assert sorted(
+        row.doc_id for row in corpus_pipeline.tokenise(spark, docs, folder).collect()
+    ) == [0, *range(4, len(ODD_TEXTS))]
 
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):

@@ -19,7 +19,10 @@ def fingerprint(text):
 
 
 def close_pairs(prints, distance):
-    return [(a, b) for (a, one), (b, other) in itertools.combinations(prints.items(), 2) if (one ^ other).bit_count() <= distance]
+    return [
+        (a, b)
+        for (a, one), (b, other) in itertools.combinations(prints.items(), 2) if (one ^ other).bit_count() <= distance
+    ]
 
 
 def smallest_reachable(nodes, links):
@@ -55,7 +58,9 @@ def test_crowded_buckets_lose_no_link(spark, distance, bucket_rows):
     cloud = {centre ^ sum(1 << bit for bit in rng.sample(unstable, rng.randrange(9))) for _ in range(700)}
     prints = dict(enumerate(cloud))
     rows = [(node, value - (value >> 63 << 64)) for node, value in prints.items()]
-    links = tuples(spanning_links(spark.createDataFrame(rows, "node long, fingerprint long"), len(rows), distance, bucket_rows))
+    links = tuples(
+        spanning_links(spark.createDataFrame(rows, "node long, fingerprint long"), len(rows), distance, bucket_rows)
+    )
     expected = smallest_reachable(prints, close_pairs(prints, distance))
     assert 1 < len(set(expected.values())) < len(prints)
     assert smallest_reachable(prints, links) == expected

@@ -36,14 +36,18 @@ def repetitive_texts():
     rng = random.Random(5)
     passage, line, base = prose(rng, 60), prose(rng, 11), prose(rng, 900)
     texts = [*ODD_TEXTS, *ODD_TEXTS, base, base, base[:2000] + "edit" + base[2003:], passage + line + passage]
-    texts += ["é" + passage + "é", "ĩ" + passage + "è", passage[:99], passage[:100], passage[:60], passage[60:], "ab" * 51]
+    texts += [
+        "é" + passage + "é", "ĩ" + passage + "è", passage[:99], passage[:100], passage[:60], passage[60:], "ab" * 51
+    ]
     texts += [prose(rng, 25) + rng.choice([passage, line]) + prose(rng, 25) for _ in range(150)]
     return texts + [prose(rng, 30_000) + base[500:800]]
 
 
 @settings(deadline=None, max_examples=150)
 @given(
-    strings=st.lists(st.lists(st.sampled_from(b"\x00ab\xff"), min_size=1, max_size=12).map(bytes), min_size=1, max_size=8),
+    strings=st.lists(
+        st.lists(st.sampled_from(b"\x00ab\xff"), min_size=1, max_size=12).map(bytes), min_size=1, max_size=8
+    ),
     cap=st.sampled_from([1, 3, 100, 300]),
     block=st.sampled_from([1, 5, 1000]),
 )
@@ -87,7 +91,15 @@ def test_other_lengths_and_overfull_buckets_change_nothing(spark, length, bucket
 
 def test_removal_keeps_whole_characters_and_other_columns(spark):
     passage = prose(random.Random(6), 40)
-    rows = [(1, f"é{passage}é", 0), (1, f"é{passage}é", 0), (2, f"äĩ{passage}èö", 0), (3, passage, 0), (4, None, 7), (5, "", 0), (None, passage, 0)]
+    rows = [
+        (1, f"é{passage}é", 0),
+        (1, f"é{passage}é", 0),
+        (2, f"äĩ{passage}èö", 0),
+        (3, passage, 0),
+        (4, None, 7),
+        (5, "", 0),
+        (None, passage, 0),
+    ]
     corpus = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, n_chars long"))
     cleaned = remove_repeats(corpus)
     assert cleaned.dtypes == corpus.dtypes

@@ -26,7 +26,9 @@ def whole_text_tokenizer(name):
 
 
 def ended_ids(texts):
-    encoded = whole_text_tokenizer(jobs.TOKENIZER_FILE).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encoded = whole_text_tokenizer(jobs.TOKENIZER_FILE).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [np.array([*found.ids, 0], "<u4") for found in encoded]
 
 
@@ -73,7 +75,9 @@ def test_too_many_ids_for_the_limit_are_refused():
 
 
 def test_the_job_reads_back_what_the_tokenizer_gives(spark, tmp_path):
-    for folder in (sample_dir("sf0.01"), write_corpus(tmp_path / "odd", ODD_TEXTS), write_corpus(tmp_path / "null", [None])):
+    for folder in (
+        sample_dir("sf0.01"), write_corpus(tmp_path / "odd", ODD_TEXTS), write_corpus(tmp_path / "null", [None])
+    ):
         doc_ids, texts = zip(*sorted(texts_in(folder).items()))
         ids = ended_ids(texts)
         starts = itertools.accumulate(map(len, ids), initial=0)

@@ -37,13 +37,18 @@ GARBLED = {
 def labelled_texts(count):
     rng = random.Random(16)
     toxic = [int(at % 5 == 0) for at in range(count)]
-    return [" ".join([prose(rng, rng.randint(5, 150)), *rng.choices(INSULTS, k=rng.randint(2, 4) * label)]) for label in toxic], toxic
+    return [
+        " ".join([prose(rng, rng.randint(5, 150)), *rng.choices(INSULTS, k=rng.randint(2, 4) * label)])
+        for label in toxic
+    ], toxic
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     texts, toxic = labelled_texts(600)
-    return train_toxicity(documents(spark, texts), spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int"))
+    return train_toxicity(
+        documents(spark, texts), spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    )
 
 
 def test_garbled_words_are_restored(model):
@@ -78,7 +83,9 @@ def test_garbled_insults_are_caught_anywhere_in_a_text(spark, model):
     toxic = [f"{prose(rng, 60)} {garbled} the {garbled} and {garbled}" for garbled in GARBLED]
     toxic.append(prose(rng, 20_000) + " 1d10t and l0s3r" * 5)
     clean = [*ODD_TEXTS, *(prose(rng, words) for words in (3, 60, 20_000))]
-    scores = [score for _, score in sorted(tuples(score_toxicity(documents(spark, toxic + clean), model), "doc_id score"))]
+    scores = [
+        score for _, score in sorted(tuples(score_toxicity(documents(spark, toxic + clean), model), "doc_id score"))
+    ]
     assert min(scores[: len(toxic)]) > 0.5 and 0 <= min(scores) and max(scores[len(toxic) :]) < jobs.TOXIC_FROM
 
 
@@ -91,7 +98,12 @@ def test_held_out_documents_of_the_sample_are_judged_well(spark):
 
 def test_held_out_labels_change_no_score(spark, tmp_path):
     texts, toxic = labelled_texts(120)
-    first = jobs.toxicity_scores(spark, write_corpus(tmp_path / "a", texts, labels=[(at, 1, label) for at, label in enumerate(toxic)])).collect()
+    first = (
+        jobs.toxicity_scores(
+            spark, write_corpus(tmp_path / "a", texts, labels=[(at, 1, label) for at, label in enumerate(toxic)])
+        )
+        .collect()
+    )
     flipped = [(row.doc_id, 0, toxic[row.doc_id] ^ row.held_out) for row in first]
     assert jobs.toxicity_scores(spark, write_corpus(tmp_path / "b", texts, labels=flipped)).collect() == first
 
@@ -99,6 +111,9 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
 def test_dropping_keeps_other_rows_whole(spark, model):
     corpus = with_clashing_columns(documents(spark, ["stupid idiot loser", "the ending", None]))
     kept = drop_toxic(corpus.union(corpus), model, jobs.TOXIC_FROM)
-    assert kept.dtypes == corpus.dtypes and sorted(tuples(kept, "doc_id score")) == sorted([(1, "extra"), (2, "extra")] * 2)
+    assert (
+        kept.dtypes == corpus.dtypes
+        and sorted(tuples(kept, "doc_id score")) == sorted([(1, "extra"), (2, "extra")] * 2)
+    )
     unlearned = train_toxicity(corpus, spark.createDataFrame([(0, 1)], "doc_id long, toxic int"))
     assert drop_toxic(corpus, unlearned, jobs.TOXIC_FROM).count() == 3
