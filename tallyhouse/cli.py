@@ -18,17 +18,30 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     groups = parser.add_subparsers(required=True, title="groups")
     for group in GROUPS:
-        commands = groups.add_parser(group).add_subparsers(required=True, metavar="JOB", title="jobs")
-        for name, job in jobs_of(group).items():
-            description = inspect.getdoc(job)
-            command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-            _add_options(command, job)
+        _add_jobs(groups.add_parser(group), group)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and save or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    _run(vars(build_parser().parse_args(arguments)))
+
+
+def group_main(group: str, arguments: Sequence[str] | None = None) -> None:
+    """Like ``main``, for a subpackage that has a command of its own."""
+    parser = argparse.ArgumentParser(prog=f"tallyhouse.{group}", description=__doc__)
+    _add_jobs(parser, group)
+    _run(vars(parser.parse_args(arguments)))
+
+
+def _add_jobs(parser: argparse.ArgumentParser, group: str) -> None:
+    commands = parser.add_subparsers(required=True, metavar="JOB", title="jobs")
+    for name, job in jobs_of(group).items():
+        description = inspect.getdoc(job)
+        _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+
+
+def _run(options: dict[str, object]) -> None:
     job, result_dir = options.pop("job"), options.pop("result_dir")
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
@@ -45,7 +58,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in parameters:
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.annotation in (str, str | None):
-            command.add_argument(flag, required=True)
+            command.add_argument(flag, required=parameter.annotation is str or parameter.name == "output_dir")
         elif parameter.annotation is Pace:
             command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
             command.add_argument("--interval", help="keep running and look this often, e.g. '30 seconds'")

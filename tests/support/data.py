@@ -18,6 +18,8 @@ from tallyhouse.sources.schemas import EXTRACTS, ddl
 
 
 def sample_dir(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
