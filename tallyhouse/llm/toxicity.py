@@ -46,7 +46,7 @@ class ToxicityModel:
 def train_toxicity(
     documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_stems: int = 100_000
 ) -> ToxicityModel:
-    """Count characters over all ``documents``, and learn from those whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
+    """Count characters over all ``documents``, and learn from those that have ``toxic`` 0 or 1 in ``labels``.
 
     At most ``max_examples`` labelled texts are used, chosen by a hash of their id, and near copies among
     them count once. The model keeps the ``max_stems`` most telling stems. Other labels are ignored, and an

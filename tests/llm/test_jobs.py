@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from tallyhouse.cli import group_main
 from tallyhouse.llm import jobs
 from tests.llm.support import ODD_TEXTS, prose, write_corpus
 
@@ -45,3 +46,9 @@ def test_nulls_and_repeated_rows_lose_no_document(spark, tmp_path, job):
         tmp_path, documents=rows, labels=labels, benchmark=[(1, None), (None, text), (2, ""), (3, text)]
     )
     assert {row.doc_id for row in job(spark, folder).collect()} >= {*range(len(ODD_TEXTS)), 50}
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    folders = ["--input-dir", write_corpus(tmp_path / "in", ["Hello world"]), "--result-dir", f"{tmp_path}/result"]
+    group_main("llm", ["bpe_round_trip", *folders])
+    assert spark.read.parquet(f"{tmp_path}/result").first().n_tokens == 2
