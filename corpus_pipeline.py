@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group, once. Null and wordless texts are one group; rows without an id go."""
+    """Keep each SimHash group's smallest id, once. Null and wordless texts are one group; rows without an id go."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
