@@ -1,5 +1,7 @@
 """The tables of a corpus folder, and the conventions that all operators share."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A-Z, and no other letters, in lower case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def one_text_per_id(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id. Of rows that share one, the greatest text counts.
 

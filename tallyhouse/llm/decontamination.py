@@ -5,32 +5,22 @@ how rare they are in the corpus. If a match may lack m of a window's shingles, i
 rarest, so only that prefix is joined with the documents. A joined shingle fixes where the window would lie.
 Length and positional bounds rule out most such places, and the rest are verified word by word.
 
-The benchmark is indexed in blocks of a checked size, and each block takes two scans of the corpus: one to
-count its shingles and one to match. Documents are shuffled only if there are several blocks.
+A benchmark of a checked size is broadcast (see ``prefix_index``). The corpus is then scanned twice, to count
+and to match, and is never shuffled. A larger benchmark takes the same steps as shuffled joins.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import whole_text
-from tallyhouse.llm.ragged import bounded_slices, cut_bytes, cut_values, flat_bytes, offsets_of, owners, ranges, structs
-from tallyhouse.llm.spans import SPANS, merged
+from tallyhouse.llm.corpus import ascii_lower, whole_text
+from tallyhouse.llm.prefix_index import SHINGLE_WORDS, PrefixIndex, Windows
+from tallyhouse.llm.spans import SPANS, merged, or_no_spans, span
 from tallyhouse.llm.tasks import map_texts, once_per_worker, tally
-from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.ordered import running_total, scan
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import scratch_table
 
 OVERLAP = f"struct<n_words: long, spans: {SPANS}, items: array<string>>"
-SHINGLE_WORDS = 3
-UNKNOWN = -1
-CANDIDATES_AT_ONCE = 1 << 18
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def mark_overlap(
@@ -38,7 +28,7 @@ def mark_overlap(
     benchmark: DataFrame,
     window_words: int = 10,
     min_containment: float = 1.0,
-    block_bytes: int = 2 << 20,
+    broadcast_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Add ``overlap``: the text's ``n_words``, the ``spans`` of words in benchmark windows, and their sorted ``items``.
 
@@ -52,22 +42,13 @@ def mark_overlap(
     """
     if window_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("need windows of at least one word, and a containment above 0 and up to 1")
-    blocks = _blocks(benchmark, block_bytes)
-    if len(blocks) == 1:
-        return documents.withColumn("overlap", _overlap(documents, blocks[0], window_words, min_containment))
+    items = benchmark.selectExpr("string(item_id) AS item_id", "text").dropna().distinct()
+    size = items.agg(F.expr("sum(1L + octet_length(item_id) + octet_length(text))")).first()[0] or 0
+    if size <= broadcast_bytes:
+        return documents.withColumn("overlap", _broadcast_join(documents, items, window_words, min_containment))
     digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
-    parts = [
-        scratch_table(
-            documents.select(digest, _overlap(documents, block, window_words, min_containment).alias("part")).distinct()
-        )
-        for block in blocks
-    ]
-    overlap = F.struct(
-        F.max("part.n_words").alias("n_words"),
-        merged(F.flatten(F.collect_list("part.spans"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("part.items")))).alias("items"),
-    )
-    found = union_all(parts).groupBy("digest").agg(overlap.alias("overlap"))
+    texts = scratch_table(documents.select(digest, "text").dropDuplicates(["digest"]).select("digest", _words()))
+    found = _shuffled_join(texts, items, window_words, min_containment)
     rows = lookup(documents.select(digest, F.struct("*").alias("row")), found, "digest")
     return rows.select(F.col("row").withField("overlap", F.col("overlap")).alias("row")).select("row.*")
 
@@ -78,169 +59,66 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words:
     return marked.where("size(overlap.spans) = 0").select("row.*")
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all non-null texts, as bytes, and the offsets of the texts among them."""
-    data, offsets = flat_bytes(pc.ascii_lower(texts))
-    in_word = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
-    follows_word = np.append(False, in_word)
-    follows_word[offsets] = False
-    opens = in_word & ~follows_word[:-1]
-    letters = data[in_word]
-    words = cut_bytes(letters, np.append(np.flatnonzero(opens[in_word]), len(letters)))
-    return words, np.searchsorted(np.flatnonzero(opens), offsets)
-
-
-@dataclass(frozen=True)
-class Shingled:
-    """Texts as the benchmark's word numbers, and the ``places`` at which its ``shingles`` start in them."""
-
-    words: np.ndarray
-    offsets: np.ndarray
-    places: np.ndarray
-    shingles: np.ndarray
-
-
-class Windows:
-    """The distinct windows of some items, with the numbers of their words and shingles in rows."""
-
-    def __init__(self, items: pa.Table, window_words: int):
-        words, offsets = split_words(items["text"].combine_chunks())
-        numbered = words.dictionary_encode()
-        self._vocabulary = numbered.dictionary
-        sizes = np.minimum(np.diff(offsets), window_words)
-        counts = np.where(sizes > 0, np.diff(offsets) - sizes + 1, 0)
-        item, columns = owners(counts), np.arange(window_words)
-        rows = numbered.indices.to_numpy().take(ranges(offsets[:-1], counts)[:, None] + columns, mode="clip")
-        rows[columns >= sizes[item, None]] = UNKNOWN
-        self.words, window = np.unique(rows, axis=0, return_inverse=True)
-        self.sizes = np.count_nonzero(self.words != UNKNOWN, axis=1)
-
-        self.item_ids = pc.unique(items["item_id"]).sort()
-        numbers = pc.index_in(items["item_id"], self.item_ids).to_numpy()
-        window, self.items = _distinct_pairs(window.ravel(), numbers[item])
-        self.item_offsets = np.searchsorted(window, np.arange(len(self.words) + 1))
-
-        self.shingle_sizes = np.minimum(self.sizes, SHINGLE_WORDS)
-        self.has_shingle = columns <= (self.sizes - self.shingle_sizes)[:, None]
-        places = np.flatnonzero(self.has_shingle)
-        keys = _shingle_keys(self.words.ravel(), places, self.shingle_sizes[places // window_words])
-        self.shingles = np.zeros(self.words.shape, np.int32)
-        self.keys, self.shingles[self.has_shingle] = np.unique(keys, return_inverse=True)
-
-    def shingle(self, texts: pa.Array) -> Shingled:
-        """Find every shingle of these windows in non-null texts."""
-        spelled, offsets = split_words(texts)
-        words = pc.index_in(spelled, self._vocabulary).fill_null(UNKNOWN).to_numpy()
-        places, shingles = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        all_known = words != UNKNOWN
-        for size in range(1, SHINGLE_WORDS + 1):
-            if size in self.shingle_sizes:
-                starts = np.flatnonzero(all_known)
-                keys = _shingle_keys(words, starts, size)
-                numbers = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-                places.append(starts[self.keys[numbers] == keys])
-                shingles.append(numbers[self.keys[numbers] == keys])
-            all_known = all_known[:-1] & all_known[1:]
-        return Shingled(words, offsets, np.concatenate(places), np.concatenate(shingles))
-
-
-class PrefixIndex:
-    """For every shingle, the windows that have it in their prefix and where they have it."""
-
-    def __init__(self, items: pa.Table, window_words: int, frequencies: np.ndarray, min_containment: float):
-        self.windows = windows = Windows(items, window_words)
-        counts = windows.has_shingle.sum(axis=1)
-        self._needed = np.ceil(np.round(min_containment * counts, 9)).clip(1)
-        rarest_first = np.lexsort((windows.shingles, np.append(frequencies, 0)[windows.shingles], ~windows.has_shingle))
-        window, rank = np.nonzero(np.arange(window_words) <= (counts - self._needed)[:, None])
-        position = rarest_first[window, rank]
-        shingle = windows.shingles[window, position]
-        by_shingle = np.argsort(shingle, kind="stable")
-        self._window, self._position = window[by_shingle], position[by_shingle]
-        self._offsets = offsets_of(np.bincount(shingle, minlength=len(windows.keys)))
-
-    def candidates(self, text: Shingled) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The texts, windows and first words that the join and its bounds leave, in bounded portions."""
-        partners = np.diff(self._offsets)[text.shingles]
-        for part in bounded_slices(partners, CANDIDATES_AT_ONCE):
-            posting = ranges(self._offsets[text.shingles[part]], partners[part])
-            place = np.repeat(text.places[part], partners[part])
-            row = np.searchsorted(text.offsets, place, "right") - 1
-            window, start = self._window[posting], place - self._position[posting]
-            spare_words = text.offsets[row + 1] - text.offsets[row] - self.windows.sizes[window]
-            words_before = start - text.offsets[row]
-            # The text must be as long as the window, and have room for it on both sides of the shingle.
-            fits = (0 <= words_before) & (words_before <= spare_words)
-            yield row[fits], window[fits], start[fits]
-
-    def overlap(self, texts: pa.Array) -> pa.Array:
-        """One OVERLAP for each non-null text."""
-        windows, text = self.windows, self.windows.shingle(texts)
-        # Each text is followed by a spare place here, so that no span runs on into the next text.
-        depth = np.zeros(len(text.words) + len(texts), np.int32)
-        rows = items = np.zeros(0, np.int64)
-        for row, window, start in self.candidates(text):
-            occurs = self._verify(text.words, window, start)
-            row, window, start = row[occurs], window[occurs], start[occurs]
-            np.add.at(depth, start + row, 1)
-            np.add.at(depth, start + row + windows.sizes[window], -1)
-            row, window = _distinct_pairs(row, window)
-            shared_by = np.diff(windows.item_offsets)[window]
-            found = windows.items[ranges(windows.item_offsets[window], shared_by)]
-            rows, items = _distinct_pairs(np.append(rows, np.repeat(row, shared_by)), np.append(items, found))
-
-        bounds = text.offsets + np.arange(len(texts) + 1)
-        edges = np.flatnonzero(np.diff(np.cumsum(depth) > 0, prepend=False))
-        edges_before = np.searchsorted(edges, bounds)
-        edges -= np.repeat(bounds[:-1], np.diff(edges_before))
-        return structs(
-            n_words=np.diff(text.offsets),
-            spans=cut_values(structs(start=edges[::2], stop=edges[1::2]), edges_before // 2),
-            items=cut_values(windows.item_ids.take(items), np.searchsorted(rows, np.arange(len(texts) + 1))),
-        )
-
-    def _verify(self, words: np.ndarray, window: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Whether the text's words, over the size of each window, hold enough of its shingles."""
-        windows = self.windows
-        columns = np.arange(windows.words.shape[1])
-        differs = words.take(start[:, None] + columns, mode="clip") != windows.words[window]
-        differing_before = np.pad(differs.cumsum(axis=1, dtype=np.int32), ((0, 0), (1, 0)))
-        shingle_ends = np.minimum(columns + windows.shingle_sizes[window, None], len(columns))
-        intact = np.take_along_axis(differing_before, shingle_ends, axis=1) == differing_before[:, :-1]
-        return np.count_nonzero(intact & windows.has_shingle[window], axis=1) >= self._needed[window]
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The usable items, in blocks that exceed ``block_bytes`` by less than one item."""
-    items = benchmark.selectExpr("string(item_id) AS item_id", "text").dropna().distinct()
-    size = F.expr("1L + octet_length(item_id) + octet_length(text)")
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= block_bytes:
-        return [items]
-    reached = scan(items, [], ["item_id", "text"], reached=running_total(size))
-    numbered = scratch_table(
-        reached.select("item_id", "text", F.floor((F.col("reached") - size) / block_bytes).alias("block"))
-    )
-    return [numbered.where(F.col("block") == block).drop("block") for block in range(math.ceil(total / block_bytes))]
-
-
-def _overlap(documents: DataFrame, block: DataFrame, window_words: int, min_containment: float) -> Column:
-    spark, items = documents.sparkSession, block.toArrow()
-    windows = once_per_worker(spark, Windows, items, window_words)
-    shingles = len(Windows(items, window_words).keys)
+def _broadcast_join(documents: DataFrame, items: DataFrame, window_words: int, min_containment: float) -> Column:
+    spark, small = documents.sparkSession, items.toArrow()
+    windows = once_per_worker(spark, Windows, small, window_words)
+    shingles = len(Windows(small, window_words).keys)
     frequencies = tally(documents, whole_text(), shingles, lambda texts: [(windows().shingle(texts).shingles, 1)])
-    index = once_per_worker(spark, PrefixIndex, items, window_words, frequencies, min_containment)
+    index = once_per_worker(spark, PrefixIndex, small, window_words, frequencies, min_containment)
     return map_texts(F.col("text"), lambda texts: index().overlap(texts), OVERLAP)
 
 
-def _shingle_keys(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-    """Hashes of the shingles at ``starts``. A collision only adds a candidate, which then fails to verify."""
-    keys = np.zeros(len(starts), np.int64)
-    for offset in range(SHINGLE_WORDS):
-        keys = keys * 2_000_003 + np.where(offset < sizes, words.take(starts + offset, mode="clip"), UNKNOWN)
-    return keys
+def _shuffled_join(texts: DataFrame, items: DataFrame, window_words: int, min_containment: float) -> DataFrame:
+    """The ``overlap`` of each distinct text, given its ``digest`` and its ``words``."""
+    windows = scratch_table(
+        items.select("item_id", _words())
+        .withColumn("start", F.expr(f"explode(sequence(1, greatest(size(words) - {window_words - 1}, 1)))"))
+        .selectExpr("item_id", f"slice(words, start, {window_words}) AS window")
+        .where("size(window) > 0")
+        .distinct()
+    )
+    distinct = windows.selectExpr("window", f"least(size(window), {SHINGLE_WORDS}) AS width").distinct()
+    widths = [width for (width,) in distinct.select("width").distinct().collect()]
+    postings = _shingles(texts.withColumn("width", F.explode(F.lit(widths or [SHINGLE_WORDS]))), "words").selectExpr(
+        "digest", "size(words) AS n_words", "position AS place", "shingle"
+    )
+
+    needed = F.greatest(F.ceil(F.round(min_containment * F.expr("size(window) - width + 1"), 9)), F.lit(1))
+    rarest_first = Window.partitionBy("window").orderBy("count", "shingle", "position")
+    prefixes = (
+        lookup(_shingles(distinct, "window"), postings.groupBy("shingle").count(), "shingle")
+        .withColumn("rank", F.row_number().over(rarest_first))
+        .where(F.col("rank") <= F.expr("size(window) - width + 2") - needed)
+    )
+    candidates = (
+        lookup(postings, prefixes, "shingle", "inner")
+        .where("place - position BETWEEN 0 AND n_words - size(window)")
+        .selectExpr("digest", "window", "width", "place - position AS start")
+    )
+    in_place = "at -> slice(window, at, width) = slice(words, start + at, width)"
+    intact = F.expr(f"size(filter(sequence(1, size(window) - width + 1), {in_place}))")
+    verified = lookup(candidates, texts, "digest", "inner").where(intact >= needed)
+    hits = scratch_table(verified.select("digest", "window", "start"))
+
+    places = F.collect_set(span(F.col("start"), F.expr("start + size(window)")))
+    spans = hits.groupBy("digest").agg(merged(places).alias("spans"))
+    quoted = lookup(hits.select("digest", "window").distinct(), windows, "window", "inner")
+    item_ids = quoted.groupBy("digest").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    overlap = F.struct(F.size("words"), or_no_spans(F.col("spans")), F.coalesce("items", F.array())).cast(OVERLAP)
+    return (
+        texts.join(spans, "digest", "left").join(item_ids, "digest", "left").select("digest", overlap.alias("overlap"))
+    )
+
 
+def _words() -> Column:
+    return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(WORD), 0).alias("words")
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of two arrays of small non-negative integers, sorted."""
-    return np.divmod(np.unique(left.astype(np.int64) << 32 | right), 1 << 32)
+
+def _shingles(rows: DataFrame, words: str) -> DataFrame:
+    """One row for the ``position`` and the hashed ``shingle`` of every ``width`` consecutive words."""
+    spelled = (f"IF({offset} < width, {words}[position + {offset}], NULL)" for offset in range(SHINGLE_WORDS))
+    return (
+        rows.where(f"size({words}) >= width")
+        .withColumn("position", F.expr(f"explode(sequence(0, size({words}) - width))"))
+        .withColumn("shingle", F.expr(f"xxhash64({', '.join(spelled)})"))
+    )

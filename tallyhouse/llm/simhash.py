@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import one_text_per_id
+from tallyhouse.llm.corpus import ascii_lower, one_text_per_id
 from tallyhouse.llm.ragged import lengths_of, offsets_of
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup, union_all
@@ -25,7 +25,6 @@ from tallyhouse.sources.scratch import counted_table, scratch_table
 BITS = 64
 MAX_DISTANCE = 8
 WORD = r"[^\x20\x09-\x0D]+"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def near_duplicate_groups(
@@ -62,7 +61,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     Words are separated by ASCII white space, with A-Z in lower case. Repeated shingles count each time, and
     a text with too few words for a shingle is one shingle.
     """
-    words = F.regexp_extract_all(F.translate("text", CAPITALS, CAPITALS.lower()), F.lit(WORD), 0)
+    words = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD), 0)
     starts = F.expr(f"sequence(0, greatest(size(words) - {shingle_words}, 0))")
     shingle = ", ".join(f"get(words, start + {offset})" for offset in range(shingle_words))
     hashes = (

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.decontamination import PrefixIndex, Windows, drop_contaminated, mark_overlap
+from tallyhouse.llm.decontamination import drop_contaminated, mark_overlap
+from tallyhouse.llm.prefix_index import PrefixIndex, Windows
 from tests.llm.support import ODD_TEXTS, assert_job_matches_sql, documents, prose, with_clashing_columns, write_corpus
 from tests.support.data import assert_same_rows, sample_dir
 
@@ -56,13 +57,13 @@ def test_short_items_edges_and_odd_texts_match_sql(spark, tmp_path):
     assert_job_matches_sql(spark, jobs.benchmark_overlap, write_corpus(tmp_path, texts, benchmark=items))
 
 
-@pytest.mark.parametrize("containment, block_bytes", [(1.0, 10**6), (0.5, 10**6), (1.0, 70)])
-def test_a_tiny_vocabulary_matches_trying_every_place(spark, containment, block_bytes):
+@pytest.mark.parametrize("containment, broadcast_bytes", [(1.0, 10**6), (0.5, 10**6), (1.0, 0), (0.5, 0)])
+def test_a_tiny_vocabulary_matches_trying_every_place(spark, containment, broadcast_bytes):
     rng = random.Random(12)
     items = [(at, " ".join(rng.choices("abc", k=rng.randint(4, 14)))) for at in range(5, 14)]
     texts = [" ".join(rng.choices("abcd", [5, 5, 5, 1], k=rng.randrange(60))) for _ in range(60)]
     marked = (
-        mark_overlap(documents(spark, texts), spark.createDataFrame(items, ITEMS), 7, containment, block_bytes)
+        mark_overlap(documents(spark, texts), spark.createDataFrame(items, ITEMS), 7, containment, broadcast_bytes)
         .collect()
     )
     assert len(marked) == len(texts)
@@ -71,6 +72,14 @@ def test_a_tiny_vocabulary_matches_trying_every_place(spark, containment, block_
         assert (n_words, hit, found) == try_every_place(text, items, 7, containment)
 
 
+@pytest.mark.parametrize("items", [[*ODD_TEXTS, "STRASSE ǅ"], ["..."]], ids=["odd items", "no words"])
+def test_shuffling_and_broadcasting_agree_on_odd_rows(spark, items):
+    corpus = with_clashing_columns(documents(spark, ODD_TEXTS * 2))
+    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    shuffled, broadcast = (mark_overlap(corpus, benchmark, broadcast_bytes=limit) for limit in (0, 10**6))
+    assert shuffled.dtypes == broadcast.dtypes and sorted(shuffled.collect()) == sorted(broadcast.collect())
+
+
 def test_only_the_rarest_shingle_is_joined():
     items = pa.table({"item_id": ["1"], "text": ["one of the best known rare birds lives in it"]})
     corpus = pa.array(
