@@ -25,8 +25,10 @@ from tallyhouse.sources.scratch import scratch_table
 
 # A stem of so many characters is cut from a word that is followed by a space, so it may be the whole word.
 STEM_LENGTHS = (4, 5, 6, 7, 9, 24)
-# A stem's counts start from so many texts of average toxicity, and evidence below the floor is noise.
-PRIOR_TEXTS = 2.0
+# A text votes for a stem once for each different word that has it, up to so often. Insults come in families.
+MAX_VOTES = 3
+# A stem's counts start from so many votes of average toxicity, and evidence below the floor is noise.
+PRIOR_VOTES = 2.0
 EVIDENCE_FLOOR = 1.5
 TOP_WORDS = 3
 PENALTY = 0.5
@@ -37,7 +39,7 @@ class ToxicityModel:
     """What scoring needs. Every part has a bounded size."""
 
     characters: np.ndarray
-    # ``stem``, and the numbers of ``toxic`` and ``clean`` training texts that hold it.
+    # ``stem``, and its votes from ``toxic`` and from ``clean`` training texts.
     lexicon: pa.Table
     toxic_share: float
     weights: np.ndarray
@@ -112,18 +114,15 @@ def _count_stems(examples: DataFrame, share: float, max_stems: int) -> pa.Table:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in text_portions(batches):
             words = letter_words(portion["text"])
-            text = owners(np.diff(words.offsets))
+            text, word = _once_per_text(owners(np.diff(words.offsets)), words.numbers)
             for size, stems in zip(STEM_LENGTHS, _stems(words)):
                 stems = stems.dictionary_encode()
-                pairs = np.sort(text << 32 | stems.indices.to_numpy()[words.numbers])
-                holder, stem = np.divmod(pairs[changes(pairs)], 1 << 32)
-                counts = np.bincount(
-                    2 * stem + portion["toxic"].to_numpy()[holder], minlength=2 * len(stems.dictionary)
-                )
+                pairs, votes = _votes(text, stems.indices.to_numpy()[word])
+                voter, stem = np.divmod(pairs, 1 << 32)
+                slots = 2 * stem + portion["toxic"].to_numpy()[voter]
+                clean, toxic = np.bincount(slots, votes, 2 * len(stems.dictionary)).astype(np.int64).reshape(-1, 2).T
                 sizes = np.full(len(stems.dictionary), size)
-                yield pa.record_batch(
-                    {"stem": stems.dictionary, "size": sizes, "toxic": counts[1::2], "clean": counts[::2]}
-                )
+                yield pa.record_batch({"stem": stems.dictionary, "size": sizes, "toxic": toxic, "clean": clean})
 
     shares = examples.mapInArrow(count, "stem string, size long, toxic long, clean long")
     # A short word is its own stem at several lengths, and is counted at the first of them.
@@ -134,8 +133,8 @@ def _count_stems(examples: DataFrame, share: float, max_stems: int) -> pa.Table:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     # Stems are kept if they would be telling with one clean text fewer, as they are when that text is left out.
-    odds = (F.col("toxic") / share + PRIOR_TEXTS) / (
-        F.greatest(F.col("clean") - 1, F.lit(0)) / (1 - share) + PRIOR_TEXTS
+    odds = (F.col("toxic") / share + PRIOR_VOTES) / (
+        F.greatest(F.col("clean") - 1, F.lit(0)) / (1 - share) + PRIOR_VOTES
     )
     telling = counts.where((F.col("toxic") > 1) & (F.log(odds) > EVIDENCE_FLOOR))
     return telling.orderBy(odds.desc(), "stem").limit(max_stems).toArrow().combine_chunks()
@@ -147,9 +146,20 @@ def _stems(words: Tokens) -> list[pa.Array]:
     return [pc.utf8_slice_codeunits(ended, 0, size) for size in STEM_LENGTHS]
 
 
+def _once_per_text(text: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(text << 32 | word)
+    return np.divmod(pairs[changes(pairs)], 1 << 32)
+
+
+def _votes(text: np.ndarray, stem: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Given the stems of each text's different words, the sorted pairs ``text << 32 | stem`` and their votes."""
+    pairs, words = np.unique(text << 32 | stem, return_counts=True)
+    return pairs, np.minimum(words, MAX_VOTES)
+
+
 def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
-    """By how much the log odds of a stem exceed the floor. A single toxic text is no evidence."""
-    odds = (toxic / share + PRIOR_TEXTS) / (np.maximum(clean, 0) / (1 - share) + PRIOR_TEXTS)
+    """By how much the log odds of a stem exceed the floor. A single vote is no evidence."""
+    odds = (np.maximum(toxic, 0) / share + PRIOR_VOTES) / (np.maximum(clean, 0) / (1 - share) + PRIOR_VOTES)
     return np.where(toxic > 1, np.maximum(np.log(odds) - EVIDENCE_FLOOR, 0), 0)
 
 
@@ -160,23 +170,24 @@ def _features(texts: pa.Array, lexicon: pa.Table, share: float, own_labels: np.n
     """
     words = letter_words(texts)
     sizes = np.diff(words.offsets)
+    # Stems that the lexicon lacks get a last entry without votes.
     toxic, clean = (np.append(lexicon[name].to_numpy(), 0) for name in ("toxic", "clean"))
-    entries = pc.index_in(pa.concat_arrays(_stems(words)), lexicon["stem"].combine_chunks()).fill_null(-1).to_numpy()
-
-    def of_words(stem_evidence: np.ndarray) -> np.ndarray:
-        return stem_evidence[entries].reshape(len(STEM_LENGTHS), -1).max(axis=0)[words.numbers]
-
-    if own_labels is None:
-        evidence = of_words(_evidence(toxic, clean, share))
-    else:
-        in_toxic, in_clean = of_words(
-            _evidence(np.maximum(toxic - 1, 0), clean, share)
-        ), of_words(_evidence(toxic, clean - 1, share))
-        evidence = np.where(np.repeat(own_labels, sizes), in_toxic, in_clean)
-
-    telling = np.flatnonzero(evidence)
-    text = np.searchsorted(words.offsets, telling, "right") - 1
-    strongest = evidence[telling][np.lexsort((-evidence[telling], text))]
+    found = pc.index_in(pa.concat_arrays(_stems(words)), lexicon["stem"].combine_chunks())
+    entries = found.fill_null(len(lexicon)).to_numpy().reshape(len(STEM_LENGTHS), -1)
+    listed = np.flatnonzero((entries < len(lexicon)).any(axis=0)[words.numbers])
+    text, word = np.searchsorted(words.offsets, listed, "right") - 1, words.numbers[listed]
+
+    evidence, own_votes, is_toxic = np.zeros(len(listed)), 0, 0
+    for entry_of in entries:
+        entry = entry_of[word]
+        if own_labels is not None:
+            voter, voting_word = _once_per_text(text, word)
+            pairs, votes = _votes(voter, entry_of[voting_word])
+            own_votes, is_toxic = votes[np.searchsorted(pairs, text << 32 | entry)], own_labels[text]
+        others = toxic[entry] - own_votes * is_toxic, clean[entry] - own_votes * (1 - is_toxic)
+        evidence = np.maximum(evidence, _evidence(*others, share))
+
+    strongest = evidence[np.lexsort((-evidence, text))]
     rank = ranges(0, np.bincount(text, minlength=len(texts)))
     top_share = 2 + sizes // 100
     top_words = [np.bincount(text, strongest * (rank == place), len(texts)) for place in range(TOP_WORDS)]
