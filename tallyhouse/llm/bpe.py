@@ -9,8 +9,9 @@ of a piece, however long it is.
 """
 
 import base64
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -18,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.chunks import IDS, SPLIT_PATTERN, ChunkEncoder
+from tallyhouse.llm.chunks import SPLIT_PATTERN, ChunkEncoder
 from tallyhouse.llm.ragged import cut_bytes, flat_bytes, lengths_of, offsets_of
 from tallyhouse.llm.tasks import map_ids, map_texts, once_per_worker
 
@@ -138,9 +139,10 @@ def text_encoder(tokens: Sequence[bytes]) -> ChunkEncoder:
 
     What counts as a letter or digit follows the Unicode version of the regex package.
     """
-    encode, split = BacktrackingEncoder(tokens).encode, regex.compile(SPLIT_PATTERN).findall
+    encode_piece, split = BacktrackingEncoder(tokens).encode, regex.compile(SPLIT_PATTERN).findall
 
-    def encode_chunk(chunk: str) -> list[int]:
-        return [token for piece in split(chunk) for token in encode(piece.encode().decode("latin-1"))]
+    def encode(texts: list[str]) -> Iterable[int]:
+        pieces = (piece.encode().decode("latin-1") for text in texts for piece in split(text))
+        return chain.from_iterable(map(encode_piece, pieces))
 
-    return ChunkEncoder(lambda chunks: pa.array(map(encode_chunk, chunks), IDS, size=len(chunks)))
+    return ChunkEncoder(encode, [len(token) for token in tokens])

@@ -6,20 +6,20 @@ that tokenise the same wherever they occur, so a worker keeps the ids of those t
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.ragged import bounded_slices, cut_bytes, cut_values, flat_bytes
+from tallyhouse.llm.ragged import bounded_slices, cut_bytes, cut_values, flat_bytes, offsets_of
 
 # The pre-tokenisation pattern of the byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 IDS = pa.list_(pa.int32())
 MAX_MEMO_BYTES = 24 << 20
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 3 << 19
 CHUNKS_AT_ONCE = 512
 
 
@@ -32,11 +32,15 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 
 
 class ChunkEncoder:
-    """Encodes whole texts by calling ``encode_chunks`` only for chunks that it doesn't remember."""
+    """Encodes whole texts by calling ``encode`` only for chunks that it doesn't remember.
 
-    def __init__(self, encode_chunks: Callable[[list[str]], pa.Array]):
-        self._encode_chunks = encode_chunks
-        self._boundaries = _certain_boundaries().ravel()
+    ``encode`` gives the ids of some texts, one text after the other. ``token_bytes`` is the length of each token.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[int]], token_bytes: Sequence[int]):
+        self._encode = encode
+        self._token_bytes = np.array(token_bytes)
+        self._boundaries = _certain_boundaries()
         self._chunks = pa.array([], pa.large_binary())
         self._ids = pa.array([], IDS)
 
@@ -48,7 +52,7 @@ class ChunkEncoder:
     def _encode_part(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._boundaries[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[1:-1] = self._boundaries.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = cut_bytes(data, cuts).dictionary_encode()
@@ -66,13 +70,19 @@ class ChunkEncoder:
         if len(unknown):
             places[unknown] = len(self._chunks) + np.arange(len(unknown))
             new = distinct.take(unknown)
-            groups = (
-                new[at : at + CHUNKS_AT_ONCE].cast(pa.large_string()) for at in range(0, len(new), CHUNKS_AT_ONCE)
-            )
-            self._ids = pa.concat_arrays([self._ids, *(self._encode_chunks(group.to_pylist()) for group in groups)])
+            groups = (new[at : at + CHUNKS_AT_ONCE] for at in range(0, len(new), CHUNKS_AT_ONCE))
+            self._ids = pa.concat_arrays([self._ids, *map(self._encode_new, groups)])
             self._chunks = pa.concat_arrays([self._chunks, new])
         return self._ids.take(places)
 
+    def _encode_new(self, chunks: pa.Array) -> pa.Array:
+        """Neighbours that a certain boundary parts are encoded as one text, since every text has a fixed cost."""
+        data, offsets = flat_bytes(chunks)
+        inner = offsets[1:-1]
+        cuts = np.concatenate([[0], inner[~self._boundaries[data[inner - 1], data[inner]]], [len(data)]])
+        ids = np.fromiter(self._encode(cut_bytes(data, cuts).cast(pa.large_string()).to_pylist()), np.int32)
+        return cut_values(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
 
 def _certain_boundaries() -> np.ndarray:
     """For each pair of neighbouring bytes, whether SPLIT_PATTERN treats the text on either side on its own.

@@ -22,7 +22,9 @@ Built = TypeVar("Built")
 
 def portions(texts: pa.Array) -> Iterator[slice]:
     """Slices of whole texts, each of at most PORTION_BYTES or a single text."""
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), PORTION_BYTES)
+    yield from bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), PORTION_BYTES)
+    # Workers outlive their tasks, and Arrow would keep the memory of its busiest moment for good.
+    pa.default_memory_pool().release_unused()
 
 
 def text_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ A folder of token files has three Parquet tables, so that it can lie in any stor
 import json
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.chunks import IDS, ChunkEncoder
 from tallyhouse.llm.corpus import one_text_per_id
@@ -138,19 +140,28 @@ def text_tokeniser(definition: str) -> Callable[[pa.Array], pa.Array]:
     tokenizer.no_padding()
     tokenizer.no_truncation()
 
-    def encode(texts: list[str]) -> pa.Array:
-        return pa.array([found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], IDS)
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    settings = json.loads(definition)
-    splitter = settings.get("pre_tokenizer") or {}
-    splits_by_pattern = (
-        splitter.get("type") == "ByteLevel"
+    if not _is_plain_byte_level(json.loads(definition)):
+        return lambda texts: pa.array(encode(texts.to_pylist()), IDS)
+    # Such a vocabulary writes each byte as one character.
+    token_bytes = [len(tokenizer.id_to_token(token) or "") for token in range(max(tokenizer.get_vocab().values()) + 1)]
+    return ChunkEncoder(lambda texts: chain.from_iterable(encode(texts)), token_bytes).encode
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether the tokenizer only splits by the usual pattern, and its tokens then spell exactly the text."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    return (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not settings.get("normalizer")
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and all(token["special"] for token in settings.get("added_tokens", []))
     )
-    return ChunkEncoder(encode).encode if splits_by_pattern else lambda texts: encode(texts.to_pylist())
 
 
 def _stage_ids(texts: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
