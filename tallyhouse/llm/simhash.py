@@ -118,7 +118,8 @@ def spanning_links(distinct: DataFrame, count: int, max_distance: int, bucket_ro
         shared = scratch_table(lookup(members, sizes.where("size > 1"), "bucket", "inner"))
         small = shared.where(f"size <= {bucket_rows}").groupBy("bucket")
         buckets = small.agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
-        links.append(buckets.mapInArrow(link, "a long, b long"))
+        # A task that is run again may choose another forest. Writing them keeps the links of two attempts apart.
+        links.append(scratch_table(buckets.mapInArrow(link, "a long, b long")))
         crowded = shared.where(f"size > {bucket_rows}").withColumn("masks", _split_varying(max_distance + 1))
         if crowded.isEmpty():
             return union_all(links)

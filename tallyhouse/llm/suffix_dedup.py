@@ -139,7 +139,9 @@ def _candidates(texts: DataFrame, length: int) -> DataFrame:
             yield salted.set_column(0, "doc_id", portion["doc_id"].take(runs["row"]))
 
     same_anchor = Window.partitionBy("anchor", "salt")
-    counted = texts.mapInArrow(find_runs, f"{RANGES}, anchor long, salt int").withColumns(
+    # Salts depend on the order of the texts, so a task that is run again must see them in the same order.
+    all_runs = texts.sortWithinPartitions("doc_id").mapInArrow(find_runs, f"{RANGES}, anchor long, salt int")
+    counted = all_runs.withColumns(
         {
             "runs": F.count("*").over(same_anchor),
             "stretch": F.min(F.expr(f"xxhash64(doc_id, start div {STRETCH_BYTES})")).over(same_anchor),
