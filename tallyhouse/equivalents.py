@@ -7,5 +7,7 @@ from importlib import resources
 def equivalent_sql(job: Callable) -> str | None:
     """The text of ``sql/<job name>.sql`` in the job's package; None if SQL cannot state the job."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
