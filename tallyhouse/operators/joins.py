@@ -59,7 +59,7 @@ def fetched(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     lowest = [value for (value,) in values.orderBy(key).take(NAMED_VALUES)]
     wanted = [key == value for value in lowest]
     if len(lowest) == NAMED_VALUES:
-        wanted.append(key.between(lowest[-1], rows.agg(F.max(key)).first()[0]))
+        wanted.append(key > lowest[-1])
     return narrowed(table.where(reduce(or_, wanted, F.lit(False))), rows, *keys)
 
 
