@@ -9,6 +9,7 @@ of a piece, however long it is.
 """
 
 import base64
+import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 from itertools import chain
@@ -26,6 +27,20 @@ from tallyhouse.llm.tasks import map_ids, map_texts, once_per_worker
 NONE = -1
 MEMO_PAIRS = 1 << 18
 
+PIECE = regex.compile(SPLIT_PATTERN)
+# The letters and digits that came into Unicode after version 16.0. To tiktoken they are still signs.
+NEWER_CHARACTER = re.compile(
+    r"[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢꟱"
+    r"꭬-꭭\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F]"
+)
+
 
 def read_ranks(path: str) -> list[bytes]:
     """The tokens of a ``.tiktoken`` file, by rank. Ranks that the file skips are empty."""
@@ -134,15 +149,19 @@ class BacktrackingEncoder:
         return True
 
 
-def text_encoder(tokens: Sequence[bytes]) -> ChunkEncoder:
-    """An encoder of whole texts, each piece of SPLIT_PATTERN on its own.
+def split_pieces(text: str) -> list[str]:
+    """The matches of SPLIT_PATTERN, with the letters and digits of Unicode 16.0."""
+    if text.isascii() or not NEWER_CHARACTER.search(text):
+        return PIECE.findall(text)
+    return [text[match.start() : match.end()] for match in PIECE.finditer(NEWER_CHARACTER.sub("?", text))]
 
-    What counts as a letter or digit follows the Unicode version of the regex package.
-    """
-    encode_piece, split = BacktrackingEncoder(tokens).encode, regex.compile(SPLIT_PATTERN).findall
+
+def text_encoder(tokens: Sequence[bytes]) -> ChunkEncoder:
+    """An encoder of whole texts, each of their ``split_pieces`` on its own."""
+    encode_piece = BacktrackingEncoder(tokens).encode
 
     def encode(texts: list[str]) -> Iterable[int]:
-        pieces = (piece.encode().decode("latin-1") for text in texts for piece in split(text))
+        pieces = (piece.encode().decode("latin-1") for text in texts for piece in split_pieces(text))
         return chain.from_iterable(map(encode_piece, pieces))
 
     return ChunkEncoder(encode, [len(token) for token in tokens])

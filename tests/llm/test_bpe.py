@@ -1,7 +1,6 @@
 import hashlib
 import random
 import struct
-import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -41,8 +40,8 @@ def test_any_text_is_encoded_as_by_merging(encoders, texts):
     assert ours.encode(pa.array(texts)).to_pylist() == [merging(text) for text in texts]
 
 
-def test_every_assigned_character_is_split_as_by_merging(tokens):
-    points = [point for point in range(0x33500) if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
+def test_every_character_is_split_as_by_merging(tokens):
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200)]
     texts = [f"{chr(point)}'s" for point in points]
     merging = merging_encoder(tokens)
     encoded = bpe.text_encoder(tokens).encode(pa.array(texts)).to_pylist()
