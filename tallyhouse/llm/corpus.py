@@ -21,15 +21,18 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def has_repeated_ids(documents: DataFrame) -> bool:
+    """Whether several rows share a ``doc_id``. Only that column is read."""
+    return not documents.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def one_text_per_id(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id. Of rows that share one, the greatest text counts.
 
     Texts are shuffled only if a scan of the ids alone finds a repeat.
     """
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return texts
-    return texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    return texts.groupBy("doc_id").agg(F.max("text").alias("text")) if has_repeated_ids(texts) else texts
 
 
 def in_fold(fold: int, folds: int) -> Column:

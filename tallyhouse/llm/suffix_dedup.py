@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.anchors import anchor_runs
 from tallyhouse.llm.bwt import sort_suffixes
-from tallyhouse.llm.corpus import one_text_per_id, whole_text
+from tallyhouse.llm.corpus import has_repeated_ids, one_text_per_id, whole_text
 from tallyhouse.llm.ragged import (
     bounded_slices,
     changes,
@@ -81,10 +81,16 @@ def mark_repeats(documents: DataFrame, length: int = 100, **tuning: int | str) -
     """Add ``spans``, the result of ``repeated_spans``, to every row; a column of that name is replaced.
 
     Null texts are empty and have no spans, nor have rows without an id. Rows that share an id are a single
-    document, so they don't repeat each other. An empty table stays empty.
+    document, so they don't repeat each other. If their texts differ, the greatest is that document, and the
+    others have no spans. An empty table stays empty.
     """
-    marked = documents.drop("spans").join(repeated_spans(documents, length, **tuning), "doc_id", "left")
-    return marked.withColumn("spans", or_no_spans(F.col("spans")))
+    found, spans = repeated_spans(documents, length, **tuning), F.col("spans")
+    if has_repeated_ids(documents):
+        digest = F.sha2(whole_text(), 256)
+        judged = found.join(one_text_per_id(documents).select("doc_id", digest.alias("digest")), "doc_id")
+        found = judged.select("doc_id", F.struct("digest", "spans").alias("spans"))
+        spans = F.when(spans["digest"] == digest, spans["spans"])
+    return documents.drop("spans").join(found, "doc_id", "left").withColumn("spans", or_no_spans(spans))
 
 
 def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:

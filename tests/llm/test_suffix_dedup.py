@@ -105,3 +105,11 @@ def test_removal_keeps_whole_characters_and_other_columns(spark):
     assert cleaned.dtypes == corpus.dtypes
     expected = [rows[0], rows[1], (2, "äö", 2), *rows[4:]]
     assert_same_rows(cleaned.select("doc_id", "text", "n_chars", "spans"), [(*row, "extra") for row in expected])
+
+
+def test_spans_never_cut_another_text_with_the_same_id(spark):
+    rng = random.Random(7)
+    passage, unrelated = prose(rng, 40), prose(rng, 60)
+    rows = [(1, passage), (2, f"zz{passage}"), (2, unrelated), (2, "A"), (2, None)]
+    cleaned = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert_same_rows(cleaned, [rows[0], (2, "zz"), *rows[2:]])
