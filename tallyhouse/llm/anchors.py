@@ -15,14 +15,14 @@ SUBSTRING_SHARE = 0.36
 BLOCK_WINDOWS = 1 << 15
 
 
-def anchor_runs(texts: pa.Array, length: int) -> pa.RecordBatch:
+def anchor_runs(texts: pa.Array, length: int, substring_share: float = SUBSTRING_SHARE) -> pa.RecordBatch:
     """Cover the starts of all ``length``-byte windows of non-null texts with runs that share an anchor.
 
     Returns each run's ``row`` in ``texts``, its ``start`` and ``stop`` within that text, and its ``anchor``.
     The anchor of any window that occurs twice has at least two runs.
     """
     data, offsets = flat_bytes(texts)
-    substring = max(1, round(SUBSTRING_SHARE * length))
+    substring = max(1, round(substring_share * length))
     constants = np.random.PCG64(0).random_raw(256) | np.uint64(1)
     window_ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
     is_edge = np.zeros(len(data) + 1, bool)

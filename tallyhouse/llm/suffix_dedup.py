@@ -6,7 +6,8 @@ collections that one task can hold. The corpus is cut into such collections with
 1. Equal windows have equal anchors (see ``anchors``). A window whose anchor occurs nowhere else cannot be a
    repeat. All others are candidates, and all windows of one anchor are given the same bucket.
 2. Candidates travel to their buckets as passages. Equal passages are aggregated to the earliest, so one
-   with a million copies arrives once. A bucket that is still too large is dealt out window by window.
+   with a million copies arrives once. A bucket that is still too large is dealt out by longer anchors, which
+   part the many contexts of a common phrase, and what those leave together is dealt out window by window.
 3. A task cuts its passages into short reads, one for each run of an anchor, and again keeps the earliest
    of equal ones. Wherever different reads share an anchor, they are indexed. Suffixes that share a whole
    window are neighbours in the index, and the earliest of them is that window's first occurrence.
@@ -17,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.anchors import anchor_runs
@@ -27,6 +28,7 @@ from tallyhouse.llm.ragged import (
     bounded_slices,
     changes,
     cut_bytes,
+    cut_values,
     flat_bytes,
     lengths_of,
     offsets_of,
@@ -35,15 +37,18 @@ from tallyhouse.llm.ragged import (
     run_lengths,
 )
 from tallyhouse.llm.spans import let, merged, or_no_spans, span, without
-from tallyhouse.llm.tasks import PORTION_BYTES, staged, text_portions
-from tallyhouse.operators.joins import flag_matches
-from tallyhouse.sources.scratch import shared_folder
+from tallyhouse.llm.tasks import PORTION_BYTES, map_texts, staged, text_portions
+from tallyhouse.operators.joins import flag_matches, union_all
+from tallyhouse.sources.scratch import counting, shared_folder
 
 # Up to so many runs of one anchor share the bucket of one stretch of text, which keeps copied passages whole.
 FEW_RUNS = 32
 STRETCH_BYTES = 4096
 READ_WINDOWS = 66
 COLLECTION_BYTES = 2 << 20
+# Dealing out a bucket of at most this size would cost more than it evens out.
+SMALL_BUCKET_BYTES = 64 << 10
+LONGER_SUBSTRING_SHARE = 0.75
 
 RANGES = "doc_id long, start int, stop int"
 CORPUS_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
@@ -57,15 +62,14 @@ def repeated_spans(
     Earlier means in a document with a smaller id, or further left in the same one; overlaps count, and
     matches never cross documents. Spans are maximal and in order. Documents without any may be missing.
 
-    ``bucket_bytes`` bounds a bucket and doesn't affect the result. Tasks keep their working files in
-    ``work_dir``, which pyarrow must be able to open; by default it is the shared checkpoint folder.
+    A bucket is split if it exceeds ``bucket_bytes`` or one task's even share; neither affects the result. Tasks keep
+    their working files in ``work_dir``, which pyarrow must be able to open; by default it is the shared folder.
     """
     if length < 1:
         raise ValueError("length must be at least 1")
     texts = one_text_per_id(documents)
     candidates = staged(_candidates(texts, length))
-    passages = staged(_earliest(_cut_passages(texts, candidates, length)))
-    bounded = _deal_out_large_buckets(passages, length, bucket_bytes)
+    bounded = _in_bounded_buckets(_cut_passages(texts, candidates, length), length, bucket_bytes)
     firsts = _first_occurrences(bounded, length, work_dir or shared_folder(documents.sparkSession))
 
     def gathered(rows: DataFrame, name: str) -> DataFrame:
@@ -197,17 +201,49 @@ def _earliest(passages: DataFrame) -> DataFrame:
     return origins.select("bucket", "data", "origin.*")
 
 
-def _deal_out_large_buckets(passages: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
-    """Replace the passages of large buckets by their single windows, each in the bucket of its own hash."""
-    sizes = passages.groupBy("bucket").agg(F.sum(F.length("data")).alias("bytes"))
-    flagged = flag_matches(passages, staged(sizes.where(F.col("bytes") > bucket_bytes)), "bucket", "is_large")
-    windows = (
-        flagged.where("is_large")
-        .withColumn("at", F.expr(f"explode(sequence(0, length(data) - {length}))"))
+def _in_bounded_buckets(passages: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
+    """The earliest of equal passages, with large buckets dealt out. Equal windows still share a bucket."""
+    written = Observation()
+    passages = staged(_earliest(passages).observe(written, F.sum(F.length("data")).alias("bytes")))
+    even_share = (written.get.get("bytes") or 0) // _partitions(passages)
+    limit = min(bucket_bytes, max(even_share, SMALL_BUCKET_BYTES))
+    settled = []
+    for deal_out in (_by_longer_anchors, _by_single_windows):
+        sizes = passages.groupBy("bucket").agg(F.sum(F.length("data")).alias("bytes"))
+        large, count = counting(sizes.where(F.col("bytes") > limit))
+        flagged = flag_matches(passages, staged(large), "bucket", "is_large")
+        if count() == 0:
+            break
+        settled.append(flagged.where("NOT is_large").drop("is_large"))
+        passages = staged(_earliest(deal_out(flagged.where("is_large"), length)))
+    return union_all([*settled, passages])
+
+
+def _by_longer_anchors(passages: DataFrame, length: int) -> DataFrame:
+    def find_runs(data: pa.Array) -> pa.Array:
+        runs = anchor_runs(data, length, LONGER_SUBSTRING_SHARE)
+        counts = np.bincount(runs["row"].to_numpy(), minlength=len(data))
+        return cut_values(runs.drop_columns("row").to_struct_array(), offsets_of(counts))
+
+    runs = map_texts(F.col("data"), find_runs, "array<struct<start: int, stop: int, anchor: long>>")
+    return passages.withColumn("run", F.explode(runs)).selectExpr(
+        "xxhash64(bucket, run.anchor) AS bucket",
+        f"substring(data, run.start + 1, run.stop - run.start + {length - 1}) AS data",
+        "doc_id",
+        "start + run.start AS start",
+    )
+
+
+def _by_single_windows(passages: DataFrame, length: int) -> DataFrame:
+    return (
+        passages.withColumn("at", F.expr(f"explode(sequence(0, length(data) - {length}))"))
         .selectExpr(f"substring(data, at + 1, {length}) AS data", "doc_id", "start + at AS start")
         .withColumn("bucket", F.xxhash64("data"))
     )
-    return flagged.where("NOT is_large").drop("is_large").unionByName(_earliest(windows))
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _first_occurrences(passages: DataFrame, length: int, work_dir: str) -> DataFrame:
@@ -221,8 +257,8 @@ def _first_occurrences(passages: DataFrame, length: int, work_dir: str) -> DataF
                 for collection in _whole_groups([reads.filter(~is_alone)], "anchor", COLLECTION_BYTES):
                     yield _firsts_in(collection, length, work_dir)
 
-    partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return passages.repartition(partitions, "bucket").sortWithinPartitions("bucket").mapInArrow(index, RANGES)
+    by_bucket = passages.repartition(_partitions(passages), "bucket").sortWithinPartitions("bucket")
+    return by_bucket.mapInArrow(index, RANGES)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tallyhouse.llm import anchors, bwt, jobs
+from tallyhouse.llm import anchors, bwt, jobs, suffix_dedup
 from tallyhouse.llm.suffix_dedup import mark_repeats, remove_repeats
 from tests.llm.support import ODD_TEXTS, documents, prose, texts_in, with_clashing_columns, write_corpus
 from tests.support.data import assert_same_rows, sample_dir, tuples
@@ -89,6 +90,16 @@ def test_other_lengths_and_overfull_buckets_change_nothing(spark, length, bucket
     assert found == spans_by_remembering_every_window(dict(enumerate(texts)), length)
 
 
+def test_a_common_phrase_is_spread_without_cutting_out_every_window(spark):
+    rng = random.Random(8)
+    phrase = prose(rng, 20)[:40]
+    rows = [(0, (prose(rng, 30)[:60] + phrase + prose(rng, 30)[:60]).encode(), at, 0) for at in range(500)]
+    passages = spark.createDataFrame(rows, "bucket long, data binary, doc_id long, start int")
+    spread = suffix_dedup._in_bounded_buckets(passages, 100, bucket_bytes=5000)
+    sizes = [size for _, size in spread.groupBy("bucket").agg(F.sum(F.length("data"))).collect()]
+    assert max(sizes) <= 5000 and sum(sizes) < 500 * 61 * 100 / 5
+
+
 def test_removal_keeps_whole_characters_and_other_columns(spark):
     passage = prose(random.Random(6), 40)
     rows = [
