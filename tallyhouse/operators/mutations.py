@@ -10,7 +10,10 @@ from tallyhouse.functions.dates import moment
 from tallyhouse.functions.nulls import holds, or_zero
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.runs import Run
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.sources.scratch import counted_table, scratch_table
+
+# Up to so many rows, an update's source is small enough for Spark to broadcast.
+SMALL_SOURCE_ROWS = 500_000
 
 
 class BlockedDeleteError(RuntimeError):
@@ -78,7 +81,7 @@ def update_where(
     They also see the columns of ``source``, whose first column is unique and names the column of
     ``table`` to join it on.
     """
-    rows = table if source is None else lookup(table, scratch_table(source), source.columns[0])
+    rows = table if source is None else _with_source(table, source)
     marked = rows.withColumns({"updated": holds(condition), "old_row": _image(table.columns)})
     values = {
         name: F.when(F.col("updated"), value).otherwise(F.col(name)) for name, value in assignments.items()
@@ -129,5 +132,12 @@ def publish_mutation(run: Run, table: str, mutation: Update | Deletion) -> None:
             commit.append(f"{run.job}_changes", images)
 
 
+def _with_source(table: DataFrame, source: DataFrame) -> DataFrame:
+    """The join that the next table, its log and the report all read. It is stored if it would shuffle the table."""
+    stored, count = counted_table(source)
+    joined = lookup(table, stored, source.columns[0])
+    return joined if count <= SMALL_SOURCE_ROWS else scratch_table(joined)
+
+
 def _image(columns: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(columns)})")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import mutations
 from tallyhouse.operators.changes import capture_changes, merge_changes
 from tallyhouse.operators.constraints import (
     Allowed,
@@ -35,6 +36,16 @@ def test_a_key_listed_twice_acts_once(spark, rows):
     assert_same_rows(update_listed(rows, keys, {"b": F.col("b") + 1}).table, [(1, 10, 20), (2, None, 5), (3, 7, 2)])
 
 
+def test_a_large_source_is_joined_once_for_the_table_and_its_changes(spark, rows, monkeypatch, capsys):
+    monkeypatch.setattr(mutations, "SMALL_SOURCE_ROWS", 1)
+    update = update_listed(rows, spark.range(3, 9).selectExpr("int(id) AS id"), {"b": F.col("b") + 1})
+    update.table.explain()
+    update.changes.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert_same_rows(update.table, [(1, 10, 20), (2, None, 5), (3, 7, 2)])
+    assert tuples(update.changes, "id op") == [(3, "update")]
+
+
 def test_rows_with_children_are_spared(rows):
     deletion = delete_where(rows, F.col("a") > 0, {"children": F.expr("nullif(b, 1)")})
     assert_same_rows(deletion.table.select("id"), [(1,), (2,)])
