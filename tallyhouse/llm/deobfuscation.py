@@ -35,7 +35,7 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "il", "|": "li", "+": "t", "(": "c", "€": "e", "*": "aeiou",
 }
 # What is put between letters: signs, the soft hyphen and the zero-width characters.
-SEPARATORS = " .-_*~/­​‌‍"
+SEPARATORS = " .-_*~/\xad\u200B\u200C\u200D"
 SINGLE_CHARACTER = r"^\pP?[\pL\pN@$!|+€]\pP{0,3}$"
 SPACED_RUN = 3
 
@@ -43,6 +43,8 @@ SPACED_RUN = 3
 AS_LETTER = 2.5
 AS_PUNCTUATION = 0.5
 AS_STRAY_SIGN = 7.0
+# Among spaced-out letters, about every seventh space still parts two words.
+AS_WORD_GAP = 2.0
 DROP_FROM_RUN = 0.3
 DROP_ALONE = 7.0
 
@@ -96,7 +98,7 @@ def build_lattice(points: np.ndarray, offsets: np.ndarray) -> Lattice:
 
     is_digit = (ord("0") <= points) & (points <= ord("9"))
     is_stray = is_digit | (letters_before > 0) & (letters_after > 0)
-    as_itself = np.select([is_letter, is_stray], [0, AS_STRAY_SIGN], AS_PUNCTUATION)
+    as_itself = np.select([is_letter, points == ord(" "), is_stray], [0, AS_WORD_GAP, AS_STRAY_SIGN], AS_PUNCTUATION)
     readings = [(np.arange(len(points)), points, np.where(is_letter, points, WORD_END), as_itself)]
 
     signs = np.flatnonzero(in_word & ~is_letter)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
 from tallyhouse.llm.characters import advanced, surprise
-from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.corpus import in_fold, read_table
 from tallyhouse.llm.deobfuscation import DROPPED, best_paths, build_lattice, restore
 from tallyhouse.llm.ragged import flat_characters
 from tallyhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
@@ -43,6 +44,18 @@ def labelled_texts(count):
     ], toxic
 
 
+def disguised(rng, text):
+    """The text with every word of four letters or more in leetspeak, spaced out or stretched."""
+    leetspeak = str.maketrans("aeios", "4310$")
+
+    def disguise(match):
+        word, at = match[0], rng.randrange(len(match[0]))
+        stretched = word[:at] + word[at] * rng.randint(2, 4) + word[at:]
+        return rng.choice([word.translate(leetspeak), rng.choice(" .-").join(word), stretched])
+
+    return re.sub(r"[^\W\d_]{4,}", disguise, text or "")
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts, toxic = labelled_texts(600)
@@ -56,6 +69,11 @@ def test_garbled_words_are_restored(model):
     assert restore(pa.array(texts), model.characters).to_pylist() == [f"the {plain} and" for plain in GARBLED.values()]
 
 
+def test_spaced_out_neighbours_are_parted_again(model):
+    spaced = pa.array([" ".join("stupididiotloser")])
+    assert restore(spaced, model.characters).to_pylist() == ["stupid idiot loser"]
+
+
 def test_plain_text_is_left_alone(model):
     text = prose(random.Random(17), 500).lower() + " (1984) costs $15.00 !!!"
     assert restore(pa.array([text]), model.characters).to_pylist() == [text]
@@ -96,6 +114,17 @@ def test_held_out_documents_of_the_sample_are_judged_well(spark):
     assert flagged[1] > 0.9 and flagged[0] < 0.01
 
 
+def test_held_out_documents_are_still_judged_well_in_disguise(spark):
+    corpus, labels = (read_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
+    held_out, rng = in_fold(*jobs.TOXICITY_HOLDOUT), random.Random(19)
+    unseen = sorted(tuples(corpus.join(labels.where(held_out), "doc_id"), "doc_id toxic text"))
+    rows = [(toxic, disguised(rng, text)) for _, toxic, text in unseen]
+    hidden = spark.createDataFrame(rows, "toxic int, text string")
+    scored = score_toxicity(hidden, train_toxicity(corpus, labels.where(~held_out)))
+    flagged = dict(scored.groupBy("toxic").agg(F.avg((F.col("score") >= jobs.TOXIC_FROM).cast("int"))).collect())
+    assert flagged[1] > 0.85 and flagged[0] < 0.02
+
+
 def test_held_out_labels_change_no_score(spark, tmp_path):
     texts, toxic = labelled_texts(120)
     first = (
