@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordered import running_total, scan
 from tallyhouse.operators.pairs import frequent_pairs
 from tallyhouse.retail.reports import customers_of
 from tallyhouse.sources.codes import HIGHEST_RATING, LOWEST_RATING
 from tallyhouse.sources.feeds import standing_orders
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, counted_table, scratch_table
 
 # Imagined baskets and purchases of an average customer, which keep thin evidence close to plain popularity.
 PRIOR_BASKETS = 50
 PRIOR_PURCHASES = 20
 # A purchase with this rating says as much about taste as one without a review.
 NEUTRAL_RATING = 3
+# How many links of each product are read at first, and by what factor that grows. Results depend on neither.
+FIRST_DEPTH = 16
+DEEPENING = 4
+# More than rounding can move a score.
+ROUNDING = 1e-12
 
 
 def product_pairs(orders: DataFrame, items: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -42,7 +47,6 @@ def recommend(
     items: DataFrame,
     count: int = 5,
     min_baskets: int = 2,
-    neighbours: int = 20,
 ) -> DataFrame:
     """For each customer, the ``count`` best products in stock that they have never ordered.
 
@@ -50,9 +54,9 @@ def recommend(
     ordered. Each of those products adds, weighted by the customer's review, by how much more often than
     usual its baskets hold the product. ``because_of`` names the one that adds most, if any does.
 
-    This is a nearest-neighbour model: a product speaks for its ``neighbours`` closest partners among those
-    that share ``min_baskets`` baskets with it. The defaults were chosen on held-out purchases.
-    The result is the exact top of all products under that model.
+    A product speaks for all partners that share ``min_baskets`` baskets with it, and the result is the exact
+    top of all products. Links are read strongest first, and further for each customer until the unread ones
+    can lift only a few known products into the top. The scores of those are then completed by key.
     """
     customer_orders = lookup(orders, customers_of(people), "customer_id", "semi")
     tastes = checkpoint(_tastes(customer_orders, items))
@@ -71,24 +75,30 @@ def recommend(
         ).select("product_id", share.alias("share"))
     )
 
-    links = _links(members, popularity, offers, min_baskets, neighbours)
-    sources = lookup(tastes.withColumnRenamed("product_id", "source"), customers, "customer_id")
-    linked = lookup(sources, links, "source", "inner").selectExpr(
-        "customer_id", "product_id", "share", "source", f"weight * excess / (owned + {PRIOR_PURCHASES}) AS evidence"
-    )
-    candidates = (
-        linked.unionByName(_best_sellers(customers, offers, count), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(
-            # A decimal sum doesn't depend on the order of its terms, so ties fall the same way in every run.
-            F.expr("max(share) + coalesce(double(sum(CAST(evidence AS decimal(18,17)))), 0) AS score"),
-            F.expr("max(struct(evidence, source)).source AS because_of"),
+    links = scratch_table(_links(members, popularity, offers, min_baskets))
+    sellers = scratch_table(_placed(offers, [], "share"))
+    depth, finalists = max(FIRST_DEPTH, count), []
+    while True:
+        sources = lookup(tastes.withColumnRenamed("product_id", "source"), customers, "customer_id", "inner")
+        read = _evidence(lookup(sources, links.where(f"place <= {depth}"), "source", "inner"))
+        candidates = _summed(union_all([read, _best_sellers(customers, sellers, depth + 1)]))
+        leaders = _top(candidates.join(tastes, ["customer_id", "product_id"], "anti"), depth + 1)
+        first_unread = lookup(sources, links.where(f"place = {depth + 1}"), "source", "inner")
+        contenders = scratch_table(_contenders(leaders, first_unread, count))
+        # Unless the last leader is a contender, no product behind it can be one.
+        undecided = contenders.where(f"rank > {depth}").select("customer_id")
+        decided = lookup(contenders, undecided, "customer_id", "anti").drop("rank")
+        missing = lookup(
+            first_unread.select(sources.columns), decided.select("customer_id", "product_id"), "customer_id", "inner"
         )
-        .join(tastes, ["customer_id", "product_id"], "anti")
-    )
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    ranked = candidates.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {count}")
-    return ranked.select("customer_id", "rank", "product_id", "score", "because_of")
+        rest = lookup(missing, links.where(f"place > {depth}"), ["source", "product_id"], "inner")
+        finalists += [decided, _evidence(rest)]
+        customers, remaining = counted_table(customers.join(undecided, "customer_id", "semi"))
+        if not remaining:
+            break
+        depth *= DEEPENING
+    ranked = _top(_summed(union_all(finalists)), count)
+    return ranked.selectExpr("customer_id", "rank", "product_id", "score", "strongest.source AS because_of")
 
 
 def _basket_members(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -107,27 +117,63 @@ def _tastes(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _links(
-    members: DataFrame, popularity: DataFrame, offers: DataFrame, min_baskets: int, neighbours: int
-) -> DataFrame:
-    """For each ``source``, the offers whose share of its baskets is most in ``excess`` of their usual share."""
+def _links(members: DataFrame, popularity: DataFrame, offers: DataFrame, min_baskets: int) -> DataFrame:
+    """For each ``source``, all offers whose share of its baskets is in ``excess`` of their usual share."""
     pairs = frequent_pairs(members, min_baskets).selectExpr("stack(2, a, b, b, a) AS (source, product_id)", "together")
     sized = lookup(
         lookup(pairs, offers, "product_id", "inner"), popularity.toDF("source", "baskets"), "source", "inner"
     )
-    closest_first = Window.partitionBy("source").orderBy(F.desc("excess"), "product_id")
-    return (
-        sized.withColumn("excess", F.expr(f"(together - baskets * share) / (baskets + {PRIOR_BASKETS})"))
-        .where("excess > 0")
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(f"place <= {neighbours}")
-    )
+    excess = f"(together - baskets * share) / (baskets + {PRIOR_BASKETS}) AS excess"
+    return _placed(sized.selectExpr("source", "product_id", "share", excess).where("excess > 0"), ["source"], "excess")
+
+
+def _placed(products: DataFrame, by: list[str], measure: str) -> DataFrame:
+    """Add each product's ``place`` in its group, from the highest ``measure`` down."""
+    falling = products.withColumn("falling", -F.col(measure))
+    return scan(falling, by, ["falling", "product_id"], place=running_total(F.lit(1))).drop("falling")
 
 
-def _best_sellers(customers: DataFrame, offers: DataFrame, count: int) -> DataFrame:
+def _best_sellers(customers: DataFrame, sellers: DataFrame, count: int) -> DataFrame:
     """For a customer who has ordered n products, the ``count`` + n best sellers; at most n of them are ruled out."""
-    ranked = scan(
-        offers.withColumn("rarity", -F.col("share")), [], ["rarity", "product_id"], place=running_total(F.lit(1))
-    )
     wanted = customers.selectExpr("customer_id", f"explode(sequence(1, owned + {count})) AS place")
-    return lookup(wanted, ranked, "place", "inner").select("customer_id", "product_id", "share")
+    return lookup(wanted, sellers, "place", "inner").select("customer_id", "product_id", "share")
+
+
+def _evidence(linked: DataFrame) -> DataFrame:
+    """What each link from a customer's product adds to the score of its partner."""
+    evidence = f"weight * excess / (owned + {PRIOR_PURCHASES})"
+    return linked.selectExpr(
+        "customer_id",
+        "product_id",
+        "share",
+        # A decimal sum doesn't depend on the order of its terms, so ties fall the same way in every run.
+        f"CAST({evidence} AS decimal(18,17)) AS evidence",
+        f"struct({evidence} AS evidence, source) AS strongest",
+    )
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("customer_id", "product_id").agg(
+        F.max("share").alias("share"), F.sum("evidence").alias("evidence"), F.max("strongest").alias("strongest")
+    )
+
+
+def _top(candidates: DataFrame, count: int) -> DataFrame:
+    scored = candidates.withColumn("score", F.expr("share + coalesce(double(evidence), 0)"))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return scored.withColumn("rank", F.row_number().over(best_first)).where(f"rank <= {count}")
+
+
+def _contenders(leaders: DataFrame, first_unread: DataFrame, count: int) -> DataFrame:
+    """The leaders that may be among the best ``count`` once all links are read.
+
+    Evidence is never negative, and no unread link of a source adds more than its first unread one.
+    """
+    slack = _evidence(first_unread).groupBy("customer_id").agg(F.expr("double(sum(evidence)) AS slack"))
+    bar = F.min(F.expr(f"IF(rank <= {count}, score, NULL)")).over(Window.partitionBy("customer_id"))
+    return (
+        leaders.withColumn("bar", bar)
+        .join(slack, "customer_id", "left")
+        .where(f"rank <= {count} OR score + slack + {ROUNDING} >= bar")
+        .drop("score", "slack", "bar")
+    )

@@ -79,14 +79,12 @@ def product_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     return baskets.product_pairs(*Tables(spark, input_dir).read("sales_orders", "order_items"))
 
 
-def product_recommendations(
-    spark: SparkSession, input_dir: str, count: int = 5, min_baskets: int = 2, neighbours: int = 20
-) -> DataFrame:
+def product_recommendations(spark: SparkSession, input_dir: str, count: int = 5, min_baskets: int = 2) -> DataFrame:
     """Recommend to each customer products in stock that they haven't ordered.
 
-    A product speaks for its ``neighbours`` closest partners among those in ``min_baskets`` of its baskets.
+    A product speaks for all partners that are in ``min_baskets`` of its baskets.
     """
-    return baskets.recommend(*Tables(spark, input_dir).read(*SHOP_TABLES), count, min_baskets, neighbours)
+    return baskets.recommend(*Tables(spark, input_dir).read(*SHOP_TABLES), count, min_baskets)
 
 
 def cohort_retention(spark: SparkSession, input_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:

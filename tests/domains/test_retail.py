@@ -108,3 +108,19 @@ def test_the_id_of_a_purged_order_is_not_reused(spark, extracts):
         requests=calls("place_order", ORDER, (1, 1, 1)),
     )
     assert tuples(plans.retail_batch_run(spark, folder)) == [(41, 1, "confirmed", 90, 1, 0)]
+
+
+def test_the_weakest_links_of_two_products_add_up_to_the_best_recommendation(spark, extracts):
+    # Products 1 and 2 have 70 partners each of their own, and share only 999, which comes last for both.
+    pairs = [(source, partner) for source in (1, 2) for partner in (*range(100 * source, 100 * source + 70), 999)]
+    contents = [(1, 2), *pairs, *pairs, *[(3,)] * 2000]
+    lines = [(order, product) for order, basket in enumerate(contents) for product in basket]
+    orders = ((order, None if order else 7) for order in range(len(contents)))
+    folder = extracts(
+        people=table("person_id", (7,)),
+        products=table("product_id", *{(partner,) for _, partner in pairs}, stock_qty=1),
+        sales_orders=table("order_id customer_id", *orders, status="delivered"),
+        order_items=table("order_id product_id", *lines),
+    )
+    found = jobs.product_recommendations(spark, folder).select("rank", "product_id", "because_of")
+    assert_same_rows(found, [(1, 999, 2), (2, 100, 1), (3, 101, 1), (4, 102, 1), (5, 103, 1)])

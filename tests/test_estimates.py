@@ -199,7 +199,9 @@ def test_identical_customers_share_one_segment(spark, extracts):
     assert tuples(retail.customer_segments(spark, folder), "segment") == [(0,), (0,)]
 
 
-def test_recommendations_are_the_exact_top_of_all_products(spark, dataset):
+@pytest.mark.parametrize("first_depth", [1, baskets.FIRST_DEPTH])
+def test_recommendations_are_the_exact_top_of_all_products(spark, dataset, monkeypatch, first_depth):
+    monkeypatch.setattr(baskets, "FIRST_DEPTH", first_depth)
     orders = {order["order_id"]: order for order in read_rows(dataset, "sales_orders")}
     people = {person["person_id"] for person in read_rows(dataset, "people")}
     in_stock = {p["product_id"] for p in read_rows(dataset, "products") if (p["stock_qty"] or 0) > 0}
@@ -217,11 +219,7 @@ def test_recommendations_are_the_exact_top_of_all_products(spark, dataset):
     def excess(source: int, product: int) -> float:
         return (together[source, product] - sold[source] * (sold[product] / len(contents))) / (sold[source] + 50)
 
-    partners = defaultdict(list)
-    for (source, product), shared in together.items():
-        if shared >= 2 and product in in_stock and excess(source, product) > 0:
-            partners[source].append((-excess(source, product), product))
-    linked = {(source, product) for source, found in partners.items() for _, product in sorted(found)[:20]}
+    linked = {pair for pair, shared in together.items() if shared >= 2 and excess(*pair) > 0}
 
     def score(owned: dict, product: int) -> float:
         evidence = (
@@ -241,7 +239,8 @@ def test_recommendations_are_the_exact_top_of_all_products(spark, dataset):
 
 def hits_with_and_without_links(people, products, orders, items, hidden) -> list[int]:
     wanted = hidden.select("customer_id", "product_id")
-    suggestions = (baskets.recommend(people, products, orders, items, **options) for options in ({}, {"neighbours": 0}))
+    no_links = {"min_baskets": orders.count() + 1}
+    suggestions = (baskets.recommend(people, products, orders, items, **options) for options in ({}, no_links))
     return [suggested.join(wanted, wanted.columns, "semi").count() for suggested in suggestions]
 
 
