@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 
-from tallyhouse.llm.characters import WORD_END, advanced, surprise
+from tallyhouse.llm.characters import CONTEXT, WORD_END, advanced, surprise
 from tallyhouse.llm.ragged import (
     bounded_slices,
     changes,
@@ -48,8 +48,6 @@ AS_WORD_GAP = 2.0
 DROP_FROM_RUN = 0.3
 DROP_ALONE = 7.0
 
-# Longer tokens are decoded in consecutive parts of so many characters.
-LATTICE_COLUMNS = 64
 CHARACTERS_AT_ONCE = 1 << 18
 DROPPED = 0xFFFFFFFF
 
@@ -162,16 +160,29 @@ def best_paths(lattice: Lattice, starts: np.ndarray, sizes: np.ndarray, table: n
 
 
 def _decode(points: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """What to write for each character of some tokens. Lattices with a single path need no search."""
+    """What to write for each character of some tokens, along the best path through each whole token."""
     lattice = build_lattice(points, offsets)
-    parts = np.append(np.flatnonzero(ranges(0, np.diff(offsets)) % LATTICE_COLUMNS == 0), len(points))
-    has_choice = np.diff(lattice.offsets[parts]) > np.diff(parts)
-    starts, sizes = parts[:-1][has_choice], np.diff(parts)[has_choice]
+    starts, sizes = _ambiguous_runs(lattice, offsets)
     written = points.copy()
     written[ranges(starts, sizes)] = lattice.written[best_paths(lattice, starts, sizes, table)]
     return written
 
 
+def _ambiguous_runs(lattice: Lattice, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the stretches that need a search. They may be of any length.
+
+    After CONTEXT characters with a single reading, all paths are in one state. So a stretch that has so many
+    on either side, or its token's edge, has the same best path alone as within its token.
+    """
+    choices = np.flatnonzero(np.diff(lattice.offsets) > 1)
+    token = np.searchsorted(offsets, choices, "right") - 1
+    opens = changes(token) | (np.diff(choices, prepend=0) > CONTEXT)
+    closes = np.roll(opens, -1)
+    starts = np.maximum(choices[opens] - CONTEXT, offsets[token[opens]])
+    stops = np.minimum(choices[closes] + 1 + CONTEXT, offsets[token[closes] + 1])
+    return starts, stops - starts
+
+
 def _join_spaced_letters(tokens: Tokens) -> Tokens:
     """Make one token of every run of SPACED_RUN or more single characters, so that its spaces may be dropped."""
     is_single = matching(tokens.distinct, SINGLE_CHARACTER)[tokens.numbers]

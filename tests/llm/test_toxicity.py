@@ -74,6 +74,23 @@ def test_spaced_out_neighbours_are_parted_again(model):
     assert restore(spaced, model.characters).to_pylist() == ["stupid idiot loser"]
 
 
+def test_words_are_parted_anywhere_in_a_long_spaced_out_passage(model):
+    passages = [["stupid"] * longer + ["idiot", "loser"] * 20 for longer in range(6)]
+    spaced = pa.array([" ".join("".join(words)) for words in passages])
+    assert restore(spaced, model.characters).to_pylist() == [" ".join(words) for words in passages]
+
+
+def test_long_tokens_take_the_best_path_through_their_whole_lattice(model):
+    rng = random.Random(20)
+    pieces = [*INSULTS, "1d10t", "$tup!d", "m*r*n", "l0s3r", "tr4sh", "a", "-", "1"]
+    tokens = ["".join(rng.choices(pieces, k=rng.randint(1, 80))) for _ in range(200)]
+    points, offsets = flat_characters(pa.array(tokens))
+    lattice = build_lattice(points, offsets)
+    written = lattice.written[best_paths(lattice, offsets[:-1], np.diff(offsets), model.characters)]
+    expected = ["".join(map(chr, own[own != DROPPED])) for own in np.split(written, offsets[1:-1])]
+    assert restore(pa.array(tokens), model.characters).to_pylist() == expected
+
+
 def test_plain_text_is_left_alone(model):
     text = prose(random.Random(17), 500).lower() + " (1984) costs $15.00 !!!"
     assert restore(pa.array([text]), model.characters).to_pylist() == [text]
