@@ -1,15 +1,17 @@
 """The graph that transfers draw between accounts."""
 
+import math
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import is_code
-from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.replay import replay_rows, replay_slices
+from tallyhouse.operators.components import connected_components, with_component
+from tallyhouse.operators.joins import flag_matches, lookup
+from tallyhouse.operators.replay import CHAIN, replay_rows, replay_slices
 from tallyhouse.operators.slices import SLICE, slice_rows
-from tallyhouse.sources.scratch import scratch_table
+from tallyhouse.sources.scratch import counted_table, scratch_table
 
 _MARK_COLUMNS = pa.schema(
     {"account_no": pa.string(), "first_seq": pa.int64(), "via_account": pa.string(), "hops": pa.int32()}
@@ -54,6 +56,7 @@ def trace_funds(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
         schema="account_no string, first_seq long, via_account string, hops int",
         carry=marked_senders,
         narrow=still_open,
+        chains=_live_chains,
     )
     return _first_marks(settled.results).drop(SLICE)
 
@@ -68,6 +71,36 @@ def _payments(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     return payments
 
 
+def _live_chains(payments: DataFrame, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The payments that traced money may reach, and the marks of their senders, by connected component.
+
+    A payment ties its two accounts only if the sender is paid before it. Any other sender's mark is
+    settled, so a frozen account may feed many chains without joining them.
+    """
+    flagged = flag_matches(payments, marked.selectExpr("account_no AS from_account"), "from_account", "from_marked")
+    possible = _without_dead_ends(flagged)
+    components = connected_components(possible.where("paid_before").select("from_account", "to_account"))
+    chained = scratch_table(with_component(possible, components, "to_account", CHAIN))
+    live = lookup(chained, chained.where("from_frozen OR from_marked").select(CHAIN).distinct(), CHAIN, "semi")
+    senders = live.selectExpr(CHAIN, SLICE, "from_account AS account_no").distinct()
+    return live, lookup(senders, marked, [SLICE, "account_no"], "inner")
+
+
+def _without_dead_ends(payments: DataFrame) -> DataFrame:
+    """Drop the payments whose sender is neither frozen, marked nor ``paid_before``, while that thins them out.
+
+    This only saves work: the sweep decides on all that are left.
+    """
+    before = math.inf
+    while True:
+        first = payments.groupBy(F.col("to_account").alias("from_account")).agg(F.min("seq").alias("first_paid"))
+        flagged = lookup(payments, first, "from_account").withColumn("paid_before", F.expr("first_paid < seq"))
+        payments, left = counted_table(flagged.where("from_frozen OR from_marked OR paid_before").drop("first_paid"))
+        if 4 * left >= 3 * before:
+            return payments
+        before = left
+
+
 def _sweep(payments: pa.Table, marked: pa.Table, hops: dict[str, int]) -> pa.Table:
     for account, guessed in zip(marked["account_no"].to_pylist(), marked["hops"].to_pylist()):
         hops.setdefault(account, guessed)

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from tallyhouse.bank.audit import BALANCE_AUDIT
 from tallyhouse.functions.dates import moment
 from tallyhouse.functions.money import to_cents
+from tallyhouse.operators.components import connected_components, with_component
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.levels import TRIAL_COLUMNS, Limits, chain_openings
 from tallyhouse.operators.ordered import running_total, scan_slices
-from tallyhouse.operators.replay import replay_rows, replay_slices
+from tallyhouse.operators.replay import CHAIN, replay_rows, replay_slices
 from tallyhouse.operators.slices import SLICE, Slices, slice_rows
 from tallyhouse.sources.output import Commit
 from tallyhouse.sources.schemas import EXTRACTS
@@ -162,10 +163,18 @@ def _overflowing(legs: DataFrame, accounts: DataFrame) -> DataFrame:
         replay=_replay_legs,
         schema=f"failed_seq long, account_no string, {TRIAL_COLUMNS}",
         carry=lambda _, results: chain_openings(results.where("failed_seq IS NULL"), "account_no"),
+        chains=_tied_accounts,
     )
     return scratch_table(settled.results.selectExpr("failed_seq AS seq", "true AS overflows").where("seq IS NOT NULL"))
 
 
+def _tied_accounts(legs: DataFrame, openings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The legs and openings by connected component. Only a transfer between two contested accounts ties them."""
+    ties = legs.groupBy("seq").agg(F.min("account_no"), F.max("account_no")).drop("seq")
+    components = scratch_table(connected_components(ties))
+    return tuple(with_component(side, components, "account_no", CHAIN) for side in (legs, openings))
+
+
 def _replay_legs(legs: pa.Table, openings: pa.Table, memory: dict[str, int]) -> pa.Table:
     """Run one slice, from the stored balances where it has no other opening.
 

@@ -45,6 +45,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(labels, groups, "label").drop("label")
 
 
+def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
+    """Add the component of each row's ``node`` as the column ``name``. A node without links is its own."""
+    labels = components.select("node", "component").toDF(node, name)
+    return lookup(rows, labels, node).withColumn(name, F.coalesce(name, node))
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

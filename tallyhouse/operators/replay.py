@@ -7,6 +7,7 @@ replay from start to end. Two or three passes are usual, because few decisions h
 
 Where guessing stops paying off, the unsettled slices of a group are walked once, in order, with one
 slice in memory at a time. So the work stays linear even when every decision hinges on the one before.
+Chains of events that cannot affect each other are walked side by side, in separate tasks.
 """
 
 import logging
@@ -33,6 +34,9 @@ COARSENESS = 5
 # After so many corrections, guessing goes on only while each pass at least halves the wrong openings.
 FREE_CORRECTIONS = 2
 
+CHAIN = "_chain"
+_LANE = "_lane"
+
 Replay = Callable[[pa.Table, pa.Table, dict], pa.Table]
 
 
@@ -56,6 +60,7 @@ def replay_slices(
     schema: str,
     carry: Callable[[DataFrame, DataFrame], DataFrame],
     narrow: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    chains: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]] | None = None,
 ) -> Settled:
     """Replay all slices of ``events`` until each opens as the ones before it imply.
 
@@ -70,6 +75,8 @@ def replay_slices(
         carry: given the events and the results, derives the opening of each slice from the results of
             those before it. An opening row may change in a later pass, but goes only with its events.
         narrow: given the events and the results so far, keeps the events that can still matter.
+        chains: given the events that are left to walk and their openings, adds CHAIN to both, so that
+            events of different chains cannot affect each other. It may drop events that have no effect.
     """
     keys = [*events.by, SLICE]
     sort_keys = [(column, "ascending") for column in events.order]
@@ -112,9 +119,12 @@ def replay_slices(
         lookup(later, changed.select(*events.by), events.by, "semi") if events.by else later
     )
     logger.info("walking %d slices in order", remaining)
-    walked = _walk(
-        *(lookup(side, unsettled, keys, "semi") for side in (rows, implied)), events.by, replay_one, result_type
-    )
+    sides, by = [lookup(side, unsettled, keys, "semi") for side in (rows, implied)], events.by
+    if chains:
+        # Every walk has a fixed cost per slice, so short chains share lanes of about one slice's size.
+        lane = F.pmod(F.xxhash64(CHAIN), F.lit(events.count))
+        sides, by = [side.withColumn(_LANE, lane) for side in chains(*sides)], [*by, _LANE]
+    walked = _walk(*sides, by, replay_one, result_type)
     results = lookup(results, unsettled, keys, "anti").unionByName(scratch_table(walked))
     return Settled(carry(rows, results).select(openings.columns), results)
 

@@ -6,8 +6,10 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.bank import jobs, ledger, transfers
+from tallyhouse.operators import replay
 from tallyhouse.operators import slices as slicing
 from tallyhouse.plans import jobs as plans
 from tallyhouse.sources.output import OutputFolder
@@ -159,6 +161,46 @@ def test_a_chain_through_all_slices_costs_linear_work(spark, extracts, tiny_slic
     assert len(expected) > 900 and slices / 2 < slice_replays(caplog.messages) <= 3 * slices
 
 
+@pytest.fixture
+def walks(monkeypatch) -> list[list]:
+    """Is filled with the events of each group that is walked in order."""
+    found, walk = [], replay._walk
+
+    def watched(rows, openings, by, *rest):
+        groups = rows.groupBy(*by).agg(F.collect_list(F.struct(*rows.columns)).alias("events"))
+        found.extend(group.events for group in groups.collect())
+        return walk(rows, openings, by, *rest)
+
+    monkeypatch.setattr(replay, "_walk", watched)
+    return found
+
+
+def test_chains_from_one_frozen_account_are_walked_apart(spark, extracts, tiny_slices, walks):
+    # No traced money reaches the chain X, nor the account that pays into all chains.
+    names = [f"{chain}{n}" for chain in "ABCDX" for n in range(61)]
+    accounts = table("account_no status", ("source", "frozen"), *((name, "active") for name in ["clean", *names]))
+    starts = [("source", f"{chain}0", 1) for chain in "ABCD"]
+    steps = [(f"{chain}{n}", f"{chain}{n + 1}", 1) for n in range(60) for chain in "ABCDX"]
+    requests = calls("transfer", TRANSFER, *starts, *steps, *(("clean", f"{chain}60", 1) for chain in "ABCDX"))
+    traced = jobs.trace_funds(spark, extracts(accounts=accounts, requests=requests))
+    assert_same_rows(traced, trace_funds(accounts, requests))
+    walked = [{event.to_account[0] for event in events} for events in walks]
+    assert len(walked) > 1 and sorted(chain for chains in walked for chain in chains) == list("ABCD")
+
+
+def test_unrelated_accounts_at_their_limits_are_walked_apart(spark, extracts, tiny_slices, walks):
+    draw = random.Random(9)
+    limits = [(f"{pair}{side}", sign * (LARGEST - 50)) for pair in "ABCD" for side, sign in enumerate((-1, 1))]
+    accounts = table("account_no balance", *limits, ("hub", 0))
+    routes = [(f"{pair}0", receiver) for pair in "ABCD" for receiver in (f"{pair}1", "hub")]
+    drawn = ((*draw.choice(routes), Decimal(draw.randrange(-9000, 10_000)).scaleb(-2)) for _ in range(4000))
+    requests = calls("transfer", TRANSFER, *((f"{pair}0", f"{pair}1", 100) for pair in "ABCD"), *drawn)
+    outcomes = jobs.transfer_funds(spark, extracts(accounts=accounts, requests=requests))
+    assert_same_rows(outcomes, Bank.after(accounts, requests).outcomes)
+    walked = [{event.account_no[0] for event in events} for events in walks]
+    assert len(walked) > 1 and sorted(pair for pairs in walked for pair in pairs) == list("ABCD")
+
+
 def test_funds_are_traced_along_a_long_chain_but_only_forward_in_time(spark, extracts):
     names = [f"A{n}" for n in range(500)]
     chain = [(sender, receiver, 1) for sender, receiver in zip(names, names[1:])]
