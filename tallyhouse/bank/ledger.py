bank_ledger_reconciliation: shuffle the ledger once

Symptom: Reconciling 0.04 GB of accounts and transactions wrote and read 140 MB of shuffle.
Evidence: The whole ledger moved twice: 55 MB to drop repeated rows, then 77 MB for the running-balance window, which also carried a hash of the account and a second copy of the balance.
Fix: Repeated rows are dropped after the window's sort, where they follow each other, and scans with groups shuffle only the rows' own columns and their slice number. Busy accounts are still cut into slices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 454 -> 380 s, shuffle 1.51 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 75 MB; at 6 GB of input CPU 1538 -> 981 s, shuffle 9.15 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 473 -> 382 s, shuffle 1.48 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 75 MB.

@@ -50,15 +50,19 @@ def reconcile(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     A break is a transaction whose stamped balance is not the one before it plus its own amount,
     which is how a lost row shows.
     """
-    signed = _direction((*CREDIT_TYPES, "interest")) * F.col("amount")
+    # Times an int, the amount would widen to a decimal that no longer fits a long.
+    signed = _direction((*CREDIT_TYPES, "interest")).cast("tinyint") * F.col("amount")
+    entry = ["txn_date", "txn_id", "balance_after", "signed"]
     entries = (
         ledger.where("txn_date IS NOT NULL")
-        .select("account_no", "txn_date", "txn_id", "balance_after", signed.alias("signed"))
-        .distinct()
+        .withColumn("signed", signed)
+        .select("account_no", *entry, F.spark_partition_id().alias("part"))
     )
-    before = previous_value(F.struct("balance_after"))
+    # Copies follow each other in the scan, so dropping them takes no shuffle of its own. Ordering them
+    # by the part of the input that they came from lets a flood of copies be sliced like other rows.
     findings = (
-        scan(entries, ["account_no"], ["txn_date", "txn_id"], before=before)
+        scan(entries, ["account_no"], [*entry, "part"], before=previous_value(F.struct(*entry)))
+        .where(~F.struct(*entry).eqNullSafe(F.col("before")))
         .withColumn("broken", F.expr("balance_after != before.balance_after + signed"))
         .withColumn("place", F.struct("txn_date", "txn_id"))
         .groupBy("account_no")

@@ -66,14 +66,18 @@ def remaining_minimum(value: Column) -> Measure:
 
 
 def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add one column per measure, taken along ``order``, which must be unique within a group."""
+    """Add one column per measure, taken along ``order``. Within a group, only copies of a row may tie in it."""
     return scan_slices(slice_rows(rows, by, order), **measures)
 
 
 def scan_slices(slices: Slices, **measures: Measure) -> DataFrame:
     """Like ``scan``, for a caller that also reads the sliced rows itself."""
-    group = [GROUP, *slices.by]
-    rows = slices.rows.withColumns(
+    group, rows = slices.by or [GROUP], slices.rows
+    if slices.by:
+        # The window's own shuffle would carry each measure's value beside the columns that it is made of.
+        # Without cuts SLICE is a constant, which Spark leaves out of the window's keys.
+        rows = rows.repartition(*group, SLICE) if slices.any_cut else rows.repartition(*group)
+    rows = rows.withColumns(
         {
             name: measure.fold(measure.value).over(
                 _frame([*group, SLICE], slices.order, measure.backwards, measure.includes_own_row)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import jobs, ledger, transfers
-from tallyhouse.operators import replay
+from tallyhouse.operators import ordered, replay
 from tallyhouse.operators import slices as slicing
 from tallyhouse.plans import jobs as plans
 from tallyhouse.sources.output import OutputFolder
@@ -17,6 +17,7 @@ from tests.support.data import assert_same_rows, calls, table, tuples
 from tests.support.one_by_one import Bank, trace_funds
 
 TRANSFER = "from_account to_account amount"
+POSTING = "txn_id account_no txn_date txn_type amount balance_after"
 LARGEST = Decimal("9999999999.99")
 DONE, FAILED = "Transfer Successful", "Transfer Failed"
 
@@ -212,6 +213,58 @@ def test_funds_are_traced_along_a_long_chain_but_only_forward_in_time(spark, ext
     assert_same_rows(jobs.trace_funds(spark, folder), expected)
 
 
+@pytest.mark.parametrize("copies", [1, 40])
+def test_reconciliation_counts_copies_once_even_with_nulls(spark, extracts, tiny_slices, copies):
+    first, second, third = (datetime(2025, 6, day) for day in (1, 2, 3))
+    postings = [
+        (None, "A", first, "deposit", 100, 100),
+        ("T1", "A", first, "Withdrawal ", 30, 70),
+        ("T2", "A", second, "interest", 1, 75),
+        ("T3", "A", second, None, 5, 90),
+        ("T4", "A", third, "deposit", 5, None),
+        ("T5", "A", None, "deposit", 5, 999),
+        # Rows that share an id but differ in amount are not copies.
+        ("T6", "B", first, "deposit", 1, 10),
+        ("T6", "B", first, "deposit", 2, 10),
+        ("T6", "B", first, "DEPOSIT", 1, 10),
+        ("T7", "C", first, "deposit", 1, LARGEST),
+        ("T8", "C", second, "deposit", LARGEST, -LARGEST),
+        ("T9", None, first, "deposit", 1, 1),
+        ("T10", "unknown", first, "deposit", 1, 1),
+    ]
+    folder = extracts(
+        accounts=table("account_no balance", ("A", 100), ("B", None), ("C", 0), ("idle", 5), ("idle", 5), (None, 1)),
+        bank_transactions=table(POSTING, *postings * copies),
+    )
+    expected = [("A", 5, 1, "T2", 90, 10), ("B", 2, 1, "T6", 10, None), ("C", 2, 1, "T8", -LARGEST, LARGEST)]
+    empty = [(account, 0, 0, None, None, None) for account in ("idle", "idle", None)]
+    assert_same_rows(jobs.ledger_reconciliation(spark, folder), expected + empty)
+
+
+def test_a_flood_of_copies_is_sliced_without_a_shuffle_and_counts_once(spark, tiny_slices, monkeypatch, capsys):
+    sliced = []
+
+    def watched(rows, *rest):
+        rows.explain()
+        sliced.append(slicing.slice_rows(rows, *rest))
+        return sliced[-1]
+
+    monkeypatch.setattr(ordered, "slice_rows", watched)
+    postings = spark.range(4000, numPartitions=16).selectExpr(
+        "IF(id % 2 = 0, id div 2, 1000) AS n",
+        "format_string('T%04d', n) AS txn_id",
+        "'A' AS account_no",
+        "TIMESTAMP_NTZ '2025-06-01' AS txn_date",
+        "'deposit' AS txn_type",
+        "1.00 AS amount",
+        "CAST(n AS decimal(12,2)) AS balance_after",
+    )
+    found = ledger.reconcile(spark.sql("SELECT 'A' AS account_no, 2000.00 AS balance"), postings)
+    assert tuples(found) == [("A", 2000, 0, None, 1999, 1)]
+    assert "Exchange" not in capsys.readouterr().out
+    assert sliced[0].rows.groupBy(slicing.SLICE).count().where("count > 500").isEmpty()
+
+
 def test_interest_follows_the_closing_balance_of_each_day(spark, extracts):
     postings = [
         ("T1", datetime(2025, 4, 11, 9), 999),

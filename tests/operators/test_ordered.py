@@ -1,6 +1,7 @@
 """Sliced scans give what plain windows give, and spread a hot group evenly."""
 
 import random
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -78,6 +79,15 @@ def test_the_plan_stays_small_with_as_many_slices_as_a_cluster_has(spark, tiny_s
     assert scan_slices(slices, n=running_total(F.lit(1))).where("n != id + 1").isEmpty()
 
 
+@pytest.mark.parametrize("key", ["id", "id % 2"], ids=["whole groups", "cut groups"])
+def test_a_scan_shuffles_its_rows_once_and_without_derived_columns(spark, capsys, key):
+    rows = spark.range(100_000).selectExpr(f"{key} AS k", "id")
+    scan(rows, ["k"], ["id"], before=previous_value(F.struct("id"))).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    (shuffled,) = [set(re.findall(r"(\w+)#", columns)) for columns in shuffles if "id#" in columns]
+    assert shuffled <= {"k", "id", SLICE}
+
+
 def test_ids_are_consecutive_after_the_largest_stored_id(spark, tiny_slices):
     rows = spark.range(100).selectExpr("99 - id AS seq")
     numbered = assign_ids(rows, "key", ["seq"], largest_id("id", spark.range(8)), F.col("seq") >= 40)
