@@ -7,6 +7,7 @@ or would take a balance out of range.
 Once the failures are known, balances are running sums. Failures depend on each other, but only
 through accounts that leave the range. The sums show which those are, and only their legs are replayed
 in order. The failures found may take other accounts out of range; those are added until none is left.
+A failure changes the sums of its own two accounts only, so the rest keep their first sums.
 """
 
 from collections import defaultdict
@@ -17,7 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.bank.audit import BALANCE_AUDIT
@@ -38,6 +39,8 @@ BALANCE_TYPE = EXTRACTS["accounts"]["balance"]
 BALANCE_LIMIT = 10**10
 # How often only the accounts that were seen out of range are added to the replay.
 NARROW_ROUNDS = 3
+# Accounts are summed again by hash bucket, so that the list of them is bounded however many transfers fail.
+ACCOUNT_BUCKETS = 65_536
 _CENTS = Limits(floor=1 - 100 * BALANCE_LIMIT, ceiling=100 * BALANCE_LIMIT - 1)
 
 
@@ -105,17 +108,16 @@ def transfer_funds(accounts: DataFrame, transfers: DataFrame) -> Transfers:
     )
     openings = accounts.selectExpr("account_no", "balance AS opening")
     legs = slice_rows(lookup(sides, openings, "account_no"), ["account_no"], ["seq", "leg"])
-    out_of_range = F.expr(f"abs(opening + moved) >= {BALANCE_LIMIT}")
-    overflows, contested = None, []
-    while True:
-        watch = Observation()
-        posted = checkpoint(_post(legs, overflows).observe(watch, F.count_if(out_of_range).alias("legs")))
-        if not watch.get["legs"]:
-            break
+    first, strays = _store(_post(legs, None))
+    posted, contested = first, []
+    while strays is not None:
         # A long chain reaction is cut short by taking all accounts that could ever be part of it.
-        added = posted.where(out_of_range) if len(contested) < NARROW_ROUNDS else _could_leave_range(legs.rows)
+        added = strays if len(contested) < NARROW_ROUNDS else _could_leave_range(legs.rows)
         contested.append(added.select("account_no"))
         overflows = _overflowing(legs.rows, scratch_table(union_all(contested).distinct()))
+        stale = _affected_by(legs.rows, overflows)
+        redone, strays = _store(_post(replace(legs, rows=legs.rows.where(stale)), overflows))
+        posted = first.where(~stale).unionByName(redone)
     balances = {
         "old_balance": F.expr("opening + moved - delta").cast(BALANCE_TYPE),
         "new_balance": F.expr("opening + moved").cast(BALANCE_TYPE),
@@ -138,6 +140,20 @@ def _post(legs: Slices, overflows: DataFrame | None) -> DataFrame:
     return scan_slices(replace(legs, rows=decided), moved=running_total(F.col("delta")))
 
 
+def _store(posted: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Checkpoint the posted legs. Also gives those that end out of range, if there are any."""
+    watch, out_of_range = Observation(), F.expr(f"abs(opening + moved) >= {BALANCE_LIMIT}")
+    stored = checkpoint(posted.observe(watch, F.count_if(out_of_range).alias("legs")))
+    return stored, stored.where(out_of_range) if watch.get["legs"] else None
+
+
+def _affected_by(legs: DataFrame, overflows: DataFrame) -> Column:
+    """Whether a leg's account shares its bucket with an account of a transfer in ``overflows``."""
+    bucket = f"pmod(xxhash64(account_no), {ACCOUNT_BUCKETS})"
+    stale = legs.join(overflows, "seq", "semi").agg(F.collect_set(F.expr(bucket))).first()[0]
+    return F.expr(f"{bucket} IN ({', '.join(map(str, stale))})")
+
+
 def _could_leave_range(legs: DataFrame) -> DataFrame:
     """The accounts whose credits alone, or debits alone, reach the limit."""
     reach = "greatest(opening + sum(greatest(delta, 0)), -opening - sum(least(delta, 0)))"

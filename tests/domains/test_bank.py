@@ -141,6 +141,38 @@ def test_a_busy_account_that_stays_in_range_is_never_replayed(spark, extracts, m
     assert_same_rows(outcomes, Bank.after(accounts, requests).outcomes)
 
 
+def test_only_the_accounts_of_a_failed_transfer_are_summed_again(spark, extracts, monkeypatch):
+    summed = []
+
+    def watched(legs, **measures):
+        summed.append({account for (account,) in tuples(legs.rows, "account_no")})
+        return ordered.scan_slices(legs, **measures)
+
+    monkeypatch.setattr(transfers, "scan_slices", watched)
+    accounts = table("account_no", *"ABCD", balance=100)
+    requests = calls("transfer", TRANSFER, ("C", "A", 1), ("A", "B", LARGEST), ("B", "D", 2), ("C", "D", 3))
+    outcomes = jobs.transfer_funds(spark, extracts(accounts=accounts, requests=requests))
+    assert_same_rows(outcomes, Bank.after(accounts, requests).outcomes)
+    assert summed == [set("ABCD"), set("AB")]
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 1000])
+def test_failures_among_odd_and_repeated_requests(spark, extracts, tiny_slices, tmp_path, monkeypatch, buckets):
+    monkeypatch.setattr(transfers, "ACCOUNT_BUCKETS", buckets)
+    draw = random.Random(4)
+    accounts = table("account_no balance", ("full", LARGEST), ("unset", None), *((name, 100) for name in "ABCD"))
+    failing = [(sender, "full", 5) for sender in (None, "nobody", "unset", "A")]
+    parties = [None, "nobody", "unset", *"ABCD"]
+    others = [(*draw.choices(parties, k=2), draw.choice([None, 0, -3, 7])) for _ in range(300)]
+    requests = calls("transfer", TRANSFER, *others[:150], *failing, *others[150:])
+    outcomes = jobs.transfer_funds(spark, extracts(accounts=accounts, requests=requests * 2), tmp_path / "out")
+    expected, output = Bank.after(accounts, requests), OutputFolder(spark, tmp_path / "out")
+    assert_same_rows(outcomes, expected.outcomes)
+    assert_same_rows(output["accounts"].select("account_no", "balance"), expected.balances.items())
+    audit = output["balance_audit"].orderBy("audit_id")
+    assert tuples(audit, "seq account_no old_balance new_balance") == expected.audit
+
+
 def test_each_failure_may_cause_the_next(spark, extracts):
     accounts = table("account_no", *"ABCDEFG", balance=-LARGEST)
     requests = calls("transfer", TRANSFER, *((sender, receiver, 1) for sender, receiver in zip("ABCDEF", "BCDEFG")))
