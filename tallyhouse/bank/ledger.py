bank_ledger_reconciliation: keep the tasks of large scans small

Symptom: With their narrower shuffle, scans with groups gave single tasks more rows to sort, and sorted every caller's groups by key, which is slow for text.
Evidence: Adaptive execution merges partitions by compressed size, so the reconciliation's window ran in 9 tasks instead of 12, the largest holding 75 MB.
Fix: Large scans keep the session's shuffle partitions, and take more as rows grow. Groups are sorted by their hash again, computed after the shuffle; the reconciliation asks for key order, which spares it a second sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 454 -> 380 s, shuffle 1.51 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 75 MB; at 6 GB of input CPU 1538 -> 981 s, shuffle 9.15 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 473 -> 382 s, shuffle 1.48 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 75 MB.

@@ -58,10 +58,11 @@ def reconcile(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
         .withColumn("signed", signed)
         .select("account_no", *entry, F.spark_partition_id().alias("part"))
     )
+    before = previous_value(F.struct(*entry))
     # Copies follow each other in the scan, so dropping them takes no shuffle of its own. Ordering them
     # by the part of the input that they came from lets a flood of copies be sliced like other rows.
     findings = (
-        scan(entries, ["account_no"], [*entry, "part"], before=previous_value(F.struct(*entry)))
+        scan(entries, ["account_no"], [*entry, "part"], in_key_order=True, before=before)
         .where(~F.struct(*entry).eqNullSafe(F.col("before")))
         .withColumn("broken", F.expr("balance_after != before.balance_after + signed"))
         .withColumn("place", F.struct("txn_date", "txn_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.nulls import or_zero
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.slices import CUT, GROUP, SLICE, Slices, slice_rows
+from tallyhouse.operators.slices import CUT, GROUP, SLICE, TARGET_MAX_ROWS, Slices, min_slice_rows, slice_rows
 from tallyhouse.sources.scratch import checkpoint
 
 
@@ -65,18 +65,21 @@ def remaining_minimum(value: Column) -> Measure:
     )
 
 
-def scan(rows: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """Add one column per measure, taken along ``order``. Within a group, only copies of a row may tie in it."""
-    return scan_slices(slice_rows(rows, by, order), **measures)
+def scan(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], in_key_order: bool = False, **measures: Measure
+) -> DataFrame:
+    """Add one column per measure, taken along ``order``. Within a group, only copies of a row may tie in it.
+
+    A task sorts its groups by their hash, which is quickest. With ``in_key_order`` it sorts them by
+    the ``by`` columns, which spares a following aggregate on those columns a sort of its own.
+    """
+    return scan_slices(slice_rows(rows, by, order), in_key_order, **measures)
 
 
-def scan_slices(slices: Slices, **measures: Measure) -> DataFrame:
+def scan_slices(slices: Slices, in_key_order: bool = False, **measures: Measure) -> DataFrame:
     """Like ``scan``, for a caller that also reads the sliced rows itself."""
-    group, rows = slices.by or [GROUP], slices.rows
-    if slices.by:
-        # The window's own shuffle would carry each measure's value beside the columns that it is made of.
-        # Without cuts SLICE is a constant, which Spark leaves out of the window's keys.
-        rows = rows.repartition(*group, SLICE) if slices.any_cut else rows.repartition(*group)
+    group = slices.by if in_key_order else [GROUP, *slices.by]
+    rows = _shuffled(slices, in_key_order) if slices.by else slices.rows
     rows = rows.withColumns(
         {
             name: measure.fold(measure.value).over(
@@ -140,6 +143,22 @@ def _nearest(
     )
 
 
+def _shuffled(slices: Slices, in_key_order: bool) -> DataFrame:
+    """The rows partitioned for the window, whose own shuffle would also carry GROUP and every measure's value."""
+    spark, group = slices.rows.sparkSession, F.xxhash64(*slices.by)
+    keys = list(slices.by) if in_key_order else [group]
+    # Without cuts SLICE is a constant, which Spark leaves out of the window's keys.
+    if slices.any_cut:
+        keys.append(SLICE)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if slices.row_count < partitions * min_slice_rows(spark):
+        rows = slices.rows.repartition(*keys)
+    else:
+        # Without a number, Spark merges partitions by compressed size: the narrower the rows, the more a task sorts.
+        rows = slices.rows.repartition(max(partitions, slices.row_count // TARGET_MAX_ROWS), *keys)
+    return rows.withColumn(GROUP, group)
+
+
 def _frame(
     group: Sequence[str], order: Sequence[str], backwards: bool, includes_own_row: bool
 ) -> WindowSpec:

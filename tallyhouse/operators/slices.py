@@ -34,13 +34,15 @@ class Slices:
     """Checkpointed rows with a slice number that never falls along ``order`` within a group.
 
     ``rows`` has three extra columns: GROUP, a hash of the ``by`` columns; SLICE; and CUT, which is
-    true in the groups that may span several slices. ``count`` is the number of slice numbers.
+    true in the groups that may span several slices. ``count`` is the number of slice numbers, and
+    ``row_count`` that of the rows that were sliced.
     """
 
     rows: DataFrame
     by: Sequence[str]
     order: Sequence[str]
     count: int
+    row_count: int
 
     @property
     def any_cut(self) -> bool:
@@ -66,8 +68,8 @@ def slice_rows(
     size = _rows_per_slice(spark, count, min_rows or min_slice_rows(spark))
     cuts = _cut_points(stored, order, size) if count >= 2 * size else []
     if not cuts:
-        return Slices(stored.withColumns({SLICE: F.lit(0), CUT: F.lit(False)}), by, order, 1)
-    return Slices(_with_slice_numbers(stored, order, cuts), by, order, len(cuts) + 1)
+        return Slices(stored.withColumns({SLICE: F.lit(0), CUT: F.lit(False)}), by, order, 1, count)
+    return Slices(_with_slice_numbers(stored, order, cuts), by, order, len(cuts) + 1, count)
 
 
 def _rows_per_slice(spark: SparkSession, count: int, min_rows: int) -> int:

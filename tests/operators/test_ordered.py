@@ -20,7 +20,7 @@ from tallyhouse.operators.ordered import (
     scan_slices,
 )
 from tallyhouse.operators.selection import above_mean, top_with_ties
-from tallyhouse.operators.slices import CUT, SLICE, slice_rows
+from tallyhouse.operators.slices import CUT, GROUP, SLICE, slice_rows
 from tests.support.data import assert_same_rows, settings, tuples
 
 
@@ -88,6 +88,19 @@ def test_a_scan_shuffles_its_rows_once_and_without_derived_columns(spark, capsys
     assert shuffled <= {"k", "id", SLICE}
 
 
+@pytest.mark.parametrize(("rows", "partitions"), [(1000, 1), (100_000, 8)])
+def test_only_a_small_scan_has_its_partitions_merged(spark, rows, partitions):
+    scanned = scan(spark.range(rows).selectExpr("id div 5 AS k", "id"), ["k"], ["id"], n=running_total(F.lit(1)))
+    assert scanned.rdd.getNumPartitions() == partitions
+
+
+@pytest.mark.parametrize(("in_key_order", "first"), [(False, GROUP), (True, "k")])
+def test_groups_are_sorted_by_their_hash_unless_key_order_is_wanted(spark, capsys, in_key_order, first):
+    rows = spark.range(100).selectExpr("string(id div 5) AS k", "id")
+    scan(rows, ["k"], ["id"], in_key_order, n=running_total(F.lit(1))).explain()
+    assert re.findall(r"Sort \[(\w+)#", capsys.readouterr().out) == [first]
+
+
 def test_ids_are_consecutive_after_the_largest_stored_id(spark, tiny_slices):
     rows = spark.range(100).selectExpr("99 - id AS seq")
     numbered = assign_ids(rows, "key", ["seq"], largest_id("id", spark.range(8)), F.col("seq") >= 40)
