@@ -9,7 +9,9 @@ from tallyhouse.functions.dates import month_of
 from tallyhouse.functions.money import money, money_or_zero, rounded_ratio
 from tallyhouse.functions.nulls import or_zero
 from tallyhouse.functions.text import code
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import previous_value, scan
+from tallyhouse.operators.slices import large_groups
 
 # Which transaction types bring money in and take it out. Interest raises the balance, but is no
 # cash flow.
@@ -22,13 +24,17 @@ QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 QUANTILE_ACCURACY = 10_000
 
 
-def cash_flow(transactions: DataFrame, period: str) -> DataFrame:
-    """Count, credits, debits and net flow of distinct transactions per account and ``period``."""
+def cash_flow(transactions: DataFrame, period: str, weight: str | None = None) -> DataFrame:
+    """Count, credits, debits and net flow of distinct transactions per account and ``period``.
+
+    If a row may be the sum of several transactions, the column ``weight`` says of how many.
+    """
+    count = or_zero(F.sum(weight)) if weight else F.count("*")
     return (
         transactions.withColumn("direction", _direction(CREDIT_TYPES))
         .groupBy("account_no", period)
         .agg(
-            F.count("*").alias("txn_count"),
+            count.alias("txn_count"),
             money_or_zero(F.expr("sum(amount) FILTER (WHERE direction > 0)")).alias("credits"),
             money_or_zero(F.expr("sum(amount) FILTER (WHERE direction < 0)")).alias("debits"),
         )
@@ -37,11 +43,25 @@ def cash_flow(transactions: DataFrame, period: str) -> DataFrame:
 
 
 def monthly_cash_flow(ledger: DataFrame) -> DataFrame:
-    """The cash flow of every account and month, in that order. Undated rows form a null month."""
-    month = F.trunc("txn_date", "month").alias("month")
-    transactions = ledger.select("txn_id", "account_no", month, "txn_type", "amount").distinct()
-    flows = cash_flow(transactions, "month")
-    return flows.withColumn("month", month_of("month")).orderBy("account_no", "month")
+    """The cash flow of every account and month, in that order. Undated rows form a null month.
+
+    One shuffle, by ranges of account and month, serves to drop copies, to sum and to sort. The months
+    in which an account is too busy for one task are first reduced to one row per type.
+    """
+    keys, month = ["account_no", "month"], month_of(F.trunc("txn_date", "month")).alias("month")
+    rows = ledger.select("txn_id", "account_no", month, "txn_type", "amount", F.lit(1).alias("weight"))
+    busy, partitions = large_groups(rows, keys)
+    if busy is not None:
+        sums = (F.sum(column).alias(column) for column in ("amount", "weight"))
+        rows = union_all([rows.where(~busy), rows.where(busy).distinct().groupBy(*keys, "txn_type").agg(*sums)])
+    # Copies share a rank. This takes one sort, where distinct() would add two hash tables to each task.
+    order = Window.partitionBy(*keys).orderBy("txn_id", "txn_type", "amount")
+    transactions = (
+        rows.repartitionByRange(partitions, *keys)
+        .withColumn("is_copy", F.row_number().over(order) > F.rank().over(order))
+        .where("NOT is_copy")
+    )
+    return cash_flow(transactions, "month", "weight").orderBy(*keys)
 
 
 def reconcile(accounts: DataFrame, ledger: DataFrame) -> DataFrame:

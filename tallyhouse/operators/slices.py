@@ -7,11 +7,12 @@ sample decides only how evenly the work is spread; results never depend on it.
 
 import json
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -72,6 +73,18 @@ def slice_rows(
     return Slices(_with_slice_numbers(stored, order, cuts), by, order, len(cuts) + 1, count)
 
 
+def large_groups(rows: DataFrame, by: Sequence[str]) -> tuple[Column | None, int]:
+    """A test for the groups that exceed a slice, if a sample shows any, and how many slices ``rows`` fill."""
+    spark, count = rows.sparkSession, rows.count()
+    size = _rows_per_slice(spark, count, min_slice_rows(spark))
+    if count <= size:
+        return None, 1
+    group, step = f"xxhash64({', '.join(by)})", min(SAMPLES_PER_SLICE, size)
+    sample = Counter(value for (value,) in rows.selectExpr(group).sample(step / size, seed=0).collect())
+    large = ", ".join(str(value) for value, seen in sample.items() if seen >= step)
+    return F.expr(f"{group} IN ({large})") if large else None, math.ceil(count / size)
+
+
 def _rows_per_slice(spark: SparkSession, count: int, min_rows: int) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = max(SLICES_PER_PARTITION * partitions, count // TARGET_MAX_ROWS)

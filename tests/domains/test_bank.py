@@ -13,7 +13,7 @@ from tallyhouse.operators import ordered, replay
 from tallyhouse.operators import slices as slicing
 from tallyhouse.plans import jobs as plans
 from tallyhouse.sources.output import OutputFolder
-from tests.support.data import assert_same_rows, calls, table, tuples
+from tests.support.data import assert_same_rows, calls, settings, table, tuples
 from tests.support.one_by_one import Bank, trace_funds
 
 TRANSFER = "from_account to_account amount"
@@ -297,6 +297,27 @@ def test_a_flood_of_copies_is_sliced_without_a_shuffle_and_counts_once(spark, ti
     assert sliced[0].rows.groupBy(slicing.SLICE).count().where("count > 500").isEmpty()
 
 
+@pytest.mark.parametrize("min_rows", ["2", "10000"], ids=["busy months summed first", "no busy month"])
+def test_cash_flow_counts_copies_once_even_with_nulls(spark, extracts, min_rows):
+    may, june = datetime(2025, 5, 31, 23, 59), datetime(2025, 6, 1)
+    odd = [(None, "deposit", 1), (None, "deposit", 2), ("T", "deposit", None), ("U", None, 9), ("V", "interest", 9)]
+    # Rows that share an id but differ in type or amount are not copies.
+    odd += [("W", "withdrawal", -4), ("W", "Withdrawal ", -4), ("W", "withdrawal", 1)]
+    months = [(None, june), ("A", None), ("A", may), ("A", june), ("B", june)]
+    postings = [(*month, *posting) for month in months for posting in odd]
+    postings += [("A", day, f"T{n}", "deposit", LARGEST) for day in (None, june) for n in range(200)]
+    folder = extracts(bank_transactions=table("account_no txn_date txn_id txn_type amount", *postings * 2))
+    quiet, busy = (8, 3, -7, 10), (208, 200 * LARGEST + 3, -7, 200 * LARGEST + 10)
+    with settings(spark, {slicing.MIN_ROWS_SETTING: min_rows}):
+        assert tuples(jobs.monthly_cash_flow(spark, folder)) == [
+            (None, "2025-06", *quiet),
+            ("A", None, *busy),
+            ("A", "2025-05", *quiet),
+            ("A", "2025-06", *busy),
+            ("B", "2025-06", *quiet),
+        ]
+
+
 def test_interest_follows_the_closing_balance_of_each_day(spark, extracts):
     postings = [
         ("T1", datetime(2025, 4, 11, 9), 999),

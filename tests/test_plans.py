@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.bank import jobs as bank
+from tallyhouse.bank.ledger import monthly_cash_flow
 from tallyhouse.inventory import jobs as inventory
 from tallyhouse.operators.joins import fetched, lookup
 from tallyhouse.retail import jobs as retail
@@ -94,6 +95,30 @@ def test_whole_table_rankings_use_no_global_window_or_cross_join(spark, plan_of,
     assert all(spec.startswith("_group") for spec in re.findall(r"windowspecdefinition\((.*)", plan))
 
 
+def test_monthly_cash_flow_shuffles_once(spark, plan_of):
+    plan = plan_of(bank.monthly_cash_flow(spark, sample_dir("sf0.01")))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 1
+
+
+def test_a_busy_month_is_summed_before_its_rows_meet_in_one_task(spark, monkeypatch):
+    ledger = spark.range(150_000).selectExpr(
+        "string(id) AS txn_id",
+        "IF(id % 3 = 0, 'busy', string(id)) AS account_no",
+        "TIMESTAMP_NTZ '2025-06-01' AS txn_date",
+        "'deposit' AS txn_type",
+        "1.00 AS amount",
+    )
+    busy_rows, by_range = [], type(ledger).repartitionByRange
+
+    def watched(rows, *arguments):
+        busy_rows.append(rows.where("account_no = 'busy'").count())
+        return by_range(rows, *arguments)
+
+    monkeypatch.setattr(type(ledger), "repartitionByRange", watched)
+    assert monthly_cash_flow(ledger).tail(1) == [("busy", "2025-06", 50_000, 50_000, 0, 50_000)]
+    assert busy_rows == [1]
+
+
 def test_a_split_queue_is_read_one_kind_at_a_time(spark, plan_of):
     queue = split_requests(Tables(spark, sample_dir("sf0.001"))["requests"], ["transfer", "verify_kyc"])
     assert re.search(r"PartitionFilters: .*= transfer", plan_of(requests_of(queue, "transfer")))
